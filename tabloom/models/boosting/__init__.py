@@ -1,0 +1 @@
+"""Gradient-boosted trees, grown from gradient histograms that Spark sums over all rows."""

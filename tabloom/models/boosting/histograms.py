@@ -1,0 +1,136 @@
+"""What a task does for boosting: bin its rows once, then sum their gradients per node and bin."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
+
+import numpy as np
+
+from tabloom.models.losses import logistic
+from tabloom.models.shards import Shard, Sums
+
+MISSING_RIGHT = 255
+# Blocks this small keep their intermediate arrays in the processor's cache.
+BLOCK_ROWS = 16_384
+
+
+class Tree(NamedTuple):
+    """A complete binary tree in level order, without `leaves` while it is still growing.
+
+    A row goes right where its bin in `columns` (see `bin_features`) is above the node's entry in
+    `bins`. A node that found no split sends all rows left.
+    """
+
+    columns: np.ndarray
+    bins: np.ndarray
+    leaves: np.ndarray | None = None
+
+    @property
+    def depth(self) -> int:
+        """The number of levels split so far."""
+        return len(self.columns).bit_length()
+
+    def route(self, codes: np.ndarray) -> np.ndarray:
+        """Each row's position among the nodes below the last level."""
+        flat, row_starts = codes.ravel(), np.arange(0, codes.size, codes.shape[1])
+        node = np.zeros(len(codes), np.intp)
+        for _ in range(self.depth):
+            goes_right = flat.take(row_starts + self.columns.take(node)) > self.bins.take(node)
+            node += node + 1 + goes_right
+        return node - len(self.columns)
+
+
+class BinnedRows(NamedTuple):
+    """A block of rows and their margins under the trees that have been folded in so far.
+
+    A histogram has one slot per bin of each feature, and one more for its missing values. Most
+    rows fall in a feature's `usual_slots`, above all with dummies, so only the others are listed:
+    `slots` has `slots_per_row` entries for each row in turn.
+    """
+
+    codes: np.ndarray
+    slots: np.ndarray
+    slots_per_row: np.ndarray
+    usual_slots: np.ndarray
+    labels: np.ndarray
+    margins: np.ndarray
+
+
+def slot_offsets(cuts: Sequence[Sequence[float]]) -> np.ndarray:
+    """Each feature's first slot, followed by the number of all slots."""
+    return np.cumsum([0, *(len(feature_cuts) + 2 for feature_cuts in cuts)])
+
+
+def bin_features(cuts: Sequence[Sequence[float]], features: np.ndarray) -> np.ndarray:
+    """Each value's bin, twice: missing values are lowest in the first half and highest in the
+    second, so the column that a node tests also says which way they go."""
+    bins = np.column_stack([np.searchsorted(*pair) for pair in zip(cuts, features.T, strict=True)])
+    missing = np.isnan(features)
+    halves = [np.where(missing, 0, bins), np.where(missing, MISSING_RIGHT, bins)]
+    return np.hstack(halves).astype(np.uint8, order="C")
+
+
+def total_margin(trees: Sequence[Tree], codes: np.ndarray) -> np.ndarray:
+    """The sum of the leaves that each row reaches."""
+    return sum((tree.leaves.take(tree.route(codes)) for tree in trees), np.zeros(len(codes)))
+
+
+def score_rows(
+    cuts: Sequence[Sequence[float]], trees: Sequence[Tree], features: np.ndarray
+) -> np.ndarray:
+    """A column of margins for raw feature rows."""
+    return total_margin(trees, bin_features(cuts, features))[:, None]
+
+
+def bin_shard(cuts: Sequence[Sequence[float]], shard: Shard) -> Iterator[BinnedRows]:
+    """Turn a shard into blocks whose margins start at 0."""
+    offsets = slot_offsets(cuts)
+    slot_type = np.min_scalar_type(offsets[-1])
+    for start in range(0, len(shard.labels), BLOCK_ROWS):
+        rows = slice(start, start + BLOCK_ROWS)
+        codes = bin_features(cuts, shard.features[rows])
+        slots = np.minimum(offsets[:-1] + codes[:, len(cuts) :], offsets[1:] - 1)
+        usual = np.array([np.bincount(column).argmax() for column in slots.T])
+        listed = slots != usual
+        yield BinnedRows(
+            codes,
+            slots[listed].astype(slot_type),
+            listed.sum(axis=1).astype(slot_type),
+            usual,
+            shard.labels[rows].astype(np.uint8),
+            np.zeros(len(codes)),
+        )
+
+
+def fold_in(trees: Sequence[Tree], block: BinnedRows) -> BinnedRows:
+    """The block with finished trees added to its margins."""
+    return block._replace(margins=block.margins + total_margin(trees, block.codes))
+
+
+def gradient_histograms(
+    offsets: np.ndarray,
+    class_weights: np.ndarray,
+    finished: Sequence[Tree],
+    growing: Sequence[Tree],
+    block: BinnedRows,
+) -> Sums:
+    """For each growing tree, the sums of both loss derivatives by open node and slot."""
+    _, *derivatives = logistic(fold_in(finished, block).margins, block.labels)
+    per_row = np.array(derivatives) * class_weights[block.labels]
+    row_of_slot = np.repeat(np.arange(len(block.labels)), block.slots_per_row)
+    per_slot, slots = per_row.take(row_of_slot, axis=1), block.slots.astype(np.intp)
+
+    histograms = []
+    for tree in growing:
+        nodes, width = 2**tree.depth, offsets[-1]
+        node = tree.route(block.codes)
+        cells = (node * width).take(row_of_slot)
+        cells += slots
+        sums = np.array([np.bincount(cells, values, nodes * width) for values in per_slot], float)
+        sums = sums.reshape(2, nodes, width)
+        totals = np.array([np.bincount(node, values, nodes) for values in per_row])
+        listed = np.add.reduceat(sums, offsets[:-1], axis=2)
+        sums[:, :, block.usual_slots] = totals[:, :, None] - listed
+        histograms.append(sums.astype(np.float32))
+    return tuple(histograms)

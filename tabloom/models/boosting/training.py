@@ -1,0 +1,172 @@
+"""Second-order gradient boosting for log loss (Chen and Guestrin 2016), one pass per tree.
+
+Every split and every leaf comes from histograms of all rows. Grown one after another, as in
+MLlib, 500 trees of depth 7 would take 3,500 passes. Here the trees overlap: each pass starts a new
+tree, deepens those under way by one level and finishes the oldest, which makes 506 passes. A
+tree's upper splits are thus chosen a few small steps early, while its last split and its leaves
+answer to exactly the trees before it. Missing values go to whichever side of a split suits them.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+from functools import partial
+
+import numpy as np
+from pyspark import RDD, StorageLevel
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tabloom.features.stages import Stage
+from tabloom.features.vectors import FEATURES
+from tabloom.functions.columns import literal_array
+from tabloom.functions.decisions import apply_threshold
+from tabloom.functions.numeric import sigmoid
+from tabloom.models.boosting.histograms import (
+    MISSING_RIGHT,
+    BinnedRows,
+    Tree,
+    bin_shard,
+    fold_in,
+    gradient_histograms,
+    score_rows,
+    slot_offsets,
+)
+from tabloom.models.examples import Examples, binary_examples
+from tabloom.models.shards import apply_to_matrix, sum_over
+from tabloom.operators.balance import Weighting, weights_by_class
+from tabloom.operators.columns import stack_numbers
+from tabloom.operators.sizing import spread
+from tabloom.session import shared_folder
+
+# Finished trees are folded into the cached margins in groups, and every so many groups the blocks
+# are checkpointed, so that neither a pass nor a recovery has to go through all earlier trees.
+TREES_PER_FOLD = 16
+FOLDS_PER_CHECKPOINT = 6
+
+
+@dataclass(frozen=True)
+class BoostingSettings:
+    """`leaf_penalty` is the L2 penalty on leaves; each side of a split needs `min_curvature`."""
+
+    trees: int = 500
+    depth: int = 7
+    learning_rate: float = 0.05
+    weighting: Weighting = "positive"
+    leaf_penalty: float = 1.0
+    min_curvature: float = 1.0
+    max_bins: int = 64
+
+    def __post_init__(self) -> None:
+        if min(self.trees, self.depth) < 1 or not 2 <= self.max_bins < MISSING_RIGHT:
+            raise ValueError(f"Boosting needs a tree, a level, and 2 to {MISSING_RIGHT - 1} bins.")
+
+
+@dataclass(eq=False)
+class BoostedTrees(Stage):
+    """Adds ``probability`` and ``predicted``. The arrays hold one `Tree` per row."""
+
+    cuts: list[list[float]]
+    columns: np.ndarray
+    bins: np.ndarray
+    leaves: np.ndarray
+    positive_weight: float
+
+    def _transform(self, df: DataFrame) -> DataFrame:
+        trees = [Tree(*parts) for parts in zip(self.columns, self.bins, self.leaves, strict=True)]
+        margins = apply_to_matrix(df, FEATURES, len(self.cuts), partial(score_rows, self.cuts, trees))
+        scored = df.withColumn("probability", sigmoid(F.get(margins, 0)))
+        return scored.withColumn("predicted", apply_threshold("probability"))
+
+
+def fit_boosted_trees(
+    df: DataFrame, label: str, settings: BoostingSettings | None = None
+) -> BoostedTrees:
+    """Fit trees on ``features``, whose entries may be null. No step draws random numbers."""
+    settings = settings or BoostingSettings()
+    examples = binary_examples(df, label)
+    weights = weights_by_class(examples.class_sizes, settings.weighting)
+    cuts = _cut_points(examples, settings.max_bins)
+    shared_folder(df.sparkSession)
+    blocks = examples.pack().flatMap(partial(bin_shard, cuts))
+    trees = _boost(blocks, slot_offsets(cuts), np.array([weights[0], weights[1]]), settings)
+    return BoostedTrees(cuts, *map(np.array, zip(*trees, strict=True)), weights[1])
+
+
+def _cut_points(examples: Examples, max_bins: int) -> list[list[float]]:
+    """Per feature, the distinct quantiles below its maximum; a bin ends with its cut point."""
+    shares = literal_array([number / max_bins for number in range(max_bins + 1)], "double")
+    quantiles = (
+        stack_numbers(spread(examples.rows), F.col(FEATURES))
+        .groupBy("column_no")
+        .agg(F.percentile_approx("value", shares, 16 * max_bins))
+    )
+    return [sorted(set(values or []))[:-1] for _, values in sorted(quantiles.collect())]
+
+
+def _boost(
+    blocks: RDD[BinnedRows], offsets: np.ndarray, weights: np.ndarray, settings: BoostingSettings
+) -> list[Tree]:
+    finished, growing, folded = [], [], 0
+    cached = [blocks.persist(StorageLevel.MEMORY_AND_DISK)]
+    try:
+        while len(finished) < settings.trees:
+            if len(finished) + len(growing) < settings.trees:
+                growing.append(Tree(np.zeros(0, np.intp), np.zeros(0, np.uint8)))
+            if len(finished) == folded + TREES_PER_FOLD:
+                blocks = blocks.map(partial(fold_in, finished[folded:]))
+                cached.append(blocks.persist(StorageLevel.MEMORY_AND_DISK))
+                folded = len(finished)
+                if folded % (TREES_PER_FOLD * FOLDS_PER_CHECKPOINT) == 0:
+                    blocks.checkpoint()
+
+            summarize = partial(gradient_histograms, offsets, weights, finished[folded:], growing)
+            growing = [
+                _deepen(tree, histogram.astype(float), offsets, settings)
+                for tree, histogram in zip(growing, sum_over(blocks, summarize), strict=True)
+            ]
+            if growing[0].leaves is not None:
+                finished.append(growing.pop(0))
+            if len(cached) > 1:
+                cached.pop(0).unpersist()
+    finally:
+        for each in cached:
+            each.unpersist()
+    return finished
+
+
+def _deepen(
+    tree: Tree, histogram: np.ndarray, offsets: np.ndarray, settings: BoostingSettings
+) -> Tree:
+    """Split each open node where the loss falls most, and set the leaves at the last level."""
+    feature_count, slot_count = len(offsets) - 1, offsets[-1]
+    feature = np.repeat(np.arange(feature_count), np.diff(offsets))
+    first_slot, missing_slot = offsets[feature], offsets[feature + 1] - 1
+
+    # Every slot gives two candidates: up to it goes left, with or without the missing values.
+    running = histogram.cumsum(axis=2)
+    up_to = running - (running - histogram).take(first_slot, axis=2)
+    left = np.concatenate([up_to + histogram.take(missing_slot, axis=2), up_to], axis=2)
+    whole = np.tile(up_to.take(missing_slot, axis=2), 2)
+    right = whole - left
+
+    def merit(sums: np.ndarray) -> np.ndarray:
+        return sums[0] ** 2 / (np.abs(sums[1]) + settings.leaf_penalty)
+
+    is_allowed = np.minimum(left[1], right[1]) >= settings.min_curvature
+    is_allowed &= np.tile(np.arange(slot_count) != missing_slot, 2)
+    gains = np.where(is_allowed, merit(left) + merit(right) - merit(whole), 0.0)
+    nodes, choice = np.arange(len(gains)), gains.argmax(axis=1)
+    splits = gains[nodes, choice] > 1e-6
+
+    half, slot = np.divmod(choice, slot_count)
+    bins = np.where(splits, slot - first_slot[slot], MISSING_RIGHT).astype(np.uint8)
+    columns = half * feature_count + feature[slot]
+    tree = Tree(np.append(tree.columns, columns), np.append(tree.bins, bins))
+    if tree.depth < settings.depth:
+        return tree
+
+    parents = whole[:, nodes, choice]
+    lefts = np.where(splits, left[:, nodes, choice], parents)
+    slopes, bends = np.stack([lefts, parents - lefts], axis=2).reshape(2, -1)
+    return tree._replace(leaves=-settings.learning_rate * slopes / (bends + settings.leaf_penalty))
