@@ -21,6 +21,8 @@ from tabloom.operators.splits import training_rows
 DUMMIES = "dummies"
 # Every row gets an entry per level. Wider columns are for `encode_target` or `encode_labels`.
 MAX_DUMMIES = 100_000
+# Looking a column's entries up in a table of all outcomes is fastest, but takes quadratic space.
+_MAX_TABLED_LEVELS = 24
 
 
 @dataclass(frozen=True)
@@ -61,6 +63,13 @@ class OneHot(Stage):
 
     def _block(self, group: Sequence[Dummy], place: Column) -> Column:
         """A column's entries: all as for an absent level, but for the one at `place`."""
+        if len(group) <= _MAX_TABLED_LEVELS:
+            outcomes = [
+                [dummy.if_present if dummy is matched else dummy.if_absent for dummy in group]
+                for matched in [None, *group]
+            ]
+            return F.get(literal_array(outcomes, f"array<{self.element_type}>"), place)
+
         absent = literal_array([dummy.if_absent for dummy in group], self.element_type)
         present = literal_array([dummy.if_present for dummy in group], self.element_type)
         spliced = F.concat(

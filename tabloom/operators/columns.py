@@ -67,28 +67,29 @@ def drop_unlabelled(df: DataFrame, label: str) -> DataFrame:
     return df.dropna(subset=[quoted(label)]).where(as_column(label).isNotNull())
 
 
-def number_array(columns: Sequence[str]) -> Column:
-    """The columns of a row as one array of doubles."""
-    return F.array(*map(quoted, columns)).cast("array<double>")
+def stack(df: DataFrame, values: Column, name: str, keep: Sequence[ColumnLike] = ()) -> DataFrame:
+    """One row per row and entry of an array: `keep`, ``column_no`` and the entry as `name`.
+
+    Grouping the result by ``column_no`` profiles any number of columns in one scan, with
+    generated code of constant size.
+    """
+    # For a plain posexplode, Catalyst adds a non-empty filter that computes the array twice more.
+    return df.select(*map(as_column, keep), F.posexplode_outer(values).alias("column_no", name))
 
 
 def stack_numbers(
     df: DataFrame, numbers: Sequence[str] | Column, keep: Sequence[ColumnLike] = ()
 ) -> DataFrame:
-    """One row per row and number: `keep`, ``column_no`` and ``value`` (null unless finite).
-
-    `numbers` is a list of columns or one array. Grouping the result by ``column_no`` profiles
-    any number of columns in one scan, with generated code of constant size.
-    """
-    values = numbers if isinstance(numbers, Column) else number_array(numbers)
-    stacked = df.select(*map(as_column, keep), F.posexplode(values).alias("column_no", "value"))
-    return stacked.withColumn("value", finite("value"))
+    """`stack` number columns, or one array of them, as ``value``, which is null unless finite."""
+    values = numbers if isinstance(numbers, Column) else F.array(*map(quoted, numbers))
+    return stack(df, values, "value", keep).withColumn("value", finite("value"))
 
 
 def stack_texts(df: DataFrame, columns: Sequence[str], keep: Sequence[ColumnLike] = ()) -> DataFrame:
-    """One row per row and text column: `keep`, ``column_no`` and ``level_text``."""
-    texts = F.array(*map(quoted, columns)).cast("array<string>")
-    return df.select(*map(as_column, keep), F.posexplode(texts).alias("column_no", "level_text"))
+    """`stack` columns as ``level_text``, casting those that are not text."""
+    texts = set(column_names(df, "string"))
+    values = [quoted(name) if name in texts else as_column(name).cast("string") for name in columns]
+    return stack(df, F.array(*values), "level_text", keep)
 
 
 def name_stacked(df: DataFrame, columns: Sequence[str], name: str = "column_name") -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tabloom.functions.columns import as_column, literal_array, quoted
 from tabloom.functions.numeric import finite
 from tabloom.functions.text import NO, YES
-from tabloom.operators.columns import column_names, name_stacked, stack_numbers, with_null_row
+from tabloom.operators.columns import column_names, name_stacked, stack, stack_numbers, with_null_row
 from tabloom.operators.quantiles import exact_quantiles
 from tabloom.operators.sizing import local_table
 
@@ -157,7 +157,7 @@ def _distinct_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     for data_type, names in columns_by_type.items():
         is_yes_no = F.col("value").isin(YES, NO) if data_type == "string" else F.lit(False)
         counted = (
-            padded.select(F.posexplode(F.array(*map(quoted, names))).alias("column_no", "value"))
+            stack(padded, F.array(*map(quoted, names)), "value")
             .withColumn("value", _present("value", data_type))
             .distinct()
             .groupBy("column_no")

@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabloom.jobs import job
 from tabloom.operators.balance import class_distribution
 from tabloom.operators.levels import yes_no_audit
 from tabloom.operators.profiling import approximate_distinct_counts
@@ -16,6 +17,7 @@ from tabloom.plans.trips import tables as trips
 from tabloom.sources.tables import read_tables
 
 
+@job
 def class_balance(spark: SparkSession, input_dir: str) -> DataFrame:
     """Report both tasks' class counts and shares, and the weights that offset their imbalance."""
     loan_rows, trip_rows = read_tables(spark, input_dir, loans.TRAIN_TABLE, trips.TRAIN_TABLE)
@@ -24,6 +26,7 @@ def class_balance(spark: SparkSession, input_dir: str) -> DataFrame:
     return _stack("task", {"loan": loan_classes, "trip": trip_classes.drop("imbalance_weight")})
 
 
+@job
 def yes_no_validation(spark: SparkSession, input_dir: str) -> DataFrame:
     """Find the Yes/No columns that hold other text, which the strict encoders would refuse."""
     tables = [loans.TRAIN_TABLE, loans.TEST_TABLE, trips.TRAIN_TABLE, trips.TEST_TABLE]
@@ -35,6 +38,7 @@ def yes_no_validation(spark: SparkSession, input_dir: str) -> DataFrame:
     return _stack("table_name", audits)
 
 
+@job
 def approx_column_cardinality(spark: SparkSession, input_dir: str) -> DataFrame:
     """Estimate each training column's distinct values, to tell ids, measures and levels apart."""
     tables = [loans.TRAIN_TABLE, trips.TRAIN_TABLE]

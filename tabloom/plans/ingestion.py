@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabloom.jobs import job
 from tabloom.operators.sizing import cached, spread
 from tabloom.plans.loans import tables as loans
 from tabloom.plans.trips import tables as trips
@@ -15,6 +16,7 @@ from tabloom.sources.deliveries import Delivery
 from tabloom.sources.outputs import JobOutput
 
 
+@job
 def loan_csv_ingest(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the delivered loan files into a typed table and quarantine the bad lines.
 
@@ -25,6 +27,7 @@ def loan_csv_ingest(spark: SparkSession, input_dir: str, output_dir: str | None
     return ingest(deliveries.read_lines(spark, input_dir, loans.DELIVERY), loans.DELIVERY, output)
 
 
+@job
 def trip_csv_ingest(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the delivered trip files into a typed table and quarantine the bad lines.
 
@@ -46,6 +49,7 @@ def ingest(lines: DataFrame, delivery: Delivery, output: JobOutput) -> DataFrame
     return records
 
 
+@job
 def csv_schema_inference(spark: SparkSession, input_dir: str) -> DataFrame:
     """Infer each delivered column's type from all lines, with the counts that force that type."""
 

@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabloom.jobs import job
 from tabloom.operators.ranking import latest_per_key
 from tabloom.operators.sizing import cached
 from tabloom.plans.loans.tables import DELIVERY, ID, TRAIN_TABLE
@@ -19,6 +20,7 @@ from tabloom.sources.versions import KeyedTable, StoredTable
 _PRECEDENCE = ["exported_at", "line_id", "file_name"]
 
 
+@job
 def loan_delivery_upsert(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:

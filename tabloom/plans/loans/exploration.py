@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tabloom.features.indicators import DUMMIES
 from tabloom.features.vectors import FEATURES, assemble_features
+from tabloom.jobs import job
 from tabloom.operators.correlation import correlation_matrix
 from tabloom.operators.information import binned_information
 from tabloom.operators.levels import category_label_counts
@@ -25,6 +26,7 @@ from tabloom.sources.outputs import JobOutput
 TOP_FEATURES = 15
 
 
+@job
 def loan_profile_job(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Profile every column: type, missing and distinct values, and an exact numeric summary.
 
@@ -42,22 +44,26 @@ def loan_profile_job(spark: SparkSession, input_dir: str, output_dir: str | None
     )
 
 
+@job
 def loan_approx_quartiles(spark: SparkSession, input_dir: str) -> DataFrame:
     """Estimate the quartiles of the raw and derived measures in one pass, to 0.05% in rank."""
     measures = spread(TRAIN_TABLE.read(spark, input_dir).select(*MEASURES))
     return approximate_quantiles(add_affordability(measures), NUMERIC, [25, 50, 75])
 
 
+@job
 def loan_category_label_counts(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count defaults and non-defaults for every level of every category."""
     return category_label_counts(TRAIN_TABLE.read(spark, input_dir), CATEGORIES, LABEL)
 
 
+@job
 def loan_correlation_matrix(spark: SparkSession, input_dir: str) -> DataFrame:
     """Correlate every pair of measures, on the applicants who have both."""
     return correlation_matrix(TRAIN_TABLE.read(spark, input_dir), MEASURES)
 
 
+@job
 def loan_mutual_information_binned(spark: SparkSession, input_dir: str) -> DataFrame:
     """Rank the raw columns by what their levels or deciles tell about default."""
     information = binned_information(TRAIN_TABLE.read(spark, input_dir), MEASURES, CATEGORIES, LABEL)
@@ -66,6 +72,7 @@ def loan_mutual_information_binned(spark: SparkSession, input_dir: str) -> DataF
     return information.withColumn("place", place)
 
 
+@job
 def loan_mutual_information_neighbours(spark: SparkSession, input_dir: str) -> DataFrame:
     """Rank the plain features by what they tell about default, from three nearest neighbours."""
     features = spread(loan_features_basic(spark, input_dir))

@@ -13,6 +13,7 @@ from tabloom.functions.columns import literal_array
 from tabloom.functions.decisions import apply_threshold
 from tabloom.functions.losses import focal_loss, log_loss
 from tabloom.functions.numeric import finite, sigmoid
+from tabloom.jobs import job
 from tabloom.operators import curves
 from tabloom.operators.evaluation import binary_metrics, confusion_matrix
 from tabloom.operators.joins import attach_columns, holdout_rest
@@ -46,6 +47,7 @@ def latest_scores(log: DataFrame) -> DataFrame:
     return latest_per_key(log, DECISION_KEY, ["scored_at", "score_id"])
 
 
+@job
 def loan_binary_metrics(spark: SparkSession, input_dir: str) -> DataFrame:
     """Give each model's accuracy, error, precision, recall and F1 at thresholds of 50% and 65%."""
     decided = (
@@ -56,28 +58,33 @@ def loan_binary_metrics(spark: SparkSession, input_dir: str) -> DataFrame:
     return binary_metrics(decided, LABEL, "predicted", [*_BY_MODEL, "threshold_percent"])
 
 
+@job
 def loan_confusion_matrix(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count true against predicted classes for each model, empty cells included."""
     decided = _labelled_scores(spark, input_dir).withColumn("predicted", apply_threshold("logit", 0))
     return confusion_matrix(decided, LABEL, "predicted", CLASSES, _BY_MODEL)
 
 
+@job
 def loan_roc_auc(spark: SparkSession, input_dir: str) -> DataFrame:
     """Compute each model's exact area under the ROC curve."""
     return curves.roc_auc(_labelled_scores(spark, input_dir), LABEL, "logit", _BY_MODEL)
 
 
+@job
 def loan_approx_auc(spark: SparkSession, input_dir: str) -> DataFrame:
     """Estimate each model's area under the ROC curve to within 0.002, without ranking its rows."""
     return curves.approximate_auc(_labelled_scores(spark, input_dir), LABEL, "logit", _BY_MODEL)
 
 
+@job
 def loan_threshold_sweep(spark: SparkSession, input_dir: str) -> DataFrame:
     """Show each model's errors and F1 at every threshold from 10% to 89%."""
     scores = _labelled_scores(spark, input_dir)
     return curves.threshold_sweep(scores, LABEL, sigmoid("logit"), curves.FINE_GRID, _BY_MODEL)
 
 
+@job
 def loan_best_threshold(spark: SparkSession, input_dir: str) -> DataFrame:
     """Choose each model's threshold with the highest F1, in steps of 5% and of 1%."""
     grids = {"coarse": curves.COARSE_GRID, "fine": curves.FINE_GRID}
@@ -85,6 +92,7 @@ def loan_best_threshold(spark: SparkSession, input_dir: str) -> DataFrame:
     return curves.best_threshold(scores, LABEL, sigmoid("logit"), grids, _BY_MODEL)
 
 
+@job
 def loan_losses(spark: SparkSession, input_dir: str) -> DataFrame:
     """Compute each model's mean plain, class-weighted and focal loss, as the networks define them."""
     focal = networks.FOCAL.loss
@@ -100,6 +108,7 @@ def loan_losses(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+@job
 def loan_decision_export(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -119,6 +128,7 @@ def loan_decision_export(
     return exported.select(*_BY_MODEL, *PREDICTION_HEADER).toDF(*DECISION_KEY, "predicted")
 
 
+@job
 def loan_unscored_applicants(spark: SparkSession, input_dir: str) -> DataFrame:
     """List the test applications that no model has usably scored, which every export lacks."""
     log, applicants = read_tables(spark, input_dir, SCORE_LOG, TEST_TABLE)

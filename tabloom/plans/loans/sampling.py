@@ -4,21 +4,25 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tabloom.jobs import job
 from tabloom.operators.balance import class_weights
 from tabloom.operators.splits import sample_exact, stratified_split
 from tabloom.plans.loans.tables import ID, LABEL, TRAIN_TABLE
 
 
+@job
 def loan_exact_sample(spark: SparkSession, input_dir: str) -> DataFrame:
     """Mark a repeatable sample of exactly 20% of the applicants."""
     return sample_exact(TRAIN_TABLE.read(spark, input_dir).select(ID, LABEL), ID)
 
 
+@job
 def loan_stratified_split(spark: SparkSession, input_dir: str) -> DataFrame:
     """Hold out exactly 20% of the applicants, with the same default rate as the whole table."""
     return stratified_split(TRAIN_TABLE.read(spark, input_dir).select(ID, LABEL), ID, LABEL)
 
 
+@job
 def loan_row_weights(spark: SparkSession, input_dir: str) -> DataFrame:
     """Give each applicant the weights that the logistic model and the trees train with."""
     applicants = TRAIN_TABLE.read(spark, input_dir).select(ID, LABEL)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tabloom.features.vectors import FEATURES
 from tabloom.functions.decisions import apply_threshold
+from tabloom.jobs import job
 from tabloom.models.imported import load_inputs, load_models
 from tabloom.models.scoring import score_with_each
 from tabloom.operators.evaluation import binary_metrics, classification_report, confusion_matrix
@@ -31,6 +32,7 @@ def score_applications(
     return score_with_each(inputs.transform(add_affordability(applications)), models, outputs)
 
 
+@job
 def loan_saved_feature_vectors(spark: SparkSession, input_dir: str) -> DataFrame:
     """Turn each test application into the scaled vector that the saved models expect."""
     applications, inputs = concurrently(
@@ -39,6 +41,7 @@ def loan_saved_feature_vectors(spark: SparkSession, input_dir: str) -> DataFrame
     return inputs.transform(add_affordability(applications)).select(ID, FEATURES)
 
 
+@job
 def loan_linear_scoring(spark: SparkSession, input_dir: str) -> DataFrame:
     """Score every test applicant with the saved logistic and support vector models."""
     outputs = ["margin", "probability", "predicted"]
@@ -46,6 +49,7 @@ def loan_linear_scoring(spark: SparkSession, input_dir: str) -> DataFrame:
     return scored.select("model_name", ID, *outputs)
 
 
+@job
 def loan_network_scoring(spark: SparkSession, input_dir: str) -> DataFrame:
     """Score every test applicant with the saved network, deciding at 0.5 and at 0.65."""
     outputs = ["logit", "probability", "predicted"]
@@ -54,6 +58,7 @@ def loan_network_scoring(spark: SparkSession, input_dir: str) -> DataFrame:
     return scored.select(ID, *outputs, strict)
 
 
+@job
 def loan_saved_model_report(spark: SparkSession, input_dir: str) -> DataFrame:
     """Back-test the three saved models on all labelled applicants, as a classification report."""
     applicants = spread(TRAIN_TABLE.read(spark, input_dir))
@@ -61,6 +66,7 @@ def loan_saved_model_report(spark: SparkSession, input_dir: str) -> DataFrame:
     return classification_report(scored, LABEL, "predicted", CLASSES, _BY_MODEL)
 
 
+@job
 def loan_saved_model_validation_job(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:

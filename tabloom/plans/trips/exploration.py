@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabloom.features.indicators import encode_binary_auto
+from tabloom.jobs import job
 from tabloom.operators.cleaning import encode_ordinal
 from tabloom.operators.columns import select_columns, select_features
 from tabloom.operators.correlation import correlation_matrix, target_correlation
@@ -35,6 +36,7 @@ BOTTOM_COLUMNS = 10
 LISTED_LEVELS = 10
 
 
+@job
 def trip_profile_job(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Profile the raw training and test tables side by side, ranking columns by missing values.
 
@@ -59,17 +61,20 @@ def trip_profile_job(spark: SparkSession, input_dir: str, output_dir: str | None
     )
 
 
+@job
 def trip_column_roles(spark: SparkSession, input_dir: str) -> DataFrame:
     """Find which columns are binary, numeric, or text with few or many levels."""
     features = select_features(read_labelled(spark, input_dir), ID, LABEL).drop(ID)
     return column_roles(features, features.columns, MAX_DUMMY_LEVELS)
 
 
+@job
 def trip_level_inventory(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count every raw text value in training and test, to expose typos and unseen levels."""
     return level_counts(read_trips(spark, input_dir, keep_unlabelled=True), TEXTS)
 
 
+@job
 def trip_correlation_job(spark: SparkSession, input_dir: str) -> DataFrame:
     """Rank the numeric and encodable columns by their signed correlation with spending."""
     numbers = _as_numbers(read_labelled(spark, input_dir))
@@ -83,12 +88,14 @@ def trip_correlation_job(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+@job
 def trip_correlation_matrix(spark: SparkSession, input_dir: str) -> DataFrame:
     """Correlate every pair of numeric or encodable columns, the label included."""
     numbers = _as_numbers(read_labelled(spark, input_dir))
     return correlation_matrix(numbers, numbers.columns)
 
 
+@job
 def trip_spend_by_category_job(spark: SparkSession, input_dir: str) -> DataFrame:
     """Rank all countries, activities, purposes and companion types by rising mean spending."""
     ranked = rank_within(_mean_spend(spark, input_dir), "column_name", ["mean_spend", "level_text"])
@@ -96,12 +103,14 @@ def trip_spend_by_category_job(spark: SparkSession, input_dir: str) -> DataFrame
     return ranked.withColumns({"place": place.cast("int"), "in_lowest_ten": place <= LISTED_LEVELS})
 
 
+@job
 def trip_top_spending_levels(spark: SparkSession, input_dir: str) -> DataFrame:
     """List the ten countries, activities, purposes and companion types that spend the most."""
     order = [F.desc("mean_spend"), "level_text"]
     return top_k(_mean_spend(spark, input_dir), order, LISTED_LEVELS, per=["column_name"])
 
 
+@job
 def trip_stratified_split(spark: SparkSession, input_dir: str) -> DataFrame:
     """Hold out exactly 20% of the labelled trips by class, keeping a trip's copies together."""
     labelled = read_labelled(spark, input_dir)

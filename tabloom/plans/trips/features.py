@@ -9,6 +9,7 @@ from tabloom.features.indicators import DUMMIES, YesNoFlags
 from tabloom.features.stages import find_stage, fit_transform
 from tabloom.features.vectors import FEATURES, assemble_features
 from tabloom.functions.columns import literal_array
+from tabloom.jobs import job
 from tabloom.operators.columns import name_stacked, stack_numbers
 from tabloom.operators.profiling import summarize_stacked
 from tabloom.operators.splits import SPLIT
@@ -20,6 +21,7 @@ from tabloom.sources.outputs import JobOutput
 _KEYS = [SPLIT, ID, LABEL]
 
 
+@job
 def trip_features_labels(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -29,12 +31,14 @@ def trip_features_labels(
     return features.select(*_KEYS, *recipes.LABEL_FEATURES)
 
 
+@job
 def trip_features_one_hot(spark: SparkSession, input_dir: str) -> DataFrame:
     """Build the wide features: scaled counts and bands, and a scaled dummy for every level."""
     _, features = fit_transform(recipes.one_hot_recipe(), read_trips(spark, input_dir))
     return features.select(*_KEYS, *COUNTS, *recipes.BANDS, DUMMIES)
 
 
+@job
 def trip_features_compact(spark: SparkSession, input_dir: str) -> DataFrame:
     """Build the compact, unscaled features. ``flag_names`` says which columns became ``flags``."""
     fitted, features = fit_transform(recipes.compact_recipe(), read_trips(spark, input_dir))
@@ -49,18 +53,21 @@ def trip_features_compact(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+@job
 def trip_features_target(spark: SparkSession, input_dir: str) -> DataFrame:
     """Build the scaled features with target means for large and dummies for small categories."""
     _, features = fit_transform(recipes.target_recipe(), read_trips(spark, input_dir))
     return features.select(*_KEYS, *recipes.TARGET_FEATURES, DUMMIES)
 
 
+@job
 def trip_features_engineered(spark: SparkSession, input_dir: str) -> DataFrame:
     """Build the final features: the target-encoded ones with an interaction, a share and totals."""
     _, features = fit_transform(recipes.engineered_recipe(), read_trips(spark, input_dir))
     return features.select(*_KEYS, *recipes.ENGINEERED_FEATURES, DUMMIES)
 
 
+@job
 def trip_scaling_audit(spark: SparkSession, input_dir: str) -> DataFrame:
     """Measure each scaled feature's mean and deviation per split, to three decimals.
 

@@ -15,6 +15,7 @@ from tabloom.functions.decisions import argmax_class
 from tabloom.functions.losses import cross_entropy
 from tabloom.functions.metrics import accuracy, f1_weighted
 from tabloom.functions.numeric import finite
+from tabloom.jobs import job
 from tabloom.operators.columns import drop_unlabelled
 from tabloom.operators.evaluation import classification_report, confusion_matrix
 from tabloom.operators.joins import attach_columns
@@ -26,6 +27,7 @@ from tabloom.sources.tables import read_tables
 _RUN, _EPOCH = _BY_EPOCH = ["run_name", "epoch_no"]
 
 
+@job
 def trip_epoch_metrics(spark: SparkSession, input_dir: str) -> DataFrame:
     """Compute accuracy, weighted F1, and plain and smoothed cross-entropy for every epoch."""
     smoothing = networks.ENGINEERED.loss.smoothing
@@ -44,6 +46,7 @@ def trip_epoch_metrics(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+@job
 def trip_classification_report(spark: SparkSession, input_dir: str) -> DataFrame:
     """Give precision, recall and F1 per class, with summaries, for each run's last epoch."""
     scores = _labelled_scores(spark, input_dir)
@@ -55,6 +58,7 @@ def trip_classification_report(spark: SparkSession, input_dir: str) -> DataFrame
     )
 
 
+@job
 def trip_early_stopping(spark: SparkSession, input_dir: str) -> DataFrame:
     """Show where each run should have halved its rate and stopped, and which epoch to keep."""
     epochs = (
@@ -65,6 +69,7 @@ def trip_early_stopping(spark: SparkSession, input_dir: str) -> DataFrame:
     return judge_runs(epochs, _RUN, _EPOCH, replace(networks.ON_WEIGHTED_F1, metric="weighted_f1"))
 
 
+@job
 def trip_best_epoch_confusion(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count true against predicted classes at each run's earliest epoch with the best F1."""
     cells = confusion_matrix(_labelled_scores(spark, input_dir), LABEL, "predicted", CLASSES, _BY_EPOCH)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tabloom.features.persistence import load_pipeline, save_pipeline
 from tabloom.features.stages import fit_transform
+from tabloom.jobs import job
 from tabloom.models.network.training import Epoch, Progress, network_trainer
 from tabloom.operators.sizing import local_table
 from tabloom.operators.splits import HELD_OUT
@@ -20,6 +21,7 @@ from tabloom.sources.versions import VersionedFolder
 FIRST_ATTEMPT_EPOCHS = 10
 
 
+@job
 def trip_training_resume(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -21,6 +21,7 @@ RECOMMENDED_SETTINGS = {
     # Recording a Python call site per expression triples the time to build a wide projection.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+_METHOD_LIMIT = "spark.sql.codegen.hugeMethodLimit"
 
 
 def build_session(
@@ -33,6 +34,16 @@ def build_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def keep_generated_code_compilable(spark: SparkSession) -> None:
+    """Have Spark split the code of wide projections, unless the session has its own setting.
+
+    The JVM never compiles a method of more than 8,000 bytes. Spark by default fuses a whole
+    feature recipe into one such method, which then runs interpreted and several times slower.
+    """
+    if spark.conf.get(_METHOD_LIMIT, None) is None:
+        spark.conf.set(_METHOD_LIMIT, "8000")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names, ready for ``DataFrame.checkpoint``.
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tabloom.jobs import job
 from tabloom.operators.sizing import cached
 from tabloom.plans.loans.saved_models import LOGISTIC, score_applications
 from tabloom.plans.loans.tables import DELIVERY, ID
@@ -17,6 +18,7 @@ from tabloom.streaming.runner import files_per_batch, start_stream, table_stream
 _OUTPUTS = ["probability", "predicted"]
 
 
+@job
 def stream_loan_file_scoring(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:

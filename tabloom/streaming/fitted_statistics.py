@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tabloom.features.lookups import label_totals, smoothed_mean, with_level_means
+from tabloom.jobs import job
 from tabloom.operators.cleaning import fill_constant
 from tabloom.operators.columns import drop_unlabelled, name_stacked, stack_numbers
 from tabloom.operators.profiling import summarize_stacked
@@ -22,6 +23,7 @@ from tabloom.sources.versions import StoredTable
 from tabloom.streaming.runner import start_stream, table_stream
 
 
+@job
 def stream_loan_scaler_statistics(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -42,6 +44,7 @@ def start_scaler_statistics(
     return start_stream(statistics, store, table.replace, "complete", interval)
 
 
+@job
 def stream_trip_target_encoding(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tabloom.functions.decisions import apply_threshold
 from tabloom.functions.metrics import f1_of_counts
 from tabloom.functions.text import flag
+from tabloom.jobs import job
 from tabloom.operators.joins import attach_columns
 from tabloom.plans.loans.logged_scores import DECISION_KEY, latest_scores, usable_scores
 from tabloom.plans.loans.networks import STRICT_THRESHOLD
@@ -33,6 +34,7 @@ _TALLIES = [
 _SECONDS_PER_DAY = 86_400
 
 
+@job
 def stream_loan_decision_upsert(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -60,6 +62,7 @@ def start_decision_upsert(
     return start_stream(decisions, store, decision_table(store).merge, interval=interval)
 
 
+@job
 def stream_loan_daily_metrics(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
