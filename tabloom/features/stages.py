@@ -1,6 +1,6 @@
 """Adapters that make this package's operators stages of a ``pyspark.ml`` pipeline.
 
-A recipe is a plain list of `Apply`, `Fit` and `FitTogether` stages.
+A recipe is a plain list of `Screen`, `Apply`, `Fit` and `FitTogether` stages.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from typing import Any, TypeVar
 from pyspark.ml import Estimator, PipelineModel, Transformer
 from pyspark.sql import DataFrame
 
+from tabloom.operators.cleaning import invalid_text_reason
 from tabloom.session import concurrently
 
 Recipe = list[Estimator | Transformer]
@@ -44,6 +45,22 @@ class Apply(Stage):
         return self.operator(df, **self.arguments)
 
 
+@dataclass(eq=False)
+class Screen(Stage):
+    """A first stage that lets a row pass if these columns hold only nulls and `allowed` texts."""
+
+    columns: list[str]
+    allowed: list[str]
+
+    def rejected(self, df: DataFrame) -> DataFrame:
+        """The rows that do not pass, each with a ``reason``, for the job's quarantine."""
+        reason = invalid_text_reason(self.columns, self.allowed)
+        return df.where(reason.isNotNull()).withColumn("reason", reason)
+
+    def _transform(self, df: DataFrame) -> DataFrame:
+        return df.where(invalid_text_reason(self.columns, self.allowed).isNull())
+
+
 class Fit(Estimator):
     """A stage that learns from the data: ``fitter(df, **arguments)`` returns its transformer."""
 

@@ -81,14 +81,8 @@ def encode_yes_no(
     return df.withColumns({name: encode(name) for name in columns})
 
 
-def separate_invalid(
-    df: DataFrame, columns: Sequence[str], allowed: Sequence[str] = (YES, NO)
-) -> tuple[DataFrame, DataFrame]:
-    """Split into valid and rejected rows; a valid row has only nulls and `allowed` texts there.
-
-    Rejected rows get a ``reason`` that names their first offending column.
-    """
-    reason = F.coalesce(
+def invalid_text_reason(columns: Sequence[str], allowed: Sequence[str]) -> Column:
+    """Names a row's first column with a text that is not `allowed`; null if there is none."""
+    return F.coalesce(
         *(F.when(~as_column(name).isin(*allowed), f"invalid text in {name}") for name in columns)
     )
-    return df.where(reason.isNull()), df.where(reason.isNotNull()).withColumn("reason", reason)

@@ -6,14 +6,9 @@ from pyspark.sql import DataFrame
 
 from tabloom.features.indicators import DUMMIES, one_hot
 from tabloom.features.numeric import impute_median, standardize
-from tabloom.features.stages import Apply, Fit, FitTogether, Recipe
+from tabloom.features.stages import Apply, Fit, FitTogether, Recipe, Screen
 from tabloom.features.vectors import assemble_features
-from tabloom.operators.cleaning import (
-    encode_yes_no,
-    fill_constant,
-    nonfinite_to_null,
-    separate_invalid,
-)
+from tabloom.operators.cleaning import encode_yes_no, fill_constant, nonfinite_to_null
 from tabloom.operators.derived import log1p_columns, product_feature, ratio_feature
 from tabloom.plans.loans.tables import CATEGORIES, MEASURES, NOMINAL, YES_NO
 
@@ -24,6 +19,7 @@ SKEWED_AMOUNTS = ["annual_earnings", "requested_sum"]
 # The spellings that the strict Yes/No encoding of the tree recipe accepts.
 STRICT_YES = ["Yes", "1"]
 STRICT_NO = ["No", "0"]
+TREE_SCREEN = Screen(YES_NO, [*STRICT_YES, *STRICT_NO])
 
 
 def add_affordability(df: DataFrame, income_offset: float = 1.0) -> DataFrame:
@@ -75,13 +71,9 @@ def zero_fill_recipe() -> Recipe:
 def tree_recipe() -> Recipe:
     """Strict flags, dummies and scaled measures with their gaps, which trees can route."""
     return [
+        TREE_SCREEN,
         Apply(nonfinite_to_null, columns=MEASURES),
         FitTogether(Fit(standardize, columns=MEASURES), Fit(one_hot, columns=NOMINAL)),
         Apply(encode_yes_no, columns=YES_NO, other="error", yes=STRICT_YES, no=STRICT_NO),
         Fit(assemble_features, columns=[*MEASURES, *YES_NO, DUMMIES]),
     ]
-
-
-def screen_for_trees(applications: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The applications that `tree_recipe` accepts, and the others with a reason."""
-    return separate_invalid(applications, YES_NO, [*STRICT_YES, *STRICT_NO])

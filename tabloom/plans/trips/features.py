@@ -14,8 +14,8 @@ from tabloom.operators.columns import name_stacked, stack_numbers
 from tabloom.operators.profiling import summarize_stacked
 from tabloom.operators.splits import SPLIT
 from tabloom.plans.trips import recipes
-from tabloom.plans.trips.encodings import read_valid_trips
 from tabloom.plans.trips.tables import COUNTS, ID, LABEL, read_trips
+from tabloom.session import concurrently
 from tabloom.sources.outputs import JobOutput
 
 _KEYS = [SPLIT, ID, LABEL]
@@ -27,7 +27,12 @@ def trip_features_labels(
 ) -> DataFrame:
     """Build the 26 label-coded features, and quarantine rows with invalid Yes/No text."""
     output = JobOutput.create(spark, output_dir, "trip_features_labels")
-    _, features = fit_transform(recipes.label_recipe(), read_valid_trips(spark, input_dir, output))
+    trips = read_trips(spark, input_dir)
+    (_, features), _ = concurrently(
+        spark,
+        lambda: fit_transform(recipes.label_recipe(), trips),
+        lambda: output.quarantine(recipes.CLEANING_SCREEN.rejected(trips)),
+    )
     return features.select(*_KEYS, *recipes.LABEL_FEATURES)
 
 

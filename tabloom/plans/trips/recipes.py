@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 from tabloom.features.indicators import DUMMIES, encode_binary_auto, one_hot
 from tabloom.features.lookups import encode_labels, encode_target
 from tabloom.features.numeric import impute_median, standardize
-from tabloom.features.stages import Apply, Fit, FitTogether, Recipe
+from tabloom.features.stages import Apply, Fit, FitTogether, Recipe, Screen
 from tabloom.features.vectors import assemble_features
+from tabloom.functions.text import NO, YES
 from tabloom.operators import cleaning, derived
 from tabloom.plans.trips.tables import (
     COUNTS,
@@ -44,6 +45,8 @@ DAY_BANDS = {
 # What stands in for a missing text: in the cleaned table, and in the recipes that take raw texts.
 UNKNOWN = "Unknown"
 MISSING = "Missing"
+# Cleaning only takes rows whose answers are exactly 'Yes', 'No' or null.
+CLEANING_SCREEN = Screen(YES_NO, [YES, NO])
 
 LABEL_CODED = [name for name in TEXTS if name not in [*DAY_BANDS, *YES_NO]]
 LABEL_SCALED = [*COUNTS, "total_group_size", "total_stay_nights"]
@@ -67,11 +70,6 @@ ENGINEERED_FEATURES = [
 CLIP_LIMIT = 5000.0
 
 
-def screen_trips(trips: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows that `clean_trips` accepts, and those with invalid Yes/No text, with a reason."""
-    return cleaning.separate_invalid(trips, YES_NO)
-
-
 def clean_trips(df: DataFrame) -> DataFrame:
     """Tidy the texts, fill gaps, turn Yes/No into flags and add group and stay totals."""
     may_be_unknown = ["country", "age_group", "travel_companions", "main_activity", "arrival_weather"]
@@ -95,6 +93,7 @@ def clean_trips(df: DataFrame) -> DataFrame:
 def label_recipe() -> Recipe:
     """Cleaned forms with label-coded categories, flags and scaled counts."""
     return [
+        CLEANING_SCREEN,
         Apply(clean_trips),
         Apply(cleaning.fill_constant, columns=LABEL_CODED, value=UNKNOWN),
         FitTogether(

@@ -64,9 +64,11 @@ def continue_training(
     if start and len(start.history) >= last_epoch:
         return start.history
 
-    trips, _ = recipes.screen_trips(read_trips(spark, input_dir))
+    trips = read_trips(spark, input_dir)
     features, held_out = concurrently(
-        spark, lambda: _features(trips, run_folder), lambda: draw_held_out(trips)
+        spark,
+        lambda: _features(trips, run_folder),
+        lambda: draw_held_out(recipes.CLEANING_SCREEN.transform(trips)),
     )
     settings = replace(networks.LABELS, epochs=last_epoch)
     with network_trainer(features.withColumn(HELD_OUT, held_out), LABEL, settings) as trainer:
