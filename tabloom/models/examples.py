@@ -18,7 +18,7 @@ from tabloom.operators.splits import HELD_OUT, training_rows
 
 
 class Examples(NamedTuple):
-    """A table of ``features``, ``label`` and ``held_out``, with what is known about it."""
+    """A table of ``features`` and ``label``, with what is known about it."""
 
     rows: DataFrame
     feature_names: list[str]
@@ -30,25 +30,36 @@ class Examples(NamedTuple):
         return pack_shards(self.rows, row_count, len(self.feature_names), **options)
 
 
-def labelled_examples(df: DataFrame, label: str, class_count: int) -> Examples:
-    """The labelled training rows, held-out ones included, with labels from 0 below `class_count`."""
-    names = feature_names(df)
-    rows = drop_unlabelled(training_rows(df), label).select(
-        FEATURES,
-        as_column(label).cast("int").alias("label"),
-        (F.col(HELD_OUT) if HELD_OUT in df.columns else F.lit(False)).alias(HELD_OUT),
-    )
-    sizes = class_sizes(rows, "label")
-    if not sizes:
+def training_examples(df: DataFrame, label: str, class_count: int) -> Examples:
+    """The labelled training rows that are not marked ``held_out``. There must be some."""
+    examples = _examples(df.where(~_is_held_out(df)), label, class_count)
+    if not examples.class_sizes:
         raise InputError(f"There are no training rows with a {label}.")
-    if not set(sizes) <= set(range(class_count)):
-        raise InputError(f"{label} must run from 0 to {class_count - 1}, but has {list(sizes)}.")
-    return Examples(rows, names, sizes)
+    return examples
 
 
 def binary_examples(df: DataFrame, label: str) -> Examples:
-    """The labelled training rows that are not held out, which must hold both classes."""
-    examples = labelled_examples(df.where(~F.col(HELD_OUT)) if HELD_OUT in df.columns else df, label, 2)
+    """`training_examples` that must hold both class 0 and class 1."""
+    examples = training_examples(df, label, 2)
     if len(examples.class_sizes) < 2:
         raise InputError(f"Training needs rows of both classes of {label}, but one is absent.")
     return examples
+
+
+def held_out_examples(df: DataFrame, label: str, class_count: int) -> Examples:
+    """The labelled training rows that are marked ``held_out``. There may be none."""
+    return _examples(df.where(_is_held_out(df)), label, class_count)
+
+
+def _is_held_out(df: DataFrame) -> Column:
+    return F.col(HELD_OUT) if HELD_OUT in df.columns else F.lit(False)
+
+
+def _examples(df: DataFrame, label: str, class_count: int) -> Examples:
+    names = feature_names(df)
+    labelled = drop_unlabelled(training_rows(df), label)
+    rows = labelled.select(FEATURES, as_column(label).cast("int").alias("label"))
+    sizes = class_sizes(rows, "label")
+    if not set(sizes) <= set(range(class_count)):
+        raise InputError(f"{label} must run from 0 to {class_count - 1}, but has {list(sizes)}.")
+    return Examples(rows, names, sizes)

@@ -1,4 +1,4 @@
-"""What a task does with its shard in one epoch: train on it, or score its held-out rows."""
+"""What a task does with its shard in one epoch: train on it or, if it is held out, score it."""
 
 from __future__ import annotations
 
@@ -64,7 +64,7 @@ class OptimizerState(NamedTuple):
 def train_shard(
     settings: NetworkSettings, state: OptimizerState, epoch_no: int, rate: float, shard: Shard
 ) -> Sums:
-    """Go once through the shard's training rows in mini-batches.
+    """Go once through the shard in mini-batches.
 
     Returns the new state times the number of rows, ready to be averaged, and then the loss total
     and confusion counts met on the way. Random numbers follow from seed, epoch and shard alone, so
@@ -72,7 +72,7 @@ def train_shard(
     """
     network = settings.network(shard.features.shape[1])
     random = np.random.default_rng([settings.seed, epoch_no, shard.number])
-    order = random.permutation(np.flatnonzero(~shard.held_out))
+    order = random.permutation(len(shard.labels))
     weights, moments, steps = state.weights.copy(), state.moments.copy(), float(state.steps)
     gradient = np.zeros_like(weights)
     layers, gradients = network.layers(weights), network.layers(gradient)
@@ -95,17 +95,17 @@ def train_shard(
 
 
 def validate_shard(settings: NetworkSettings, weights: np.ndarray, shard: Shard) -> Sums:
-    """The loss total and confusion counts of the shard's held-out rows."""
-    features, labels = shard.features[shard.held_out], shard.labels[shard.held_out]
-    logits = settings.network(features.shape[1]).logits(weights, features).astype(float)
-    losses, _ = settings.loss(logits, labels)
-    return np.array(losses.sum()), _confusion(settings, logits, labels)
+    """The loss total and confusion counts of a shard under fixed weights."""
+    network = settings.network(shard.features.shape[1])
+    logits = network.logits(weights, shard.features).astype(float)
+    losses, _ = settings.loss(logits, shard.labels)
+    return np.array(losses.sum()), _confusion(settings, logits, shard.labels)
 
 
 def _batches(rows: int, batch_size: int) -> list[slice]:
     """A last batch of one row, which has no variance to normalise by, joins the one before."""
-    starts = list(range(0, max(rows - 1, min(rows, 1)), batch_size))
-    return [slice(start, end) for start, end in zip(starts, [*starts[1:], rows], strict=False)]
+    starts = list(range(0, max(rows - 1, 1), batch_size))
+    return [slice(start, end) for start, end in zip(starts, [*starts[1:], rows], strict=True)]
 
 
 def _adam_step(

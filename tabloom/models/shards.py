@@ -37,7 +37,6 @@ class Shard(NamedTuple):
     number: int
     features: np.ndarray
     labels: np.ndarray
-    held_out: np.ndarray
 
 
 def pack_shards(
@@ -48,7 +47,7 @@ def pack_shards(
     mix: bool = False,
     min_rows: int = MIN_SHARD_ROWS,
 ) -> RDD[Shard]:
-    """Pack a table of ``features`` (of `width` entries), ``label`` and ``held_out`` into shards.
+    """Pack a table of ``features``, of `width` entries each, and ``label`` into shards.
 
     A large table is packed where it lies, unless `mix` asks that every shard be a fair sample.
     Rows are then dealt out in turn, which also spreads the copies of a row evenly.
@@ -58,11 +57,9 @@ def pack_shards(
     if mix or needed < cores:
         examples = examples.repartition(max(needed, min(cores, row_count // min_rows), 2))
     ship_package(examples.sparkSession)
-    return (
-        examples.select("features", "label", "held_out", F.xxhash64("features", "label", "held_out"))
-        .mapInArrow(partial(_to_bytes, dtype), "features binary, labels binary, held binary, keys binary")
-        .rdd.mapPartitionsWithIndex(partial(_to_shards, width, dtype))
-    )
+    keyed = examples.select("features", "label", F.xxhash64("features", "label"))
+    packed = keyed.mapInArrow(partial(_to_bytes, dtype), "features binary, labels binary, keys binary")
+    return packed.rdd.mapPartitionsWithIndex(partial(_to_shards, width, dtype))
 
 
 @contextmanager
@@ -112,11 +109,10 @@ def _matrix(vectors: pa.ListArray, width: int) -> np.ndarray:
 def _to_bytes(
     dtype: type[np.floating], batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for vectors, labels, held_out, keys in (batch.columns for batch in batches):
+    for vectors, labels, keys in (batch.columns for batch in batches):
         arrays = {
             "features": vectors.flatten().to_numpy(zero_copy_only=False).astype(dtype),
             "labels": labels.to_numpy().astype(np.int32),
-            "held": held_out.to_numpy(zero_copy_only=False),
             "keys": keys.to_numpy(),
         }
         yield pa.record_batch({name: [array.tobytes()] for name, array in arrays.items()})
@@ -126,12 +122,12 @@ def _to_shards(
     width: int, dtype: type[np.floating], number: int, packed: Iterable[Row]
 ) -> Iterator[Shard]:
     def join(parts: list[Row]) -> Shard:
-        features, labels, held_out, keys = (
+        features, labels, keys = (
             np.frombuffer(b"".join(part[position] for part in parts), kind)
-            for position, kind in enumerate((dtype, np.int32, np.bool_, np.int64))
+            for position, kind in enumerate((dtype, np.int32, np.int64))
         )
         order = np.argsort(keys)
-        return Shard(number, features.reshape(len(keys), width)[order], labels[order], held_out[order])
+        return Shard(number, features.reshape(len(keys), width)[order], labels[order])
 
     parts, size = [], 0
     for part in packed:

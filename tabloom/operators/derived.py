@@ -41,7 +41,8 @@ def share_feature(
     df: DataFrame, part: str, rest: str, output: str, offset: float = 1e-6
 ) -> DataFrame:
     """Add ``part / (part + rest + offset)``. The offset makes the share of nothing 0."""
-    return df.withColumn(output, ratio(part, as_column(part) + as_column(rest), offset))
+    whole = as_column(part).cast("double") + as_column(rest)
+    return df.withColumn(output, ratio(part, whole, offset))
 
 
 def sum_feature(df: DataFrame, columns: Sequence[str], output: str) -> DataFrame:

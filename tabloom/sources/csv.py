@@ -18,6 +18,8 @@ from tabloom.sources.storage import Location
 # Quotes inside a quoted field are doubled, and no white space is trimmed.
 CSV_DIALECT = {
     "escape": '"',
+    # Unless this is named too, the parser takes NUL characters for escapes and drops them.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
@@ -96,7 +98,7 @@ def read_predictions(
     schema = StructType().add(id_title, "string").add(class_title, "integer")
     for name in partition_by:
         schema = schema.add(name, "string")
-    rows = spark.read.options(header=True, **CSV_DIALECT).csv(path, schema)
+    rows = spark.read.options(header=True, multiLine=True, **CSV_DIALECT).csv(path, schema)
     return rows.fillna({id_title: ""})
 
 

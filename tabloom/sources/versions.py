@@ -68,11 +68,14 @@ class StoredTable(VersionedFolder):
         self._write(rows, is_snapshot=True, batch_id=batch_id)
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Add rows. A stream's batch that is handed over again after a restart is skipped."""
+        """Add rows. A stream's batch that comes again after a restart is not stored again."""
         latest = self.latest()
         stored_batch = latest.facts["batch_id"] if latest else None
         if batch_id is None or stored_batch is None or batch_id > stored_batch:
             self._write(rows, is_snapshot=False, batch_id=batch_id)
+        else:
+            # The stream's own state is only brought up to date by computing the batch.
+            rows.write.format("noop").mode("append").save()
 
     def read(self) -> DataFrame:
         """The current content."""

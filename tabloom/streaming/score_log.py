@@ -14,6 +14,7 @@ from tabloom.functions.metrics import f1_of_counts
 from tabloom.functions.text import flag
 from tabloom.jobs import job
 from tabloom.operators.joins import attach_columns
+from tabloom.operators.sizing import cached
 from tabloom.plans.loans.logged_scores import DECISION_KEY, latest_scores, usable_scores
 from tabloom.plans.loans.networks import STRICT_THRESHOLD
 from tabloom.plans.loans.tables import ID, LABEL, SCORE_LOG, TRAIN_TABLE
@@ -108,7 +109,9 @@ def start_daily_metrics(
     tallies = dict(zip(_TALLIES, map(flag, conditions), strict=True))
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
-        daily_table(store).merge(attach_columns(batch, labels, ID).withColumns(tallies), batch_id)
+        with cached(batch):
+            tallied = attach_columns(batch, labels, ID).withColumns(tallies)
+            daily_table(store).merge(tallied, batch_id)
 
     return start_stream(entries, store, add_batch, interval=interval)
 

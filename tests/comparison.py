@@ -1,17 +1,51 @@
-"""Comparing a Spark result with what DuckDB computes from the same Parquet tables."""
+"""Looking at results, and comparing them with DuckDB or with plain NumPy."""
 
 from __future__ import annotations
 
+import io
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 TOLERANCE = 1e-9
 
 
+def values(df: DataFrame, column: str | None = None) -> list:
+    """One column's values in row order; by default the last column's."""
+    return [row[column or -1] for row in df.collect()]
+
+
+def physical_plan(df: DataFrame) -> str:
+    """What ``explain`` prints in its formatted mode."""
+    with redirect_stdout(io.StringIO()) as printed:
+        df.explain("formatted")
+    return printed.getvalue()
+
+
+def read_csv_folder(folder: Path) -> pd.DataFrame:
+    """The rows of all CSV files in a folder, read without Spark."""
+    parts = [pd.read_csv(part, keep_default_na=False) for part in folder.glob("*.csv")]
+    return pd.concat([part for part in parts if len(part)], ignore_index=True)
+
+
+def pairwise_auc(labels: np.ndarray, scores: np.ndarray) -> float:
+    """The area under the ROC curve by comparing every positive with every negative."""
+    labels, scores = np.asarray(labels), np.asarray(scores)
+    positive, negative = scores[labels == 1, None], scores[labels == 0]
+    return (positive > negative).mean() + (positive == negative).mean() / 2
+
+
+def class_f1(labels: np.ndarray, predicted: np.ndarray, value: int = 1) -> float:
+    """F1 of one class."""
+    actual, guessed = np.asarray(labels) == value, np.asarray(predicted) == value
+    return 2 * (actual & guessed).sum() / max(actual.sum() + guessed.sum(), 1)
+
+
 def run_sql(statement: str, folder: str) -> pa.Table:
     """Run a statement with every Parquet table in the folder registered under its name."""
     with duckdb.connect() as connection:
