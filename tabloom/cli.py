@@ -33,8 +33,9 @@ def main(argv: Sequence[str] | None = None) -> int:
         if arguments.command == "run":
             _run_job(spark, arguments.job, arguments.input, arguments.output)
         else:
-            task = TASKS[arguments.task]
-            predict_with_saved_pipeline(spark, task, arguments.model, arguments.input, arguments.output)
+            predict_with_saved_pipeline(
+                spark, TASKS[arguments.task], arguments.model, arguments.input, arguments.output
+            )
     except (InputError, SizeLimitError) as error:
         print(f"error: {error}", file=sys.stderr)
         return 1

@@ -56,7 +56,7 @@ class OneHot(Stage):
     def _transform(self, df: DataFrame) -> DataFrame:
         groups = [list(group) for _, group in groupby(self.dummies, lambda dummy: dummy.column)]
         places = {f"_place_{number}": _place_of_level(group) for number, group in enumerate(groups)}
-        blocks = [self._block(group, F.col(place)) for group, place in zip(groups, places, strict=True)]
+        blocks = list(map(self._block, groups, map(as_column, places)))
         dummies = F.concat(*blocks) if blocks else literal_array([], self.element_type)
         named = named_array(dummies, DUMMIES, [dummy.name for dummy in self.dummies])
         return df.withColumns(places).select("*", named).drop(*places)
@@ -94,14 +94,7 @@ def one_hot(
     rows count towards `max_levels`, above which a column is left out, and towards `scaled`, which
     standardises each dummy from its count without another pass.
     """
-    counts = level_counts(df, columns)
-    rows = None
-    if max_levels is not None and (rows := collect_if_small(counts, MAX_DUMMIES)) is None:
-        sizes = counts.groupBy("column_name").agg(F.count_if(F.col("train_count") > 0)).collect()
-        counts = level_counts(df, [name for name, size in sizes if size <= max_levels + 1])
-    if rows is None:
-        rows = collect_bounded(counts, MAX_DUMMIES, "levels, too many for one-hot encoding")
-
+    rows = _collect_levels(df, columns, max_levels)
     dummies = []
     for name in columns:
         levels = [row for row in rows if row.column_name == name]
@@ -130,6 +123,18 @@ def encode_binary_auto(df: DataFrame, columns: Sequence[str], other: str = "zero
     return YesNoFlags(yes_no_columns(training_rows(df), columns), other)
 
 
+def _collect_levels(df: DataFrame, columns: Sequence[str], max_levels: int | None) -> list[Row]:
+    """The level counts of at least those columns that may stay within `max_levels`."""
+    counts = level_counts(df, columns)
+    if max_levels is not None:
+        if (rows := collect_if_small(counts, MAX_DUMMIES)) is not None:
+            return rows
+        trained = counts.where((F.col("train_count") > 0) & F.col("level_text").isNotNull())
+        sizes = dict(trained.groupBy("column_name").count().collect())
+        counts = level_counts(df, [name for name in columns if sizes.get(name, 0) <= max_levels])
+    return collect_bounded(counts, MAX_DUMMIES, "levels, too many for one-hot encoding")
+
+
 def _scaled_dummy(level: Row, train_rows: int) -> Dummy:
     share = level.train_count / max(train_rows, 1)
     spread = math.sqrt(share * (1 - share)) or 1.0

@@ -35,7 +35,10 @@ class Apply(Stage):
     arguments: dict[str, Any]
 
     def __init__(
-        self, operator: Callable[..., DataFrame], arguments: dict[str, Any] | None = None, **more: Any
+        self,
+        operator: Callable[..., DataFrame],
+        arguments: dict[str, Any] | None = None,
+        **more: Any,
     ) -> None:
         super().__init__()
         self.operator = operator

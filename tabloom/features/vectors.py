@@ -40,7 +40,8 @@ class FeatureVector(Stage):
 
     def _transform(self, df: DataFrame) -> DataFrame:
         fill, blocks = F.lit(self.fill), []
-        for is_array, names in groupby(self.columns, lambda name: _NAMES in df.schema[name].metadata):
+        arrays = {field.name for field in df.schema if _NAMES in field.metadata}
+        for is_array, names in groupby(self.columns, lambda name: name in arrays):
             if is_array:
                 blocks += map(as_column, names)
             else:
@@ -70,10 +71,11 @@ class SavedInput:
 
     def scaled_value(self) -> Column:
         """The input for a row. Missing numbers count as 0, and null matches no level."""
+        source = as_column(self.source_column)
         if self.kind == "level":
             absent, present = ((value - self.center) / self.spread for value in (0, 1))
-            return F.when(as_column(self.source_column) == self.level_text, present).otherwise(absent)
-        number = F.coalesce(finite(self.source_column), F.lit(0.0))
+            return F.when(source == self.level_text, present).otherwise(absent)
+        number = F.coalesce(finite(source), F.lit(0.0))
         return ((log_amount(number) if self.kind == "log" else number) - self.center) / self.spread
 
 

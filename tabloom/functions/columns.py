@@ -19,7 +19,7 @@ def quoted(name: str) -> str:
 
 def as_column(value: ColumnLike) -> Column:
     """The column of exactly that name, or the expression itself."""
-    return F.col(quoted(value)) if isinstance(value, str) else value
+    return F.expr(quoted(value)) if isinstance(value, str) else value
 
 
 def literal_array(values: Iterable[Any], element_type: str) -> Column:

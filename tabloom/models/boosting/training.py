@@ -74,7 +74,8 @@ class BoostedTrees(Stage):
 
     def _transform(self, df: DataFrame) -> DataFrame:
         trees = [Tree(*parts) for parts in zip(self.columns, self.bins, self.leaves, strict=True)]
-        margins = apply_to_matrix(df, FEATURES, len(self.cuts), partial(score_rows, self.cuts, trees))
+        score = partial(score_rows, self.cuts, trees)
+        margins = apply_to_matrix(df, FEATURES, len(self.cuts), score)
         scored = df.withColumn("probability", sigmoid(F.get(margins, 0)))
         return scored.withColumn("predicted", apply_threshold("probability"))
 

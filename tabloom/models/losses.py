@@ -5,11 +5,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 
+from tabloom.models.shards import Shard
+
 Derivatives = tuple[np.ndarray, np.ndarray, np.ndarray]
+MarginLoss = Callable[[np.ndarray, np.ndarray], Derivatives]
 
 
 def logistic(margins: np.ndarray, labels: np.ndarray) -> Derivatives:
@@ -27,6 +31,17 @@ def squared_hinge(margins: np.ndarray, labels: np.ndarray) -> Derivatives:
     return shortfall**2, -2.0 * signs * shortfall, 2.0 * (shortfall > 0)
 
 
+def linear_terms(
+    loss: MarginLoss, class_costs: np.ndarray, point: np.ndarray, shard: Shard
+) -> Derivatives:
+    """A shard's total loss, gradient and curvature at linear coefficients, the intercept last."""
+    inputs = np.column_stack([shard.features, np.ones(len(shard.labels))])
+    values, slopes, bends = np.array(loss(inputs @ point, shard.labels)) * class_costs[shard.labels]
+    gradient = slopes @ inputs
+    inputs *= np.sqrt(bends)[:, None]
+    return values.sum(), gradient, inputs.T @ inputs
+
+
 @dataclass(frozen=True)
 class BinaryLoss:
     """Cross-entropy of one logit, with rows of class 1 weighted by `positive_weight`."""

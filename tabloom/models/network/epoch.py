@@ -16,7 +16,6 @@ from tabloom.operators.stopping import StoppingRule
 
 ADAM_DECAYS = (0.9, 0.999)
 ADAM_EPSILON = 1e-8
-# The numbers of dead units decay until they are subnormal, which slows the CPU down many times.
 _NEGLIGIBLE = 1e-15
 _STEPS_BETWEEN_FLUSHES = 128
 
@@ -79,19 +78,19 @@ def train_shard(
     trained, trained_gradient = weights[: network.trained_size], gradient[: network.trained_size]
 
     logits, loss_total = np.empty((len(order), network.outputs)), 0.0
-    for number, batch in enumerate(_batches(len(order), settings.batch_size)):
+    for number, rows in enumerate(_batches(order, settings.batch_size)):
         if number % _STEPS_BETWEEN_FLUSHES == 0:
-            for values, limit in zip((trained, *moments), (1, 1, _NEGLIGIBLE), strict=True):
-                values *= np.abs(values) > limit * _NEGLIGIBLE
-        rows = shard.features[order[batch]], shard.labels[order[batch]]
-        logits[batch], losses = network.backpropagate(layers, gradients, rows, settings.loss, random)
+            _flush_to_zero(trained, moments)
+        batch = shard.features[rows], shard.labels[rows]
+        logits[rows], losses = network.backpropagate(
+            layers, gradients, batch, settings.loss, random
+        )
         loss_total += float(losses.sum())
         steps += 1
         _adam_step(trained, trained_gradient, moments, steps, rate, settings)
 
-    share = len(order)
-    confusion = _confusion(settings, logits, shard.labels[order])
-    return weights * share, moments * share, np.array(steps * share), np.array(loss_total), confusion
+    weighted_state = (np.multiply(part, len(order)) for part in (weights, moments, steps))
+    return *weighted_state, np.array(loss_total), _confusion(settings, logits, shard.labels)
 
 
 def validate_shard(settings: NetworkSettings, weights: np.ndarray, shard: Shard) -> Sums:
@@ -102,10 +101,16 @@ def validate_shard(settings: NetworkSettings, weights: np.ndarray, shard: Shard)
     return np.array(losses.sum()), _confusion(settings, logits, shard.labels)
 
 
-def _batches(rows: int, batch_size: int) -> list[slice]:
+def _batches(order: np.ndarray, batch_size: int) -> list[np.ndarray]:
     """A last batch of one row, which has no variance to normalise by, joins the one before."""
-    starts = list(range(0, max(rows - 1, 1), batch_size))
-    return [slice(start, end) for start, end in zip(starts, [*starts[1:], rows], strict=True)]
+    return np.split(order, range(batch_size, len(order) - 1, batch_size))
+
+
+def _flush_to_zero(weights: np.ndarray, moments: np.ndarray) -> None:
+    """Dead units' numbers decay until they are subnormal, which slows a CPU down many times."""
+    weights *= np.abs(weights) > _NEGLIGIBLE
+    moments[0] *= np.abs(moments[0]) > _NEGLIGIBLE
+    moments[1] *= moments[1] > _NEGLIGIBLE**2
 
 
 def _adam_step(

@@ -20,12 +20,14 @@ from pyspark import RDD, StorageLevel
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from tabloom.operators.sizing import leaves_cores_idle
 from tabloom.shipping import ship_package
 
 SHARD_BYTES = 128 * 2**20
 MIN_SHARD_ROWS = 2048
 # No task, and not the application either, ever receives more partial sums than this.
 FAN_IN = 32
+_PACKED = "features binary, labels binary, keys binary"
 
 Block = TypeVar("Block")
 Sums = tuple[np.ndarray, ...]
@@ -52,13 +54,13 @@ def pack_shards(
     A large table is packed where it lies, unless `mix` asks that every shard be a fair sample.
     Rows are then dealt out in turn, which also spreads the copies of a row evenly.
     """
-    cores = examples.sparkSession.sparkContext.defaultParallelism
-    needed = math.ceil(row_count * width * np.dtype(dtype).itemsize / SHARD_BYTES)
-    if mix or needed < cores:
+    if mix or leaves_cores_idle(examples):
+        cores = examples.sparkSession.sparkContext.defaultParallelism
+        needed = math.ceil(row_count * width * np.dtype(dtype).itemsize / SHARD_BYTES)
         examples = examples.repartition(max(needed, min(cores, row_count // min_rows), 2))
     ship_package(examples.sparkSession)
     keyed = examples.select("features", "label", F.xxhash64("features", "label"))
-    packed = keyed.mapInArrow(partial(_to_bytes, dtype), "features binary, labels binary, keys binary")
+    packed = keyed.mapInArrow(partial(_to_bytes, dtype), _PACKED)
     return packed.rdd.mapPartitionsWithIndex(partial(_to_shards, width, dtype))
 
 

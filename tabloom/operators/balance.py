@@ -19,7 +19,8 @@ Weighting = Literal["balanced", "positive", "equal"]
 
 def class_sizes(df: DataFrame, label: str) -> dict[int, int]:
     """The number of rows of each class that occurs."""
-    return dict(sorted(collect_bounded(_class_counts(df, label), MAX_CLASSES, f"classes in {label}")))
+    counts = collect_bounded(_class_counts(df, label), MAX_CLASSES, f"classes in {label}")
+    return dict(sorted(counts))
 
 
 def class_distribution(df: DataFrame, label: str) -> DataFrame:
@@ -49,7 +50,8 @@ def weights_by_class(sizes: Mapping[int, int], weighting: Weighting) -> dict[int
     if weighting == "balanced":
         return {label: sum(sizes.values()) / (len(sizes) * size) for label, size in sizes.items()}
     if weighting == "positive":
-        return {label: sizes.get(0, 0) / size if label == 1 else 1.0 for label, size in sizes.items()}
+        negatives = sizes.get(0, 0)
+        return {label: negatives / size if label == 1 else 1.0 for label, size in sizes.items()}
     if weighting == "equal":
         return dict.fromkeys(sizes, 1.0)
     raise ValueError(f"weighting must be 'balanced', 'positive' or 'equal', not {weighting!r}.")

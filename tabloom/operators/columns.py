@@ -17,9 +17,7 @@ ColumnKind = Literal["numeric", "string"]
 _TYPES_OF_KIND = {"numeric": NumericType, "string": StringType, None: object}
 
 
-def column_names(
-    df: DataFrame, kind: ColumnKind | None = None, contains: str = ""
-) -> list[str]:
+def column_names(df: DataFrame, kind: ColumnKind | None = None, contains: str = "") -> list[str]:
     """The columns of one kind whose name holds a given text, in table order."""
     return [
         field.name
@@ -85,7 +83,9 @@ def stack_numbers(
     return stack(df, values, "value", keep).withColumn("value", finite("value"))
 
 
-def stack_texts(df: DataFrame, columns: Sequence[str], keep: Sequence[ColumnLike] = ()) -> DataFrame:
+def stack_texts(
+    df: DataFrame, columns: Sequence[str], keep: Sequence[ColumnLike] = ()
+) -> DataFrame:
     """`stack` columns as ``level_text``, casting those that are not text."""
     texts = set(column_names(df, "string"))
     values = [quoted(name) if name in texts else as_column(name).cast("string") for name in columns]

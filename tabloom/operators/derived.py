@@ -52,7 +52,8 @@ def sum_feature(df: DataFrame, columns: Sequence[str], output: str) -> DataFrame
 
 def row_total(df: DataFrame, contains: str, output: str) -> DataFrame:
     """Add the sum of all number columns whose name holds a given text, skipping nulls."""
-    terms = [F.coalesce(as_column(name), F.lit(0)) for name in column_names(df, "numeric", contains)]
+    matching = column_names(df, "numeric", contains)
+    terms = [F.coalesce(as_column(name), F.lit(0)) for name in matching]
     return df.withColumn(output, add_up(terms))
 
 

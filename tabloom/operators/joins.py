@@ -11,37 +11,43 @@ from tabloom.functions.columns import as_column, quoted
 from tabloom.operators.sizing import estimated_bytes
 
 MAX_BROADCAST_BYTES = 10 * 2**20
-# Keys above this share of the rows are salted. The sketch that finds them holds 1 / share keys.
-HOT_KEY_SHARE = 0.001
+# Keys above this share of the rows are salted; adaptive execution evens out the lesser ones. The
+# sketch that finds them in one pass over the key column holds 1 / share keys.
+HOT_KEY_SHARE = 0.005
 
 _SALT = "_salt"
 
+JoinType = Literal["left", "inner", "left_semi", "left_anti"]
 
-def attach_columns(
-    df: DataFrame,
-    other: DataFrame,
-    key: str,
-    how: Literal["left", "inner", "left_semi", "left_anti"] = "left",
-) -> DataFrame:
-    """Join each row of `df` with the row of `other` that has its key.
 
-    `other` is broadcast if its size allows. Otherwise one pass over the key column finds the hot
-    keys of `df`. Their rows are spread over all tasks, and only their partners are replicated.
+def attach_columns(df: DataFrame, other: DataFrame, key: str, how: JoinType = "left") -> DataFrame:
+    """Join each row of `df` with the one row of `other` that has its key.
+
+    A small `other` is broadcast. If only `df` is small, its keys first cut `other` down to as few
+    rows, so that a stream's batch never makes a large table shuffle. Two large tables are shuffled
+    with the hot keys of `df` salted.
     """
     if estimated_bytes(other) <= MAX_BROADCAST_BYTES:
         return df.join(F.broadcast(other), key, how)
+    if estimated_bytes(df) <= MAX_BROADCAST_BYTES:
+        needed = other.join(F.broadcast(df.select(quoted(key))), key, "left_semi")
+        return df.join(F.broadcast(needed), key, how)
+    return _salted_join(df, other, key, how)
+
+
+def holdout_rest(df: DataFrame, sample: DataFrame, id_column: str) -> DataFrame:
+    """The rows of `df` whose id is not in `sample`."""
+    return attach_columns(df, sample.select(quoted(id_column)).distinct(), id_column, "left_anti")
 
-    keys = df.select(as_column(key).alias("key"))
-    hot_keys = [value for value in keys.freqItems(["key"], HOT_KEY_SHARE).first()[0] if value is not None]
+
+def _salted_join(df: DataFrame, other: DataFrame, key: str, how: JoinType) -> DataFrame:
+    """Spread the rows of hot keys over all tasks, replicating only those keys' partners."""
+    keys = df.select(as_column(key).alias("key")).where(F.col("key").isNotNull())
+    (hot_keys,) = keys.freqItems(["key"], HOT_KEY_SHARE).first()
     is_hot = as_column(key).isin(hot_keys) | as_column(key).isNull()
     salts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # The partition number parts even exact copies, and unlike a random salt survives a retry.
     salted = df.withColumn(_SALT, F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
     last_salt = F.when(is_hot, salts - 1).otherwise(0)
     replicated = other.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt)))
-    return salted.join(replicated, [key, _SALT], how).drop(_SALT)
-
-
-def holdout_rest(df: DataFrame, sample: DataFrame, id_column: str) -> DataFrame:
-    """The rows of `df` whose id is not in `sample`."""
-    return attach_columns(df, sample.select(quoted(id_column)).distinct(), id_column, "left_anti")
+    return salted.join(replicated.hint("merge"), [key, _SALT], how).drop(_SALT)

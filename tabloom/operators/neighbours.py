@@ -70,8 +70,8 @@ def neighbour_information(
         .mapInArrow(partial(_summarize_segment, list(sizes), k), from_arrow_schema(_SUMMARY))
     )
 
-    settled = summary.where(F.col("role") == _SETTLED).select("column_no", "label", "closer", "rows")
     rows = F.col("rows")
+    settled = summary.where(F.col("role") == _SETTLED).select("column_no", "label", "closer", rows)
     per_class = (
         settled.unionByName(_settle_open_points(summary, k))
         .groupBy("column_no", "label")
@@ -104,9 +104,10 @@ def jittered_points(
     A double cannot tell millions of points within 1e-10 of 1.0 apart. A point is therefore kept
     as the nearest double, ``position``, plus what that lost, ``residue``.
     """
-    keep = [as_column(label).cast("int").alias("label"), F.xxhash64(as_column(id_column)).alias("id")]
+    row_seed = F.xxhash64(F.lit(seed), as_column(id_column)).alias("row_seed")
+    keep = [as_column(label).cast("int").alias("label"), row_seed]
     value = F.col("value")
-    noise = F.xxhash64(F.lit(seed), "id", "column_no") * (NOISE / 2**63)
+    noise = F.xxhash64("row_seed", "column_no") * (NOISE / 2**63)
     position = value + noise
     return (
         stack_numbers(df, as_column(features), keep)

@@ -15,7 +15,13 @@ from pyspark.sql import functions as F
 from tabloom.functions.columns import as_column, literal_array, quoted
 from tabloom.functions.numeric import finite
 from tabloom.functions.text import NO, YES
-from tabloom.operators.columns import column_names, name_stacked, stack, stack_numbers, with_null_row
+from tabloom.operators.columns import (
+    column_names,
+    name_stacked,
+    stack,
+    stack_numbers,
+    with_null_row,
+)
 from tabloom.operators.quantiles import exact_quantiles
 from tabloom.operators.sizing import local_table
 

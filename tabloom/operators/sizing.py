@@ -16,6 +16,7 @@ from tabloom.session import shared_folder
 
 # A Parquet row group is usually this large, and only one task can read it.
 _ROW_GROUP_BYTES = 128 * 2**20
+_MIN_SPREAD_BYTES = 512 * 2**10
 
 
 def collect_if_small(df: DataFrame, max_rows: int) -> list[Row] | None:
@@ -33,8 +34,15 @@ def collect_bounded(df: DataFrame, max_rows: int, what: str) -> list[Row]:
 
 
 def estimated_bytes(df: DataFrame) -> int:
-    """The size that Spark's planner assumes, from file sizes and statistics. Starts no job."""
-    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    """A cautious size, found without a job: never less than that of all the files it reads.
+
+    Spark's own estimate assumes that columns are equally large, and so makes far too little of an
+    id column that is picked from a wide table.
+    """
+    plan = df._jdf.queryExecution().optimizedPlan()
+    leaves = plan.collectLeaves()
+    sources = (int(leaves.apply(number).stats().sizeInBytes()) for number in range(leaves.size()))
+    return max(int(plan.stats().sizeInBytes()), sum(sources))
 
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
@@ -60,12 +68,17 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
+def leaves_cores_idle(df: DataFrame) -> bool:
+    """Whether the input has too few files and row groups to give most cores something to read."""
+    tasks = max(len(df.inputFiles()), estimated_bytes(df) // _ROW_GROUP_BYTES)
+    return 2 * tasks <= df.sparkSession.sparkContext.defaultParallelism
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Share a small input among all cores ahead of costly per-row work.
+    """Share an input that `leaves_cores_idle` among all cores, ahead of costly per-row work.
 
-    Inputs with many files or many row groups fill the cluster anyway and are not shuffled.
+    Large inputs fill the cluster anyway and tiny ones are not worth it, so neither is shuffled.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if estimated_bytes(df) < cores * _ROW_GROUP_BYTES // 2 and len(df.inputFiles()) < cores:
-        return df.repartition(cores)
+    if estimated_bytes(df) >= _MIN_SPREAD_BYTES and leaves_cores_idle(df):
+        return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
     return df

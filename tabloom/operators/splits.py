@@ -127,10 +127,11 @@ def _draw(
     ticket = F.xxhash64(F.lit(seed), row_id)
     ids = df.select(stratum.alias("stratum"), ticket.alias("ticket"), row_id.alias("id"))
     ids = ids.where(F.col("stratum").isNotNull())
+    last_drawn = _last_drawn(ids.distinct() if copies else ids, quotas)
     drawn = [
         stratum.eqNullSafe(value)
         & ((ticket < last_ticket) | ((ticket == last_ticket) & (row_id <= last_id)))
-        for value, (last_ticket, last_id) in _last_drawn(ids.distinct() if copies else ids, quotas).items()
+        for value, (last_ticket, last_id) in last_drawn.items()
     ]
     return reduce(or_, drawn, F.lit(False))
 

@@ -19,7 +19,7 @@ FROM classes WINDOW of_task AS (PARTITION BY task)
 """
 
 _ANSWERS = " UNION ALL ".join(
-    union_of(f"SELECT '{table}' AS table_name, '{{c}}' AS column_name, {{c}} AS t FROM {table}", columns)
+    union_of(f"SELECT '{table}', '{{c}}', {{c}} FROM {table}", columns)
     for table, columns in {
         "loan_train": loans.YES_NO,
         "loan_test": loans.YES_NO,
@@ -30,7 +30,8 @@ _ANSWERS = " UNION ALL ".join(
 
 YES_NO_COUNTS = f"""
 WITH answers AS (
-    SELECT *, count(*) OVER (PARTITION BY table_name, column_name, t) AS n FROM ({_ANSWERS}))
+    SELECT *, count(*) OVER (PARTITION BY table_name, column_name, t) AS n
+    FROM ({_ANSWERS}) AS stacked (table_name, column_name, t))
 SELECT table_name, column_name,
     count(*) FILTER (t = 'Yes') AS yes_count, count(*) FILTER (t = 'No') AS no_count,
     count(*) FILTER (t IS NULL) AS null_count,

@@ -97,9 +97,10 @@ def saved_outputs(vectors: str, model: str, layers: int) -> str:
         ({linear} - u.norm_mean) / sqrt(u.norm_var + 0.00001) * u.norm_gain + u.norm_shift)"""
     query = f"SELECT * FROM {vectors}"
     for layer_no in range(1, layers + 1):
+        output = hidden if layer_no < layers else linear
         query = f"""
             SELECT * EXCLUDE (units, features),
-                list_transform(units, lambda u: {hidden if layer_no < layers else linear}) AS features
+                list_transform(units, lambda u: {output}) AS features
             FROM (SELECT *, (SELECT list(w ORDER BY unit_no) FROM saved_weights w
                              WHERE model_name = '{model}' AND layer_no = {layer_no}) AS units
                   FROM ({query}))"""

@@ -17,7 +17,9 @@ from tabloom.sources.outputs import JobOutput
 
 
 @job
-def loan_csv_ingest(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def loan_csv_ingest(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Load the delivered loan files into a typed table and quarantine the bad lines.
 
     A line is bad if it has the wrong number of fields, an unreadable number, no id, or a label
@@ -28,7 +30,9 @@ def loan_csv_ingest(spark: SparkSession, input_dir: str, output_dir: str | None
 
 
 @job
-def trip_csv_ingest(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def trip_csv_ingest(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Load the delivered trip files into a typed table and quarantine the bad lines.
 
     Texts keep their padding and length. Unlike a loan, a trip may come without a label.

@@ -26,7 +26,8 @@ def _readable_records(lines: str, types: dict[str, str]) -> str:
         values.append(f"try_cast(f[{n}] AS {data_type}) AS {name}")
         if data_type != "string":
             form = _DECIMAL if data_type == "double" else _INTEGER
-            checks.append(f"(f[{n}] IS NULL OR regexp_full_match(f[{n}], '{form}') AND {name} IS NOT NULL)")
+            is_readable = f"regexp_full_match(f[{n}], '{form}') AND {name} IS NOT NULL"
+            checks.append(f"(f[{n}] IS NULL OR {is_readable})")
     return f"""
         SELECT exported_at, line_id, file_name, {", ".join(values)}
         FROM ({_fields(lines, len(types))}) WHERE {" AND ".join(checks)}"""
@@ -61,6 +62,7 @@ WITH kinds AS (
 SELECT task, column_no, column_name,
     {each("count(*) FILTER (kind = '{c}') AS {c}_count", ["null", "integer", "decimal", "text"])},
     CASE WHEN text_count > 0 THEN 'string'
-         WHEN integer_count > 0 AND decimal_count = 0 THEN 'bigint' ELSE 'double' END AS inferred_type
+         WHEN integer_count > 0 AND decimal_count = 0 THEN 'bigint'
+         ELSE 'double' END AS inferred_type
 FROM kinds GROUP BY task, column_no, column_name
 """

@@ -31,11 +31,9 @@ def loan_delivery_upsert(
     names its file. Files may be applied in any order, in several runs, and more than once.
     """
     store = chosen_or_scratch(spark, output_dir, "loan_delivery_upsert")
-    lines, _ = concurrently(
-        spark,
-        lambda: deliveries.read_lines(spark, input_dir, DELIVERY),
-        lambda: applicant_table(store).latest() or start_from(TRAIN_TABLE.read(spark, input_dir), store),
-    )
+    lines = deliveries.read_lines(spark, input_dir, DELIVERY)
+    if not applicant_table(store).latest():
+        start_from(TRAIN_TABLE.read(spark, input_dir), store)
     apply_deliveries(lines, store)
     source_file = F.col("file_name").alias("source_file")
     return applicant_table(store).read().select(*TRAIN_TABLE.columns, source_file)

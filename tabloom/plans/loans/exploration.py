@@ -27,7 +27,9 @@ TOP_FEATURES = 15
 
 
 @job
-def loan_profile_job(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def loan_profile_job(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Profile every column: type, missing and distinct values, and an exact numeric summary.
 
     Also writes the table's size by column type and its first five applicants as reports.
@@ -37,7 +39,9 @@ def loan_profile_job(spark: SparkSession, input_dir: str, output_dir: str | None
     profile, _ = concurrently(
         spark,
         lambda: column_profile(train),
-        lambda: output.reports(table_info=lambda: table_info(train), preview=lambda: preview(train, ID)),
+        lambda: output.reports(
+            table_info=lambda: table_info(train), preview=lambda: preview(train, ID)
+        ),
     )
     return profile.join(distinct_counts(train, train.columns), "column_name").select(
         "column_name", *COUNTS, "distinct_count", *SUMMARY
@@ -66,7 +70,8 @@ def loan_correlation_matrix(spark: SparkSession, input_dir: str) -> DataFrame:
 @job
 def loan_mutual_information_binned(spark: SparkSession, input_dir: str) -> DataFrame:
     """Rank the raw columns by what their levels or deciles tell about default."""
-    information = binned_information(TRAIN_TABLE.read(spark, input_dir), MEASURES, CATEGORIES, LABEL)
+    train = TRAIN_TABLE.read(spark, input_dir)
+    information = binned_information(train, MEASURES, CATEGORIES, LABEL)
     # Differences beyond twelve decimals are floating-point noise and must not decide a place.
     place = place_among_few(F.round("information", 12).desc(), "column_name")
     return information.withColumn("place", place)

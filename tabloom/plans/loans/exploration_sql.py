@@ -4,7 +4,8 @@ from tabloom.plans.fragments_sql import FINITE, column_summaries, correlations,
 from tabloom.plans.loans.tables import CATEGORIES, MEASURES, TRAIN_TABLE
 
 MEASURE_VALUES = union_of(
-    f"SELECT profile_id AS row_no, '{{c}}' AS column_name, {FINITE} AS x, risk_flag FROM loan_train",
+    f"SELECT profile_id AS row_no, '{{c}}' AS column_name, {FINITE} AS x, risk_flag"
+    " FROM loan_train",
     MEASURES,
 )
 _LEVELS = union_of(
@@ -31,7 +32,8 @@ terms AS (
     SELECT *, p * ln(p / sum(p) OVER (PARTITION BY column_name, level_text)
                        / sum(p) OVER (PARTITION BY column_name, risk_flag)) AS term
     FROM cells)
-SELECT column_name, count(DISTINCT [level_text]) AS bin_count, greatest(sum(term), 0) AS information,
+SELECT column_name, count(DISTINCT [level_text]) AS bin_count,
+    greatest(sum(term), 0) AS information,
     row_number() OVER (ORDER BY round(information, 12) DESC, column_name)::INT AS place
 FROM terms GROUP BY column_name
 """

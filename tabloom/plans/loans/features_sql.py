@@ -68,7 +68,8 @@ FROM (SELECT *, {AFFORDABILITY} FROM ({_BOTH}))
 """
 
 _NUMERIC_STATE = f"""
-    SELECT CASE WHEN {{n}} <= {len(MEASURES)} THEN 1 ELSE 4 END AS part, {{n}} AS n, '{{c}}' AS feature,
+    SELECT CASE WHEN {{n}} <= {len(MEASURES)} THEN 1 ELSE 4 END AS part,
+        {{n}} AS n, '{{c}}' AS feature,
         (SELECT coalesce(median({FINITE}), 0) FROM derived WHERE split = 'train') AS fill_value,
         avg({{c}}) AS center,
         CASE WHEN min({{c}}) = max({{c}}) THEN 1 ELSE stddev_pop({{c}}) END AS spread

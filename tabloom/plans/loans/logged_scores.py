@@ -50,10 +50,11 @@ def latest_scores(log: DataFrame) -> DataFrame:
 @job
 def loan_binary_metrics(spark: SparkSession, input_dir: str) -> DataFrame:
     """Give each model's accuracy, error, precision, recall and F1 at thresholds of 50% and 65%."""
+    predicted = apply_threshold("logit", F.col("threshold_percent") / 100, logits=True)
     decided = (
         _labelled_scores(spark, input_dir)
         .withColumn("threshold_percent", F.explode(literal_array([50, 65], "int")))
-        .withColumn("predicted", apply_threshold("logit", F.col("threshold_percent") / 100, logits=True))
+        .withColumn("predicted", predicted)
     )
     return binary_metrics(decided, LABEL, "predicted", [*_BY_MODEL, "threshold_percent"])
 
@@ -61,7 +62,8 @@ def loan_binary_metrics(spark: SparkSession, input_dir: str) -> DataFrame:
 @job
 def loan_confusion_matrix(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count true against predicted classes for each model, empty cells included."""
-    decided = _labelled_scores(spark, input_dir).withColumn("predicted", apply_threshold("logit", 0))
+    scores = _labelled_scores(spark, input_dir)
+    decided = scores.withColumn("predicted", apply_threshold("logit", 0))
     return confusion_matrix(decided, LABEL, "predicted", CLASSES, _BY_MODEL)
 
 
@@ -94,7 +96,7 @@ def loan_best_threshold(spark: SparkSession, input_dir: str) -> DataFrame:
 
 @job
 def loan_losses(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Compute each model's mean plain, class-weighted and focal loss, as the networks define them."""
+    """Compute each model's mean plain, class-weighted and focal loss."""
     focal = networks.FOCAL.loss
     return (
         _labelled_scores(spark, input_dir)
@@ -117,15 +119,13 @@ def loan_decision_export(
     Every run publishes a version of ``decisions`` with one folder per model. It replaces the
     earlier export as a whole, and only once all of its files are written.
     """
-    exports = VersionedFolder(chosen_or_scratch(spark, output_dir, "loan_decision_export") / "decisions")
+    store = chosen_or_scratch(spark, output_dir, "loan_decision_export")
     log, applicants = read_tables(spark, input_dir, SCORE_LOG, TEST_TABLE)
     of_applicants = attach_columns(usable_scores(log), applicants.select(ID), ID, "left_semi")
     decisions = latest_scores(of_applicants).withColumn("predicted", apply_threshold("logit", 0))
-    with exports.publish() as folder:
-        write_predictions(decisions, ID, "predicted", folder.path, PREDICTION_HEADER, _BY_MODEL)
-
-    exported = read_predictions(spark, exports.latest().folder.path, PREDICTION_HEADER, _BY_MODEL)
-    return exported.select(*_BY_MODEL, *PREDICTION_HEADER).toDF(*DECISION_KEY, "predicted")
+    with VersionedFolder(store / "decisions").publish() as folder:
+        write_predictions(decisions, folder, PREDICTION_HEADER, _BY_MODEL)
+    return read_predictions(folder, PREDICTION_HEADER, _BY_MODEL)
 
 
 @job

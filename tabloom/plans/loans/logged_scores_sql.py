@@ -26,7 +26,8 @@ FROM ({_OUTCOMES}) WHERE threshold_percent IN (50, 65)
 CONFUSION_COUNTS = f"""
 SELECT model_name, cell // 2 AS risk_flag, cell % 2 AS predicted,
     count(*) FILTER (cell = 2 * actual + (logit > 0)::INT) AS row_count
-FROM (SELECT model_name, logit, risk_flag AS actual, unnest([0, 1, 2, 3]) AS cell FROM ({_LABELLED}))
+FROM (SELECT model_name, logit, risk_flag AS actual, unnest([0, 1, 2, 3]) AS cell
+      FROM ({_LABELLED}))
 GROUP BY model_name, cell
 """
 

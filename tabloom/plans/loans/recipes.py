@@ -24,12 +24,10 @@ TREE_SCREEN = Screen(YES_NO, [*STRICT_YES, *STRICT_NO])
 
 def add_affordability(df: DataFrame, income_offset: float = 1.0) -> DataFrame:
     """Add the `DERIVED` measures of how heavy the loan is for the applicant."""
-    return (
-        df.transform(ratio_feature, "requested_sum", "annual_earnings", "loan_to_income", income_offset)
-        .transform(ratio_feature, "annual_earnings", "active_accounts", "income_per_account")
-        .transform(ratio_feature, "requested_sum", "repay_period", "emi_burden")
-        .transform(product_feature, "debt_factor", "requested_sum", "debt_stress")
-    )
+    df = ratio_feature(df, "requested_sum", "annual_earnings", "loan_to_income", income_offset)
+    df = ratio_feature(df, "annual_earnings", "active_accounts", "income_per_account")
+    df = ratio_feature(df, "requested_sum", "repay_period", "emi_burden")
+    return product_feature(df, "debt_factor", "requested_sum", "debt_stress")
 
 
 def full_recipe(income_offset: float = 1.0) -> Recipe:

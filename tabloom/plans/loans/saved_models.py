@@ -14,8 +14,14 @@ from tabloom.operators.sizing import spread
 from tabloom.operators.splits import sample_exact
 from tabloom.plans.loans.networks import STRICT_THRESHOLD
 from tabloom.plans.loans.recipes import add_affordability
-from tabloom.plans.loans.tables import CLASSES, ID, LABEL, PREDICTION_HEADER, TEST_TABLE, TRAIN_TABLE
-from tabloom.session import concurrently
+from tabloom.plans.loans.tables import (
+    CLASSES,
+    ID,
+    LABEL,
+    PREDICTION_HEADER,
+    TEST_TABLE,
+    TRAIN_TABLE,
+)
 from tabloom.sources.csv import write_predictions
 from tabloom.sources.outputs import JobOutput
 
@@ -35,17 +41,16 @@ def score_applications(
 @job
 def loan_saved_feature_vectors(spark: SparkSession, input_dir: str) -> DataFrame:
     """Turn each test application into the scaled vector that the saved models expect."""
-    applications, inputs = concurrently(
-        spark, lambda: TEST_TABLE.read(spark, input_dir), lambda: load_inputs(spark, input_dir, TASK)
-    )
-    return inputs.transform(add_affordability(applications)).select(ID, FEATURES)
+    applications = add_affordability(TEST_TABLE.read(spark, input_dir))
+    return load_inputs(spark, input_dir, TASK).transform(applications).select(ID, FEATURES)
 
 
 @job
 def loan_linear_scoring(spark: SparkSession, input_dir: str) -> DataFrame:
     """Score every test applicant with the saved logistic and support vector models."""
     outputs = ["margin", "probability", "predicted"]
-    scored = score_applications(TEST_TABLE.read(spark, input_dir), input_dir, [LOGISTIC, SVM], outputs)
+    applications = TEST_TABLE.read(spark, input_dir)
+    scored = score_applications(applications, input_dir, [LOGISTIC, SVM], outputs)
     return scored.select("model_name", ID, *outputs)
 
 
@@ -53,7 +58,8 @@ def loan_linear_scoring(spark: SparkSession, input_dir: str) -> DataFrame:
 def loan_network_scoring(spark: SparkSession, input_dir: str) -> DataFrame:
     """Score every test applicant with the saved network, deciding at 0.5 and at 0.65."""
     outputs = ["logit", "probability", "predicted"]
-    scored = score_applications(spread(TEST_TABLE.read(spark, input_dir)), input_dir, [NETWORK], outputs)
+    applications = spread(TEST_TABLE.read(spark, input_dir))
+    scored = score_applications(applications, input_dir, [NETWORK], outputs)
     strict = apply_threshold("probability", STRICT_THRESHOLD).alias("predicted_strict")
     return scored.select(ID, *outputs, strict)
 
@@ -87,5 +93,5 @@ def loan_saved_model_validation_job(
         class_scores=lambda: classification_report(rest, LABEL, "predicted", CLASSES, _BY_MODEL),
         predicted_classes=lambda: sample.groupBy(*_BY_MODEL, "predicted").count(),
     )
-    write_predictions(sample, ID, "predicted", output.predictions.path, PREDICTION_HEADER, _BY_MODEL)
+    write_predictions(sample, output.predictions, PREDICTION_HEADER, _BY_MODEL)
     return scored

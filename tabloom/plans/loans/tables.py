@@ -51,7 +51,7 @@ SCORE_LOG = Table(
     },
 )
 DELIVERY = Delivery("loan_csv", TRAIN_TABLE, ID, LABEL, CLASSES, label_required=True)
-PREDICTION_HEADER = (TRAIN_TABLE.titles[ID], TRAIN_TABLE.titles[LABEL])
+PREDICTION_HEADER = {ID: "ProfileID", "predicted": "RiskFlag"}
 
 MEASURES = [name for name, data_type, _ in _LAYOUT if data_type in ("bigint", "double")]
 CATEGORIES = [name for name, data_type, _ in _LAYOUT if data_type == "string" and name != ID]

@@ -19,16 +19,15 @@ from tabloom.sources.tables import Table
 
 
 class Task(NamedTuple):
-    """The table to predict, its id, and the header of its prediction file."""
+    """The table to predict, and the header of its prediction file."""
 
     table: Table
-    id_column: str
-    header: tuple[str, str]
+    header: dict[str, str]
 
 
 TASKS = {
-    "loan": Task(loans.TEST_TABLE, loans.ID, loans.PREDICTION_HEADER),
-    "trip": Task(trips.TEST_TABLE, trips.ID, trips.PREDICTION_HEADER),
+    "loan": Task(loans.TEST_TABLE, loans.PREDICTION_HEADER),
+    "trip": Task(trips.TEST_TABLE, trips.PREDICTION_HEADER),
 }
 
 
@@ -45,5 +44,5 @@ def predict_with_saved_pipeline(
     if isinstance(pipeline.stages[0], Screen):
         output.quarantine(pipeline.stages[0].rejected(rows))
     scored = pipeline.transform(spread(rows))
-    write_predictions(scored, task.id_column, "predicted", output.predictions.path, task.header)
-    return read_predictions(spark, output.predictions.path, task.header)
+    write_predictions(scored, output.predictions, task.header)
+    return read_predictions(output.predictions, task.header)

@@ -37,7 +37,9 @@ LISTED_LEVELS = 10
 
 
 @job
-def trip_profile_job(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def trip_profile_job(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Profile the raw training and test tables side by side, ranking columns by missing values.
 
     Also writes both tables' sizes by column type and the first five training rows as reports.

@@ -25,7 +25,8 @@ COLUMN_ROLES = f"""
 WITH labelled AS ({_LABELLED})
 SELECT column_name, distinct_count,
     CASE WHEN distinct_count = 2 THEN 'binary' WHEN is_number THEN 'numeric'
-         WHEN distinct_count <= 10 THEN 'low_cardinality' ELSE 'high_cardinality' END AS column_role,
+         WHEN distinct_count <= 10 THEN 'low_cardinality'
+         ELSE 'high_cardinality' END AS column_role,
     is_yes_no
 FROM ({union_of(_TEXT_VALUES, TEXTS)} UNION ALL
       {union_of(f"SELECT '{{c}}', count(DISTINCT {FINITE}), true, false FROM labelled", COUNTS)})
@@ -69,7 +70,8 @@ _MEAN_SPEND = union_of(
 )
 
 SPENDING_BY_LEVEL = f"""
-SELECT *, row_number() OVER (PARTITION BY column_name ORDER BY mean_spend, level_text)::INT AS place,
+SELECT *,
+    row_number() OVER (PARTITION BY column_name ORDER BY mean_spend, level_text)::INT AS place,
     place <= 10 AS in_lowest_ten
 FROM ({_MEAN_SPEND})
 """

@@ -72,8 +72,10 @@ WITH encodings AS MATERIALIZED ({TARGET_ENCODINGS})
 SELECT {_KEYS}, num_females, num_males, {each("coalesce({c}, 0) AS {c}", NIGHT_COUNTS)},
     {COMPANION_CODE}, {_encoded("encoded_smooth")}, flag_names,
     list_transform(flag_names, lambda name: coalesce(
-        CASE name {each("WHEN '{c}' THEN {c}", _FLAG_CANDIDATES, " ")} END = 'Yes', false)::INT) AS flags
-FROM (SELECT *, (SELECT coalesce(list(column_name ORDER BY n), []) FROM ({YES_NO_COLUMNS})) AS flag_names
+        CASE name {each("WHEN '{c}' THEN {c}", _FLAG_CANDIDATES, " ")} END = 'Yes', false)::INT
+    ) AS flags
+FROM (SELECT *, (SELECT coalesce(list(column_name ORDER BY n), [])
+                 FROM ({YES_NO_COLUMNS})) AS flag_names
       FROM ({_FILLED})) t
 """
 

@@ -24,13 +24,16 @@ from tabloom.plans.trips import networks
 from tabloom.plans.trips.tables import CLASSES, ID, LABEL, SCORE_LOG, TRAIN_TABLE
 from tabloom.sources.tables import read_tables
 
-_RUN, _EPOCH = _BY_EPOCH = ["run_name", "epoch_no"]
+_RUN = "run_name"
+_EPOCH = "epoch_no"
+_BY_EPOCH = [_RUN, _EPOCH]
 
 
 @job
 def trip_epoch_metrics(spark: SparkSession, input_dir: str) -> DataFrame:
     """Compute accuracy, weighted F1, and plain and smoothed cross-entropy for every epoch."""
-    smoothing = networks.ENGINEERED.loss.smoothing
+    plain = cross_entropy(LABEL, "logits", len(CLASSES))
+    smoothed = cross_entropy(LABEL, "logits", len(CLASSES), networks.ENGINEERED.loss.smoothing)
     return (
         _labelled_scores(spark, input_dir)
         .groupBy(*_BY_EPOCH)
@@ -38,10 +41,8 @@ def trip_epoch_metrics(spark: SparkSession, input_dir: str) -> DataFrame:
             F.count("*").alias("row_count"),
             accuracy(LABEL, "predicted").alias("accuracy"),
             f1_weighted(LABEL, "predicted", CLASSES).alias("weighted_f1"),
-            F.avg(cross_entropy(LABEL, "logits", len(CLASSES))).alias("cross_entropy"),
-            F.avg(cross_entropy(LABEL, "logits", len(CLASSES), smoothing)).alias(
-                "smoothed_cross_entropy"
-            ),
+            F.avg(plain).alias("cross_entropy"),
+            F.avg(smoothed).alias("smoothed_cross_entropy"),
         )
     )
 
@@ -72,7 +73,8 @@ def trip_early_stopping(spark: SparkSession, input_dir: str) -> DataFrame:
 @job
 def trip_best_epoch_confusion(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count true against predicted classes at each run's earliest epoch with the best F1."""
-    cells = confusion_matrix(_labelled_scores(spark, input_dir), LABEL, "predicted", CLASSES, _BY_EPOCH)
+    scores = _labelled_scores(spark, input_dir)
+    cells = confusion_matrix(scores, LABEL, "predicted", CLASSES, _BY_EPOCH)
     epochs = cells.groupBy(*_BY_EPOCH).agg(
         f1_weighted(LABEL, "predicted", CLASSES, rows="row_count").alias("f1"),
         F.collect_list(F.struct(LABEL, "predicted", _EPOCH, "row_count")).alias("cells"),

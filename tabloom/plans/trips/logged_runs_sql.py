@@ -15,7 +15,8 @@ _CLASSES = f"""
     SELECT run_name, epoch_no, class, count(*) FILTER (actual = class) AS support,
         count(*) FILTER (guess = class) AS predicted,
         count(*) FILTER (guess = class AND actual = class) AS correct
-    FROM (SELECT *, unnest(list_distinct([actual, guess])) AS class FROM ({_SCORED})) GROUP BY ALL"""
+    FROM (SELECT *, unnest(list_distinct([actual, guess])) AS class FROM ({_SCORED}))
+    GROUP BY ALL"""
 
 _WEIGHTED_F1 = f"""
     SELECT run_name, epoch_no,

@@ -72,22 +72,21 @@ CLIP_LIMIT = 5000.0
 
 def clean_trips(df: DataFrame) -> DataFrame:
     """Tidy the texts, fill gaps, turn Yes/No into flags and add group and stay totals."""
-    may_be_unknown = ["country", "age_group", "travel_companions", "main_activity", "arrival_weather"]
-    return (
-        df.transform(cleaning.sentinels_to_null, [*DAY_BANDS], ["Nan", "nan", "NaN"])
-        .transform(cleaning.clean_text, ["arrival_weather", *DAY_BANDS])
-        .transform(cleaning.clean_text, ["main_activity"], remove="")
-        .transform(cleaning.replace_values, "main_activity", {"Widlife Tourism": "Wildlife Tourism"})
-        .transform(cleaning.fill_constant, [*may_be_unknown, *DAY_BANDS], UNKNOWN)
-        .transform(cleaning.sentinels_to_null, ["has_special_requirements"], ["NaN", "nan"])
-        .transform(cleaning.fill_constant, ["has_special_requirements"], "none")
-        .transform(cleaning.encode_yes_no, YES_NO, other="error")
-        .transform(cleaning.nonfinite_to_null, HEAD_COUNTS)
-        .transform(cleaning.fill_constant, HEAD_COUNTS, 0.0)
-        .transform(derived.sum_feature, HEAD_COUNTS, "total_group_size")
-        .transform(derived.sum_feature, NIGHT_COUNTS, "total_stay_nights")
-        .transform(derived.positive_flag, "island_stay_nights", "has_island_stay")
+    df = cleaning.sentinels_to_null(df, [*DAY_BANDS], ["Nan", "nan", "NaN"])
+    df = cleaning.clean_text(df, ["arrival_weather", *DAY_BANDS], remove=",")
+    df = cleaning.clean_text(df, ["main_activity"], remove="")
+    df = cleaning.replace_values(df, "main_activity", {"Widlife Tourism": "Wildlife Tourism"})
+    df = cleaning.fill_constant(
+        df, ["country", "main_activity", "arrival_weather", *COMPANIONS, *BANDS], UNKNOWN
     )
+    df = cleaning.sentinels_to_null(df, ["has_special_requirements"], ["NaN", "nan"])
+    df = cleaning.fill_constant(df, ["has_special_requirements"], "none")
+    df = cleaning.encode_yes_no(df, YES_NO, other="error")
+
+    df = cleaning.fill_constant(cleaning.nonfinite_to_null(df, HEAD_COUNTS), HEAD_COUNTS, 0.0)
+    df = derived.sum_feature(df, HEAD_COUNTS, "total_group_size")
+    df = derived.sum_feature(df, NIGHT_COUNTS, "total_stay_nights")
+    return derived.positive_flag(df, "island_stay_nights", "has_island_stay")
 
 
 def label_recipe() -> Recipe:
@@ -150,18 +149,18 @@ def engineered_recipe() -> Recipe:
 
 def add_combinations(df: DataFrame) -> DataFrame:
     """Add the four engineered features to rows whose activity and purpose are target means."""
-    return (
-        df.transform(derived.product_feature, "main_activity", "visit_purpose", "activity_x_purpose")
-        .transform(derived.share_feature, "num_females", "num_males", "female_ratio")
-        .transform(derived.sum_feature, NIGHT_COUNTS, "total_nights")
-        .transform(cleaning.encode_yes_no, INCLUSIONS)
-        .transform(derived.row_total, "_included", "package_inclusions_count")
-    )
+    df = derived.product_feature(df, "main_activity", "visit_purpose", "activity_x_purpose")
+    df = derived.share_feature(df, "num_females", "num_males", "female_ratio")
+    df = derived.sum_feature(df, NIGHT_COUNTS, "total_nights")
+    df = cleaning.encode_yes_no(df, INCLUSIONS)
+    return derived.row_total(df, "_included", "package_inclusions_count")
 
 
 def _target_encoding() -> Recipe:
     return [
-        Apply(derived.presence_flag, column="has_special_requirements", output="has_special_req_flag"),
+        Apply(
+            derived.presence_flag, column="has_special_requirements", output="has_special_req_flag"
+        ),
         Apply(cleaning.encode_ordinal, levels=BANDS),
         Apply(cleaning.fill_constant, columns=[*TARGET_ENCODED, *DUMMY_CANDIDATES], value=MISSING),
         FitTogether(

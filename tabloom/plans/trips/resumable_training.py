@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -44,7 +45,8 @@ def trip_training_resume(
     return local_table(
         spark,
         rows,
-        "epoch_no int, attempt int, train_loss double, held_out_loss double, held_out_accuracy double",
+        "epoch_no int, attempt int, "
+        "train_loss double, held_out_loss double, held_out_accuracy double",
     )
 
 
@@ -72,8 +74,8 @@ def continue_training(
     )
     settings = replace(networks.LABELS, epochs=last_epoch)
     with network_trainer(features.withColumn(HELD_OUT, held_out), LABEL, settings) as trainer:
-        trained = trainer.fit(settings, start=start, after_epoch=lambda done: done.save(saved_epochs))
-    return trained.history
+        save = partial(Progress.save, folder=saved_epochs)
+        return trainer.fit(settings, start=start, after_epoch=save).history
 
 
 def _features(trips: DataFrame, run_folder: Location) -> DataFrame:

@@ -53,12 +53,13 @@ TRAIN_TABLE = Table(
 )
 TEST_TABLE = TRAIN_TABLE.without(LABEL, name="trip_test")
 SCORE_LOG = Table(
-    "trip_scores", {"run_name": "string", "epoch_no": "int", ID: "string", "logits": "array<double>"}
+    "trip_scores",
+    {"run_name": "string", "epoch_no": "int", ID: "string", "logits": "array<double>"},
 )
 DELIVERY = Delivery(
     "trip_csv", TRAIN_TABLE, ID, LABEL, CLASSES, label_required=False, label_written_as="double"
 )
-PREDICTION_HEADER = (ID, LABEL)
+PREDICTION_HEADER = {ID: "trip_id", "predicted": "spend_category"}
 
 TEXTS = [name for name, kind in TRAIN_TABLE.types.items() if kind == "string" and name != ID]
 

@@ -12,16 +12,17 @@ from pyspark.sql import SparkSession
 
 from tabloom.errors import InputError
 
+_METHOD_LIMIT = "spark.sql.codegen.hugeMethodLimit"
 RECOMMENDED_SETTINGS = {
+    _METHOD_LIMIT: "4000",
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording a Python call site per expression triples the time to build a wide projection.
+    # Recording a Python call site per expression makes wide projections slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
-_METHOD_LIMIT = "spark.sql.codegen.hugeMethodLimit"
 
 
 def build_session(
@@ -37,11 +38,11 @@ def build_session(
 def keep_generated_code_compilable(spark: SparkSession) -> None:
     """Have Spark split the code of wide projections, unless the session has its own setting.
 
-    The JVM never compiles a method of more than 8,000 bytes. Spark by default fuses a whole
-    feature recipe into one such method, which then runs interpreted and several times slower.
+    Spark by default fuses a whole feature recipe into one method. The JVM optimises such a method
+    poorly, and above 8,000 bytes does not compile it at all, which makes it several times slower.
     """
     if spark.conf.get(_METHOD_LIMIT, None) is None:
-        spark.conf.set(_METHOD_LIMIT, "8000")
+        spark.conf.set(_METHOD_LIMIT, RECOMMENDED_SETTINGS[_METHOD_LIMIT])
 
 
 def shared_folder(spark: SparkSession) -> str:

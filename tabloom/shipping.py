@@ -27,7 +27,8 @@ def ship_package(spark: SparkSession) -> None:
         content = io.BytesIO()
         with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
             for module in _PACKAGE.rglob("*.py"):
-                archive.writestr(module.relative_to(_PACKAGE.parent).as_posix(), module.read_bytes())
+                name = module.relative_to(_PACKAGE.parent).as_posix()
+                archive.writestr(name, module.read_bytes())
         target = scratch_location(spark, "code") / f"{_PACKAGE.name}-{uuid.uuid4().hex}.zip"
         target.write_bytes(content.getvalue())
         context.addPyFile(target.path)

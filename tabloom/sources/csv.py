@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, IntegralType, StructField, StructType
 
 from tabloom.errors import InputError
-from tabloom.functions.columns import as_column, literal_array
+from tabloom.functions.columns import as_column, literal_array, quoted
 from tabloom.functions.fields import field_kind, null_if_token, parse_field
 from tabloom.functions.metrics import rows_where
 from tabloom.operators.columns import require_columns, stack_texts, with_null_row
@@ -48,13 +48,16 @@ def infer_types(texts: DataFrame) -> DataFrame:
 
     Nulls do not widen an integer column, and a single stray text makes it a string column.
     """
-    kinds = ("null", "integer", "decimal", "text")
+    counts = [
+        rows_where(F.col("kind") == kind, "fields").alias(f"{kind}_count")
+        for kind in ("null", "integer", "decimal", "text")
+    ]
     counted = (
         stack_texts(with_null_row(texts.withColumn("_row", F.lit(True))), texts.columns, ["_row"])
         .groupBy("column_no", field_kind(F.col("level_text")).alias("kind"))
         .agg(F.count("_row").alias("fields"))
         .groupBy("column_no")
-        .agg(*(rows_where(F.col("kind") == each, "fields").alias(f"{each}_count") for each in kinds))
+        .agg(*counts)
     )
     inferred_type = (
         F.when(F.col("text_count") > 0, "string")
@@ -64,42 +67,33 @@ def infer_types(texts: DataFrame) -> DataFrame:
     return counted.select(
         (F.col("column_no") + 1).alias("column_no"),
         F.get(literal_array(texts.columns, "string"), counted["column_no"]).alias("column_name"),
-        *(f"{kind}_count" for kind in kinds),
+        *counted.columns[1:],
         inferred_type.alias("inferred_type"),
     )
 
 
 def write_predictions(
-    df: DataFrame,
-    id_column: str,
-    predicted: str,
-    path: str,
-    header: tuple[str, str],
-    partition_by: Sequence[str] = (),
+    df: DataFrame, folder: Location, titles: Mapping[str, str], partition_by: Sequence[str] = ()
 ) -> None:
-    """Write id and integer class as two-column CSV files under the given header.
+    """Write two-column CSV files. `titles` maps the id and then the class column to its header.
 
     Every task writes its own file, and `partition_by` makes one folder per value.
     """
-    id_title, class_title = header
-    rows = df.select(
-        *partition_by,
-        as_column(id_column).alias(id_title),
-        as_column(predicted).cast("int").alias(class_title),
-    )
-    rows.write.options(header=True, **CSV_DIALECT).partitionBy(*partition_by).csv(path)
+    rows = df.select(*map(quoted, [*titles, *partition_by])).toDF(*titles.values(), *partition_by)
+    rows.write.options(header=True, **CSV_DIALECT).partitionBy(*partition_by).csv(folder.path)
 
 
 def read_predictions(
-    spark: SparkSession, path: str, header: tuple[str, str], partition_by: Sequence[str] = ()
+    folder: Location, titles: Mapping[str, str], partition_by: Sequence[str] = ()
 ) -> DataFrame:
     """Read back what `write_predictions` wrote. Ids are kept as they are, even 'NA' or ''."""
-    id_title, class_title = header
+    id_title, class_title = titles.values()
     schema = StructType().add(id_title, "string").add(class_title, "integer")
     for name in partition_by:
         schema = schema.add(name, "string")
-    rows = spark.read.options(header=True, multiLine=True, **CSV_DIALECT).csv(path, schema)
-    return rows.fillna({id_title: ""})
+    reader = folder.spark.read.options(header=True, multiLine=True, **CSV_DIALECT)
+    rows = reader.csv(folder.path, schema).toDF(*titles, *partition_by).fillna("")
+    return rows.select(*map(quoted, [*partition_by, *titles]))
 
 
 def _typed_or_error(field: StructField) -> Column:
@@ -109,5 +103,6 @@ def _typed_or_error(field: StructField) -> Column:
         # Tools without nullable integers write a column with gaps as 1.0, 2.0 and so on.
         number = parse_field(text, DoubleType())
         value = F.coalesce(value, F.when(number % 1 == 0, number.try_cast(field.dataType)))
-    message = F.concat(F.lit(f"{field.name} is not of type {field.dataType.simpleString()}: "), text)
-    return F.coalesce(value, F.when(text.isNotNull(), F.raise_error(message))).alias(field.name)
+    complaint = F.lit(f"{field.name} is not of type {field.dataType.simpleString()}: ")
+    failure = F.when(text.isNotNull(), F.raise_error(F.concat(complaint, text)))
+    return F.coalesce(value, failure).alias(field.name)

@@ -73,11 +73,11 @@ def is_landed(spark: SparkSession, folder: str, delivery: Delivery) -> bool:
 
 def read_lines(spark: SparkSession, folder: str, delivery: Delivery) -> DataFrame:
     """All delivered lines, after checking that every file has the expected header."""
-    if is_landed(spark, folder, delivery):
+    if landed := is_landed(spark, folder, delivery):
         lines = delivery.lines_table.read(spark, folder)
     else:
         lines = lines_of_files(spark.read.text(delivery.files(spark, folder).path), delivery)
-    check_headers(lines, delivery)
+    check_headers(lines, delivery, numbered=landed)
     return lines
 
 
@@ -101,12 +101,16 @@ def lines_of_files(text: DataFrame, delivery: Delivery) -> DataFrame:
     )
 
 
-def check_headers(lines: DataFrame, delivery: Delivery, whole_files: bool = True) -> None:
-    """Stop if a file has another header or, provided its lines are all here, none at all."""
+def check_headers(lines: DataFrame, delivery: Delivery, numbered: bool) -> None:
+    """Stop if a file has the wrong header.
+
+    Of `numbered` lines, as in a landed table, only the first ones are read. Otherwise `lines` must
+    hold whole files, and each of them the expected header.
+    """
     is_first = F.col("line_no") == 1
     has_header = F.count_if(is_first & _is_header(F.col("line_text"), delivery)) > 0
     offenders = (
-        (lines if whole_files else lines.where(is_first))
+        (lines.where(is_first) if numbered else lines)
         .groupBy("file_name")
         .agg(has_header.alias("has_header"))
         .where(~F.col("has_header"))

@@ -32,7 +32,7 @@ def stream_loan_file_scoring(
         lines = table_stream(spark, input_dir, DELIVERY.lines_table, store)
     else:
         lines = arriving_lines(DELIVERY.files(spark, input_dir))
-    start_file_scoring(lines, input_dir, store, whole_files=not is_landed).awaitTermination()
+    start_file_scoring(lines, input_dir, store, numbered=is_landed).awaitTermination()
     return StoredTable(store / "decisions").read()
 
 
@@ -47,20 +47,20 @@ def start_file_scoring(
     lines: DataFrame,
     model_dir: str,
     store: Location,
-    whole_files: bool = True,
+    numbered: bool = False,
     interval: str | None = None,
 ) -> StreamingQuery:
     """Append each batch's ``decisions``, and its rejected lines to ``quarantine``.
 
-    A wrong header stops the stream. Pass `whole_files` as false if a file's lines can be spread
-    over several batches.
+    A wrong header stops the stream; see `check_headers` for `numbered`.
     """
-    scored = score_applications(deliveries.parse_lines(lines, DELIVERY), model_dir, [LOGISTIC], _OUTPUTS)
+    parsed = deliveries.parse_lines(lines, DELIVERY)
+    scored = score_applications(parsed, model_dir, [LOGISTIC], _OUTPUTS)
     decisions, quarantine = StoredTable(store / "decisions"), StoredTable(store / "quarantine")
 
     def append_batch(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            deliveries.check_headers(batch, DELIVERY, whole_files)
+            deliveries.check_headers(batch, DELIVERY, numbered)
             accepted = deliveries.accepted_records(batch).select("file_name", ID, *_OUTPUTS)
             concurrently(
                 batch.sparkSession,

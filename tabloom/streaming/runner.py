@@ -6,7 +6,8 @@ repeating it harmless. A stopped job can thus be started again without losing or
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -35,8 +36,8 @@ def table_stream(spark: SparkSession, input_dir: str, table: Table, store: Locat
             with parts.publish() as folder:
                 rows.repartition(BACKLOG_BATCHES).write.parquet(folder.path)
         source, schema, file_count = parts.latest().folder, rows.schema, BACKLOG_BATCHES
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch(file_count))
-    return table.conform(reader.parquet(source.path), source.path)
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch(file_count))
+    return table.conform(reader.schema(schema).parquet(source.path), source.path)
 
 
 def files_per_batch(backlog_files: int) -> int:
@@ -60,3 +61,15 @@ def start_stream(
         .trigger(**trigger)
         .start()
     )
+
+
+@contextmanager
+def state_partitions(spark: SparkSession, count: int) -> Iterator[None]:
+    """Give the streams that start within the block this many partitions of state."""
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, count)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)

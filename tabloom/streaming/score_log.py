@@ -13,6 +13,7 @@ from tabloom.functions.decisions import apply_threshold
 from tabloom.functions.metrics import f1_of_counts
 from tabloom.functions.text import flag
 from tabloom.jobs import job
+from tabloom.operators.columns import column_names
 from tabloom.operators.joins import attach_columns
 from tabloom.operators.sizing import cached
 from tabloom.plans.loans.logged_scores import DECISION_KEY, latest_scores, usable_scores
@@ -23,15 +24,6 @@ from tabloom.sources.versions import KeyedTable
 from tabloom.streaming.runner import start_stream, table_stream
 
 _DAY_KEY = ["model_name", "score_date"]
-_TALLIES = [
-    "row_count",
-    "flagged_count",
-    "labelled_count",
-    "correct_count",
-    "true_positives",
-    "actual_positives",
-    "predicted_positives",
-]
 _SECONDS_PER_DAY = 86_400
 
 
@@ -45,7 +37,8 @@ def stream_loan_decision_upsert(
     newer one.
     """
     store = chosen_or_scratch(spark, output_dir, "stream_loan_decision_upsert")
-    start_decision_upsert(table_stream(spark, input_dir, SCORE_LOG, store), store).awaitTermination()
+    log = table_stream(spark, input_dir, SCORE_LOG, store)
+    start_decision_upsert(log, store).awaitTermination()
     return decision_table(store).read()
 
 
@@ -59,7 +52,9 @@ def start_decision_upsert(
 ) -> StreamingQuery:
     """Merge each batch of logged scores into `decision_table`. The stream itself has no state."""
     predicted = apply_threshold("logit", STRICT_THRESHOLD, logits=True).alias("predicted")
-    decisions = usable_scores(log).select(*DECISION_KEY, "score_id", "scored_at", "logit", predicted)
+    decisions = usable_scores(log).select(
+        *DECISION_KEY, "score_id", "scored_at", "logit", predicted
+    )
     return start_stream(decisions, store, decision_table(store).merge, interval=interval)
 
 
@@ -73,8 +68,10 @@ def stream_loan_daily_metrics(
     """
     store = chosen_or_scratch(spark, output_dir, "stream_loan_daily_metrics")
     labels = TRAIN_TABLE.only([ID, LABEL]).read(spark, input_dir)
-    start_daily_metrics(table_stream(spark, input_dir, SCORE_LOG, store), labels, store).awaitTermination()
-    return daily_table(store).read().select(*_DAY_KEY, *_TALLIES[:3], "accuracy", "f1")
+    log = table_stream(spark, input_dir, SCORE_LOG, store)
+    start_daily_metrics(log, labels, store).awaitTermination()
+    figures = ["row_count", "flagged_count", "labelled_count", "accuracy", "f1"]
+    return daily_table(store).read().select(*_DAY_KEY, *figures)
 
 
 def daily_table(store: Location) -> KeyedTable:
@@ -87,40 +84,39 @@ def start_daily_metrics(
 ) -> StreamingQuery:
     """Add each batch's new log entries to `daily_table`.
 
-    The state holds one id per entry, spread evenly over the partitions, to recognise repeats.
+    To recognise repeats, the state holds one id per entry, spread evenly over the partitions. For
+    a long log, run it with Spark's RocksDB state store, which keeps those ids on disk.
     """
     # Counting days from the epoch gives the UTC date in any session time zone.
     day = F.date_from_unix_date(F.floor(F.unix_seconds("scored_at") / _SECONDS_PER_DAY).cast("int"))
-    entries = (
-        usable_scores(log)
-        .select("score_id", *DECISION_KEY, day.alias("score_date"), (F.col("logit") > 0).alias("flagged"))
-        .dropDuplicates(["score_id"])
-    )
-    is_flagged, is_default = F.col("flagged"), F.col(LABEL) == 1
-    conditions = (
-        F.lit(True),
-        is_flagged,
-        is_default.isNotNull(),
-        is_flagged == is_default,
-        is_flagged & is_default,
-        is_default,
-        is_flagged & is_default.isNotNull(),
-    )
-    tallies = dict(zip(_TALLIES, map(flag, conditions), strict=True))
+    entries = usable_scores(log).withColumn("score_date", day).dropDuplicates(["score_id"])
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            tallied = attach_columns(batch, labels, ID).withColumns(tallies)
-            daily_table(store).merge(tallied, batch_id)
+            daily_table(store).merge(_counts_per_entry(attach_columns(batch, labels, ID)), batch_id)
 
     return start_stream(entries, store, add_batch, interval=interval)
 
 
-def _daily_figures(tallies: DataFrame) -> DataFrame:
-    f1 = f1_of_counts("true_positives", "actual_positives", "predicted_positives")
+def _counts_per_entry(entries: DataFrame) -> DataFrame:
+    is_flagged, is_default = F.col("logit") > 0, F.col(LABEL) == 1
+    return entries.select(
+        *_DAY_KEY,
+        F.lit(1).alias("row_count"),
+        flag(is_flagged).alias("flagged_count"),
+        flag(is_default.isNotNull()).alias("labelled_count"),
+        flag(is_flagged == is_default).alias("correct_count"),
+        flag(is_default).alias("default_count"),
+        flag(is_flagged & is_default).alias("flagged_default_count"),
+        flag(is_flagged & is_default.isNotNull()).alias("flagged_labelled_count"),
+    )
+
+
+def _daily_figures(counts: DataFrame) -> DataFrame:
+    f1 = f1_of_counts("flagged_default_count", "default_count", "flagged_labelled_count")
     return (
-        tallies.groupBy(*_DAY_KEY)
-        .agg(*(F.sum(name).alias(name) for name in _TALLIES))
+        counts.groupBy(*_DAY_KEY)
+        .agg(*(F.sum(name).alias(name) for name in column_names(counts, contains="_count")))
         .withColumn("accuracy", F.try_divide("correct_count", "labelled_count"))
         .withColumn("f1", F.when(F.col("labelled_count") > 0, f1))
     )

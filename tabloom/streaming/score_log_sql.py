@@ -10,7 +10,8 @@ FROM ({LATEST_SCORES})
 """
 
 DAILY_FIGURES = f"""
-WITH entries AS (SELECT DISTINCT *, (logit > 0)::INT AS guess FROM loan_scores WHERE isfinite(logit))
+WITH entries AS (
+    SELECT DISTINCT *, (logit > 0)::INT AS guess FROM loan_scores WHERE isfinite(logit))
 SELECT model_name, make_timestamp(epoch_us(scored_at))::DATE AS score_date, count(*) AS row_count,
     sum(guess)::BIGINT AS flagged_count, count(risk_flag) AS labelled_count,
     avg((guess = risk_flag)::INT) AS accuracy,

@@ -46,7 +46,8 @@ def table(spark: SparkSession) -> Callable[..., DataFrame]:
     """Builds a table from a schema and rows; single values stand for one-column rows."""
 
     def build(schema: str, rows: list) -> DataFrame:
-        return local_table(spark, [row if isinstance(row, tuple) else (row,) for row in rows], schema)
+        tuples = [row if isinstance(row, tuple) else (row,) for row in rows]
+        return local_table(spark, tuples, schema)
 
     return build
 

@@ -122,8 +122,8 @@ def _trip_scores(rows: Rows) -> Rows:
     lists = [None, [], [1.0], [1.0, 2.0, 3.0, 4.0], [1.0, None, 0.0], [math.inf, 0.0, 0.0]]
     lists += [[2.0, 2.0, 2.0], [1000.0, 0.0, -1000.0], [-0.0, 0.0, -1.0]]
     odd = [
-        {**rows[0], "score_id": -number, "run_name": "odd", "epoch_no": 3 * number, "logits": logits}
-        for number, logits in enumerate(lists * 3, 1)
+        {**rows[0], "score_id": -n, "run_name": "odd", "epoch_no": 3 * n, "logits": logits}
+        for n, logits in enumerate(lists * 3, 1)
     ]
     return _with_hot_copies(rows + odd)
 
@@ -134,10 +134,10 @@ def _csv_lines(rows: Rows) -> Rows:
     fields = ["", '""', '"NA"', " 1", "+1", "-0", "1.0", "1.", ".5", "1e0", "1e999", "inf", "-inf"]
     fields += ["Infinity", "1d", "0x1", "\u0661", str(2**63), str(-(2**63)), '"a,""b"""', "#x\\"]
     texts = ["", " ", ",", ",".join(record[:-1]), ",".join([*record, ""]), header["line_text"]]
-    for position in (0, 4, 7, 12, len(record) - 1):
-        texts += [",".join([*record[:position], field, *record[position + 1 :]]) for field in fields]
+    for place in (0, 4, 7, 12, len(record) - 1):
+        texts += [",".join([*record[:place], field, *record[place + 1 :]]) for field in fields]
     last_id = max(row["line_id"] for row in rows)
     return rows + [
-        {**header, "line_id": last_id + number, "file_name": "odd.csv", "line_no": number, "line_text": text}
-        for number, text in enumerate([header["line_text"], *texts], 1)
+        {**header, "line_id": last_id + n, "file_name": "odd.csv", "line_no": n, "line_text": text}
+        for n, text in enumerate([header["line_text"], *texts], 1)
     ]

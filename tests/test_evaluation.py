@@ -30,7 +30,9 @@ def scores():
     )
 
 
-@pytest.mark.parametrize(("area", "error"), [(curves.roc_auc, 1e-12), (curves.approximate_auc, 0.002)])
+@pytest.mark.parametrize(
+    ("area", "error"), [(curves.roc_auc, 1e-12), (curves.approximate_auc, 0.002)]
+)
 def test_area_equals_the_share_of_won_pairs(spark, configure, scores, area, error):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     found = area(spark.createDataFrame(scores), "y", "score", ["model"]).collect()
@@ -80,7 +82,8 @@ def test_reports_list_classes_that_are_only_predicted_or_absent(table):
     df = table("y int, p int", [(0, 0), (0, 2), (0, 0)])
     matrix = evaluation.confusion_matrix(df, "y", "p", [0, 1, 2]).orderBy("y", "p")
     assert values(matrix) == [2, 0, 1, 0, 0, 0, 0, 0, 0]
-    report = {row.entry: row[1:] for row in evaluation.classification_report(df, "y", "p").collect()}
+    entries = evaluation.classification_report(df, "y", "p").collect()
+    report = {row.entry: row[1:] for row in entries}
     assert report.keys() == {"0", "2", "accuracy", "macro", "weighted"}
     assert report["2"] == (0, 0, 0, 0)
     assert report["macro"] == pytest.approx((0.5, 1 / 3, 0.4, 3))

@@ -23,7 +23,8 @@ from tests.comparison import assert_same_table, physical_plan, values
 
 
 def test_statistics_come_from_training_rows_only(table):
-    both = union_splits(table("x double", [1.0, 2.0, 3.0, 10.0]), table("x double", [1e6, math.inf]))
+    train, test = table("x double", [1.0, 2.0, 3.0, 10.0]), table("x double", [1e6, math.inf])
+    both = union_splits(train, test)
     assert values(impute_median(both, ["x"]).transform(both))[-1] == 2.5
     scaler = standardize(both, ["x"])
     assert (scaler.centers["x"], scaler.spreads["x"]) == pytest.approx((4, 3.535534))

@@ -67,8 +67,10 @@ def test_bins_depend_only_on_the_order_of_values(spark):
     df = spark.range(1000).selectExpr(
         "int(id < 500) AS y", "double(id) AS x", "exp(id / 9) AS bent", "string(id % 2) AS parity"
     )
-    found = {row[0]: row[1:] for row in binned_information(df, ["x", "bent"], ["parity"], "y").collect()}
-    assert found["x"] == pytest.approx(found["bent"]) and found["x"] == pytest.approx((10, math.log(2)))
+    columns = binned_information(df, ["x", "bent"], ["parity"], "y").collect()
+    found = {row.column_name: row[1:] for row in columns}
+    assert found["x"] == pytest.approx((10, math.log(2)))
+    assert found["bent"] == pytest.approx(found["x"])
     assert found["parity"] == pytest.approx((2, 0), abs=1e-12)
 
 

@@ -117,7 +117,8 @@ def test_backpropagation_matches_finite_differences(loss, outputs):
 
     def mean_loss(point, gradient):
         layers, gradients = network.layers(point.copy()), network.layers(gradient)
-        return network.backpropagate(layers, gradients, batch, loss, np.random.default_rng(0))[1].mean()
+        same_dropout = np.random.default_rng(0)
+        return network.backpropagate(layers, gradients, batch, loss, same_dropout)[1].mean()
 
     gradient, unused = np.zeros((2, network.size))
     mean_loss(vector, gradient)
@@ -156,7 +157,8 @@ def test_network_learns_an_interaction_and_keeps_its_best_epoch(examples, folder
 
     scored = trained.model.transform(marked.where("held_out")).toPandas()
     assert pairwise_auc(scored.y, scored.logit) > 0.88
-    assert np.logaddexp(0, (1 - 2 * scored.y) * scored.logit).mean() == pytest.approx(min(losses), 1e-4)
+    loss = np.logaddexp(0, (1 - 2 * scored.y) * scored.logit).mean()
+    assert loss == pytest.approx(min(losses), rel=1e-4)
 
 
 def test_held_out_labels_do_not_shape_the_weights(examples):
@@ -212,8 +214,8 @@ def test_each_trees_leaves_are_a_newton_step_on_all_rows(spark, rows, folder, mo
         node = 0
         while node < len(columns):
             missing_right, feature = divmod(columns[node], len(INPUTS))
-            value = features[feature]
-            code = 255 * missing_right if np.isnan(value) else sum(c < value for c in model.cuts[feature])
+            value, cuts = features[feature], model.cuts[feature]
+            code = 255 * missing_right if np.isnan(value) else sum(cut < value for cut in cuts)
             node = 2 * node + 1 + int(code > bins[node])
         return node - len(columns)
 

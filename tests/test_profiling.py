@@ -40,7 +40,8 @@ def test_quantiles_of_crowded_and_heavily_tied_columns(spark):
 
 
 def test_summary_interpolates_and_tells_both_deviations_apart(table):
-    df = table("x int, one int, none int", [(1, 5, None), *((x, None, None) for x in (2, 3, 10, None))])
+    rows = [(1, 5, None), *((x, None, None) for x in (2, 3, 10, None))]
+    df = table("x int, one int, none int", rows)
     summary = {row.column_name: row for row in profiling.describe_numeric(df, df.columns).collect()}
     assert summary["x"][1:] == pytest.approx((4, 4, 4.082483, 1, 1.75, 2.5, 4.75, 10))
     assert summary["one"][1:] == (1, 5, None, 5, 5, 5, 5, 5)
@@ -100,8 +101,8 @@ def test_estimated_cardinalities_are_within_five_percent(spark, medium_dir):
     for name, columns in estimates.groupby("table_name"):
         rows = pd.read_parquet(f"{medium_dir}/{name}.parquet").replace([np.inf, -np.inf], np.nan)
         for column in columns.itertuples():
-            exact = rows[column.column_name].nunique()
-            assert column.distinct_estimate <= column.value_count == rows[column.column_name].count()
+            exact, present = rows[column.column_name].agg(["nunique", "count"])
+            assert column.distinct_estimate <= column.value_count == present
             assert abs(column.distinct_estimate - exact) <= max(0.05 * exact, 1)
 
 

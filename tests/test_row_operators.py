@@ -54,14 +54,17 @@ def test_replacing_nulling_and_filling_match_whole_values(table):
     assert values(df) == ["fixed", "a typo", "gap", "NAN", "gap"]
 
 
-@pytest.mark.parametrize(("other", "expected"), [("zero", [1, 0, 0, 0]), ("null", [1, 0, None, None])])
+@pytest.mark.parametrize(
+    ("other", "expected"), [("zero", [1, 0, 0, 0]), ("null", [1, 0, None, None])]
+)
 def test_lenient_yes_no(table, other, expected):
     df = table("t string", ["Yes", "No", "yes", None])
     assert values(cleaning.encode_yes_no(df, ["t"], other)) == expected
 
 
 def test_strict_yes_no_names_the_offending_text(table):
-    assert values(cleaning.encode_yes_no(table("t string", ["Yes", None]), ["t"], "error")) == [1, 0]
+    valid = table("t string", ["Yes", None])
+    assert values(cleaning.encode_yes_no(valid, ["t"], "error")) == [1, 0]
     with pytest.raises(PySparkException, match="t is neither Yes nor No: yes"):
         cleaning.encode_yes_no(table("t string", ["yes"]), ["t"], "error").collect()
 

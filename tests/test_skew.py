@@ -32,10 +32,12 @@ def test_salted_join_equals_a_plain_join(spark, as_if_large, how):
     assert largest_partition_share(joined) < 0.3
 
 
-def test_only_a_small_side_is_broadcast(spark):
-    small, large = spark.range(10), spark.range(10**7)
-    assert "BroadcastHashJoin" in physical_plan(joins.attach_columns(large, small, "id"))
-    assert "Broadcast" not in physical_plan(joins.attach_columns(small, large, "id"))
+def test_a_large_table_is_not_shuffled_to_meet_a_small_one(spark):
+    small, large = spark.range(-2, 3), spark.range(10**7).withColumn("twice", 2 * F.col("id"))
+    assert "hashpartitioning" not in physical_plan(joins.attach_columns(large, small, "id"))
+    looked_up = joins.attach_columns(small, large, "id")
+    assert "hashpartitioning" not in physical_plan(looked_up)
+    assert values(looked_up) == [None, None, 0, 2, 4]
 
 
 def test_rest_of_a_sample(table):
@@ -63,7 +65,7 @@ def test_top_rows_are_cut_down_before_the_shuffle(spark):
 
 
 def test_latest_row_wins_whole_even_with_nulls(table):
-    rows = [("k", None, 9, "old"), ("k", 5, 1, "tied"), ("k", 5, 2, None), ("j", None, None, "only")]
+    rows = [("k", None, 9, "old"), ("k", 5, 1, "tied"), ("k", 5, 2, None), ("j", None, None, "one")]
     df = table("key string, at int, line int, value string", rows)
     assert set(ranking.latest_per_key(df, ["key"], ["at", "line"]).collect()) == set(rows[2:])
 

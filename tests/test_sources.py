@@ -31,9 +31,8 @@ from tabloom.sources.versions import KeyedTable, StoredTable
 from tests.comparison import assert_matches_sql, assert_same_table, read_csv_folder, values
 from tests.odd_tables import write_csv_files
 
-NOTES = deliveries.Delivery(
-    "notes", Table("notes", {"id": "int", "a": "string", "b": "string", "y": "int"}), "id", "y", [0], False
-)
+NOTE_TABLE = Table("notes", {"id": "int", "a": "string", "b": "string", "y": "int"})
+NOTES = deliveries.Delivery("notes", NOTE_TABLE, "id", "y", classes=[0], label_required=False)
 
 
 def lines_table(table, texts):
@@ -69,11 +68,11 @@ def test_missing_inputs_are_named(spark, tmp_path):
         loans.TRAIN_TABLE.read(spark, str(tmp_path))
 
 
-def test_predictions_keep_awkward_ids(spark, table, folder):
+def test_predictions_keep_awkward_ids(table, folder):
     rows = [(text, 1) for text in ["", " pad ", "NA", 'a,"b"', "x\\", "two\nlines", "#1", "é"]]
-    path = (folder / "out").path
-    write_predictions(table("id string, p bigint", rows), "id", "p", path, ("Id", "Class"))
-    assert sorted(read_predictions(spark, path, ("Id", "Class")).collect()) == sorted(rows)
+    titles = {"id": "Id", "p": "Class"}
+    write_predictions(table("id string, p int", rows), folder / "out", titles)
+    assert sorted(read_predictions(folder / "out", titles).collect()) == sorted(rows)
 
 
 FIELD = st.text(' ,"\\#\'a\t\x00é', max_size=5) | st.sampled_from(NULL_TOKENS)
@@ -100,7 +99,8 @@ def test_each_rejected_line_has_its_reason(table):
         "1,a,b,7": "impossible y",
     }
     parsed = deliveries.parse_lines(lines_table(table, ["id,a,b,y", "", "1,a,b,", *reasons]), NOTES)
-    assert dict(deliveries.rejected_lines(parsed).select("line_text", "reason").collect()) == reasons
+    rejected = deliveries.rejected_lines(parsed)
+    assert dict(rejected.select("line_text", "reason").collect()) == reasons
     assert deliveries.accepted_records(parsed).count() == 1
 
 
@@ -111,9 +111,11 @@ def test_real_files_are_ingested_like_landed_lines(spark, small_dir, tmp_path, c
     records = loan_csv_ingest(spark, str(tmp_path), str(tmp_path / "out"))
     assert_matches_sql(records, LOAN_RECORDS, small_dir)
     skipped = ((lines.line_no == 1) | (lines.line_text == "")).sum()
-    assert records.count() + len(pd.read_parquet(tmp_path / "out/quarantine")) + skipped == len(lines)
+    rejected = pd.read_parquet(tmp_path / "out/quarantine")
+    assert records.count() + len(rejected) + skipped == len(lines)
 
-    in_order = deliveries.read_lines(spark, str(tmp_path), loans.DELIVERY).orderBy("file_name", "line_id")
+    from_files = deliveries.read_lines(spark, str(tmp_path), loans.DELIVERY)
+    in_order = from_files.orderBy("file_name", "line_id")
     assert values(in_order) == list(lines.sort_values(["file_name", "line_no"]).line_text)
 
     (tmp_path / "loan_csv/other.csv").write_text("Id,Amount\n1,2\n")

@@ -66,9 +66,9 @@ def test_stacked_splits_come_apart_again(table):
 @pytest.mark.parametrize("job", [loan_exact_sample, loan_stratified_split])
 def test_loan_draws_are_exact_and_unrelated_to_the_data(spark, medium_dir, job):
     drawn = job(spark, medium_dir).toDF("profile_id", "risk_flag", "drawn").toPandas()
-    rows = pd.read_parquet(f"{medium_dir}/loan_train.parquet").merge(drawn).sort_values("profile_id")
+    rows = pd.read_parquet(f"{medium_dir}/loan_train.parquet").merge(drawn)
     assert rows.drawn.sum() * 5 == len(rows) == len(drawn)
-    rows["id_range"] = [place // 500 for place in range(len(rows))]
+    rows["id_range"] = (rows.profile_id.rank() - 1) // 500
     for column in ("risk_flag", "work_category", "id_range"):
         for _, group in rows.groupby(column):
             assert abs(group.drawn.mean() - 0.2) <= 2 / math.sqrt(len(group))

@@ -29,9 +29,9 @@ def report(output, name):
 def assert_file_and_saved_model_agree(spark, task_name, scored, input_dir, output):
     task = TASKS[task_name]
     test_rows = scored[scored.split == "test"] if "split" in scored else scored
-    expected = sorted(zip(test_rows[task.id_column], test_rows.predicted, strict=True))
+    expected = sorted(test_rows[list(task.header)].itertuples(index=False))
     written = read_csv_folder(output / "predictions")
-    assert tuple(written) == task.header
+    assert list(written) == list(task.header.values())
     assert sorted(written.itertuples(index=False)) == expected
     again = predict_with_saved_pipeline(spark, task, str(output / "model"), input_dir)
     assert sorted(again.collect()) == expected
@@ -89,7 +89,8 @@ def test_logistic_model_finds_defaults_it_has_not_seen(spark, medium_dir):
 
 
 def test_validation_reports_describe_the_returned_rows(spark, small_dir, tmp_path):
-    scored = saved_models.loan_saved_model_validation_job(spark, small_dir, str(tmp_path)).toPandas()
+    job = saved_models.loan_saved_model_validation_job
+    scored = job(spark, small_dir, str(tmp_path)).toPandas()
     expected = run_sql(margins("loan_train", "loan_logistic", "loan_svm"), small_dir).to_pandas()
     both = scored.merge(expected)
     assert len(both) == len(expected) and (both.predicted == (both.margin > 0)).all()
@@ -109,7 +110,8 @@ def test_tree_job_fits_its_rows_and_quarantines_the_rest(spark, odd_dir, tmp_pat
     assert report(tmp_path, "class_weight")["positive_weight"] == pytest.approx(
         1 / train.risk_flag.mean() - 1
     )
-    total = sum(len(pd.read_parquet(f"{odd_dir}/loan_{split}.parquet")) for split in ("train", "test"))
+    inputs = [f"{odd_dir}/loan_{split}.parquet" for split in ("train", "test")]
+    total = sum(len(pd.read_parquet(path)) for path in inputs)
     assert len(scored) + len(pd.read_parquet(tmp_path / "quarantine")) == total > len(scored)
     assert_file_and_saved_model_agree(spark, "loan", scored, odd_dir, tmp_path)
 
@@ -162,14 +164,16 @@ def test_early_stopping_returns_the_lowest_loss(spark, medium_dir, tmp_path, job
 
 
 def test_wide_network_writes_its_test_predictions(spark, medium_dir, tmp_path):
-    scored, _ = run_loan_network(loan_networks.loan_network_wide_job, spark, medium_dir, tmp_path, 0.5)
+    job = loan_networks.loan_network_wide_job
+    scored, _ = run_loan_network(job, spark, medium_dir, tmp_path, 0.5)
     assert_file_and_saved_model_agree(spark, "loan", scored, medium_dir, tmp_path)
 
 
 def test_focal_network_keeps_its_best_epoch_and_threshold(spark, medium_dir, tmp_path):
     job = loan_networks.loan_network_focal_job
     scored, held_out = run_loan_network(job, spark, medium_dir, tmp_path)
-    f1 = {t / 100: class_f1(held_out.risk_flag, held_out.probability > t / 100) for t in range(10, 90)}
+    grid = [percent / 100 for percent in range(10, 90)]
+    f1 = {point: class_f1(held_out.risk_flag, held_out.probability > point) for point in grid}
     assert set(scored.threshold) == {max(f1, key=f1.get)}
     history = report(tmp_path, "history")
     assert len(history) == 30
@@ -183,7 +187,8 @@ def test_history_obeys_the_stopping_and_halving_rules(spark, odd_dir, tmp_path):
     for number, epoch in enumerate(epochs, 1):
         loss = epoch.held_out_loss
         assert unimproved < 6
-        assert (epoch.epoch_no, epoch.learning_rate, epoch.improved) == (number, rate, loss < lowest)
+        assert (epoch.epoch_no, epoch.learning_rate) == (number, rate)
+        assert epoch.improved == (loss < lowest)
         lowest, unimproved = min(lowest, loss), 0 if epoch.improved else unimproved + 1
         last_gain, flat = (loss, 0) if loss < 0.9999 * last_gain else (last_gain, flat + 1)
         if flat == 4:
@@ -231,4 +236,5 @@ def test_resumed_training_equals_an_unbroken_run(spark, small_dir, folder):
         expected = [epoch[name] for epoch in unbroken]
         assert [epoch[name] for epoch in resumed] == pytest.approx(expected, rel=1e-9)
     without_tables = (folder / "no tables").path
-    assert resumable_training.trip_training_resume(spark, without_tables, output).collect() == resumed
+    again = resumable_training.trip_training_resume(spark, without_tables, output)
+    assert again.collect() == resumed
