@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from tabloom.operators.sizing import leaves_cores_idle
 from tabloom.shipping import ship_package
 
-SHARD_BYTES = 128 * 2**20
+SHARD_BYTES = 64 * 2**20
+UNMIXED_BLOCK_BYTES = 8 * 2**20
 MIN_SHARD_ROWS = 2048
 # No task, and not the application either, ever receives more partial sums than this.
 FAN_IN = 32
@@ -61,7 +62,8 @@ def pack_shards(
     ship_package(examples.sparkSession)
     keyed = examples.select("features", "label", F.xxhash64("features", "label"))
     packed = keyed.mapInArrow(partial(_to_bytes, dtype), _PACKED)
-    return packed.rdd.mapPartitionsWithIndex(partial(_to_shards, width, dtype))
+    max_bytes = 2 * SHARD_BYTES if mix else UNMIXED_BLOCK_BYTES
+    return packed.rdd.mapPartitionsWithIndex(partial(_to_shards, width, dtype, max_bytes))
 
 
 @contextmanager
@@ -121,7 +123,7 @@ def _to_bytes(
 
 
 def _to_shards(
-    width: int, dtype: type[np.floating], number: int, packed: Iterable[Row]
+    width: int, dtype: type[np.floating], max_bytes: int, number: int, packed: Iterable[Row]
 ) -> Iterator[Shard]:
     def join(parts: list[Row]) -> Shard:
         features, labels, keys = (
@@ -135,7 +137,7 @@ def _to_shards(
     for part in packed:
         parts.append(part)
         size += len(part.features)
-        if size >= 2 * SHARD_BYTES:
+        if size >= max_bytes:
             yield join(parts)
             parts, size = [], 0
     if parts:

@@ -34,7 +34,8 @@ def replace_values(df: DataFrame, column: str, replacements: Mapping[str, str])
 
 def sentinels_to_null(df: DataFrame, columns: Sequence[str], tokens: Sequence[str]) -> DataFrame:
     """Turn texts that stand for a missing value into nulls."""
-    return map_columns(df, columns, lambda text: F.when(~text.isin(*tokens), text))
+    sentinels = [F.lit(token) for token in tokens]
+    return map_columns(df, columns, lambda text: F.when(~text.isin(sentinels), text))
 
 
 def nonfinite_to_null(df: DataFrame, columns: Sequence[str]) -> DataFrame:

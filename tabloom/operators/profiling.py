@@ -68,14 +68,17 @@ def distinct_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def approximate_distinct_counts(df: DataFrame) -> DataFrame:
     """Each column's exact ``value_count`` and a ``distinct_estimate``, shuffling only sketches."""
-
-    def estimate(value: Column) -> Column:
-        hashed = F.when(value.isNotNull(), F.xxhash64(value))
-        return F.hll_sketch_estimate(F.hll_sketch_agg(hashed, SKETCH_BITS))
-
-    return _aggregate_each(df, value_count=F.count, estimate=estimate).select(
-        "column_name", "value_count", F.least("estimate", "value_count").alias("distinct_estimate")
+    hashes = {
+        name: F.when(_present(name, data_type).isNotNull(), F.xxhash64(quoted(name)))
+        for name, data_type in df.dtypes
+    }
+    sketched = _aggregate_each(
+        df.withColumns(hashes),
+        value_count=F.count,
+        estimate=lambda value: F.hll_sketch_estimate(F.hll_sketch_agg(value, SKETCH_BITS)),
     )
+    estimate = F.least("estimate", "value_count").alias("distinct_estimate")
+    return sketched.select("column_name", "value_count", estimate)
 
 
 def column_roles(df: DataFrame, columns: Sequence[str], max_levels: int = 10) -> DataFrame:

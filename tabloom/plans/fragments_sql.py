@@ -39,7 +39,7 @@ def column_summaries(table: str, types: dict[str, str]) -> str:
         summaries.append(f"""
             SELECT '{name}' AS column_name, '{data_type}' AS data_type, count(*) AS row_count,
                 count(*) - count(v) AS missing_count,
-                100 * (count(*) - count(v)) / count(*) AS missing_percent,
+                100 * (count(*) - count(v)) / nullif(count(*), 0) AS missing_percent,
                 count(DISTINCT v) AS distinct_count, avg(x) AS mean, stddev_samp(x) AS std,
                 min(x) AS minimum, quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS median,
                 quantile_cont(x, 0.75) AS q3, max(x) AS maximum

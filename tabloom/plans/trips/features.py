@@ -12,6 +12,7 @@ from tabloom.functions.columns import literal_array
 from tabloom.jobs import job
 from tabloom.operators.columns import name_stacked, stack_numbers
 from tabloom.operators.profiling import summarize_stacked
+from tabloom.operators.sizing import spread
 from tabloom.operators.splits import SPLIT
 from tabloom.plans.trips import recipes
 from tabloom.plans.trips.tables import COUNTS, ID, LABEL, read_trips
@@ -78,7 +79,7 @@ def trip_scaling_audit(spark: SparkSession, input_dir: str) -> DataFrame:
 
     Training features must show 0 and 1. How far the test features stray shows how the data drifts.
     """
-    features = trip_features_target(spark, input_dir)
+    features = spread(trip_features_target(spark, input_dir))
     vector = assemble_features(features, [*recipes.TARGET_FEATURES, DUMMIES])
     stacked = stack_numbers(vector.transform(features), F.col(FEATURES), keep=[SPLIT])
     return name_stacked(summarize_stacked(stacked, [SPLIT]), vector.names, "feature").select(

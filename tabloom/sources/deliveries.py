@@ -15,8 +15,8 @@ from pyspark.sql.types import DataType
 
 from tabloom.errors import InputError
 from tabloom.functions.columns import as_column, quoted
-from tabloom.functions.fields import null_if_token, parse_field
-from tabloom.operators.cleaning import map_columns
+from tabloom.functions.fields import NULL_TOKENS, parse_field
+from tabloom.operators.cleaning import sentinels_to_null
 from tabloom.sources.csv import CSV_DIALECT
 from tabloom.sources.storage import Location
 from tabloom.sources.tables import Table
@@ -151,9 +151,8 @@ def parse_lines(lines: DataFrame, delivery: Delivery) -> DataFrame:
         for name, data_type in read_as.items()
         if data_type != "string"
     }
-    fields = map_columns(split_fields(lines, delivery), table.columns, null_if_token).withColumns(
-        {f"_{name}": value for name, value in numbers.items()}
-    )
+    fields = sentinels_to_null(split_fields(lines, delivery), table.columns, NULL_TOKENS)
+    fields = fields.withColumns({f"_{name}": value for name, value in numbers.items()})
     values = {name: as_column(f"_{name}" if name in numbers else name) for name in table.columns}
 
     reason = F.when(~F.col("has_all_fields"), f"not {len(table.columns)} fields")

@@ -91,18 +91,19 @@ def test_target_means_are_trusted_from_twenty_rows_on(table):
 
 def test_large_vocabularies_are_joined_with_the_same_result(spark, configure, monkeypatch):
     level = "CASE WHEN id % 3 = 0 THEN 'hot' WHEN id % 50 > 0 THEN string(id % 200) END AS t"
-    df = spark.range(0, 3000, 1, 4).selectExpr("id", level, "int(id % 2) AS y")
+    df = spark.range(0, 3000, 1, 4).selectExpr("id", level, "'few' AS u", "int(id % 2) AS y")
 
     def encode():
-        encoders = [lookups.encode_labels(df, ["t"]), lookups.encode_target(df, ["t"], "y")]
-        return [encoder.transform(df) for encoder in encoders]
+        codes = lookups.encode_labels(df, ["t", "u"])
+        means = lookups.encode_target(df, ["t", "u"], "y")
+        return codes.transform(df), means.transform(df)
 
     inlined = encode()
     monkeypatch.setattr(lookups, "MAX_INLINE_LEVELS", 5)
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     for small, large in zip(inlined, encode(), strict=True):
-        assert "Join" in physical_plan(large) and "Join" not in physical_plan(small)
+        assert [physical_plan(each).count("Join type") for each in (small, large)] == [0, 1]
         assert_same_table(large.toArrow(), small.toArrow())
 
 
