@@ -33,11 +33,12 @@ from tabloom.models.boosting.histograms import (
     slot_offsets,
 )
 from tabloom.models.examples import Examples, binary_examples
-from tabloom.models.shards import apply_to_matrix, sum_over
+from tabloom.models.scoring import matrix_scores
+from tabloom.models.shards import sum_over
 from tabloom.operators.balance import Weighting, weights_by_class
 from tabloom.operators.columns import stack_numbers
 from tabloom.operators.sizing import spread
-from tabloom.session import shared_folder
+from tabloom.session import prepare_checkpoints
 
 # Finished trees are folded into the cached margins in groups, and every so many groups the blocks
 # are checkpointed, so that neither a pass nor a recovery has to go through all earlier trees.
@@ -74,8 +75,7 @@ class BoostedTrees(Stage):
 
     def _transform(self, df: DataFrame) -> DataFrame:
         trees = [Tree(*parts) for parts in zip(self.columns, self.bins, self.leaves, strict=True)]
-        score = partial(score_rows, self.cuts, trees)
-        margins = apply_to_matrix(df, FEATURES, len(self.cuts), score)
+        margins = matrix_scores(df, len(self.cuts), partial(score_rows, self.cuts, trees))
         scored = df.withColumn("probability", sigmoid(F.get(margins, 0)))
         return scored.withColumn("predicted", apply_threshold("probability"))
 
@@ -88,7 +88,7 @@ def fit_boosted_trees(
     examples = binary_examples(df, label)
     weights = weights_by_class(examples.class_sizes, settings.weighting)
     cuts = _cut_points(examples, settings.max_bins)
-    shared_folder(df.sparkSession)
+    prepare_checkpoints(df.sparkSession)
     blocks = examples.pack().flatMap(partial(bin_shard, cuts))
     trees = _boost(blocks, slot_offsets(cuts), np.array([weights[0], weights[1]]), settings)
     return BoostedTrees(cuts, *map(np.array, zip(*trees, strict=True)), weights[1])
@@ -108,6 +108,7 @@ def _cut_points(examples: Examples, max_bins: int) -> list[list[float]]:
 def _boost(
     blocks: RDD[BinnedRows], offsets: np.ndarray, weights: np.ndarray, settings: BoostingSettings
 ) -> list[Tree]:
+    """Make the passes. Older cached blocks are released once a pass has built their successors."""
     finished, growing, folded = [], [], 0
     cached = [blocks.persist(StorageLevel.MEMORY_AND_DISK)]
     try:

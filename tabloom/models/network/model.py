@@ -10,19 +10,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabloom.features.stages import Stage
-from tabloom.features.vectors import FEATURES
 from tabloom.functions.decisions import apply_threshold, argmax_class
 from tabloom.functions.numeric import sigmoid
 from tabloom.models.network.layers import Network
-from tabloom.models.shards import apply_to_matrix
+from tabloom.models.scoring import matrix_scores
 
 
 @dataclass(eq=False)
 class NetworkModel(Stage):
-    """Adds ``predicted``, with ``logit`` and ``probability`` for one output, else ``logits``.
-
-    Only the feature vectors go to Python, in Arrow batches, and nothing is shuffled.
-    """
+    """Adds ``predicted``, with ``logit`` and ``probability`` for one output, else ``logits``."""
 
     network: Network
     weights: np.ndarray
@@ -30,7 +26,7 @@ class NetworkModel(Stage):
 
     def _transform(self, df: DataFrame) -> DataFrame:
         score = partial(self.network.logits, self.weights.astype(np.float64))
-        logits = apply_to_matrix(df, FEATURES, self.network.inputs, score)
+        logits = matrix_scores(df, self.network.inputs, score)
         if self.network.outputs > 1:
             return df.withColumn("logits", logits).withColumn("predicted", argmax_class("logits"))
         return (

@@ -1,13 +1,35 @@
-"""Scoring the same rows with several models in one scan."""
+"""Scoring rows where they lie: with a NumPy model, or with several models in one scan."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import Transformer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabloom.features.vectors import FEATURES
+from tabloom.shipping import ship_package
+
+
+def matrix_scores(df: DataFrame, width: int, score: Callable[[np.ndarray], np.ndarray]) -> Column:
+    """An array column of `score`, which maps a matrix of ``features`` to a matrix of outputs.
+
+    Only the vectors go to Python, in Arrow batches. Null entries arrive as NaN.
+    """
+
+    @F.arrow_udf("array<double>")
+    def model_scores(vectors: pa.Array) -> pa.Array:
+        entries = vectors.flatten().to_numpy(zero_copy_only=False)
+        outputs = score(entries.reshape(len(vectors), width))
+        offsets = np.arange(0, outputs.size + 1, outputs.shape[1], dtype=np.int32)
+        return pa.ListArray.from_arrays(offsets, outputs.ravel())
+
+    ship_package(df.sparkSession)
+    return model_scores(FEATURES)
+
 
 def score_with_each(
     df: DataFrame, models: Mapping[str, Transformer], outputs: Sequence[str]

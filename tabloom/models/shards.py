@@ -17,7 +17,7 @@ from typing import NamedTuple, TypeVar
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tabloom.operators.sizing import leaves_cores_idle
@@ -90,26 +90,6 @@ def sum_over(blocks: RDD[Block], summarize: Callable[[Block], Sums]) -> Sums:
     return total
 
 
-def apply_to_matrix(
-    df: DataFrame, features: str, width: int, score: Callable[[np.ndarray], np.ndarray]
-) -> Column:
-    """An array column of `score`, which maps a batch of feature rows to a batch of output rows."""
-
-    @F.arrow_udf("array<double>")
-    def model_scores(vectors: pa.Array) -> pa.Array:
-        outputs = score(_matrix(vectors, width))
-        offsets = np.arange(0, outputs.size + 1, outputs.shape[1], dtype=np.int32)
-        return pa.ListArray.from_arrays(offsets, outputs.ravel())
-
-    ship_package(df.sparkSession)
-    return model_scores(features)
-
-
-def _matrix(vectors: pa.ListArray, width: int) -> np.ndarray:
-    """Null entries become NaN."""
-    return vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), width)
-
-
 def _to_bytes(
     dtype: type[np.floating], batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:

@@ -62,6 +62,7 @@ def cast_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
 
 def drop_unlabelled(df: DataFrame, label: str) -> DataFrame:
     """Remove the rows whose label is null or NaN."""
+    # dropna covers NaN too, but only the plain null test is pushed down to the scan.
     return df.dropna(subset=[quoted(label)]).where(as_column(label).isNotNull())
 
 

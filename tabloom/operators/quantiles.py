@@ -52,7 +52,7 @@ def order_statistics(
 ) -> dict[str, OrderStatistics]:
     """Find finite values by rank. `ranks` gets a column's count and names the wanted ranks."""
     values = stack_numbers(df, columns).where(F.col("value").isNotNull())
-    octave = F.log2(F.abs("value")) - _LOWEST_EXPONENT
+    octave = F.ln(F.abs("value")) / math.log(2) - _LOWEST_EXPONENT
     coarse_cell = F.signum("value") * F.floor(octave * CELLS_PER_OCTAVE)
     found = [OrderStatistics() for _ in columns]
 

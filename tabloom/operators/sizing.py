@@ -12,7 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tabloom.errors import SizeLimitError
-from tabloom.session import shared_folder
+from tabloom.session import prepare_checkpoints
 
 # A Parquet row group is usually this large, and only one task can read it.
 _ROW_GROUP_BYTES = 128 * 2**20
@@ -54,7 +54,7 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str)
 
 def checkpointed(df: DataFrame) -> DataFrame:
     """Compute the rows once and keep them in the shared folder, safe from executor loss."""
-    shared_folder(df.sparkSession)
+    prepare_checkpoints(df.sparkSession)
     return df.checkpoint()
 
 

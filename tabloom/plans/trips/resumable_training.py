@@ -8,14 +8,16 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tabloom.features.persistence import load_pipeline, save_pipeline
-from tabloom.features.stages import fit_transform
+from tabloom.features.stages import chain, fit_transform
 from tabloom.jobs import job
-from tabloom.models.network.training import Epoch, Progress, network_trainer
+from tabloom.models.network.model import NetworkModel
+from tabloom.models.network.training import Progress, network_trainer
 from tabloom.operators.sizing import local_table
 from tabloom.operators.splits import HELD_OUT
 from tabloom.plans.trips import networks, recipes
 from tabloom.plans.trips.tables import LABEL, draw_held_out, read_trips
 from tabloom.session import concurrently
+from tabloom.sources.outputs import JobOutput
 from tabloom.sources.storage import Location, chosen_or_scratch
 from tabloom.sources.versions import VersionedFolder
 
@@ -28,10 +30,13 @@ def trip_training_resume(
 ) -> DataFrame:
     """Train for ten epochs, then finish from what was saved, and return every epoch's figures.
 
-    Run again on the same output folder, it trains only what is still missing.
+    Run again on the same output folder, it trains only what is still missing. The finished
+    pipeline is kept as a version of ``model``.
     """
     run_folder = chosen_or_scratch(spark, output_dir, "trip_training_resume")
     continue_training(spark, input_dir, run_folder, last_epoch=FIRST_ATTEMPT_EPOCHS)
+    finished = continue_training(spark, input_dir, run_folder)
+    _publish_model(finished, run_folder)
     rows = [
         (
             epoch["epoch_no"],
@@ -40,7 +45,7 @@ def trip_training_resume(
             epoch["held_out_loss"],
             100 * epoch["held_out_accuracy"],
         )
-        for epoch in continue_training(spark, input_dir, run_folder)
+        for epoch in finished.history
     ]
     return local_table(
         spark,
@@ -55,7 +60,7 @@ def continue_training(
     input_dir: str,
     run_folder: Location,
     last_epoch: int = networks.LABELS.epochs,
-) -> list[Epoch]:
+) -> Progress:
     """Make one attempt: train from the last completely saved epoch up to `last_epoch`.
 
     Weights, optimiser state and history are saved after every epoch. With the same tables and
@@ -64,7 +69,7 @@ def continue_training(
     saved_epochs = run_folder / "epochs"
     start = Progress.load(saved_epochs)
     if start and len(start.history) >= last_epoch:
-        return start.history
+        return start
 
     trips = read_trips(spark, input_dir)
     features, held_out = concurrently(
@@ -75,7 +80,7 @@ def continue_training(
     settings = replace(networks.LABELS, epochs=last_epoch)
     with network_trainer(features.withColumn(HELD_OUT, held_out), LABEL, settings) as trainer:
         save = partial(Progress.save, folder=saved_epochs)
-        return trainer.fit(settings, start=start, after_epoch=save).history
+        return trainer.fit(settings, start=start, after_epoch=save).progress
 
 
 def _features(trips: DataFrame, run_folder: Location) -> DataFrame:
@@ -86,4 +91,15 @@ def _features(trips: DataFrame, run_folder: Location) -> DataFrame:
     preprocessing, features = fit_transform(recipes.label_recipe(), trips)
     with stored.publish() as folder:
         save_pipeline(preprocessing, folder)
+        JobOutput(folder).quarantine(recipes.CLEANING_SCREEN.rejected(trips))
     return features
+
+
+def _publish_model(finished: Progress, run_folder: Location) -> None:
+    models = VersionedFolder(run_folder / "model")
+    if models.latest():
+        return
+    preprocessing = load_pipeline(VersionedFolder(run_folder / "preprocessing").latest().folder)
+    network = networks.LABELS.network(len(recipes.LABEL_FEATURES))
+    with models.publish() as folder:
+        save_pipeline(chain(preprocessing, NetworkModel(network, finished.state.weights)), folder)

@@ -46,7 +46,7 @@ def keep_generated_code_compilable(spark: SparkSession) -> None:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that ``spark.checkpoint.dir`` names, ready for ``DataFrame.checkpoint``.
+    """The folder that ``spark.checkpoint.dir`` names.
 
     Only a local session may go without the setting; it then gets a temporary folder.
     """
@@ -56,11 +56,17 @@ def shared_folder(spark: SparkSession) -> str:
         if context.master.split("[")[0] != "local":
             raise InputError("Set spark.checkpoint.dir to a folder that all executors can reach.")
         folder = tempfile.mkdtemp(prefix="tabloom-")
-    if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder
 
 
+def prepare_checkpoints(spark: SparkSession) -> None:
+    """Send checkpoints to the shared folder, unless they have a place already."""
+    folder = shared_folder(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(folder)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order.
 

@@ -143,7 +143,7 @@ def split_fields(lines: DataFrame, delivery: Delivery) -> DataFrame:
 
 
 def parse_lines(lines: DataFrame, delivery: Delivery) -> DataFrame:
-    """Each line with its typed values, and a ``reason`` unless it is a valid record."""
+    """Each line's typed values. An invalid line keeps its text and gets a ``reason``."""
     table = delivery.table
     read_as = {**table.types, delivery.label: delivery.label_written_as}
     numbers = {
@@ -167,14 +167,15 @@ def parse_lines(lines: DataFrame, delivery: Delivery) -> DataFrame:
         .when(~is_class, f"impossible {delivery.label}")
     )
     values[delivery.label] = F.when(is_class, label).cast(table.types[delivery.label])
-    return fields.select(
+    typed = fields.select(
         *LINE_TYPES, *(value.alias(name) for name, value in values.items()), reason.alias("reason")
     )
+    return typed.withColumn("line_text", F.when(F.col("reason").isNotNull(), F.col("line_text")))
 
 
 def accepted_records(parsed: DataFrame) -> DataFrame:
     """The valid rows of `parse_lines`, with their file, export time and line id."""
-    valid = record_lines(parsed).where(F.col("reason").isNull())
+    valid = parsed.where(F.col("reason").isNull() & ~F.col("line_no").eqNullSafe(1))
     return valid.drop("line_no", "line_text", "reason")
 
 

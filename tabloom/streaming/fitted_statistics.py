@@ -20,7 +20,7 @@ from tabloom.plans.trips import tables as trips
 from tabloom.plans.trips.recipes import MISSING, SHARP_SMOOTHING, TARGET_ENCODED
 from tabloom.sources.storage import Location, chosen_or_scratch
 from tabloom.sources.versions import StoredTable
-from tabloom.streaming.runner import start_stream, state_partitions, table_stream
+from tabloom.streaming.runner import start_stream, stream_setting, table_stream
 
 
 @job
@@ -42,7 +42,7 @@ def start_scaler_statistics(
     statistics = name_stacked(summary, loans.MEASURES).drop("minimum", "maximum")
     table = StoredTable(store / "statistics")
     # Tasks reduce their rows to one per measure first, so the state is nine rows in all.
-    with state_partitions(applications.sparkSession, 1):
+    with stream_setting(applications.sparkSession, "spark.sql.shuffle.partitions", "1"):
         return start_stream(statistics, store, table.replace, "complete", interval)
 
 

@@ -6,12 +6,15 @@ repeating it harmless. A stopped job can thus be started again without losing or
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tabloom.operators.sizing import estimated_bytes
 from tabloom.sources.storage import Location
 from tabloom.sources.tables import Table
 from tabloom.sources.versions import VersionedFolder
@@ -19,6 +22,7 @@ from tabloom.sources.versions import VersionedFolder
 # A backlog is worked off in at least this many batches, and in more if they would be too large.
 BACKLOG_BATCHES = 3
 MAX_FILES_PER_BATCH = 10_000
+_PART_BYTES = 128 * 2**20
 
 
 def table_stream(spark: SparkSession, input_dir: str, table: Table, store: Location) -> DataFrame:
@@ -27,17 +31,13 @@ def table_stream(spark: SparkSession, input_dir: str, table: Table, store: Locat
     A Parquet folder is followed in place, so files added later are picked up too. A table in a
     single file cannot be divided by Spark's file source, and is first copied to `store` in parts.
     """
-    rows, source = table.read(spark, input_dir), table.parquet(spark, input_dir)
-    if source.is_folder():
-        schema, file_count = spark.read.parquet(source.path).schema, len(rows.inputFiles())
-    else:
-        parts = VersionedFolder(store / "input_parts")
-        if not parts.latest():
-            with parts.publish() as folder:
-                rows.repartition(BACKLOG_BATCHES).write.parquet(folder.path)
-        source, schema, file_count = parts.latest().folder, rows.schema, BACKLOG_BATCHES
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch(file_count))
-    return table.conform(reader.schema(schema).parquet(source.path), source.path)
+    source = table.parquet(spark, input_dir)
+    if not source.is_folder():
+        source = _copy_in_parts(table.read(spark, input_dir), store / "input_parts")
+    backlog = spark.read.parquet(source.path)
+    per_batch = files_per_batch(len(backlog.inputFiles()))
+    reader = spark.readStream.schema(backlog.schema).option("maxFilesPerTrigger", per_batch)
+    return table.conform(reader.parquet(source.path), source.path)
 
 
 def files_per_batch(backlog_files: int) -> int:
@@ -45,6 +45,20 @@ def files_per_batch(backlog_files: int) -> int:
     return min(max(backlog_files // BACKLOG_BATCHES, 1), MAX_FILES_PER_BATCH)
 
 
+def first_arrivals(rows: DataFrame, key: str) -> DataFrame:
+    """The stream with only the first row of each key, which must not be null.
+
+    In a stream ``dropDuplicates`` combines nothing before its shuffle, so one task would receive
+    all copies of a much repeated row. Each task therefore thins out its own copies first.
+    """
+
+    def without_nearby_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch[key].unique(), batch[key]))
+
+    return rows.mapInArrow(without_nearby_copies, rows.schema).dropDuplicates([key])
+
+
 def start_stream(
     rows: DataFrame,
     store: Location,
@@ -64,12 +78,21 @@ def start_stream(
 
 
 @contextmanager
-def state_partitions(spark: SparkSession, count: int) -> Iterator[None]:
-    """Give the streams that start within the block this many partitions of state."""
-    key = "spark.sql.shuffle.partitions"
+def stream_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change a setting for the streams that start within the block, which keep their own copy."""
     before = spark.conf.get(key)
-    spark.conf.set(key, count)
+    spark.conf.set(key, value)
     try:
         yield
     finally:
         spark.conf.set(key, before)
+
+
+def _copy_in_parts(rows: DataFrame, target: Location) -> Location:
+    """Copy the rows only once, since a restarted stream must find the same files."""
+    copies = VersionedFolder(target)
+    if not copies.latest():
+        parts = max(BACKLOG_BATCHES, estimated_bytes(rows) // _PART_BYTES)
+        with copies.publish() as folder:
+            rows.repartition(parts).write.parquet(folder.path)
+    return copies.latest().folder

@@ -21,10 +21,11 @@ from tabloom.plans.loans.networks import STRICT_THRESHOLD
 from tabloom.plans.loans.tables import ID, LABEL, SCORE_LOG, TRAIN_TABLE
 from tabloom.sources.storage import Location, chosen_or_scratch
 from tabloom.sources.versions import KeyedTable
-from tabloom.streaming.runner import start_stream, table_stream
+from tabloom.streaming.runner import first_arrivals, start_stream, stream_setting, table_stream
 
 _DAY_KEY = ["model_name", "score_date"]
 _SECONDS_PER_DAY = 86_400
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 @job
@@ -84,18 +85,20 @@ def start_daily_metrics(
 ) -> StreamingQuery:
     """Add each batch's new log entries to `daily_table`.
 
-    To recognise repeats, the state holds one id per entry, spread evenly over the partitions. For
-    a long log, run it with Spark's RocksDB state store, which keeps those ids on disk.
+    To recognise repeats, the state holds the id of every entry. It is kept in RocksDB, so that it
+    is limited by the executors' disks rather than by their memory.
     """
     # Counting days from the epoch gives the UTC date in any session time zone.
     day = F.date_from_unix_date(F.floor(F.unix_seconds("scored_at") / _SECONDS_PER_DAY).cast("int"))
-    entries = usable_scores(log).withColumn("score_date", day).dropDuplicates(["score_id"])
+    dated = usable_scores(log).withColumn("score_date", day).drop("scored_at")
+    entries = first_arrivals(dated, "score_id")
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             daily_table(store).merge(_counts_per_entry(attach_columns(batch, labels, ID)), batch_id)
 
-    return start_stream(entries, store, add_batch, interval=interval)
+    with stream_setting(log.sparkSession, "spark.sql.streaming.stateStore.providerClass", _ROCKSDB):
+        return start_stream(entries, store, add_batch, interval=interval)
 
 
 def _counts_per_entry(entries: DataFrame) -> DataFrame:

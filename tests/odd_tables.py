@@ -115,7 +115,7 @@ def _loan_scores(rows: Rows) -> Rows:
         {**row, "score_id": -number, "model_name": "007" if number % 2 else "a/b=c %"}
         for number, row in enumerate(rows[:200], 1)
     ]
-    return rows + of_hot_applicant + renamed + rows[:20]
+    return _with_hot_copies(rows + of_hot_applicant + renamed + rows[:20])
 
 
 def _trip_scores(rows: Rows) -> Rows:

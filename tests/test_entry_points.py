@@ -34,9 +34,7 @@ def test_bad_input_gives_a_message_and_a_status(spark, small_dir, tmp_path, caps
 
 def test_a_cluster_must_name_its_shared_folder():
     def cluster(settings):
-        context = SimpleNamespace(
-            master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None
-        )
+        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
         return SimpleNamespace(sparkContext=context, conf=settings)
 
     assert shared_folder(cluster({"spark.checkpoint.dir": "hdfs:///shared"})) == "hdfs:///shared"

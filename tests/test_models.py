@@ -168,7 +168,14 @@ def test_held_out_labels_do_not_shape_the_weights(examples):
     np.testing.assert_array_equal(first.weights, second.weights)
 
 
-def test_training_repeats_exactly_after_a_restart_that_lost_all_cached_rows(examples, folder):
+def test_shards_lost_during_training_are_rebuilt_the_same(examples):
+    with network_trainer(examples, "y", SMALL_NETWORK) as trainer:
+        undisturbed = trainer.fit(SMALL_NETWORK)
+        disturbed = trainer.fit(SMALL_NETWORK, after_epoch=lambda _: trainer.shards.unpersist(True))
+    np.testing.assert_array_equal(disturbed.model.weights, undisturbed.model.weights)
+
+
+def test_training_goes_on_exactly_from_the_last_complete_save(examples, folder):
     unbroken = fit_network(examples, "y", SMALL_NETWORK)
     with network_trainer(examples, "y", SMALL_NETWORK) as trainer:
         trainer.fit(replace(SMALL_NETWORK, epochs=2), after_epoch=lambda done: done.save(folder))

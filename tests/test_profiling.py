@@ -95,20 +95,25 @@ def test_correlations_use_shared_rows_and_survive_large_offsets(spark):
     np.testing.assert_allclose(with_b.correlation[df.columns], expected.b, atol=1e-6)
 
 
-def test_estimated_cardinalities_are_within_five_percent(spark, medium_dir):
-    estimates = approx_column_cardinality(spark, medium_dir).toPandas()
+@pytest.fixture(params=["odd_dir", "medium_dir"])
+def input_dir(request):
+    return request.getfixturevalue(request.param)
+
+
+def test_estimated_cardinalities_are_within_five_percent(spark, input_dir):
+    estimates = approx_column_cardinality(spark, input_dir).toPandas()
     assert len(estimates) == 43
     for name, columns in estimates.groupby("table_name"):
-        rows = pd.read_parquet(f"{medium_dir}/{name}.parquet").replace([np.inf, -np.inf], np.nan)
+        rows = pd.read_parquet(f"{input_dir}/{name}.parquet").replace([np.inf, -np.inf], np.nan)
         for column in columns.itertuples():
             exact, present = rows[column.column_name].agg(["nunique", "count"])
             assert column.distinct_estimate <= column.value_count == present
             assert abs(column.distinct_estimate - exact) <= max(0.05 * exact, 1)
 
 
-def test_estimated_quartiles_are_values_of_nearly_the_right_rank(spark, medium_dir):
-    measures = run_sql(f"SELECT *, {AFFORDABILITY} FROM loan_train", medium_dir).to_pandas()
-    estimates = loan_approx_quartiles(spark, medium_dir).collect()
+def test_estimated_quartiles_are_values_of_nearly_the_right_rank(spark, input_dir):
+    measures = run_sql(f"SELECT *, {AFFORDABILITY} FROM loan_train", input_dir).to_pandas()
+    estimates = loan_approx_quartiles(spark, input_dir).collect()
     assert len(estimates) == 39
     for name, percent, count, estimate in estimates:
         present = measures[name][np.isfinite(measures[name])]

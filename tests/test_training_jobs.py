@@ -103,17 +103,20 @@ def test_validation_reports_describe_the_returned_rows(spark, small_dir, tmp_pat
         assert sorted(written.ProfileID) == sorted(sample.profile_id)
 
 
-def test_tree_job_fits_its_rows_and_quarantines_the_rest(spark, odd_dir, tmp_path):
-    scored = tree_job.loan_boosted_trees_job(spark, odd_dir, str(tmp_path)).toPandas()
+def test_tree_job_fits_its_rows_and_quarantines_the_rest(spark, medium_dir, tmp_path):
+    scored = tree_job.loan_boosted_trees_job(spark, medium_dir, str(tmp_path)).toPandas()
     train = scored[scored.split == "train"]
     assert pairwise_auc(train.risk_flag, train.probability) > 0.78
-    assert report(tmp_path, "class_weight")["positive_weight"] == pytest.approx(
-        1 / train.risk_flag.mean() - 1
-    )
-    inputs = [f"{odd_dir}/loan_{split}.parquet" for split in ("train", "test")]
+    logistic = linear_jobs.loan_logistic_job(spark, medium_dir).toPandas()
+    both = scored.merge(logistic, on="profile_id")
+    assert both.probability_x.rank().corr(both.probability_y.rank()) > 0.5
+
+    weight = report(tmp_path, "class_weight")["positive_weight"]
+    assert weight == pytest.approx(1 / train.risk_flag.mean() - 1)
+    inputs = [f"{medium_dir}/loan_{split}.parquet" for split in ("train", "test")]
     total = sum(len(pd.read_parquet(path)) for path in inputs)
     assert len(scored) + len(pd.read_parquet(tmp_path / "quarantine")) == total > len(scored)
-    assert_file_and_saved_model_agree(spark, "loan", scored, odd_dir, tmp_path)
+    assert_file_and_saved_model_agree(spark, "loan", scored, medium_dir, tmp_path)
 
 
 def test_all_model_families_beat_chance_on_the_same_applicants(spark, medium_dir):
@@ -233,8 +236,12 @@ def test_resumed_training_equals_an_unbroken_run(spark, small_dir, folder):
     assert [epoch.attempt for epoch in resumed] == [1] * 10 + [2] * 15
     unbroken = resumable_training.continue_training(spark, small_dir, folder / "unbroken")
     for name in ("train_loss", "held_out_loss"):
-        expected = [epoch[name] for epoch in unbroken]
+        expected = [epoch[name] for epoch in unbroken.history]
         assert [epoch[name] for epoch in resumed] == pytest.approx(expected, rel=1e-9)
     without_tables = (folder / "no tables").path
     again = resumable_training.trip_training_resume(spark, without_tables, output)
     assert again.collect() == resumed
+
+    model, scored_dir = f"{output}/model/v000000001", (folder / "scored").path
+    predicted = predict_with_saved_pipeline(spark, TASKS["trip"], model, small_dir, scored_dir)
+    assert predicted.count() + len(pd.read_parquet(f"{scored_dir}/quarantine")) == 300
