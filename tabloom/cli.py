@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import argparse
+import dataclasses
 import inspect
 import logging
 import sys
 from collections.abc import Sequence
+from typing import Any
 
 from pyspark.sql import SparkSession
 
@@ -31,7 +33,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = build_session(master=arguments.master)
     try:
         if arguments.command == "run":
-            _run_job(spark, arguments.job, arguments.input, arguments.output)
+            _run_job(spark, arguments)
         else:
             predict_with_saved_pipeline(
                 spark, TASKS[arguments.task], arguments.model, arguments.input, arguments.output
@@ -42,16 +44,35 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _run_job(spark: SparkSession, name: str, input_dir: str, output_dir: str) -> None:
+def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run a job, store the table it returns as a version of ``result``, and show its start."""
-    function = all_jobs()[name]
-    writes_files = "output_dir" in inspect.signature(function).parameters
-    rows = function(spark, input_dir, output_dir) if writes_files else function(spark, input_dir)
-    result = StoredTable(Location(spark, output_dir) / "result")
-    result.replace(rows)
+    function = all_jobs()[arguments.job]
+    parameters = inspect.signature(function).parameters
+    options = {"output_dir": arguments.output} if "output_dir" in parameters else {}
+    if arguments.changes:
+        if "settings" not in parameters:
+            raise InputError(f"{arguments.job} has no settings to change.")
+        options["settings"] = _changed(parameters["settings"].default, arguments.changes)
+
+    result = StoredTable(Location(spark, arguments.output) / "result")
+    result.replace(function(spark, arguments.input, **options))
     result.read().show()
 
 
+def _changed(settings: Any, assignments: Sequence[str]) -> Any:
+    """The settings with some of their plain values replaced, each given as ``name=value``."""
+    readers = {int: int, float: float, str: str, bool: {"true": True, "false": False}.__getitem__}
+    plain = {name: type(value) for name, value in vars(settings).items() if type(value) in readers}
+    for assignment in assignments:
+        name, _, text = assignment.partition("=")
+        try:
+            settings = dataclasses.replace(settings, **{name: readers[plain[name]](text)})
+        except (KeyError, ValueError) as error:
+            choices = ", ".join(f"{each} ({kind.__name__})" for each, kind in plain.items())
+            raise InputError(f"Cannot set {assignment}. The settings are: {choices}.") from error
+    return settings
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tabloom", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -59,6 +80,13 @@ def _parser() -> argparse.ArgumentParser:
 
     run = commands.add_parser("run", help="run a job")
     run.add_argument("job", choices=list(all_jobs()), metavar="JOB", help="a name from 'list'")
+    run.add_argument(
+        "--set",
+        action="append",
+        dest="changes",
+        metavar="NAME=VALUE",
+        help="change a setting of a training job, such as epochs=5; may be repeated",
+    )
     predict = commands.add_parser("predict", help="predict a test table with a saved pipeline")
     predict.add_argument("task", choices=list(TASKS))
     predict.add_argument("--model", required=True, help="the 'model' folder of a training job")

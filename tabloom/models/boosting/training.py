@@ -50,9 +50,9 @@ FOLDS_PER_CHECKPOINT = 6
 class BoostingSettings:
     """`leaf_penalty` is the L2 penalty on leaves; each side of a split needs `min_curvature`."""
 
-    trees: int = 500
-    depth: int = 7
-    learning_rate: float = 0.05
+    trees: int
+    depth: int
+    learning_rate: float
     weighting: Weighting = "positive"
     leaf_penalty: float = 1.0
     min_curvature: float = 1.0
@@ -63,6 +63,9 @@ class BoostingSettings:
             raise ValueError(f"Boosting needs a tree, a level, and 2 to {MISSING_RIGHT - 1} bins.")
 
 
+BOOSTING = BoostingSettings(trees=500, depth=7, learning_rate=0.05)
+
+
 @dataclass(eq=False)
 class BoostedTrees(Stage):
     """Adds ``probability`` and ``predicted``. The arrays hold one `Tree` per row."""
@@ -81,10 +84,9 @@ class BoostedTrees(Stage):
 
 
 def fit_boosted_trees(
-    df: DataFrame, label: str, settings: BoostingSettings | None = None
+    df: DataFrame, label: str, settings: BoostingSettings = BOOSTING
 ) -> BoostedTrees:
     """Fit trees on ``features``, whose entries may be null. No step draws random numbers."""
-    settings = settings or BoostingSettings()
     examples = binary_examples(df, label)
     weights = weights_by_class(examples.class_sizes, settings.weighting)
     cuts = _cut_points(examples, settings.max_bins)

@@ -42,11 +42,10 @@ def null_profile(df: DataFrame) -> DataFrame:
     )
 
 
-def table_info(df: DataFrame) -> DataFrame:
-    """Rows, columns and missing values per ``data_type``, and under 'all' for the whole table."""
+def table_info(profile: DataFrame) -> DataFrame:
+    """Sum a `null_profile` up: rows, columns and missing values per ``data_type`` and for 'all'."""
     return (
-        null_profile(df)
-        .rollup("data_type")
+        profile.rollup("data_type")
         .agg(
             F.max("row_count").alias("row_count"),
             F.count("*").alias("column_count"),

@@ -12,7 +12,7 @@ from tabloom.operators.correlation import correlation_matrix
 from tabloom.operators.information import binned_information
 from tabloom.operators.levels import category_label_counts
 from tabloom.operators.neighbours import neighbour_information
-from tabloom.operators.profiling import distinct_counts, table_info
+from tabloom.operators.profiling import distinct_counts
 from tabloom.operators.quantiles import approximate_quantiles
 from tabloom.operators.ranking import place_among_few, preview
 from tabloom.operators.sizing import spread
@@ -38,10 +38,8 @@ def loan_profile_job(
     train = TRAIN_TABLE.read(spark, input_dir)
     profile, _ = concurrently(
         spark,
-        lambda: column_profile(train),
-        lambda: output.reports(
-            table_info=lambda: table_info(train), preview=lambda: preview(train, ID)
-        ),
+        lambda: column_profile(train, output, "table_info"),
+        lambda: output.report("preview", preview(train, ID)),
     )
     return profile.join(distinct_counts(train, train.columns), "column_name").select(
         "column_name", *COUNTS, "distinct_count", *SUMMARY

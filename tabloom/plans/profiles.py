@@ -5,13 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tabloom.operators.columns import column_names
-from tabloom.operators.profiling import describe_numeric, null_profile
+from tabloom.operators.profiling import describe_numeric, null_profile, table_info
+from tabloom.operators.sizing import checkpointed
+from tabloom.session import concurrently
+from tabloom.sources.outputs import JobOutput
 
 COUNTS = ["data_type", "row_count", "missing_count", "missing_percent"]
 SUMMARY = ["mean", "std", "minimum", "q1", "median", "q3", "maximum"]
 
 
-def column_profile(df: DataFrame) -> DataFrame:
-    """The `COUNTS` of every column, and the `SUMMARY` of the number columns."""
-    summaries = describe_numeric(df, column_names(df, "numeric"))
-    return null_profile(df).join(summaries, "column_name", "left").drop("value_count")
+def column_profile(df: DataFrame, output: JobOutput, info_report: str) -> DataFrame:
+    """The `COUNTS` of every column and the `SUMMARY` of the numeric ones; reports the totals."""
+
+    def count_and_report() -> DataFrame:
+        counts = checkpointed(null_profile(df))
+        output.report(info_report, table_info(counts))
+        return counts
+
+    counts, summaries = concurrently(
+        df.sparkSession, count_and_report, lambda: describe_numeric(df, column_names(df, "numeric"))
+    )
+    return counts.join(summaries, "column_name", "left").drop("value_count")

@@ -11,7 +11,7 @@ from tabloom.operators.cleaning import encode_ordinal
 from tabloom.operators.columns import select_columns, select_features
 from tabloom.operators.correlation import correlation_matrix, target_correlation
 from tabloom.operators.levels import level_counts, mean_target_by_category
-from tabloom.operators.profiling import column_roles, table_info
+from tabloom.operators.profiling import column_roles
 from tabloom.operators.ranking import place_among_few, preview, rank_within, top_k
 from tabloom.operators.splits import HELD_OUT, SPLIT, union_splits
 from tabloom.plans import profiles
@@ -48,13 +48,9 @@ def trip_profile_job(
     train, test = read_tables(spark, input_dir, TRAIN_TABLE, TEST_TABLE)
     train_profile, test_profile, _ = concurrently(
         spark,
-        lambda: profiles.column_profile(train),
-        lambda: profiles.column_profile(test),
-        lambda: output.reports(
-            train_info=lambda: table_info(train),
-            test_info=lambda: table_info(test),
-            preview=lambda: preview(train, ID),
-        ),
+        lambda: profiles.column_profile(train, output, "train_info"),
+        lambda: profiles.column_profile(test, output, "test_info"),
+        lambda: output.report("preview", preview(train, ID)),
     )
     by_missing = Window.partitionBy(SPLIT).orderBy(F.desc("missing_count"), "column_name")
     rank = F.row_number().over(by_missing).alias("missing_rank")

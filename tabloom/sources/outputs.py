@@ -56,17 +56,21 @@ class JobOutput:
         """Keep rejected rows, each with its reason, for someone to look at."""
         rejected.write.parquet((self.folder / "quarantine").path)
 
+    def report(self, name: str, rows: DataFrame) -> None:
+        """Write a table for people to read, as CSV in ``reports/<name>``."""
+        path = (self.folder / "reports" / name).path
+        rows.write.options(header=True, **CSV_DIALECT).csv(path)
+        logger.info("Wrote the report %s", path)
+
     def reports(self, **builders: Callable[[], DataFrame]) -> None:
-        """Build the named reports side by side and write each as CSV under ``reports``."""
-        writers = (partial(self._write_report, name, build) for name, build in builders.items())
-        concurrently(self.folder.spark, *writers)
+        """Build and write several named reports side by side."""
+
+        def write(name: str) -> None:
+            self.report(name, builders[name]())
+
+        concurrently(self.folder.spark, *(partial(write, name) for name in builders))
 
     def figures(self, name: str, figures: Any) -> None:
         """Log a few numbers and keep them as ``reports/<name>.json``."""
         logger.info("%s: %s", name, figures)
         (self.folder / "reports" / f"{name}.json").write_json(figures)
-
-    def _write_report(self, name: str, build: Callable[[], DataFrame]) -> None:
-        path = (self.folder / "reports" / name).path
-        build().write.options(header=True, **CSV_DIALECT).csv(path)
-        logger.info("Wrote the report %s", path)

@@ -14,7 +14,6 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tabloom.operators.sizing import estimated_bytes
 from tabloom.sources.storage import Location
 from tabloom.sources.tables import Table
 from tabloom.sources.versions import VersionedFolder
@@ -22,7 +21,6 @@ from tabloom.sources.versions import VersionedFolder
 # A backlog is worked off in at least this many batches, and in more if they would be too large.
 BACKLOG_BATCHES = 3
 MAX_FILES_PER_BATCH = 10_000
-_PART_BYTES = 128 * 2**20
 
 
 def table_stream(spark: SparkSession, input_dir: str, table: Table, store: Location) -> DataFrame:
@@ -92,7 +90,7 @@ def _copy_in_parts(rows: DataFrame, target: Location) -> Location:
     """Copy the rows only once, since a restarted stream must find the same files."""
     copies = VersionedFolder(target)
     if not copies.latest():
-        parts = max(BACKLOG_BATCHES, estimated_bytes(rows) // _PART_BYTES)
+        parts = BACKLOG_BATCHES * max(rows.rdd.getNumPartitions(), 1)
         with copies.publish() as folder:
             rows.repartition(parts).write.parquet(folder.path)
     return copies.latest().folder

@@ -1,5 +1,6 @@
 """The command line, the session helpers, and what the jobs' plans read."""
 
+import json
 import re
 from types import SimpleNamespace
 
@@ -26,6 +27,15 @@ def test_run_stores_the_result(spark, small_dir, tmp_path, job):
     assert len(pd.read_parquet(tmp_path / "result/v000000001")) >= 5
 
 
+def test_training_settings_can_be_changed(spark, small_dir, tmp_path, capsys):
+    command = ["run", "loan_network_plain_job", "--input", small_dir, "--output", str(tmp_path)]
+    assert main([*command, "--set", "epochs=many"]) == 1
+    assert "epochs (int)" in capsys.readouterr().err
+    assert main([*command, "--set", "epochs=2", "--set", "learning_rate=0.01"]) == 0
+    history = json.loads((tmp_path / "reports/history.json").read_text())
+    assert [epoch["learning_rate"] for epoch in history] == [0.01, 0.01]
+
+
 def test_bad_input_gives_a_message_and_a_status(spark, small_dir, tmp_path, capsys):
     folders = ["--input", small_dir, "--output", str(tmp_path / "out")]
     assert main(["predict", "loan", "--model", str(tmp_path), *folders]) == 1

@@ -71,7 +71,7 @@ def test_copies_of_a_hot_row_are_spread_evenly(spark, rows):
 
 
 def test_logistic_model_agrees_with_mllib(examples):
-    model = fit_logistic(examples, "y", cost=0.01)
+    model = fit_logistic(examples, "y")
     weighted = class_weights(examples, "y").withColumn("vector", array_to_vector(F.col("features")))
     other = LogisticRegression(
         featuresCol="vector",
@@ -89,7 +89,7 @@ def test_logistic_model_agrees_with_mllib(examples):
 @pytest.mark.parametrize("separable", [False, True])
 def test_gradient_of_the_squared_hinge_objective_vanishes(spark, rows, separable):
     frame = rows.assign(y=(rows.a > 0) * 1, a=rows.a * 30) if separable else rows
-    model = fit_linear_svm(vectors(spark, frame), "y", cost=0.1)
+    model = fit_linear_svm(vectors(spark, frame), "y")
     point, signs = np.array([*model.coefficients, model.intercept]), 2 * frame.y.to_numpy() - 1
     inputs = frame[INPUTS].assign(one=1.0).to_numpy()
     gradient = point - 0.2 * (signs * np.maximum(1 - signs * (inputs @ point), 0)) @ inputs

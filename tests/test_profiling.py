@@ -51,7 +51,8 @@ def test_summary_interpolates_and_tells_both_deviations_apart(table):
 
 def test_table_info_counts_by_type(table):
     df = table("a string, b double, c double", [("x", math.nan, 1.0), (None, math.inf, 2.0)])
-    info = {row.data_type: row[1:] for row in profiling.table_info(df).collect()}
+    by_type = profiling.table_info(profiling.null_profile(df))
+    info = {row.data_type: row[1:] for row in by_type.collect()}
     assert info == {"string": (2, 1, 1), "double": (2, 2, 2), "all": (2, 3, 3)}
 
 
