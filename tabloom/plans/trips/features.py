@@ -10,10 +10,10 @@ from tabloom.features.stages import find_stage, fit_transform
 from tabloom.features.vectors import FEATURES, assemble_features
 from tabloom.functions.columns import literal_array
 from tabloom.jobs import job
-from tabloom.operators.columns import name_stacked, stack_numbers
+from tabloom.operators.columns import stack_numbers
 from tabloom.operators.profiling import summarize_stacked
-from tabloom.operators.sizing import spread
-from tabloom.operators.splits import SPLIT
+from tabloom.operators.sizing import local_table, spread
+from tabloom.operators.splits import SPLIT, TEST, TRAIN
 from tabloom.plans.trips import recipes
 from tabloom.plans.trips.tables import COUNTS, ID, LABEL, read_trips
 from tabloom.session import concurrently
@@ -82,9 +82,15 @@ def trip_scaling_audit(spark: SparkSession, input_dir: str) -> DataFrame:
     features = spread(trip_features_target(spark, input_dir))
     vector = assemble_features(features, [*recipes.TARGET_FEATURES, DUMMIES])
     stacked = stack_numbers(vector.transform(features), F.col(FEATURES), keep=[SPLIT])
-    return name_stacked(summarize_stacked(stacked, [SPLIT]), vector.names, "feature").select(
+    every_feature = local_table(
+        spark,
+        [(split, *feature) for split in (TRAIN, TEST) for feature in enumerate(vector.names)],
+        f"{SPLIT} string, column_no int, feature string",
+    )
+    audit = every_feature.join(summarize_stacked(stacked, [SPLIT]), [SPLIT, "column_no"], "left")
+    return audit.select(
         SPLIT,
         "feature",
-        F.col("missing_count").alias("null_count"),
+        F.zeroifnull("missing_count").alias("null_count"),
         *(F.bround(name, 3).alias(name) for name in ("mean", "deviation")),
     )

@@ -1,5 +1,6 @@
 """Every job whose result SQL can state, compared with DuckDB on tables full of odd rows."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from tabloom.plans import data_checks, data_checks_sql, ingestion, ingestion_sql
@@ -106,3 +107,11 @@ def test_job_matches_its_sql(spark, odd_dir, job):
     assert_matches_sql(result, STATEMENTS[job], odd_dir)
     for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
         assert operator not in physical_plan(result)
+
+
+def test_scaling_audit_lists_the_features_of_an_empty_split(spark, small_dir, tmp_path):
+    for name, rows in (("trip_train.parquet", None), ("trip_test.parquet", 0)):
+        pq.write_table(pq.read_table(f"{small_dir}/{name}")[:rows], tmp_path / name)
+    audit = trip_features.trip_scaling_audit(spark, str(tmp_path)).collect()
+    of_test = [row[2:] for row in audit if row.split == "test"]
+    assert of_test == [(0, None, None)] * (len(audit) // 2)

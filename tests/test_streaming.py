@@ -7,11 +7,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tabloom.plans.loans.tables import SCORE_LOG
 from tabloom.sources.storage import Location
 from tabloom.sources.versions import StoredTable
 from tabloom.streaming import fitted_statistics, fitted_statistics_sql, score_log, score_log_sql
 from tabloom.streaming.file_scoring import stream_loan_file_scoring
 from tabloom.streaming.file_scoring_sql import DELIVERY_DECISIONS
+from tabloom.streaming.runner import table_stream
 from tests.comparison import assert_matches_sql
 from tests.odd_tables import write_csv_files, write_in_parts
 
@@ -61,6 +63,25 @@ def test_crash_then_late_rows(spark, configure, odd_dir, tmp_path, job, source,
     assert_matches_sql(job(spark, input_dir, output_dir), statement, odd_dir)
 
 
+def test_a_running_stream_picks_up_new_files(spark, odd_dir, tmp_path, folder):
+    rows = pq.read_table(f"{odd_dir}/loan_scores.parquet")
+    arrivals = tmp_path / "loan_scores.parquet"
+    write_in_parts(rows[:300], arrivals, parts=1, prefix="early")
+    write_in_parts(rows[300:], tmp_path / "waiting", parts=1, prefix="late")
+    log = table_stream(spark, folder.path, SCORE_LOG, folder / "out")
+    query = score_log.start_decision_upsert(log, folder / "out", interval="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        (arrivals / "late.parquet").hardlink_to(tmp_path / "waiting/late-0.parquet")
+        # The first wait may end with a listing that began just before the file was there.
+        for _ in range(2):
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    decisions = score_log.decision_table(folder / "out").read()
+    assert_matches_sql(decisions, score_log_sql.CURRENT_DECISIONS, odd_dir)
+
+
 def test_arriving_files_are_scored_once_and_a_wrong_header_stops_the_stream(
     spark, small_dir, tmp_path, folder
 ):
