@@ -18,8 +18,8 @@ BLOCK_ROWS = 16_384
 class Tree(NamedTuple):
     """A complete binary tree in level order, without `leaves` while it is still growing.
 
-    A row goes right where its bin in `columns` (see `bin_features`) is above the node's entry in
-    `bins`. A node that found no split sends all rows left.
+    `columns` names the line of `bin_features` that each node tests, and a row goes right if its
+    bin there is above the node's entry in `bins`. A node that found no split sends all rows left.
     """
 
     columns: np.ndarray
@@ -33,11 +33,14 @@ class Tree(NamedTuple):
 
     def route(self, codes: np.ndarray) -> np.ndarray:
         """Each row's position among the nodes below the last level."""
-        flat, row_starts = codes.ravel(), np.arange(0, codes.size, codes.shape[1])
-        node = np.zeros(len(codes), np.intp)
+        rows, column_starts = np.arange(codes.shape[1]), self.columns * codes.shape[1]
+        node = np.zeros_like(rows)
         for _ in range(self.depth):
-            goes_right = flat.take(row_starts + self.columns.take(node)) > self.bins.take(node)
-            node += node + 1 + goes_right
+            tested = _gather(column_starts, node)
+            tested += rows
+            goes_right = _gather(codes, tested) > _gather(self.bins, node)
+            node *= 2
+            node += goes_right.view(np.uint8) + 1
         return node - len(self.columns)
 
 
@@ -63,17 +66,20 @@ def slot_offsets(cuts: Sequence[Sequence[float]]) -> np.ndarray:
 
 
 def bin_features(cuts: Sequence[Sequence[float]], features: np.ndarray) -> np.ndarray:
-    """Each value's bin, twice: missing values are lowest in the first half and highest in the
-    second, so the column that a node tests also says which way they go."""
-    bins = np.column_stack([np.searchsorted(*pair) for pair in zip(cuts, features.T, strict=True)])
-    missing = np.isnan(features)
+    """The bins of all rows, as two lines per feature.
+
+    Missing values are lowest in the first half of the lines and highest in the second, so the
+    line that a node tests also says which way they go.
+    """
+    bins = np.array([np.searchsorted(*pair) for pair in zip(cuts, features.T, strict=True)])
+    missing = np.isnan(features.T)
     halves = [np.where(missing, 0, bins), np.where(missing, MISSING_RIGHT, bins)]
-    return np.hstack(halves).astype(np.uint8, order="C")
+    return np.vstack(halves).astype(np.uint8, order="C")
 
 
 def total_margin(trees: Sequence[Tree], codes: np.ndarray) -> np.ndarray:
     """The sum of the leaves that each row reaches."""
-    return sum((tree.leaves.take(tree.route(codes)) for tree in trees), np.zeros(len(codes)))
+    return sum((tree.leaves.take(tree.route(codes)) for tree in trees), np.zeros(codes.shape[1]))
 
 
 def score_rows(
@@ -90,7 +96,7 @@ def bin_shard(cuts: Sequence[Sequence[float]], shard: Shard) -> Iterator[BinnedR
     for start in range(0, len(shard.labels), BLOCK_ROWS):
         rows = slice(start, start + BLOCK_ROWS)
         codes = bin_features(cuts, shard.features[rows])
-        slots = np.minimum(offsets[:-1] + codes[:, len(cuts) :], offsets[1:] - 1)
+        slots = np.minimum(offsets[:-1] + codes[len(cuts) :].T, offsets[1:] - 1)
         usual = np.array([np.bincount(column).argmax() for column in slots.T])
         listed = slots != usual
         yield BinnedRows(
@@ -99,7 +105,7 @@ def bin_shard(cuts: Sequence[Sequence[float]], shard: Shard) -> Iterator[BinnedR
             listed.sum(axis=1).astype(slot_type),
             usual,
             shard.labels[rows].astype(np.uint8),
-            np.zeros(len(codes)),
+            np.zeros(len(slots)),
         )
 
 
@@ -119,13 +125,14 @@ def gradient_histograms(
     _, *derivatives = logistic(fold_in(finished, block).margins, block.labels)
     per_row = np.array(derivatives) * class_weights[block.labels]
     row_of_slot = np.repeat(np.arange(len(block.labels)), block.slots_per_row)
-    per_slot, slots = per_row.take(row_of_slot, axis=1), block.slots.astype(np.intp)
+    per_slot = [_gather(values, row_of_slot) for values in per_row]
+    slots = block.slots.astype(np.intp)
 
     histograms = []
     for tree in growing:
         nodes, width = 2**tree.depth, offsets[-1]
         node = tree.route(block.codes)
-        cells = (node * width).take(row_of_slot)
+        cells = _gather(node * width, row_of_slot)
         cells += slots
         sums = np.array([np.bincount(cells, values, nodes * width) for values in per_slot], float)
         sums = sums.reshape(2, nodes, width)
@@ -134,3 +141,8 @@ def gradient_histograms(
         sums[:, :, block.usual_slots] = totals[:, :, None] - listed
         histograms.append(sums.astype(np.float32))
     return tuple(histograms)
+
+
+def _gather(values: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    """The values at positions known to be in range, for which this mode is the fastest."""
+    return values.take(positions, mode="wrap")
