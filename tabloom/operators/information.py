@@ -52,10 +52,15 @@ def binned_information(
             F.count_if("opens_bin").alias("bins"),
         )
     )
-    total = F.sum(rows)
-    information = F.log(total) + (F.sum("within") - F.sum(rows * F.log(rows))) / total
-    return per_class.groupBy("column_name").agg(
-        F.sum("bins").alias("bin_count"), F.greatest(information, F.lit(0.0)).alias("information")
+    all_rows = F.sum(rows).over(Window.partitionBy("column_name"))
+    gain = (F.col("within") - rows * F.log(rows / all_rows)) / all_rows
+    return (
+        per_class.withColumn("gain", gain)
+        .groupBy("column_name")
+        .agg(
+            F.sum("bins").alias("bin_count"),
+            F.greatest(F.sum("gain"), F.lit(0.0)).alias("information"),
+        )
     )
 
 

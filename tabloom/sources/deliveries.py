@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from pyspark.sql.types import DataType
 from tabloom.errors import InputError
 from tabloom.functions.columns import as_column, quoted
 from tabloom.functions.fields import NULL_TOKENS, parse_field
-from tabloom.operators.cleaning import sentinels_to_null
+from tabloom.operators.cleaning import map_columns, sentinels_to_null
 from tabloom.sources.csv import CSV_DIALECT
 from tabloom.sources.storage import Location
 from tabloom.sources.tables import Table
@@ -30,6 +31,9 @@ LINE_TYPES = {
 }
 _MALFORMED = "_malformed"
 _FILES_NAMED_IN_ERROR = 5
+# Spark's from_csv ends a line at this character, and fails the job beyond this many fields.
+_PARSER_LINE_END = chr(0xFFFF)
+_PARSER_MAX_FIELDS = 20_480
 # monotonically_increasing_id keeps a row's place within its partition in the lowest 33 bits.
 _PLACE_IN_PARTITION = 2**33 - 1
 
@@ -134,12 +138,10 @@ def split_fields(lines: DataFrame, delivery: Delivery) -> DataFrame:
     schema = ", ".join(f"{quoted(name)} string" for name in [*delivery.table.columns, _MALFORMED])
     options = {**CSV_DIALECT, "columnNameOfCorruptRecord": _MALFORMED}
     # Behind a generator the line is parsed once; a projection would be copied into every filter.
-    fields = F.inline_outer(F.array(F.from_csv("line_text", schema, options)))
-    return (
-        lines.select("*", fields)
-        .withColumn("has_all_fields", F.col(_MALFORMED).isNull())
-        .drop(_MALFORMED)
-    )
+    fields = F.inline_outer(F.array(F.from_csv(_parsable_line(), schema, options)))
+    split = lines.select("*", fields).withColumn("has_all_fields", F.col(_MALFORMED).isNull())
+    restore = partial(F.replace, search=F.lit("\n"), replace=F.lit(_PARSER_LINE_END))
+    return map_columns(split.drop(_MALFORMED), delivery.table.columns, restore)
 
 
 def parse_lines(lines: DataFrame, delivery: Delivery) -> DataFrame:
@@ -184,5 +186,17 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
     return record_lines(parsed).where(F.col("reason").isNotNull()).select(*LINE_TYPES, "reason")
 
 
+def _parsable_line() -> Column:
+    """The line in a form that cannot derail ``from_csv``.
+
+    A line feed, which no line holds, stands in for the parser's own line end. A line with more
+    fields than the parser takes is replaced by a short one that has the wrong number too.
+    """
+    line = F.col("line_text")
+    separators = F.length(F.regexp_replace(line, '"[^"]*+"|[^,"]++', ""))
+    is_overfull = (F.octet_length(line) >= _PARSER_MAX_FIELDS) & (separators >= _PARSER_MAX_FIELDS)
+    return F.when(is_overfull, "-").otherwise(F.replace(line, F.lit(_PARSER_LINE_END), F.lit("\n")))
+
+
 def _is_header(line: Column, delivery: Delivery) -> Column:
     return F.replace(line, F.lit('"')) == delivery.header_line

@@ -7,7 +7,7 @@ from functools import partial
 
 import pandas as pd
 import pytest
-from hypothesis import given
+from hypothesis import example, given
 from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -75,10 +75,12 @@ def test_predictions_keep_awkward_ids(table, folder):
     assert sorted(read_predictions(folder / "out", titles).collect()) == sorted(rows)
 
 
-FIELD = st.text(' ,"\\#\'a\t\x00é', max_size=5) | st.sampled_from(NULL_TOKENS)
+AWKWARD_CHARACTERS = ' ,"\\#\'a\t\x00é' + chr(0xFFFF)
+FIELD = st.text(AWKWARD_CHARACTERS, max_size=5) | st.sampled_from(NULL_TOKENS)
 
 
 @given(st.lists(st.tuples(FIELD, FIELD), min_size=20, max_size=40), st.booleans())
+@example([("," * 30_000, "a" + chr(0xFFFF) + "b"), ("next", "line")], False)
 def test_any_well_formed_line_is_read_as_written(table, pairs, quote_all):
     text = io.StringIO()
     writer = csv.writer(text, quoting=csv.QUOTE_ALL if quote_all else csv.QUOTE_MINIMAL)
@@ -93,6 +95,7 @@ def test_each_rejected_line_has_its_reason(table):
         "1,a,b": "not 4 fields",
         "1,a,b,0,": "not 4 fields",
         " ": "not 4 fields",
+        **{"," * commas: "not 4 fields" for commas in (20_479, 20_480, 30_000)},
         "52k,a,b,0": "unreadable number in id",
         "3000000000,a,b,0": "unreadable number in id",
         "NA,a,b,0": "missing id",
