@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import Any
@@ -70,7 +70,11 @@ class JobOutput:
 
         concurrently(self.folder.spark, *(partial(write, name) for name in builders))
 
-    def figures(self, name: str, figures: Any) -> None:
+    def figures(self, name: str, figures: Mapping[str, Any]) -> None:
         """Log a few numbers and keep them as ``reports/<name>.json``."""
         logger.info("%s: %s", name, figures)
         (self.folder / "reports" / f"{name}.json").write_json(figures)
+
+    def history(self, epochs: Sequence[Mapping[str, Any]], name: str = "history") -> None:
+        """Keep the figures that training logged per epoch as ``reports/<name>.json``."""
+        (self.folder / "reports" / f"{name}.json").write_json(epochs)

@@ -74,6 +74,11 @@ def test_bins_depend_only_on_the_order_of_values(spark):
     assert found["parity"] == pytest.approx((2, 0), abs=1e-12)
 
 
+def test_a_constant_column_tells_exactly_nothing(spark):
+    df = spark.range(1000).selectExpr("int(id < 117) AS y", "0.1d AS x", "string(NULL) AS t")
+    assert set(binned_information(df, ["x"], ["t"], "y").collect()) == {("x", 1, 0), ("t", 1, 0)}
+
+
 def test_loan_features_are_ranked(spark, odd_dir):
     ranked = loan_mutual_information_neighbours(spark, odd_dir).toPandas().sort_values("place")
     assert list(ranked.place) == list(range(1, len(ranked) + 1))
