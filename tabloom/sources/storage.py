@@ -5,6 +5,8 @@ from __future__ import annotations
 import io
 import json
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import cached_property
 from typing import Any
@@ -14,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tabloom.session import shared_folder
 
+Store = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Location:
@@ -106,3 +110,17 @@ def scratch_location(spark: SparkSession, purpose: str) -> Location:
 def chosen_or_scratch(spark: SparkSession, path: str | None, purpose: str) -> Location:
     """The path that the caller chose, or an unused one in the shared folder."""
     return Location(spark, path) if path else scratch_location(spark, purpose)
+
+
+@contextmanager
+def work_tables(spark: SparkSession, purpose: str) -> Iterator[Store]:
+    """A function that stores rows as a table in a new folder, which goes when the block ends.
+
+    The folder lies in the shared one, so the tables outlive executors. Whatever is needed after
+    the block must have been collected or checkpointed inside it.
+    """
+    folder = scratch_location(spark, purpose)
+    try:
+        yield lambda df: (folder / uuid.uuid4().hex).write_table(df)
+    finally:
+        folder._file_system.delete(folder._hadoop_path, True)
