@@ -5,12 +5,12 @@ from __future__ import annotations
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabloom.functions.columns import as_column
 from tabloom.models.descent import minimize
-from tabloom.operators.sizing import local_table
+from tabloom.operators.sizing import cached, local_table
 
 
 class Logistic(NamedTuple):
@@ -59,7 +59,24 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: in
         .groupBy("doc_id")
         .agg(F.min("label").alias("label"), F.max("label").alias("highest"))
         .where("label = highest")
+        .drop("highest")
         .join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
     )
-    drawn = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows).select("doc_id", "label")
-    return F.broadcast(local_table(docs.sparkSession, drawn.collect(), "doc_id bigint, label int"))
+    draw = uniform_draw("doc_id")
+    with cached(known):
+        rate = drawing_rate(max_rows, known.count())
+        drawn = known.where(draw < rate).orderBy(draw).limit(max_rows).collect()
+    return F.broadcast(local_table(docs.sparkSession, drawn, "doc_id bigint, label int"))
+
+
+def uniform_draw(*keys: Column | str) -> Column:
+    """A number from 0 to 1 that looks random but follows from the keys."""
+    return F.xxhash64(*keys) / 2.0**64 + 0.5
+
+
+def drawing_rate(wanted: int, rows: int) -> float:
+    """A bound on `uniform_draw` that the `wanted` lowest draws are all but sure to lie below.
+
+    Filtering by it first keeps every task from sending its own `wanted` rows.
+    """
+    return (2 * wanted + 20) / max(rows, 1)

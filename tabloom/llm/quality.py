@@ -21,7 +21,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabloom.functions.columns import literal_array
-from tabloom.llm.learning import Logistic, fit_logistic, labelled_sample, sigmoid
+from tabloom.llm.learning import (
+    Logistic,
+    drawing_rate,
+    fit_logistic,
+    labelled_sample,
+    sigmoid,
+    uniform_draw,
+)
 from tabloom.llm.quality_views import CONTENT_WIDTH, METADATA_WIDTH, content_view, metadata_view
 from tabloom.llm.tasks import Record, map_rows, per_row, utf8
 from tabloom.sources.storage import work_tables
@@ -165,19 +172,17 @@ def _confident_verdicts(
     round_no: int,
     settings: CoTrainingSettings,
 ) -> list[Record]:
-    """A fresh draw among all the confident verdicts of each ``teacher``, in the labels' ratio.
-
-    The verdicts are counted first, so that little more than the quotas has to leave the tasks.
-    """
+    """A fresh draw among all the confident verdicts of each ``teacher``, in the labels' ratio."""
     judge = partial(_verdicts, teachers, settings.confidence)
     schema = "key bigint, teacher int, label int, content binary, metadata binary"
     verdicts = map_rows(unlabelled, judge, schema)
     kind = 2 * F.col("teacher") + F.col("label")
     counts = dict(verdicts.groupBy(kind).count().collect())
-    quotas = [math.ceil(settings.pseudo_labels * share) for share in (1 - good_share, good_share)] * 2
-    rates = [2 * quota / counts.get(number, 1) for number, quota in enumerate(quotas)]
+    shares = (1 - good_share, good_share) * len(VIEWS)
+    quotas = [math.ceil(settings.pseudo_labels * share) for share in shares]
+    rates = [drawing_rate(quota, counts.get(number, 0)) for number, quota in enumerate(quotas)]
 
-    draw = F.xxhash64("key", "teacher", F.lit(round_no)) / 2.0**64 + 0.5
+    draw = uniform_draw("key", "teacher", F.lit(round_no))
     drawn = verdicts.where(draw < literal_array(rates, "double")[kind])
     place = F.row_number().over(Window.partitionBy("teacher", "label").orderBy(draw))
     chosen = _distinct_texts(drawn, "teacher", "label").withColumn("place", place)
