@@ -5,9 +5,10 @@ share a bucket. Buckets are examined in tiles of bounded size: pairs are screene
 similarity, the remaining ones are compared exactly, and only links that join something new leave
 the task. A pair is looked at in the first band it agrees in, and in no other.
 
-A bucket too large for one tile is first examined block by block, which is enough to connect a mass
-of near copies in linear time. Then every member outside the bucket's largest component is compared
-with all the rest, so no link is lost to the split.
+A bucket too large for one tile is crowded. Its members first meet block by block, in a few of their
+crowded buckets, which is enough to connect a mass of near copies in linear time. Then every member
+outside a crowded bucket's largest component is compared with all the rest, so no link is lost.
+Only members are spared that provably have too many shingles of their own to be linked.
 """
 
 from __future__ import annotations
@@ -16,19 +17,22 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import cache, partial
+from itertools import batched
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabloom.errors import InputError
 from tabloom.llm import hyperminhash
 from tabloom.llm.components import connected_components
 from tabloom.llm.documents import except_listed, one_row_per_id, only_listed, text_digest
-from tabloom.llm.tasks import Record, map_groups, per_row, utf8
+from tabloom.llm.tasks import Record, map_groups, map_rows, per_row, utf8
 from tabloom.llm.words import run_hashes, split_words, word_hashes
 from tabloom.sources.storage import Store, scratch_location, work_tables
 
+_EARLY_BUCKETS = 3
 _TILE = ["band", "tile"]
 _SUSPECTS = "band int, tile bigint, doc_id bigint, component bigint, partners array<bigint>"
 
@@ -53,6 +57,11 @@ class NearDuplicateSettings:
         if not 0 < self.threshold <= 1:
             raise InputError("The threshold must be above 0 and at most 1.")
 
+    @property
+    def exact_threshold(self) -> tuple[int, int]:
+        """The threshold as a numerator and a denominator, so that ties compare exactly."""
+        return Fraction(self.threshold).limit_denominator().as_integer_ratio()
+
 
 def near_duplicate_groups(
     docs: DataFrame, settings: NearDuplicateSettings = NearDuplicateSettings()
@@ -113,11 +122,15 @@ def _link_texts(
         return map_groups(suspects.join(texts, "doc_id"), _TILE, confirm, "node long, root long")
 
     block = settings.block_documents
-    roots = connected_components(links_in(_single_blocks(members, block)), store)
-    split = members.where(F.col("size") > block).select("bucket", "doc_id")
-    if split.isEmpty():
+    crowded = members.where(F.col("size") > block)
+    nth = F.row_number().over(Window.partitionBy("doc_id").orderBy(_band()))
+    early = crowded.withColumn("nth", nth).where(F.col("nth") <= _EARLY_BUCKETS).drop("nth")
+    tiles = _single_blocks(members.where(F.col("size") <= block).union(early), block)
+    roots = connected_components(links_in(tiles), store)
+    if crowded.isEmpty():
         return roots
-    missed = store(links_in(_block_pairs(store(_with_component(split, roots)), block, store)))
+    linkable = _without_loners(crowded, only_listed(texts, crowded), settings)
+    missed = store(links_in(_block_pairs(store(_with_component(linkable, roots)), block, store)))
     return roots if missed.isEmpty() else connected_components(roots.union(missed), store)
 
 
@@ -126,14 +139,43 @@ def _with_component(df: DataFrame, roots: DataFrame) -> DataFrame:
     return joined.withColumn("component", F.coalesce("component", "doc_id"))
 
 
-def _shared_buckets(sketches: DataFrame, settings: NearDuplicateSettings, store: Store) -> DataFrame:
-    """The members of each ``bucket`` that has several, with its ``size`` and smallest id."""
+def _shared_buckets(
+    sketches: DataFrame, settings: NearDuplicateSettings, store: Store
+) -> DataFrame:
+    """The members of each ``bucket`` of several, with its ``size``, first id and shortest set."""
     keys = per_row(lambda data: _band_keys(settings, _registers([data]))[0], "array<bigint>")
-    members = sketches.select("doc_id", F.explode_outer(keys("registers")).alias("bucket"))
-    sizes = members.groupBy("bucket").agg(F.count("*").alias("size"), F.min("doc_id").alias("head"))
+    bucket = F.explode_outer(keys("registers")).alias("bucket")
+    members = sketches.select("doc_id", "n_shingles", bucket)
+    sizes = members.groupBy("bucket").agg(
+        F.count("*").alias("size"),
+        F.min("doc_id").alias("head"),
+        F.min("n_shingles").alias("shortest"),
+    )
     return members.join(store(sizes.where(F.col("size") > 1)), "bucket")
 
 
+def _without_loners(
+    members: DataFrame, texts: DataFrame, settings: NearDuplicateSettings
+) -> DataFrame:
+    """The members that could reach the threshold despite the shingles that only they have.
+
+    Such shingles are missing from any intersection, and add to any partner's set in the union.
+    """
+    owners = map_rows(texts, partial(_shingle_owners, settings), "shingle long, low long, high long")
+    own = (
+        owners.groupBy("shingle")
+        .agg(F.min("low").alias("doc_id"), F.max("high").alias("high"))
+        .where("doc_id = high")
+        .groupBy("doc_id")
+        .agg(F.count("*").alias("own"))
+    )
+    most_shared = F.col("n_shingles") - F.zeroifnull("own")
+    least_union = F.greatest("n_shingles", F.col("shortest") + F.zeroifnull("own"))
+    numerator, denominator = settings.exact_threshold
+    is_linkable = denominator * most_shared >= numerator * least_union
+    return members.join(own, "doc_id", "left").where(is_linkable).select("bucket", "doc_id")
+
+
 def _single_blocks(members: DataFrame, block: int) -> DataFrame:
     """One tile per block of a bucket. The bucket's head joins all blocks, to tie them together."""
     ids = F.sort_array(F.array_union(F.collect_list("doc_id"), F.array("head")))
@@ -191,6 +233,15 @@ def _sketch(settings: NearDuplicateSettings, text: bytes) -> tuple[int, bytes]:
     return len(shingles) - repeats, hyperminhash.sketch(shingles).tobytes()
 
 
+def _shingle_owners(settings: NearDuplicateSettings, rows: Iterator[Record]) -> Iterator[tuple]:
+    """Each shingle of a batch of texts once, with the lowest and the highest id that has it."""
+    for batch in batched(rows, settings.block_documents):
+        hashes = [run_hashes(word_hashes(row["text"]), settings.shingle_words) for row in batch]
+        ids = np.repeat([row["doc_id"] for row in batch], list(map(len, hashes)))
+        owners = pd.Series(ids).groupby(np.concatenate(hashes).view(np.int64), sort=False)
+        yield from owners.agg(["min", "max"]).itertuples(name=None)
+
+
 def _registers(sketches: list[bytes]) -> np.ndarray:
     return np.frombuffer(b"".join(sketches), np.uint16).reshape(-1, hyperminhash.BUCKETS)
 
@@ -225,7 +276,7 @@ def _screen(settings: NearDuplicateSettings, tile: Iterator[Record]) -> Iterator
 def _confirm(settings: NearDuplicateSettings, tile: Iterator[Record]) -> Iterator[tuple[int, int]]:
     """Compare partners on their actual shingles, and link each component to the least it reaches."""
     rows = {row["doc_id"]: row for row in tile}
-    numerator, denominator = Fraction(str(settings.threshold)).as_integer_ratio()
+    numerator, denominator = settings.exact_threshold
     numbers: dict[tuple[bytes, ...], int] = {}
     parents: dict[int, int] = {}
 
