@@ -1,21 +1,19 @@
-"""Tokens, their features, and token labels inferred from labels of whole documents."""
+"""Labels for tokens, inferred from labels of whole documents."""
 
 from __future__ import annotations
 
-import re
-from collections import Counter
 from collections.abc import Iterator
-from functools import lru_cache, partial
-from itertools import batched, chain
+from functools import partial
 
-from pyspark import Broadcast
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabloom.llm.tasks import Record, map_rows, per_row, utf8
+from tabloom.llm.tasks import Record, RowFunction, map_rows, utf8
+from tabloom.llm.token_features import ABSENT, OWN_FEATURES, Tokens, token_batches
 from tabloom.operators.sizing import cached
 
-TOKEN = re.compile(r"\w+")
 SPANS = "array<struct<start: bigint, end: bigint>>"
 
 CUES_PER_ROUND = 20_000
@@ -24,77 +22,82 @@ CUE_ROUNDS = 4
 MAX_USES_PER_TEXT = 5
 # The log-likelihood ratio, against an even spread over all text, that makes a feature a cue.
 MIN_EVIDENCE = 15.0
-# The name under which all tokens are counted. No real feature is empty.
-_ANY_TOKEN = ""
-
-
-@lru_cache(maxsize=2**16)
-def own_features(token: str) -> tuple[str, ...]:
-    """The token in lower case, its first 3 to 8 letters and its last 4, each marked as such."""
-    word = token.lower()
-    stems = (f"{word[:length]}-" for length in range(3, min(len(word), 9)))
-    return word, *stems, *([f"-{word[-4:]}"] if len(word) > 4 else [])
 
 
 def infer_toxic_spans(examples: DataFrame) -> DataFrame:
-    """Add ``spans`` to stored rows of ``text`` and a ``label`` that only says if a text is toxic.
+    """``text``, ``label`` and ``spans``, from stored rows whose label only says if they are toxic.
 
     A cue is a token feature that occurs mostly in toxic texts, in several of them, and far more
     often than chance explains. Each round looks only at the toxic texts that no cue accounts for
     yet, where rarer cues stand out. Tokens with a cue are marked in toxic texts and nowhere else.
     """
     rows = examples.select(utf8().alias("text"), "label")
-    broadcast = examples.sparkSession.sparkContext.broadcast
-    cues = broadcast(frozenset())
-    with cached(_uses(rows.where("label = 0"), cues)) as clean:
+    cues = np.zeros(0, np.int64)
+
+    def uses_without_cue(label: int) -> DataFrame:
+        texts = rows.where(F.col("label") == label)
+        return sum_by_feature(texts, partial(_count_uses, cues), "texts", "uses")
+
+    with cached(uses_without_cue(0)) as clean:
         for _ in range(CUE_ROUNDS):
-            with cached(_uses(rows.where("label = 1"), cues)) as unexplained:
+            with cached(uses_without_cue(1)) as unexplained:
                 found = _cues(unexplained, clean)
             if not found:
                 break
-            cues = broadcast(cues.value | found)
-    return examples.withColumn("spans", per_row(partial(_cue_spans, cues), SPANS)(utf8(), "label"))
+            cues = np.append(cues, found)
+    return map_rows(rows, partial(_mark_cues, cues), f"text binary, label int, spans {SPANS}")
 
 
-def _uses(rows: DataFrame, cues: Broadcast[frozenset[str]]) -> DataFrame:
-    """Among the texts without a cue, how many ``texts`` have each feature, and its ``uses``."""
-    counts = map_rows(rows, partial(_count_uses, cues), "feature string, texts bigint, uses bigint")
-    return counts.groupBy("feature").agg(*(F.sum(name).alias(name) for name in ("texts", "uses")))
+def sum_by_feature(rows: DataFrame, count: RowFunction, *names: str) -> DataFrame:
+    """Add up what `count` yields per batch: an array of features, and one of counts per name."""
+    schema = ", ".join(f"{name} array<bigint>" for name in ("feature", *names))
+    arrays = map_rows(rows, count, schema)
+    counts = arrays.select(F.inline(F.arrays_zip("feature", *names)))
+    return counts.groupBy("feature").agg(*(F.sum(name).alias(name) for name in names))
 
 
-def _cues(toxic: DataFrame, clean: DataFrame) -> frozenset[str]:
+def _cues(toxic: DataFrame, clean: DataFrame) -> list[int]:
     toxic_tokens, clean_tokens = (
-        sum(row.uses for row in side.where(F.col("feature") == _ANY_TOKEN).collect())
+        sum(row.uses for row in side.where(F.col("feature") == ABSENT).collect())
         for side in (toxic, clean)
     )
     by_chance = (toxic_tokens + 1) / (toxic_tokens + clean_tokens + 2)
     both = toxic.where("texts > 1").join(
         clean.select("feature", F.col("uses").alias("clean")), "feature", "left"
     )
-    share = F.col("uses") / (F.col("uses") + F.coalesce("clean", F.lit(0)))
-    evidence = F.col("uses") * F.log(share / by_chance) + F.coalesce(
-        F.col("clean") * F.log((1 - share) / (1 - by_chance)), F.lit(0.0)
+    share = F.col("uses") / (F.col("uses") + F.zeroifnull("clean"))
+    evidence = F.col("uses") * F.log(share / by_chance) + F.zeroifnull(
+        F.col("clean") * F.log((1 - share) / (1 - by_chance))
     )
     cues = both.where((share >= max(0.5, by_chance)) & (evidence >= MIN_EVIDENCE))
     strongest = cues.orderBy(evidence.desc(), "feature").limit(CUES_PER_ROUND)
-    return frozenset(row.feature for row in strongest.collect())
-
-
-def _count_uses(
-    cues: Broadcast[frozenset[str]], rows: Iterator[Record]
-) -> Iterator[tuple[str, int, int]]:
-    for batch in batched(rows, 256):
-        texts, uses = Counter(), Counter()
-        for row in batch:
-            tokens = TOKEN.findall(row["text"].decode(errors="replace"))
-            own = Counter(chain.from_iterable(map(own_features, tokens)))
-            if cues.value.isdisjoint(own):
-                texts.update(own.keys())
-                uses.update({name: min(count, MAX_USES_PER_TEXT) for name, count in own.items()})
-                uses[_ANY_TOKEN] += len(tokens)
-        yield from ((name, texts[name], count) for name, count in uses.items())
-
-
-def _cue_spans(cues: Broadcast[frozenset[str]], text: bytes, label: int) -> list[tuple[int, int]]:
-    tokens = TOKEN.finditer(text.decode(errors="replace")) if label else ()
-    return [token.span() for token in tokens if not cues.value.isdisjoint(own_features(token[0]))]
+    return [row.feature for row in strongest.collect()]
+
+
+def _has_cue(tokens: Tokens, cues: np.ndarray) -> np.ndarray:
+    own = pd.Series(tokens.features[:, :OWN_FEATURES].ravel())
+    return own.isin(cues).to_numpy().reshape(-1, OWN_FEATURES).any(axis=1)[tokens.types]
+
+
+def _count_uses(cues: np.ndarray, rows: Iterator[Record]) -> Iterator[tuple]:
+    """Texts and uses of each feature, in texts without a cue. `ABSENT` counts all their tokens."""
+    for _, tokens in token_batches(rows):
+        texts = tokens.text_numbers
+        counts = ~np.isin(texts, texts[_has_cue(tokens, cues)])
+        numbers, features = pd.factorize(tokens.features[:, :OWN_FEATURES].ravel())
+        used = numbers.reshape(-1, OWN_FEATURES)[tokens.types[counts]]
+        pairs, uses = np.unique(texts[counts, None] * len(features) + used, return_counts=True)
+        having, capped = (
+            np.bincount(pairs % len(features), np.minimum(uses, cap), len(features)).astype(int)
+            for cap in (1, MAX_USES_PER_TEXT)
+        )
+        having[features == ABSENT], capped[features == ABSENT] = 0, counts.sum()
+        yield features[capped > 0], having[capped > 0], capped[capped > 0]
+
+
+def _mark_cues(cues: np.ndarray, rows: Iterator[Record]) -> Iterator[tuple]:
+    for batch, tokens in token_batches(rows):
+        marks = tokens.by_text(_has_cue(tokens, cues))
+        for row, spans, is_marked in zip(batch, tokens.by_text(tokens.spans), marks, strict=True):
+            marked = spans[is_marked].tolist() if row["label"] else []
+            yield row["text"], row["label"], list(map(tuple, marked))

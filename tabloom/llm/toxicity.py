@@ -8,11 +8,9 @@ calibrated function of their peak and density is the document's score.
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property, lru_cache, partial
-from itertools import batched, chain
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -24,14 +22,13 @@ from pyspark.sql import functions as F
 from tabloom.llm import crf
 from tabloom.llm.learning import Logistic, fit_logistic, labelled_sample, sigmoid
 from tabloom.llm.tasks import Record, map_rows, per_row, utf8
-from tabloom.llm.token_labels import SPANS, TOKEN, infer_toxic_spans, own_features
+from tabloom.llm.token_features import ABSENT, Tokens, token_batches
+from tabloom.llm.token_labels import SPANS, infer_toxic_spans, sum_by_feature
 from tabloom.llm.words import run_hashes, true_runs, word_hashes
 from tabloom.models.descent import minimize
 from tabloom.models.shards import Sums, persisted, sum_over
 from tabloom.sources.storage import work_tables
 
-_CHAIN_BYTES = 2**19
-_MAX_OWN_FEATURES = 8
 # Counted into every text, so that one doubtful word does not make a short text dense.
 _PADDING_TOKENS = 100
 _SCORES = f"doc_id bigint, score double, expected_toxic_tokens double, spans {SPANS}"
@@ -47,62 +44,14 @@ class ToxicitySettings:
     passes: int = 30
 
 
-class _Chain(NamedTuple):
-    """Texts laid end to end. A token is the number of its type, and a type a row of features."""
-
-    tokens: np.ndarray
-    features: np.ndarray
-    borders: np.ndarray
-
-    @property
-    def starts(self) -> np.ndarray:
-        return self.borders[:-1][np.diff(self.borders) > 0]
-
-    def roles(self) -> list[tuple[np.ndarray, np.ndarray]]:
-        """For a token itself, its left and its right neighbour: the types, and their features."""
-        left, right = np.roll(self.tokens, 1), np.roll(self.tokens, -1)
-        left[self.starts] = right[self.starts - 1] = len(self.features) - 1
-        own, as_left, as_right = np.split(self.features, [-2, -1], axis=1)
-        return [(self.tokens, own), (left, as_left), (right, as_right)]
-
-    def emissions(self, weights: np.ndarray) -> np.ndarray:
-        return sum(weights[features].sum(axis=1)[types] for types, features in self.roles())
-
-
-@dataclass(frozen=True)
-class FeatureIndex:
-    """The place of each known feature among the weights, from 1. Place 0 always weighs nothing."""
-
-    places: Mapping[str, int]
-
-    def chain(self, texts: Sequence[str]) -> _Chain:
-        """The tokens of `texts`, with a last type that stands beyond the ends of a text."""
-        tokens = list(map(TOKEN.findall, texts))
-        borders = np.cumsum([0, *map(len, tokens)])
-        numbers, types = pd.factorize(np.fromiter(chain(*tokens, [""]), object))
-        features = np.frombuffer(b"".join(map(self._lookup, types)), np.int32)
-        return _Chain(numbers[:-1].astype(np.int32), features.reshape(len(types), -1), borders)
-
-    def __getstate__(self) -> dict:
-        return {"places": self.places}
-
-    @cached_property
-    def _lookup(self):
-        @lru_cache(maxsize=2**17)
-        def lookup(token: str) -> bytes:
-            own, context = own_features(token), _context_features(token, token)
-            padding = [0] * (_MAX_OWN_FEATURES - len(own))
-            places = [self.places.get(name, 0) for name in own + context]
-            return np.array(padding + places, np.int32).tobytes()
-
-        return lookup
-
-
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A trained field, and the calibration that turns its marginals into scores."""
+    """A trained field, and the calibration that turns its marginals into scores.
+
+    The weights are those of the features in `index`, after a first one, of 0, for all others.
+    """
 
-    index: FeatureIndex
+    index: pd.Index
     weights: np.ndarray
     transitions: np.ndarray
     calibration: Logistic
@@ -119,11 +68,13 @@ class ToxicityModel:
         return map_rows(texts, lambda rows: shared.value._score_rows(rows), _SCORES)
 
     def _score_rows(self, rows: Iterator[Record]) -> Iterator[tuple]:
-        for batch, texts in _text_batches(rows):
-            marginals = _marginals(self.weights, self.transitions, self.index.chain(texts))
-            for row, text, inside in zip(batch, texts, marginals, strict=True):
+        for batch, tokens in token_batches(rows):
+            marginals = _marginals(self.weights, self.transitions, _indexed(self.index, tokens))
+            for row, spans, inside in zip(batch, tokens.by_text(tokens.spans), marginals):
                 score = sigmoid(self.calibration.log_odds(_evidence(inside))) if len(inside) else 0
-                yield row["doc_id"], float(score), float(inside.sum()), _spans(text, inside)
+                runs = true_runs(inside >= 0.5)
+                toxic = [(spans[first, 0], spans[end - 1, 1]) for first, end in runs]
+                yield row["doc_id"], float(score), inside.sum(), toxic
 
 
 def fit_toxicity_model(
@@ -158,10 +109,10 @@ def fit_span_tagger(
         if (count := rows.count()) > settings.max_labelled:
             rows = rows.where(F.pmod(F.xxhash64("text"), F.lit(count)) < settings.max_labelled)
         counts = _feature_counts(rows, settings.max_features)
-        index = FeatureIndex({row.feature: place for place, row in enumerate(counts, 1)})
-        shared = annotated.sparkSession.sparkContext.broadcast(index)
-        tasks = annotated.sparkSession.sparkContext.defaultParallelism
-        examples = rows.coalesce(tasks).rdd.mapPartitions(lambda part: _examples(shared.value, part))
+        index, context = pd.Index(counts.feature), annotated.sparkSession.sparkContext
+        shared = context.broadcast(index)
+        parts = rows.repartition(context.defaultParallelism).rdd
+        examples = parts.mapPartitions(lambda part: _examples(shared.value, part))
         with persisted(examples):
             weights, transitions = _train(examples, counts, settings)
             seen = examples.flatMap(partial(_labelled_evidence, weights, transitions)).collect()
@@ -172,78 +123,68 @@ def fit_span_tagger(
 
 
 class _Example(NamedTuple):
-    chain: _Chain
+    tokens: Tokens
     tags: np.ndarray
     labels: list[int]
 
 
-def _text_batches(rows: Iterable[Record | Row]) -> Iterator[tuple[list, list[str]]]:
-    """Rows with their decoded texts, in batches of about `_CHAIN_BYTES`."""
-    batch, texts, size = [], [], 0
-    for row in rows:
-        batch.append(row)
-        texts.append(row["text"].decode(errors="replace"))
-        size += len(row["text"]) + 100
-        if size >= _CHAIN_BYTES:
-            yield batch, texts
-            batch, texts, size = [], [], 0
-    if batch:
-        yield batch, texts
-
-
 def _lowest_shingle(text: bytes) -> int:
     return int(run_hashes(word_hashes(text), 5).view(np.int64).min(initial=2**63 - 1))
 
 
-def _context_features(left: str, right: str) -> tuple[str, str]:
-    return f"{left.lower()} _", f"_ {right.lower()}"
+def _indexed(index: pd.Index, tokens: Tokens) -> Tokens:
+    """The tokens as the field needs them: with the places of weights for features, and no spans."""
+    places = index.get_indexer(tokens.features.ravel()).reshape(tokens.features.shape) + 1
+    return tokens._replace(features=places.astype(np.int32), spans=np.zeros((0, 2), int))
 
 
-def _tags(text: str, spans: Sequence[Mapping[str, int]] | None, count: int) -> np.ndarray:
-    tags = np.zeros(count, bool)
-    if spans:
-        starts = np.array([token.start() for token in TOKEN.finditer(text)])
-        for span in spans:
-            tags[slice(*starts.searchsorted([span["start"], span["end"]]))] = True
+def _tags(batch: Sequence[Record | Row], tokens: Tokens) -> np.ndarray:
+    tags = np.zeros(len(tokens.types), bool)
+    for row, starts, own in zip(batch, tokens.by_text(tokens.spans[:, 0]), tokens.by_text(tags)):
+        for span in row["spans"] or ():
+            own[slice(*starts.searchsorted([span["start"], span["end"]]))] = True
     return tags
 
 
-def _feature_counts(rows: DataFrame, limit: int) -> list[Row]:
+def _feature_counts(rows: DataFrame, limit: int) -> pd.DataFrame:
     """The features worth a weight, with their counts: those of toxic tokens, then the commonest."""
-    counts = map_rows(rows, _count_features, "feature string, toxic bigint, total bigint")
-    counts = counts.groupBy("feature").agg(*(F.sum(name).alias(name) for name in ("toxic", "total")))
-    useful = counts.where("toxic > 0 OR total > 2")
-    return useful.orderBy(F.desc("toxic"), F.desc("total"), "feature").limit(limit).collect()
-
-
-def _count_features(rows: Iterator[Record]) -> Iterator[tuple[str, int, int]]:
-    for batch in batched(rows, 256):
-        types, toxic, total = Counter(), Counter(), Counter()
-        for row in batch:
-            text = row["text"].decode(errors="replace")
-            tokens = TOKEN.findall(text)
-            types.update(tokens)
-            padded = ["", *tokens, ""]
-            for at in np.flatnonzero(_tags(text, row["spans"], len(tokens))):
-                toxic.update(own_features(tokens[at]) + _context_features(padded[at], padded[at + 2]))
-        for token, count in types.items():
-            for name in own_features(token) + _context_features(token, token):
-                total[name] += count
-        yield from ((name, toxic[name], count) for name, count in total.items())
-
-
-def _examples(index: FeatureIndex, rows: Iterable[Row]) -> Iterator[_Example]:
-    for batch, texts in _text_batches(rows):
-        tokens = index.chain(texts)
-        tags = map(_tags, texts, (row.spans for row in batch), np.diff(tokens.borders))
-        yield _Example(tokens, np.concatenate(list(tags)), [row.label for row in batch])
+    useful = sum_by_feature(rows, _count_features, "toxic", "total").where("toxic > 0 OR total > 2")
+    ranked = useful.orderBy(F.desc("toxic"), F.desc("total"), "feature").limit(limit)
+    return ranked.toArrow().to_pandas()
+
+
+def _count_features(rows: Iterator[Record]) -> Iterator[tuple]:
+    for batch, tokens in token_batches(rows):
+        numbers, features = pd.factorize(tokens.features.ravel())
+        numbered = tokens._replace(features=numbers.reshape(tokens.features.shape))
+        amounts = _tags(batch, tokens), np.ones(len(tokens.types))
+        counts = (_feature_sums(numbered, amount, len(features)).astype(int) for amount in amounts)
+        yield tuple(column[features != ABSENT] for column in (features, *counts))
+
+
+def _feature_sums(tokens: Tokens, amounts: np.ndarray, width: int) -> np.ndarray:
+    """For each numbered feature, the total amount of the tokens that have it."""
+    sums = np.zeros(width)
+    for types, features in tokens.roles():
+        by_type = np.bincount(types, amounts, len(features))
+        sums += np.bincount(features.ravel(), by_type.repeat(features.shape[1]), width)
+    return sums
+
+
+def _emissions(tokens: Tokens, weights: np.ndarray) -> np.ndarray:
+    return sum(weights.take(features).sum(axis=1).take(types) for types, features in tokens.roles())
+
+
+def _examples(index: pd.Index, rows: Iterable[Row]) -> Iterator[_Example]:
+    for batch, tokens in token_batches(rows):
+        yield _Example(_indexed(index, tokens), _tags(batch, tokens), [row.label for row in batch])
 
 
 def _train(
-    examples: RDD[_Example], counts: Sequence[Row], settings: ToxicitySettings
+    examples: RDD[_Example], counts: pd.DataFrame, settings: ToxicitySettings
 ) -> tuple[np.ndarray, np.ndarray]:
     """The feature weights and transition scores of the highest penalised likelihood."""
-    toxic, total = (np.array([0, *(row[name] for row in counts)]) for name in ("toxic", "total"))
+    toxic, total = np.append(0, counts.toxic), np.append(0, counts.total)
     if not toxic.any():
         return np.zeros(len(toxic)), np.array([[0.0, -30.0], [0.0, -30.0]])
     inside, tokens = sum_over(examples, lambda each: (each.tags.sum(), len(each.tags)))
@@ -264,28 +205,25 @@ def _loss_and_gradient(point: np.ndarray, example: _Example) -> Sums:
     """The negative log-likelihood of a tagged chain. `point` ends with the transition scores."""
     tokens, tags, _ = example
     weights, transitions = point[:-4], point[-4:].reshape(2, 2)
-    emissions = tokens.emissions(weights)
+    emissions = _emissions(tokens, weights)
     inside, expected, log_partition = crf.forward_backward(emissions, transitions, tokens.starts)
     observed = crf.transition_counts(tags, tokens.starts)
-    gradient = np.zeros(len(weights))
-    for types, features in tokens.roles():
-        by_type = np.bincount(types, inside - tags, len(features))
-        gradient += np.bincount(features.ravel(), by_type.repeat(features.shape[1]), len(weights))
+    gradient = _feature_sums(tokens, inside - tags, len(weights))
     gradient[0] = 0
     loss = log_partition - emissions[tags].sum() - (observed * transitions).sum()
     return loss, np.append(gradient, expected - observed)
 
 
-def _marginals(weights: np.ndarray, transitions: np.ndarray, tokens: _Chain) -> list[np.ndarray]:
+def _marginals(weights: np.ndarray, transitions: np.ndarray, tokens: Tokens) -> list[np.ndarray]:
     """For each text of a chain, the chance of each token to be toxic."""
-    inside = crf.forward_backward(tokens.emissions(weights), transitions, tokens.starts).inside
-    return np.split(inside, tokens.borders[1:-1])
+    inside = crf.forward_backward(_emissions(tokens, weights), transitions, tokens.starts).inside
+    return tokens.by_text(inside)
 
 
 def _labelled_evidence(
     weights: np.ndarray, transitions: np.ndarray, example: _Example
 ) -> Iterator[tuple[np.ndarray, int]]:
-    evidence = map(_evidence, _marginals(weights, transitions, example.chain))
+    evidence = map(_evidence, _marginals(weights, transitions, example.tokens))
     return zip(evidence, example.labels, strict=True)
 
 
@@ -293,9 +231,3 @@ def _evidence(inside: np.ndarray) -> np.ndarray:
     """The peak and the density of a text's marginals, in logs. Neither grows with its length."""
     peak = min(inside.max(initial=1e-6), 1 - 1e-3)
     return np.log([peak / (1 - peak), (inside.sum() + 1e-6) / (len(inside) + _PADDING_TOKENS)])
-
-
-def _spans(text: str, inside: np.ndarray) -> list[tuple[int, int]]:
-    runs = true_runs(inside >= 0.5)
-    tokens = [token.span() for token in TOKEN.finditer(text)] if len(runs) else []
-    return [(tokens[first][0], tokens[end - 1][1]) for first, end in runs]
