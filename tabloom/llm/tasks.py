@@ -41,8 +41,13 @@ def per_row(function: Callable[..., Any], result_type: str) -> Callable[..., Col
     return F.arrow_udf(apply, spark_type)
 
 
-def map_rows(df: DataFrame, function: RowFunction, schema: str) -> DataFrame:
-    """Stream the rows of each partition through `function`, which yields tuples of `schema`."""
+def map_rows(
+    df: DataFrame, function: RowFunction, schema: str, buffered: int = _SLICE_ROWS
+) -> DataFrame:
+    """Stream the rows of each partition through `function`, which yields tuples of `schema`.
+
+    Results are sent on whenever `buffered` of them have gathered.
+    """
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -51,7 +56,7 @@ def map_rows(df: DataFrame, function: RowFunction, schema: str) -> DataFrame:
             for batch in batches
             for values in _values(batch.columns)
         )
-        for results in batched(function(rows), _SLICE_ROWS):
+        for results in batched(function(rows), buffered):
             yield pa.record_batch(list(map(list, zip(*results, strict=True))), schema=fields)
 
     ship_package(df.sparkSession)

@@ -51,7 +51,7 @@ def infer_toxic_spans(examples: DataFrame) -> DataFrame:
 def sum_by_feature(rows: DataFrame, count: RowFunction, *names: str) -> DataFrame:
     """Add up what `count` yields per batch: an array of features, and one of counts per name."""
     schema = ", ".join(f"{name} array<bigint>" for name in ("feature", *names))
-    arrays = map_rows(rows, count, schema)
+    arrays = map_rows(rows, count, schema, buffered=1)
     counts = arrays.select(F.inline(F.arrays_zip("feature", *names)))
     return counts.groupBy("feature").agg(*(F.sum(name).alias(name) for name in names))
 
