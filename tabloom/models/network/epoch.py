@@ -26,7 +26,8 @@ class NetworkSettings:
 
     With `decoupled_decay` the optimiser is AdamW, else Adam with an L2 penalty. `threshold` turns
     a single output's probability into a class. `stopping` watches one figure of the history;
-    without it, all `epochs` run and the last weights are kept.
+    without it, all `epochs` run and the last weights are kept. Up to `copies` of the network
+    train side by side on a table that one round can cover; see `plan_shards`.
     """
 
     hidden: list[Hidden]
@@ -41,6 +42,7 @@ class NetworkSettings:
     threshold: float = 0.5
     stopping: StoppingRule | None = None
     seed: int = DEFAULT_SEED
+    copies: int = 8
 
     @property
     def class_count(self) -> int:
@@ -61,16 +63,16 @@ class OptimizerState(NamedTuple):
 
 
 def train_shard(
-    settings: NetworkSettings, state: OptimizerState, epoch_no: int, rate: float, shard: Shard
+    settings: NetworkSettings, state: OptimizerState, round_no: int, rate: float, shard: Shard
 ) -> Sums:
     """Go once through the shard in mini-batches.
 
     Returns the new state times the number of rows, ready to be averaged, and then the loss total
-    and confusion counts met on the way. Random numbers follow from seed, epoch and shard alone, so
+    and confusion counts met on the way. Random numbers follow from seed, round and shard alone, so
     a retried task gives the same result.
     """
     network = settings.network(shard.features.shape[1])
-    random = np.random.default_rng([settings.seed, epoch_no, shard.number])
+    random = np.random.default_rng([settings.seed, round_no, shard.number])
     order = random.permutation(len(shard.labels))
     weights, moments, steps = state.weights.copy(), state.moments.copy(), float(state.steps)
     gradient = np.zeros_like(weights)

@@ -47,22 +47,23 @@ def pack_shards(
     row_count: int,
     width: int,
     dtype: type[np.floating] = np.float64,
-    mix: bool = False,
-    min_rows: int = MIN_SHARD_ROWS,
+    shards: int | None = None,
 ) -> RDD[Shard]:
     """Pack a table of ``features``, of `width` entries each, and ``label`` into shards.
 
-    A large table is packed where it lies, unless `mix` asks that every shard be a fair sample.
-    Rows are then dealt out in turn, which also spreads the copies of a row evenly.
+    Given a number of `shards`, rows are dealt out in turn, so that each is a fair sample and the
+    copies of a row are spread evenly. Without one, which suits sums that do not depend on how the
+    rows are divided, a large table is packed where it lies and a small one shared among the cores.
     """
-    if mix or leaves_cores_idle(examples):
+    if shards:
+        examples = examples.repartition(shards)
+    elif leaves_cores_idle(examples):
         cores = examples.sparkSession.sparkContext.defaultParallelism
-        needed = math.ceil(row_count * width * np.dtype(dtype).itemsize / SHARD_BYTES)
-        examples = examples.repartition(max(needed, min(cores, row_count // min_rows), 2))
+        examples = examples.repartition(max(min(cores, row_count // MIN_SHARD_ROWS), 2))
     ship_package(examples.sparkSession)
     keyed = examples.select("features", "label", F.xxhash64("features", "label"))
     packed = keyed.mapInArrow(partial(_to_bytes, dtype), _PACKED)
-    max_bytes = 2 * SHARD_BYTES if mix else UNMIXED_BLOCK_BYTES
+    max_bytes = 2 * SHARD_BYTES if shards else UNMIXED_BLOCK_BYTES
     return packed.rdd.mapPartitionsWithIndex(partial(_to_shards, width, dtype, max_bytes))
 
 
