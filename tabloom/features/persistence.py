@@ -2,6 +2,7 @@
 
 The folder holds ``pipeline.json``, which lists every stage with its fitted numbers in readable
 form. Weight arrays lie beside it as ``.npy`` files and lookup tables as Parquet, written by Spark.
+MLlib models are saved in their own format.
 Nothing is pickled, and the manifest comes last, so a half-saved pipeline cannot be loaded.
 """
 
@@ -16,6 +17,7 @@ from typing import Any
 
 import numpy as np
 from pyspark.ml import PipelineModel
+from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import DataFrame
 
 from tabloom.errors import InputError
@@ -49,6 +51,10 @@ def _encode(value: Any, attachments: Iterator[Location]) -> Any:
         target = next(attachments)
         (target / "array.npy").write_array(value)
         return {"array": target.name}
+    if isinstance(value, GBTClassificationModel):
+        target = next(attachments)
+        value.save(target.path)
+        return {"trees": target.name}
     if inspect.isfunction(value):
         return {"function": _import_name(value)}
     if dataclasses.is_dataclass(value):
@@ -67,6 +73,10 @@ def _decode(value: Any, folder: Location, trusted: set[str]) -> Any:
     match value:
         case list():
             return [_decode(entry, folder, trusted) for entry in value]
+        case {"table": name} | {"array": name} | {"trees": name} if not (folder / name).exists():
+            raise InputError(f"The saved pipeline at {folder.path} lacks its part {name}.")
+        case {"trees": name}:
+            return GBTClassificationModel.load((folder / name).path)
         case {"table": name}:
             return folder.spark.read.parquet((folder / name).path)
         case {"array": name}:
