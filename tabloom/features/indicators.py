@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, Row
@@ -14,13 +14,20 @@ from tabloom.features.stages import Stage
 from tabloom.features.vectors import named_array
 from tabloom.functions.columns import as_column, literal_array
 from tabloom.operators.cleaning import encode_yes_no
+from tabloom.operators.joins import attach_columns
 from tabloom.operators.levels import level_counts, yes_no_columns
+from tabloom.operators.ranking import rank_within
 from tabloom.operators.sizing import collect_bounded, collect_if_small
 from tabloom.operators.splits import training_rows
+from tabloom.sources.storage import scratch_location
 
 DUMMIES = "dummies"
-# Every row gets an entry per level. Wider columns are for `encode_target` or `encode_labels`.
-MAX_DUMMIES = 100_000
+# Every row gets an entry per level, so beyond this many a single row would take megabytes. Such
+# columns are for `encode_target` or `encode_labels`.
+MAX_DUMMIES = 1_000_000
+# Columns with more levels, or longer ones, keep them in a table. Their dummies get shortened names.
+MAX_INLINE_LEVELS = 500
+MAX_INLINE_LENGTH = 200
 # Looking a column's entries up in a table of all outcomes is fastest, but takes quadratic space.
 _MAX_TABLED_LEVELS = 24
 
@@ -47,15 +54,26 @@ class OneHot(Stage):
     """Adds the array ``dummies``. An unknown level sets none of its column's entries.
 
     One array rather than a column per level keeps apart levels that differ only in case, and
-    keeps the plan as small for thousands of levels as for three.
+    keeps the plan as small for thousands of levels as for three. Columns in `tabled` find their
+    level's place by a join with their vocabulary, which holds ``_level`` and ``_place``.
     """
 
     dummies: list[Dummy]
     element_type: str = "int"
+    tabled: dict[str, DataFrame] = field(default_factory=dict)
 
     def _transform(self, df: DataFrame) -> DataFrame:
         groups = [list(group) for _, group in groupby(self.dummies, lambda dummy: dummy.column)]
-        places = {f"_place_{number}": _place_of_level(group) for number, group in enumerate(groups)}
+        places = {}
+        for number, group in enumerate(groups):
+            name, level = f"_place_{number}", as_column(group[0].column)
+            if (vocabulary := self.tabled.get(group[0].column)) is not None:
+                joined = attach_columns(df.withColumn("_level", level), vocabulary, "_level")
+                df, place = joined.withColumnRenamed("_place", name).drop("_level"), F.col(name)
+            else:
+                place = F.array_position(literal_array([it.level for it in group], "string"), level)
+            otherwise = (level.isNull() & F.lit(group[0].level is None)).cast("int")
+            places[name] = F.coalesce(place.cast("int"), otherwise)
         blocks = list(map(self._block, groups, map(as_column, places)))
         dummies = F.concat(*blocks) if blocks else literal_array([], self.element_type)
         named = named_array(dummies, DUMMIES, [dummy.name for dummy in self.dummies])
@@ -94,17 +112,19 @@ def one_hot(
     rows count towards `max_levels`, above which a column is left out, and towards `scaled`, which
     standardises each dummy from its count without another pass.
     """
-    rows = _collect_levels(df, columns, max_levels)
-    dummies = []
+    rows, ranked = _collect_levels(df, columns, max_levels)
+    dummies, tabled = [], {}
     for name in columns:
         levels = [row for row in rows if row.column_name == name]
         train_rows = sum(row.train_count for row in levels)
         levels = [row for row in levels if null_is_level or row.level_text is not None]
         if max_levels is None or sum(row.train_count > 0 for row in levels) <= max_levels:
-            levels.sort(key=lambda row: (row.level_text is not None, row.level_text))
             kept = levels[1:] if drop_first else levels
             dummies += [_scaled_dummy(row, train_rows) if scaled else Dummy(*row) for row in kept]
-    return OneHot(dummies, "double" if scaled else "int")
+            if not _fits_in_plan(levels):
+                shift = len(kept) - sum(row.level_text is not None for row in levels)
+                tabled[name] = _vocabulary(ranked, name, shift)
+    return OneHot(dummies, "double" if scaled else "int", tabled)
 
 
 @dataclass(eq=False)
@@ -123,26 +143,43 @@ def encode_binary_auto(df: DataFrame, columns: Sequence[str], other: str = "zero
     return YesNoFlags(yes_no_columns(training_rows(df), columns), other)
 
 
-def _collect_levels(df: DataFrame, columns: Sequence[str], max_levels: int | None) -> list[Row]:
-    """The level counts of at least those columns that may stay within `max_levels`."""
+def _collect_levels(
+    df: DataFrame, columns: Sequence[str], max_levels: int | None
+) -> tuple[list[Row], DataFrame | None]:
+    """The ordered level counts of at least those columns that may stay within `max_levels`.
+
+    Long levels are shortened. If any are, or if there are many, all are also given as a table.
+    """
     counts = level_counts(df, columns)
+    shortened = {"level_text": F.left("level_text", F.lit(MAX_INLINE_LENGTH + 1))}
+    rows = collect_if_small(counts.withColumns(shortened), MAX_INLINE_LEVELS)
+    if rows is not None and _fits_in_plan(rows):
+        return sorted(rows, key=lambda row: (row.level_text is not None, row.level_text)), None
+
     if max_levels is not None:
-        if (rows := collect_if_small(counts, MAX_DUMMIES)) is not None:
-            return rows
         trained = counts.where((F.col("train_count") > 0) & F.col("level_text").isNotNull())
         sizes = dict(trained.groupBy("column_name").count().collect())
         counts = level_counts(df, [name for name in columns if sizes.get(name, 0) <= max_levels])
-    return collect_bounded(counts, MAX_DUMMIES, "levels, too many for one-hot encoding")
+    ranked = rank_within(counts, "column_name", [F.asc_nulls_last("level_text")])
+    rows = collect_bounded(ranked.withColumns(shortened), MAX_DUMMIES, "one-hot levels")
+    rows.sort(key=lambda row: (row.level_text is not None, row.place))
+    level = Row(*counts.columns)
+    return [level(*row[:-1]) for row in rows], ranked
+
+
+def _fits_in_plan(levels: Sequence[Row]) -> bool:
+    longest = max((len(row.level_text or "") for row in levels), default=0)
+    return len(levels) <= MAX_INLINE_LEVELS and longest <= MAX_INLINE_LENGTH
+
+
+def _vocabulary(ranked: DataFrame, column: str, shift: int) -> DataFrame:
+    """A column's texts with their places among its dummies, stored so that its size is known."""
+    own = ranked.where((F.col("column_name") == column) & F.col("level_text").isNotNull())
+    places = own.select("level_text", F.col("place") + shift).toDF("_level", "_place")
+    return scratch_location(ranked.sparkSession, "levels").write_table(places)
 
 
 def _scaled_dummy(level: Row, train_rows: int) -> Dummy:
     share = level.train_count / max(train_rows, 1)
     spread = math.sqrt(share * (1 - share)) or 1.0
     return Dummy(*level, if_absent=(0 - share) / spread, if_present=(1 - share) / spread)
-
-
-def _place_of_level(group: Sequence[Dummy]) -> Column:
-    """The place of the row's level in the group, from 1; 0 if it is not there."""
-    levels = [dummy.level for dummy in group]
-    place = F.array_position(literal_array(levels, "string"), as_column(group[0].column))
-    return F.coalesce(place.cast("int"), F.lit(int(levels[0] is None)))

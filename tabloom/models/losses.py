@@ -32,14 +32,15 @@ def squared_hinge(margins: np.ndarray, labels: np.ndarray) -> Derivatives:
 
 
 def linear_terms(
-    loss: MarginLoss, class_costs: np.ndarray, point: np.ndarray, shard: Shard
+    loss: MarginLoss, class_costs: np.ndarray, point: np.ndarray, shard: Shard, only_diagonal: bool
 ) -> Derivatives:
     """A shard's total loss, gradient and curvature at linear coefficients, the intercept last."""
     inputs = np.column_stack([shard.features, np.ones(len(shard.labels))])
     values, slopes, bends = np.array(loss(inputs @ point, shard.labels)) * class_costs[shard.labels]
     gradient = slopes @ inputs
     inputs *= np.sqrt(bends)[:, None]
-    return values.sum(), gradient, inputs.T @ inputs
+    curvature = np.einsum("ij,ij->j", inputs, inputs) if only_diagonal else inputs.T @ inputs
+    return values.sum(), gradient, curvature
 
 
 @dataclass(frozen=True)

@@ -57,8 +57,21 @@ def test_wide_columns_set_exactly_their_own_entry(spark):
     assert all(row.dummies == [int(n == row.id) for n in range(1, 300)] for row in encoded)
 
 
+@pytest.mark.parametrize(("drop_first", "null_is_level"), [(True, False), (True, True), (False, True)])
+def test_long_levels_are_joined_and_saved_as_a_table(table, folder, drop_first, null_is_level):
+    levels = [None, "a", "long" * 100 + "1", "long" * 100 + "2"]
+    df = table("id int, t string", list(enumerate([*levels, "unseen"])))
+    save_pipeline(chain(indicators.one_hot(df.limit(4), ["t"], drop_first, null_is_level)), folder)
+    encoded = load_pipeline(folder).transform(df)
+    kept = levels[1 - null_is_level + drop_first :]
+    for row in encoded.collect():
+        assert row.dummies == [int(level == row.t) for level in kept]
+    assert "long" * 10 not in physical_plan(encoded)
+
+
 def test_too_many_levels_are_refused_or_left_out_but_never_cut(spark, monkeypatch):
     monkeypatch.setattr(indicators, "MAX_DUMMIES", 20)
+    monkeypatch.setattr(indicators, "MAX_INLINE_LEVELS", 10)
     df = spark.range(100).selectExpr("string(id) AS wide", "string(id % 3) AS narrow")
     with pytest.raises(SizeLimitError, match="one-hot"):
         indicators.one_hot(df, df.columns)
@@ -157,3 +170,9 @@ def test_a_failed_save_leaves_nothing_to_load(folder):
         save_pipeline(chain(Apply(lambda df: df)), folder)
     with pytest.raises(InputError, match="no saved pipeline"):
         load_pipeline(folder)
+
+
+def test_a_missing_part_is_named(folder, tmp_path):
+    (tmp_path / "pipeline.json").write_text(json.dumps({"stages": [{"array": "attachment-0"}]}))
+    with pytest.raises(InputError, match="lacks its part attachment-0"):
+        load_pipeline(folder)

@@ -5,26 +5,29 @@ from dataclasses import replace
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import SparkContext
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from tabloom.errors import InputError
+from tabloom.features.indicators import one_hot
 from tabloom.features.persistence import load_pipeline, save_pipeline
 from tabloom.features.stages import chain
 from tabloom.features.vectors import assemble_features
-from tabloom.models import shards
-from tabloom.models.boosting import training as boosting
+from tabloom.models import linear, shards
+from tabloom.models import trees as boosting
 from tabloom.models.examples import training_examples
 from tabloom.models.linear import fit_linear_svm, fit_logistic
 from tabloom.models.losses import BinaryLoss, FocalLoss, SoftmaxLoss
+from tabloom.models.network import training
 from tabloom.models.network.epoch import NetworkSettings, OptimizerState, train_shard
 from tabloom.models.network.layers import Hidden, Network
 from tabloom.models.network.training import Progress, fit_network, network_trainer
 from tabloom.operators.balance import class_weights
 from tabloom.operators.stopping import StoppingRule
 from tabloom.shipping import ship_package
-from tests.comparison import pairwise_auc, values
+from tests.comparison import pairwise_auc, physical_plan, values
 
 INPUTS = ["a", "b", "dummy", "never"]
 SMALL_NETWORK = NetworkSettings(
@@ -65,7 +68,7 @@ def test_sums_over_many_partitions_go_through_a_tree(spark, monkeypatch):
 
 def test_copies_of_a_hot_row_are_spread_evenly(spark, rows):
     copied = vectors(spark, pd.concat([rows, rows.iloc[[0] * 750]]))
-    packed = training_examples(copied, "y", 2).pack(mix=True, min_rows=500)
+    packed = training_examples(copied, "y", 2).pack(shards=4)
     sizes = packed.map(lambda shard: len(shard.labels)).collect()
     assert sum(sizes) == 2250 and len(sizes) > 1 and max(sizes) < 1.2 * min(sizes)
 
@@ -96,6 +99,32 @@ def test_gradient_of_the_squared_hinge_objective_vanishes(spark, rows, separable
     np.testing.assert_allclose(gradient, 0, atol=1e-7)
 
 
+@pytest.mark.parametrize("train", [fit_logistic, fit_linear_svm])
+def test_gradients_alone_reach_the_same_minimum(examples, monkeypatch, train):
+    narrow = train(examples, "y")
+    margins = values(narrow.transform(examples), "margin")
+    monkeypatch.setattr(linear, "MAX_NEWTON_FEATURES", 0)
+    wide = train(examples, "y")
+    assert wide.coefficients == pytest.approx(narrow.coefficients, abs=1e-6)
+    assert values(wide.transform(examples), "margin") == pytest.approx(margins, abs=1e-5)
+
+
+@pytest.mark.slow
+def test_five_thousand_levels_train_without_their_texts_in_the_plan(spark):
+    df = spark.range(0, 5200, 1, 8).selectExpr(
+        "id", "format_string('level%04d', id % 5000) AS t", "int(id % 7 = 0) AS y"
+    )
+    encoded = one_hot(df, ["t"], drop_first=False).transform(df)
+    features = assemble_features(encoded, ["dummies"]).transform(encoded)
+    assert "level0001" not in physical_plan(features)
+    model = fit_logistic(features, "y")
+
+    levels, labels = np.arange(5200) % 5000, np.arange(5200) % 7 == 0
+    weights, costs = np.array(model.coefficients), 0.01 * 2600 / np.bincount(labels)[labels * 1]
+    slopes = costs * (1 / (1 + np.exp(-weights[levels] - model.intercept)) - labels)
+    np.testing.assert_allclose([*(weights + np.bincount(levels, slopes)), sum(slopes)], 0, atol=1e-6)
+
+
 def test_unusable_training_rows_are_explained(spark, rows, examples):
     for train in (fit_logistic, boosting.fit_boosted_trees):
         with pytest.raises(InputError, match="one is absent"):
@@ -168,10 +197,38 @@ def test_held_out_labels_do_not_shape_the_weights(examples):
     np.testing.assert_array_equal(first.weights, second.weights)
 
 
+def test_the_steps_do_not_depend_on_the_number_of_cores(spark, rows, monkeypatch):
+    many, settings = vectors(spark, pd.concat([rows] * 16)), replace(SMALL_NETWORK, epochs=1)
+    runs = []
+    for cores in (2, 64):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        runs.append(fit_network(many, "y", settings).progress.state)
+    assert runs[0].steps == runs[1].steps == pytest.approx(24_000 / 32 / settings.copies, abs=1)
+    np.testing.assert_array_equal(runs[0].weights, runs[1].weights)
+
+
+@pytest.mark.parametrize("row_count", [10**4, 10**5, 10**6, 10**8, 10**11])
+def test_copies_are_averaged_after_a_bounded_number_of_steps(row_count):
+    rounds, copies = training.plan_shards(row_count, 40, SMALL_NETWORK)
+    steps = row_count / SMALL_NETWORK.batch_size / rounds / copies
+    assert training.MIN_STEPS_PER_ROUND <= steps <= training.MAX_STEPS_PER_ROUND
+
+
+def test_an_epoch_of_several_rounds_trains_on_every_row_once(examples, monkeypatch):
+    monkeypatch.setattr(training, "MAX_STEPS_PER_ROUND", 8)
+    settings = replace(SMALL_NETWORK, copies=2)
+    with network_trainer(examples, "y", settings) as trainer:
+        sizes = [each.map(lambda shard: len(shard.labels)).sum() for each in trainer.rounds]
+        history = trainer.fit(settings).history
+    assert (len(sizes), sum(sizes)) == (3, 1500)
+    assert history[-1]["train_loss"] < 0.8 * history[0]["train_loss"]
+
+
 def test_shards_lost_during_training_are_rebuilt_the_same(examples):
     with network_trainer(examples, "y", SMALL_NETWORK) as trainer:
         undisturbed = trainer.fit(SMALL_NETWORK)
-        disturbed = trainer.fit(SMALL_NETWORK, after_epoch=lambda _: trainer.shards.unpersist(True))
+        (cached,) = trainer.rounds
+        disturbed = trainer.fit(SMALL_NETWORK, after_epoch=lambda _: cached.unpersist(True))
     np.testing.assert_array_equal(disturbed.model.weights, undisturbed.model.weights)
 
 
@@ -186,56 +243,39 @@ def test_training_goes_on_exactly_from_the_last_complete_save(examples, folder):
     np.testing.assert_array_equal(resumed.model.weights, unbroken.model.weights)
 
 
-def test_first_split_is_the_best_of_all_candidates(spark, rows):
-    frame = rows.assign(a=rows.a.round().where((rows.y == 0) | (rows.id > 700)))
-    settings = boosting.BoostingSettings(trees=1, depth=1, learning_rate=1.0, weighting="equal")
+def test_each_split_is_the_best_for_what_all_earlier_trees_left(spark, rows):
+    frame = rows.assign(a=rows.a.round().where((rows.y == 0) | (rows.id > 700)), b=rows.b.round())
+    settings = boosting.BoostingSettings(trees=8, depth=1, learning_rate=0.3, min_leaf_rows=1)
     model = boosting.fit_boosted_trees(vectors(spark, frame), "y", settings)
+    assert model.gaps == [0]
+
+    columns = [*(frame[name].fillna(0).to_numpy() for name in INPUTS), frame.a.isna().to_numpy()]
+    candidates = [column <= cut for column in columns for cut in np.unique(column)[:-1]]
+    signs = 2.0 * frame.y.to_numpy() - 1
+    weights = np.where(signs > 0, (signs < 0).sum() / (signs > 0).sum(), 1)
 
-    slopes = 0.5 - frame.y
+    def best_stump(targets):
+        def mean(side):
+            return np.average(targets[side], weights=weights[side])
 
-    def leaf(side):
-        return -slopes[side].sum() / (0.25 * side.sum() + 1)
+        fits = (np.where(left, mean(left), mean(~left)) for left in candidates)
+        return min(fits, key=lambda fit: weights @ (targets - fit) ** 2)
 
-    candidates = [
-        frame[name].fillna(gap) <= cut
-        for name, cuts in zip(INPUTS, model.cuts, strict=True)
-        for cut in [*cuts, 1e9]
-        for gap in (-np.inf, np.inf)
-    ]
-    left = min(candidates, key=lambda side: sum(leaf(s) * slopes[s].sum() for s in (side, ~side)))
-    expected = 1 / (1 + np.exp(-np.where(left, leaf(left), leaf(~left))))
+    margins = best_stump(signs)
+    for _ in range(7):
+        margins = margins + 0.3 * best_stump(4 * signs / (1 + np.exp(2 * signs * margins)))
     found = values(model.transform(vectors(spark, frame)).orderBy("id"), "probability")
-    np.testing.assert_allclose(found, expected, atol=1e-6)
+    np.testing.assert_allclose(found, 1 / (1 + np.exp(-2 * margins)), atol=1e-9)
 
 
-def test_each_trees_leaves_are_a_newton_step_on_all_rows(spark, rows, folder, monkeypatch):
-    monkeypatch.setattr(boosting, "TREES_PER_FOLD", 4)
-    monkeypatch.setattr(boosting, "FOLDS_PER_CHECKPOINT", 2)
+def test_saved_trees_score_the_same_without_python(spark, rows, folder):
     frame = rows.assign(b=rows.b.where(rows.id % 9 > 0), held_out=rows.id >= 1100)
     settings = boosting.BoostingSettings(trees=25, depth=4, learning_rate=0.2)
-    save_pipeline(chain(boosting.fit_boosted_trees(vectors(spark, frame), "y", settings)), folder)
-    (model,) = load_pipeline(folder).stages
-    assert model.leaves.shape == (25, 16)
-
-    def walk(features, columns, bins):
-        node = 0
-        while node < len(columns):
-            missing_right, feature = divmod(columns[node], len(INPUTS))
-            value, cuts = features[feature], model.cuts[feature]
-            code = 255 * missing_right if np.isnan(value) else sum(cut < value for cut in cuts)
-            node = 2 * node + 1 + int(code > bins[node])
-        return node - len(columns)
-
-    train = frame[~frame.held_out]
-    labels, margins = train.y.to_numpy(), np.zeros(len(train))
-    weights = np.where(labels, (1 - labels).sum() / labels.sum(), 1)
-    for columns, bins, leaves in zip(model.columns, model.bins, model.leaves, strict=True):
-        reached = [walk(features, columns, bins) for features in train[INPUTS].to_numpy().tolist()]
-        chance = 1 / (1 + np.exp(-margins))
-        slopes = np.bincount(reached, weights * (chance - labels), 16)
-        bends = np.bincount(reached, weights * chance * (1 - chance), 16)
-        np.testing.assert_allclose(leaves, -0.2 * slopes / (bends + 1), atol=1e-5)
-        margins += leaves[reached]
-
-    scored = model.transform(vectors(spark, frame).where("held_out")).toPandas()
+    model = boosting.fit_boosted_trees(vectors(spark, frame), "y", settings)
+    save_pipeline(chain(model), folder)
+    held_out = vectors(spark, frame).where("held_out")
+    reloaded = load_pipeline(folder).transform(held_out)
+    assert values(reloaded, "probability") == values(model.transform(held_out), "probability")
+    assert "EvalPython" not in physical_plan(reloaded)
+    scored = reloaded.toPandas()
     assert pairwise_auc(scored.y, scored.probability) > 0.85
