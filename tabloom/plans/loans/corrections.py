@@ -2,22 +2,23 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabloom.jobs import job
+from tabloom.operators.joins import attach_columns
 from tabloom.operators.ranking import latest_per_key
 from tabloom.operators.sizing import cached
 from tabloom.plans.loans.tables import DELIVERY, ID, TRAIN_TABLE
 from tabloom.session import concurrently
 from tabloom.sources import deliveries
-from tabloom.sources.storage import Location, chosen_or_scratch
+from tabloom.sources.storage import Location, chosen_or_scratch, work_tables
 from tabloom.sources.versions import KeyedTable, StoredTable
 
 # These are stored with each row, so that a file which arrives late cannot undo a newer record.
 _PRECEDENCE = ["exported_at", "line_id", "file_name"]
+# A file that is sent again with another time or length counts as a new one.
+_FILE = ["file_name", "exported_at", "line_count"]
 
 
 @job
@@ -28,7 +29,7 @@ def loan_delivery_upsert(
 
     The first run copies the training table to the output folder; later runs merge into that copy.
     An applicant's most recently exported record replaces their whole row, and ``source_file``
-    names its file. Files may be applied in any order, in several runs, and more than once.
+    names its file. Files may come in any order, and those applied before are skipped.
     """
     store = chosen_or_scratch(spark, output_dir, "loan_delivery_upsert")
     lines = deliveries.read_lines(spark, input_dir, DELIVERY)
@@ -41,8 +42,12 @@ def loan_delivery_upsert(
 
 def applicant_table(store: Location) -> KeyedTable:
     """The stored table, with one row per applicant."""
-    newest = partial(latest_per_key, keys=[ID], version=_PRECEDENCE)
-    return KeyedTable(store / "applicants", [ID], newest)
+    return KeyedTable(store / "applicants", [ID], winning_records, compact_after=0)
+
+
+def winning_records(records: DataFrame) -> DataFrame:
+    """Each applicant's most recently exported record."""
+    return latest_per_key(records, [ID], _PRECEDENCE)
 
 
 def start_from(applicants: DataFrame, store: Location) -> None:
@@ -52,10 +57,30 @@ def start_from(applicants: DataFrame, store: Location) -> None:
 
 
 def apply_deliveries(lines: DataFrame, store: Location) -> None:
-    """Merge the valid records into the stored table, and add the other lines to its quarantine."""
-    with cached(deliveries.parse_lines(lines, DELIVERY)) as parsed:
-        concurrently(
-            store.spark,
-            lambda: applicant_table(store).merge(deliveries.accepted_records(parsed)),
-            lambda: StoredTable(store / "quarantine").append(deliveries.rejected_lines(parsed)),
-        )
+    """Merge the valid records of new files into the stored table, and quarantine their other lines.
+
+    Files are noted as applied last. A run that stops before that does them again, which changes
+    neither the table nor the quarantine.
+    """
+    applied, quarantine = StoredTable(store / "applied_files"), StoredTable(store / "quarantine")
+    files = lines.groupBy("file_name").agg(F.max("exported_at"), F.count("*")).toDF(*_FILE)
+    with work_tables(store.spark, "new-files") as stored:
+        new_files = stored(_not_yet_in(applied, files, _FILE))
+        if new_files.isEmpty():
+            return
+        if applied.latest():
+            lines = attach_columns(lines, new_files.select("file_name"), "file_name", "left_semi")
+        with cached(deliveries.parse_lines(lines, DELIVERY)) as parsed:
+            rejected = _not_yet_in(quarantine, deliveries.rejected_lines(parsed), _PRECEDENCE)
+            concurrently(
+                store.spark,
+                lambda: applicant_table(store).merge(deliveries.accepted_records(parsed)),
+                lambda: quarantine.append(rejected),
+            )
+        applied.append(new_files)
+
+
+def _not_yet_in(table: StoredTable, rows: DataFrame, keys: list[str]) -> DataFrame:
+    if not table.latest():
+        return rows
+    return rows.join(table.read(), keys, "left_anti").select(*rows.columns)

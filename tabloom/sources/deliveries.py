@@ -18,8 +18,9 @@ from tabloom.errors import InputError
 from tabloom.functions.columns import as_column, quoted
 from tabloom.functions.fields import NULL_TOKENS, parse_field
 from tabloom.operators.cleaning import map_columns, sentinels_to_null
+from tabloom.operators.joins import attach_columns
 from tabloom.sources.csv import CSV_DIALECT
-from tabloom.sources.storage import Location
+from tabloom.sources.storage import Location, scratch_location
 from tabloom.sources.tables import Table
 
 LINE_TYPES = {
@@ -76,21 +77,29 @@ def is_landed(spark: SparkSession, folder: str, delivery: Delivery) -> bool:
 
 
 def read_lines(spark: SparkSession, folder: str, delivery: Delivery) -> DataFrame:
-    """All delivered lines, after checking that every file has the expected header."""
-    if landed := is_landed(spark, folder, delivery):
+    """All delivered lines, after checking that every file starts with the expected header."""
+    if is_landed(spark, folder, delivery):
         lines = delivery.lines_table.read(spark, folder)
-    else:
-        lines = lines_of_files(spark.read.text(delivery.files(spark, folder).path), delivery)
-    check_headers(lines, delivery, numbered=landed)
-    return lines
+        check_headers(lines, delivery, numbered=True)
+        return lines
+
+    lines = lines_of_files(spark.read.text(delivery.files(spark, folder).path), delivery)
+    firsts = lines.groupBy("file_name").agg(
+        F.min("line_id").alias("first_id"), F.min_by("line_text", "line_id").alias("line_text")
+    )
+    firsts = scratch_location(spark, "first-lines").write_table(firsts)
+    check_headers(firsts.withColumn("line_no", F.lit(1)), delivery, numbered=True)
+    placed = attach_columns(lines, firsts.drop("line_text"), "file_name")
+    line_no = F.when(F.col("line_id") == F.col("first_id"), 1)
+    return placed.withColumn("line_no", line_no).select(*LINE_TYPES)
 
 
 def lines_of_files(text: DataFrame, delivery: Delivery) -> DataFrame:
     """Shape the rows of Spark's text source, batch or stream, like a table of landed lines.
 
-    Large files are split among tasks, so lines are not numbered: ``line_no`` is 1 for the header
-    and else null, and ``line_id`` merely rises within a file (it is null in a stream). A file's
-    modification time stands for its export time.
+    Large files are split among tasks, so lines are not numbered: ``line_no`` is 1 for a line that
+    reads like the header and else null, and ``line_id`` merely rises within a file (it is null in a
+    stream). A file's modification time stands for its export time.
     """
     line_id = F.lit(None).cast("bigint")
     if not text.isStreaming:

@@ -13,13 +13,15 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tabloom.errors import InputError
 from tabloom.sources.storage import Location
 
 _MARKER = "_COMMITTED.json"
+_BUCKET = "key_bucket"
 _VERSION_NAME = re.compile(r"v(\d{9})")
 
 
@@ -102,31 +104,75 @@ class StoredTable(VersionedFolder):
 
 @dataclass(frozen=True)
 class KeyedTable(StoredTable):
-    """A table with one row per key, into which changes are merged without rewriting it.
+    """A table with one row per key, whose snapshots are divided into hash `buckets` by key.
 
     `combine` reduces rows to one per key, and must not depend on their order or on being applied
-    in parts: the latest row wins, say, or counts add up. A merge writes only the changes, and
-    reading combines only the changed keys. Every `compact_after` merges a snapshot is written.
+    in parts: the latest row wins, say, or counts add up. A merge writes only the changes. Once more
+    than `compact_after` are waiting, they are folded into the buckets that they touch, and the new
+    snapshot refers to the earlier files for all other buckets. Keys must not be null.
     """
 
     keys: Sequence[str]
     combine: Callable[[DataFrame], DataFrame]
     compact_after: int = 32
+    buckets: int = 32
+
+    def replace(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        """Make these rows the whole content."""
+        self._write_buckets(rows, [None] * self.buckets, batch_id)
 
     def merge(self, changes: DataFrame, batch_id: int | None = None) -> None:
         """Insert the new keys and combine the others with their stored rows."""
         self.append(self.combine(changes), batch_id)
-        if len(self._live_versions()) > self.compact_after:
-            self.replace(self.read(), batch_id)
+        homes, waiting = self._parts()
+        if len(waiting) <= self.compact_after:
+            return
+        changes, keys = self._scan(waiting), list(self.keys)
+        stored = self._scan_buckets(homes, self._touched(changes, homes))
+        revised = self.combine(stored.join(changes, keys, "left_semi").unionByName(changes))
+        rows = revised.unionByName(stored.join(changes, keys, "left_anti"))
+        self._write_buckets(rows, homes, batch_id)
 
     def read(self) -> DataFrame:
-        """The current row of every key."""
+        """The current row of every key. Each file is scanned once, and only touched buckets move."""
+        homes, waiting = self._parts()
+        every_bucket = set(range(len(homes)))
+        if not waiting:
+            return self._scan_buckets(homes, every_bucket)
+        changes = self._scan(waiting)
+        touched = self._touched(changes, homes)
+        revised = self.combine(changes.unionByName(self._scan_buckets(homes, touched)))
+        return revised.unionByName(self._scan_buckets(homes, every_bucket - touched))
+
+    def _parts(self) -> tuple[list[str | None], list[Version]]:
+        """For each bucket the version that holds it, if any, and the changes since."""
         *later, oldest = versions = self._live_versions()
-        if not later:
-            return self._scan(versions)
-        if not oldest.facts["is_snapshot"]:
-            return self.combine(self._scan(versions))
-        snapshot, changes, keys = self._scan([oldest]), self._scan(later), list(self.keys)
-        untouched = snapshot.join(changes, keys, "left_anti")
-        touched = snapshot.join(changes, keys, "left_semi")
-        return untouched.unionByName(self.combine(touched.unionByName(changes)))
+        if "homes" in oldest.facts:
+            return oldest.facts["homes"], later
+        return [None] * self.buckets, versions
+
+    def _bucket(self, homes: Sequence[str | None]) -> Column:
+        return F.pmod(F.xxhash64(*self.keys), F.lit(len(homes)))
+
+    def _touched(self, changes: DataFrame, homes: Sequence[str | None]) -> set[int]:
+        if not any(homes):
+            return set()
+        return {bucket for (bucket,) in changes.select(self._bucket(homes)).distinct().collect()}
+
+    def _scan_buckets(self, homes: Sequence[str | None], wanted: set[int]) -> DataFrame:
+        reader = self.location.spark.read.schema(StructType.fromJson(self.latest().facts["schema"]))
+        folders = [self.location / f"{homes[no]}/{_BUCKET}={no}" for no in wanted if homes[no]]
+        rows = reader.parquet(*(folder.path for folder in folders))
+        return rows if folders else rows.limit(0)
+
+    def _write_buckets(
+        self, rows: DataFrame, homes: Sequence[str | None], batch_id: int | None
+    ) -> None:
+        homes = list(homes)
+        facts = {"is_snapshot": True, "batch_id": batch_id, "schema": rows.schema.jsonValue()}
+        bucketed = rows.withColumn(_BUCKET, self._bucket(homes)).hint("rebalance", _BUCKET)
+        with self.publish(homes=homes, **facts) as folder:
+            bucketed.write.partitionBy(_BUCKET).parquet(folder.path)
+            for name in folder.child_names():
+                if name.startswith(_BUCKET):
+                    homes[int(name.partition("=")[2])] = folder.name

@@ -28,7 +28,13 @@ from tabloom.sources.csv import read_csv, read_predictions, write_predictions
 from tabloom.sources.outputs import JobOutput
 from tabloom.sources.tables import Table
 from tabloom.sources.versions import KeyedTable, StoredTable
-from tests.comparison import assert_matches_sql, assert_same_table, read_csv_folder, values
+from tests.comparison import (
+    assert_matches_sql,
+    assert_same_table,
+    physical_plan,
+    read_csv_folder,
+    values,
+)
 from tests.odd_tables import write_csv_files
 
 NOTE_TABLE = Table("notes", {"id": "int", "a": "string", "b": "string", "y": "int"})
@@ -126,6 +132,19 @@ def test_real_files_are_ingested_like_landed_lines(spark, small_dir, tmp_path, c
         loan_csv_ingest(spark, str(tmp_path))
 
 
+def test_only_the_first_line_of_a_file_is_its_header(spark, tmp_path):
+    header, files = loans.DELIVERY.header_line, tmp_path / "loan_csv"
+    files.mkdir()
+    for name in ("a.csv", "b.csv"):
+        (files / name).write_text(f"{header}\nid{',' * 17}0\n{header}\n")
+    assert loan_csv_ingest(spark, str(tmp_path), str(tmp_path / "out")).count() == 2
+    assert list(pd.read_parquet(tmp_path / "out/quarantine").line_text) == [header] * 2
+
+    (files / "c.csv").write_text(f"Exported on Monday\n{header}\n")
+    with pytest.raises(InputError, match="header in c.csv"):
+        loan_csv_ingest(spark, str(tmp_path))
+
+
 def test_a_used_output_folder_is_refused_and_left_alone(spark, tmp_path):
     (tmp_path / "keep.txt").write_text("earlier result")
     with pytest.raises(InputError, match="already holds files"):
@@ -151,7 +170,19 @@ def test_merges_read_the_same_before_and_after_compaction(table, folder):
         stored.merge(table("k string, at int", [(key, at)] * 2))
         expected[key] = max(at, expected.get(key, at))
         assert sorted(stored.read().collect()) == sorted(expected.items())
-    assert stored.latest().facts["is_snapshot"]
+    kinds = [version.facts["is_snapshot"] for version in stored.newest_first()]
+    assert kinds == [False, False, True, False, False, False]
+
+
+def test_a_merge_rewrites_only_touched_buckets_and_a_read_scans_once(spark, folder, tmp_path):
+    newest = partial(latest_per_key, keys=["id"], version=["at"])
+    stored = KeyedTable(folder, ["id"], newest, compact_after=0, buckets=8)
+    stored.replace(spark.range(200).withColumn("at", F.lit(0)))
+    stored.merge(spark.range(7, 8).withColumn("at", F.lit(1)))
+    assert len(list(tmp_path.glob(f"{stored.latest().folder.name}/*=*"))) == 1
+    assert sorted(stored.read().collect()) == [(key, int(key == 7)) for key in range(200)]
+    plan = physical_plan(stored.read())
+    assert plan.count("ReadSchema") == 1 and "Exchange" not in plan
 
 
 def test_corrections_apply_in_any_order_and_more_than_once(spark, small_dir, folder):
@@ -167,9 +198,31 @@ def test_corrections_apply_in_any_order_and_more_than_once(spark, small_dir, fol
     assert_same_table(corrections.applicant_table(folder).read().toArrow(), in_parts)
 
 
-def test_a_second_export_replaces_the_first(spark, odd_dir, small_dir, tmp_path):
-    loan_decision_export(spark, odd_dir, str(tmp_path))
+def test_reruns_skip_applied_files_and_quarantine_each_line_once(spark, small_dir, tmp_path):
+    append = StoredTable.append
+
+    def fail_at_the_end(stored, *arguments):
+        if stored.location.name == "applied_files":
+            raise OSError("simulated crash")
+        append(stored, *arguments)
+
+    run = partial(corrections.loan_delivery_upsert, spark, small_dir, str(tmp_path))
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError, match="simulated"):
+        patch.setattr(StoredTable, "append", fail_at_the_end)
+        run()
+    run()
+    files = set(tmp_path.rglob("*"))
+    assert_matches_sql(run(), CORRECTED_APPLICANTS, small_dir)
+    assert set(tmp_path.rglob("*")) == files
+    rejected = pd.read_parquet(tmp_path / "quarantine")
+    assert len(rejected) > 0 and rejected.line_id.is_unique
+
+
+def test_a_second_export_supersedes_the_first_and_leaves_it_be(spark, odd_dir, small_dir, tmp_path):
+    first = loan_decision_export(spark, odd_dir, str(tmp_path))
     second = loan_decision_export(spark, small_dir, str(tmp_path))
     assert_matches_sql(second, TEST_DECISIONS, small_dir)
-    model_folder = max(tmp_path.glob("decisions/*/model_name=*"))
-    assert list(read_csv_folder(model_folder)) == ["ProfileID", "RiskFlag"]
+    for version, result in zip(sorted(tmp_path.glob("decisions/v*")), (first, second), strict=True):
+        written = pd.concat(map(read_csv_folder, version.glob("model_name=*")))
+        assert list(written) == ["ProfileID", "RiskFlag"]
+        assert sorted(written.itertuples(index=False)) == sorted(row[1:] for row in result.collect())
