@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from typing import Literal
 
 from pyspark.sql import DataFrame
@@ -40,6 +41,23 @@ def holdout_rest(df: DataFrame, sample: DataFrame, id_column: str) -> DataFrame:
     return attach_columns(df, sample.select(quoted(id_column)).distinct(), id_column, "left_anti")
 
 
+def ready_for_joins(other: DataFrame, key: str, new_path: str) -> DataFrame:
+    """`other` in a form that any number of joins on `key` use without shuffling it.
+
+    A small table is marked for broadcast. A large one is written once, in sorted buckets.
+    """
+    if estimated_bytes(other) <= MAX_BROADCAST_BYTES:
+        return F.broadcast(other)
+    spark, name = other.sparkSession, f"bucketed_{uuid.uuid4().hex}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    writer = other.repartition(buckets, quoted(key)).write.bucketBy(buckets, key).sortBy(key)
+    writer.saveAsTable(name, format="parquet", path=new_path)
+    bucketed = spark.table(name).select("*")
+    # The plan keeps the layout, and the files of an external table outlive its catalogue entry.
+    spark.sql(f"DROP TABLE {name}")
+    return bucketed.hint("merge")
+
+
 def _salted_join(df: DataFrame, other: DataFrame, key: str, how: JoinType) -> DataFrame:
     """Spread the rows of hot keys over all tasks, replicating only those keys' partners."""
     keys = df.select(as_column(key).alias("key")).where(F.col("key").isNotNull())
@@ -50,4 +68,4 @@ def _salted_join(df: DataFrame, other: DataFrame, key: str, how: JoinType) -> Da
     salted = df.withColumn(_SALT, F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
     last_salt = F.when(is_hot, salts - 1).otherwise(0)
     replicated = other.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt)))
-    return salted.join(replicated.hint("merge"), [key, _SALT], how).drop(_SALT)
+    return salted.join(replicated, [key, _SALT], how).drop(_SALT)

@@ -49,6 +49,14 @@ class Location:
         entries = self._file_system.listStatus(self._hadoop_path)
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def file_versions(self) -> list[str]:
+        """The name, size and modification time of this file, or of each one in this folder."""
+        entries = self._file_system.listStatus(self._hadoop_path)
+        return sorted(
+            f"{entry.getPath().getName()} {entry.getLen()} {entry.getModificationTime()}"
+            for entry in entries
+        )
+
     def read_bytes(self) -> bytes:
         """The content of a small file."""
         stream = self._file_system.open(self._hadoop_path)

@@ -54,6 +54,10 @@ class Table:
         """Where the table's Parquet file or folder would be."""
         return Location(spark, folder) / f"{self.name}.parquet"
 
+    def csv(self, spark: SparkSession, folder: str) -> Location:
+        """Where the table's CSV file or folder would be."""
+        return Location(spark, folder) / f"{self.name}.csv"
+
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
         """Read ``<name>.parquet``, or else ``<name>.csv``, with the declared columns and types.
 
@@ -63,7 +67,7 @@ class Table:
         if parquet.exists():
             return self.conform(spark.read.parquet(parquet.path), parquet.path)
 
-        csv = Location(spark, folder) / f"{self.name}.csv"
+        csv = self.csv(spark, folder)
         if not csv.exists():
             raise InputError(f"The input {self.name} is at neither {parquet.path} nor {csv.path}.")
         fields = zip(self.header, self.types.values(), strict=True)

@@ -20,7 +20,7 @@ from tabloom.plans.trips import tables as trips
 from tabloom.plans.trips.recipes import MISSING, SHARP_SMOOTHING, TARGET_ENCODED
 from tabloom.sources.storage import Location, chosen_or_scratch
 from tabloom.sources.versions import StoredTable
-from tabloom.streaming.runner import start_stream, stream_setting, table_stream
+from tabloom.streaming.runner import session_with, start_stream, table_stream
 
 
 @job
@@ -29,7 +29,9 @@ def stream_loan_scaler_statistics(
 ) -> DataFrame:
     """Catch up on the applications, and return each measure's counts, mean and deviation."""
     store = chosen_or_scratch(spark, output_dir, "stream_loan_scaler_statistics")
-    applications = table_stream(spark, input_dir, loans.TRAIN_TABLE.only(loans.MEASURES), store)
+    # Tasks reduce their rows to one per measure first, so the state is nine rows in all.
+    own = session_with(spark, {"spark.sql.shuffle.partitions": "1"})
+    applications = table_stream(own, input_dir, loans.TRAIN_TABLE.only(loans.MEASURES), store)
     start_scaler_statistics(applications, store).awaitTermination()
     return StoredTable(store / "statistics").read()
 
@@ -41,9 +43,7 @@ def start_scaler_statistics(
     summary = summarize_stacked(stack_numbers(applications, loans.MEASURES))
     statistics = name_stacked(summary, loans.MEASURES).drop("minimum", "maximum")
     table = StoredTable(store / "statistics")
-    # Tasks reduce their rows to one per measure first, so the state is nine rows in all.
-    with stream_setting(applications.sparkSession, "spark.sql.shuffle.partitions", "1"):
-        return start_stream(statistics, store, table.replace, "complete", interval)
+    return start_stream(statistics, store, table.replace, "complete", interval)
 
 
 @job

@@ -6,14 +6,13 @@ repeating it harmless. A stopped job can thus be started again without losing or
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tabloom.errors import InputError
 from tabloom.sources.storage import Location
 from tabloom.sources.tables import Table
 from tabloom.sources.versions import VersionedFolder
@@ -28,10 +27,12 @@ def table_stream(spark: SparkSession, input_dir: str, table: Table, store: Locat
 
     A Parquet folder is followed in place, so files added later are picked up too. A table in a
     single file cannot be divided by Spark's file source, and is first copied to `store` in parts.
+    If that file has changed when the stream is run again, the run stops with an error.
     """
     source = table.parquet(spark, input_dir)
     if not source.is_folder():
-        source = _copy_in_parts(table.read(spark, input_dir), store / "input_parts")
+        original = source if source.exists() else table.csv(spark, input_dir)
+        source = _copy_in_parts(table.read(spark, input_dir), original, store / "input_parts")
     backlog = spark.read.parquet(source.path)
     per_batch = files_per_batch(len(backlog.inputFiles()))
     reader = spark.readStream.schema(backlog.schema).option("maxFilesPerTrigger", per_batch)
@@ -43,18 +44,15 @@ def files_per_batch(backlog_files: int) -> int:
     return min(max(backlog_files // BACKLOG_BATCHES, 1), MAX_FILES_PER_BATCH)
 
 
-def first_arrivals(rows: DataFrame, key: str) -> DataFrame:
-    """The stream with only the first row of each key, which must not be null.
+def first_arrivals(rows: DataFrame) -> DataFrame:
+    """The stream with each distinct row only in the batch that first has it; for update mode.
 
     In a stream ``dropDuplicates`` combines nothing before its shuffle, so one task would receive
-    all copies of a much repeated row. Each task therefore thins out its own copies first.
+    all copies of a much repeated row. An aggregate does, and knows batches by their times.
     """
-
-    def without_nearby_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(pc.index_in(batch[key].unique(), batch[key]))
-
-    return rows.mapInArrow(without_nearby_copies, rows.schema).dropDuplicates([key])
+    timed = rows.withColumn("_batch", F.current_timestamp())
+    seen = timed.groupBy(*rows.columns).agg((F.min("_batch") == F.max("_batch")).alias("_is_new"))
+    return seen.where("_is_new").drop("_is_new")
 
 
 def start_stream(
@@ -75,22 +73,25 @@ def start_stream(
     )
 
 
-@contextmanager
-def stream_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Change a setting for the streams that start within the block, which keep their own copy."""
-    before = spark.conf.get(key)
-    spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        spark.conf.set(key, before)
+def session_with(spark: SparkSession, changes: Mapping[str, str]) -> SparkSession:
+    """A session for one stream, with the caller's settings and some `changes` of its own."""
+    own = spark.newSession()
+    inherited = spark.conf.getAll.items() - own.conf.getAll.items()
+    for key, value in {**dict(inherited), **changes}.items():
+        own.conf.set(key, value)
+    return own
 
 
-def _copy_in_parts(rows: DataFrame, target: Location) -> Location:
+def _copy_in_parts(rows: DataFrame, original: Location, target: Location) -> Location:
     """Copy the rows only once, since a restarted stream must find the same files."""
-    copies = VersionedFolder(target)
+    copies, files = VersionedFolder(target), original.file_versions()
     if not copies.latest():
         parts = BACKLOG_BATCHES * max(rows.rdd.getNumPartitions(), 1)
-        with copies.publish() as folder:
+        with copies.publish(files=files) as folder:
             rows.repartition(parts).write.parquet(folder.path)
+    if copies.latest().facts.get("files") != files:
+        raise InputError(
+            f"{original.path} has changed since this stream first read it. Use a new output "
+            "folder, or deliver new rows as further files in a Parquet folder."
+        )
     return copies.latest().folder

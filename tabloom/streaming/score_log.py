@@ -14,14 +14,13 @@ from tabloom.functions.metrics import f1_of_counts
 from tabloom.functions.text import flag
 from tabloom.jobs import job
 from tabloom.operators.columns import column_names
-from tabloom.operators.joins import attach_columns
-from tabloom.operators.sizing import cached
+from tabloom.operators.joins import ready_for_joins
 from tabloom.plans.loans.logged_scores import DECISION_KEY, latest_scores, usable_scores
 from tabloom.plans.loans.networks import STRICT_THRESHOLD
 from tabloom.plans.loans.tables import ID, LABEL, SCORE_LOG, TRAIN_TABLE
-from tabloom.sources.storage import Location, chosen_or_scratch
+from tabloom.sources.storage import Location, chosen_or_scratch, scratch_location
 from tabloom.sources.versions import KeyedTable
-from tabloom.streaming.runner import first_arrivals, start_stream, stream_setting, table_stream
+from tabloom.streaming.runner import first_arrivals, session_with, start_stream, table_stream
 
 _DAY_KEY = ["model_name", "score_date"]
 _SECONDS_PER_DAY = 86_400
@@ -65,11 +64,13 @@ def stream_loan_daily_metrics(
 ) -> DataFrame:
     """Catch up on the score log, and return each model's volume and quality per UTC day.
 
-    Accuracy and F1 cover the applicants whose outcome is known, and are null without any.
+    Accuracy and F1 cover the applicants whose outcome is known, and are null without any. The
+    state is kept in RocksDB, so that the executors' disks limit it rather than their memory.
     """
     store = chosen_or_scratch(spark, output_dir, "stream_loan_daily_metrics")
     labels = TRAIN_TABLE.only([ID, LABEL]).read(spark, input_dir)
-    log = table_stream(spark, input_dir, SCORE_LOG, store)
+    own = session_with(spark, {"spark.sql.streaming.stateStore.providerClass": _ROCKSDB})
+    log = table_stream(own, input_dir, SCORE_LOG, store)
     start_daily_metrics(log, labels, store).awaitTermination()
     figures = ["row_count", "flagged_count", "labelled_count", "accuracy", "f1"]
     return daily_table(store).read().select(*_DAY_KEY, *figures)
@@ -85,34 +86,37 @@ def start_daily_metrics(
 ) -> StreamingQuery:
     """Add each batch's new log entries to `daily_table`.
 
-    To recognise repeats, the state holds the id of every entry. It is kept in RocksDB, so that it
-    is limited by the executors' disks rather than by their memory.
+    To recognise repeats, the state holds every entry. Only the batch moves to meet the labels, and
+    it is counted by applicant first, so that a much scored one is a few rows.
     """
     # Counting days from the epoch gives the UTC date in any session time zone.
     day = F.date_from_unix_date(F.floor(F.unix_seconds("scored_at") / _SECONDS_PER_DAY).cast("int"))
-    dated = usable_scores(log).withColumn("score_date", day).drop("scored_at")
-    entries = first_arrivals(dated, "score_id")
+    is_flagged = (F.col("logit") > 0).alias("is_flagged")
+    dated = usable_scores(log).withColumn("score_date", day)
+    entries = first_arrivals(dated.select("score_id", *_DAY_KEY, ID, is_flagged))
+    outcomes = ready_for_joins(labels, ID, scratch_location(store.spark, "labels").path)
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            daily_table(store).merge(_counts_per_entry(attach_columns(batch, labels, ID)), batch_id)
-
-    with stream_setting(log.sparkSession, "spark.sql.streaming.stateStore.providerClass", _ROCKSDB):
-        return start_stream(entries, store, add_batch, interval=interval)
-
-
-def _counts_per_entry(entries: DataFrame) -> DataFrame:
-    is_flagged, is_default = F.col("logit") > 0, F.col(LABEL) == 1
-    return entries.select(
-        *_DAY_KEY,
-        F.lit(1).alias("row_count"),
-        flag(is_flagged).alias("flagged_count"),
-        flag(is_default.isNotNull()).alias("labelled_count"),
-        flag(is_flagged == is_default).alias("correct_count"),
-        flag(is_default).alias("default_count"),
-        flag(is_flagged & is_default).alias("flagged_default_count"),
-        flag(is_flagged & is_default.isNotNull()).alias("flagged_labelled_count"),
-    )
+        daily_table(store).merge(labelled_counts(batch, outcomes), batch_id)
+
+    return start_stream(entries, store, add_batch, "update", interval)
+
+
+def labelled_counts(entries: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """What each applicant's log entries add to the counts of their model and day."""
+    is_flagged, is_default = F.col("is_flagged"), F.col(LABEL) == 1
+    cases = {
+        "row_count": F.lit(True),
+        "flagged_count": is_flagged,
+        "labelled_count": is_default.isNotNull(),
+        "correct_count": is_flagged == is_default,
+        "default_count": is_default,
+        "flagged_default_count": is_flagged & is_default,
+        "flagged_labelled_count": is_flagged & is_default.isNotNull(),
+    }
+    counted = entries.groupBy(*_DAY_KEY, ID, is_flagged).count().join(outcomes, ID, "left")
+    counts = ((flag(case) * F.col("count")).alias(name) for name, case in cases.items())
+    return counted.select(*_DAY_KEY, *counts)
 
 
 def _daily_figures(counts: DataFrame) -> DataFrame:

@@ -7,6 +7,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tabloom.errors import InputError
+from tabloom.operators import joins
 from tabloom.plans.loans.tables import SCORE_LOG
 from tabloom.sources.storage import Location
 from tabloom.sources.versions import StoredTable
@@ -14,7 +16,7 @@ from tabloom.streaming import fitted_statistics, fitted_statistics_sql, score_lo
 from tabloom.streaming.file_scoring import stream_loan_file_scoring
 from tabloom.streaming.file_scoring_sql import DELIVERY_DECISIONS
 from tabloom.streaming.runner import table_stream
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, physical_plan
 from tests.odd_tables import write_csv_files, write_in_parts
 
 
@@ -63,6 +65,36 @@ def test_crash_then_late_rows(spark, configure, odd_dir, tmp_path, job, source,
     assert_matches_sql(job(spark, input_dir, output_dir), statement, odd_dir)
 
 
+def test_a_single_file_that_changed_stops_the_next_run(spark, small_dir, tmp_path):
+    rows = pq.read_table(f"{small_dir}/loan_train.parquet")
+    folders = str(tmp_path), str(tmp_path / "out")
+    pq.write_table(rows[:500], tmp_path / "loan_train.parquet")
+    for _ in range(2):
+        first = fitted_statistics.stream_loan_scaler_statistics(spark, *folders).first()
+        assert first.value_count + first.missing_count == 500
+    pq.write_table(rows, tmp_path / "loan_train.parquet")
+    with pytest.raises(InputError, match="has changed"):
+        fitted_statistics.stream_loan_scaler_statistics(spark, *folders)
+
+
+def test_large_labels_are_stored_once_and_never_shuffled(spark, odd_dir, monkeypatch):
+    labelled_counts, plans = score_log.labelled_counts, []
+
+    def recorded(entries, outcomes):
+        counts = labelled_counts(entries, outcomes)
+        plans.append(physical_plan(counts))
+        return counts
+
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(score_log, "labelled_counts", recorded)
+    figures = score_log.stream_loan_daily_metrics(spark, odd_dir)
+    assert_matches_sql(figures, score_log_sql.DAILY_FIGURES, odd_dir)
+    assert len(plans) >= 3
+    for plan in plans:
+        exchanges = [node for node in plan.split("\n\n")[1:] if "Exchange" in node]
+        assert "Bucketed: true" in plan and not any("risk_flag" in node for node in exchanges)
+
+
 def test_a_running_stream_picks_up_new_files(spark, odd_dir, tmp_path, folder):
     rows = pq.read_table(f"{odd_dir}/loan_scores.parquet")
     arrivals = tmp_path / "loan_scores.parquet"
