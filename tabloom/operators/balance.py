@@ -5,10 +5,10 @@ from __future__ import annotations
 from collections.abc import Mapping
 from typing import Literal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabloom.functions.columns import as_column, literal_array, quoted
+from tabloom.functions.columns import as_column, quoted
 from tabloom.operators.columns import drop_unlabelled
 from tabloom.operators.sizing import collect_bounded
 
@@ -66,11 +66,14 @@ def class_weights(
     df: DataFrame, label: str, weighting: Weighting = "balanced", output: str = "weight"
 ) -> DataFrame:
     """Add each row's class weight, as the ``weightCol`` of MLlib estimators expects it."""
-    weights = weights_by_class(class_sizes(df, label), weighting)
-    by_class = F.map_from_arrays(
-        literal_array(weights, dict(df.dtypes)[label]), literal_array(weights.values(), "double")
-    )
-    return df.withColumn(output, F.try_element_at(by_class, as_column(label)))
+    return df.withColumn(output, row_weight(class_sizes(df, label), label, weighting))
+
+
+def row_weight(sizes: Mapping[int, int], label: str, weighting: Weighting) -> Column:
+    """The weight of a row, given the `class_sizes`; null if it has no label."""
+    weights = weights_by_class(sizes, weighting)
+    by_class = F.create_map(*(F.lit(part) for entry in weights.items() for part in entry))
+    return (F.try_element_at(by_class, as_column(label)) if weights else F.lit(None)).cast("double")
 
 
 def _class_counts(df: DataFrame, label: str) -> DataFrame:

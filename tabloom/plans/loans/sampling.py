@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tabloom.jobs import job
-from tabloom.operators.balance import class_weights
+from tabloom.operators.balance import class_sizes, row_weight
 from tabloom.operators.splits import sample_exact, stratified_split
 from tabloom.plans.loans.tables import ID, LABEL, TRAIN_TABLE
 
@@ -26,5 +26,9 @@ def loan_stratified_split(spark: SparkSession, input_dir: str) -> DataFrame:
 def loan_row_weights(spark: SparkSession, input_dir: str) -> DataFrame:
     """Give each applicant the weights that the logistic model and the trees train with."""
     applicants = TRAIN_TABLE.read(spark, input_dir).select(ID, LABEL)
-    balanced = class_weights(applicants, LABEL, "balanced", "balanced_weight")
-    return class_weights(balanced, LABEL, "positive", "imbalance_weight")
+    sizes = class_sizes(applicants, LABEL)
+    return applicants.select(
+        "*",
+        row_weight(sizes, LABEL, "balanced").alias("balanced_weight"),
+        row_weight(sizes, LABEL, "positive").alias("imbalance_weight"),
+    )
