@@ -72,3 +72,15 @@ def add_up(terms: Sequence[Column]) -> Column:
         return terms[0] if terms else F.lit(0)
     middle = len(terms) // 2
     return add_up(terms[:middle]) + add_up(terms[middle:])
+
+
+def count_below(ascending: Sequence[float], value: ColumnLike, element_type: str) -> Column:
+    """How many of the `ascending` numbers are less than the value, by binary search; 0 for null."""
+    numbers = literal_array(ascending, element_type)
+    strides = [2**bit for bit in reversed(range(len(ascending).bit_length()))]
+
+    def advance(below: Column, stride: Column) -> Column:
+        is_below = F.get(numbers, below + stride - 1) < as_column(value)
+        return F.when(is_below, below + stride).otherwise(below)
+
+    return F.aggregate(literal_array(strides, "int"), F.lit(0), advance)

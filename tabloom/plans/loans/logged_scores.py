@@ -28,6 +28,7 @@ from tabloom.plans.loans.tables import (
     TEST_TABLE,
     TRAIN_TABLE,
 )
+from tabloom.session import concurrently
 from tabloom.sources.csv import read_predictions, write_predictions
 from tabloom.sources.storage import chosen_or_scratch
 from tabloom.sources.tables import read_tables
@@ -70,7 +71,13 @@ def loan_confusion_matrix(spark: SparkSession, input_dir: str) -> DataFrame:
 @job
 def loan_roc_auc(spark: SparkSession, input_dir: str) -> DataFrame:
     """Compute each model's exact area under the ROC curve."""
-    return curves.roc_auc(_labelled_scores(spark, input_dir), LABEL, "logit", _BY_MODEL)
+    # The ranges are found in the log alone, so that the join with the labels runs only once.
+    scores, cuts = concurrently(
+        spark,
+        lambda: _labelled_scores(spark, input_dir),
+        lambda: curves.score_cuts(SCORE_LOG.read(spark, input_dir), "logit"),
+    )
+    return curves.roc_auc(scores, LABEL, "logit", _BY_MODEL, cuts)
 
 
 @job
@@ -116,8 +123,9 @@ def loan_decision_export(
 ) -> DataFrame:
     """Export each model's latest decisions on the test applicants as CSV, and read them back.
 
-    Every run publishes a version of ``decisions`` with one folder per model. It replaces the
-    earlier export as a whole, and only once all of its files are written.
+    Every run publishes a version of ``decisions`` with one folder per model. It takes the place of
+    the earlier export as a whole, once all of its files are written. Earlier versions are not
+    deleted: readers use the highest one that holds ``_COMMITTED.json``.
     """
     store = chosen_or_scratch(spark, output_dir, "loan_decision_export")
     log, applicants = read_tables(spark, input_dir, SCORE_LOG, TEST_TABLE)

@@ -65,3 +65,9 @@ def test_scans_read_only_the_needed_columns_and_rows(spark, small_dir):
     }
     plan = physical_plan(trip_top_spending_levels(spark, small_dir))
     assert "PushedFilters: [IsNotNull(spend_category)]" in plan and "trip_id" not in plan
+
+
+def test_the_exact_area_shuffles_the_scored_rows_once(spark, small_dir):
+    nodes = physical_plan(loan_roc_auc(spark, small_dir)).split("\n\n")[1:]
+    first_sum = next(at for at, node in enumerate(nodes) if "partial_sum(wins" in node)
+    assert sum(") Exchange" in node for node in nodes[:first_sum]) == 1
