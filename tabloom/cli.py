@@ -1,4 +1,4 @@
-"""The command line: list the jobs, run one, or score new rows with a saved pipeline."""
+"""The command line: list the jobs, run one, or predict and back-test with a saved pipeline."""
 
 from __future__ import annotations
 
@@ -14,7 +14,7 @@ from pyspark.sql import SparkSession
 
 from tabloom.errors import InputError, SizeLimitError
 from tabloom.jobs import all_jobs
-from tabloom.plans.rescoring import TASKS, predict_with_saved_pipeline
+from tabloom.plans.rescoring import TASKS, back_test_saved_pipeline, predict_with_saved_pipeline
 from tabloom.session import build_session
 from tabloom.sources.storage import Location
 from tabloom.sources.versions import StoredTable
@@ -35,9 +35,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         if arguments.command == "run":
             _run_job(spark, arguments)
         else:
-            predict_with_saved_pipeline(
-                spark, TASKS[arguments.task], arguments.model, arguments.input, arguments.output
-            )
+            _use_saved_pipeline(spark, arguments)
     except (InputError, SizeLimitError) as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
@@ -59,6 +57,14 @@ def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> None:
     result.read().show()
 
 
+def _use_saved_pipeline(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    given = spark, TASKS[arguments.task], arguments.model, arguments.input, arguments.output
+    if arguments.command == "predict":
+        predict_with_saved_pipeline(*given)
+    else:
+        back_test_saved_pipeline(*given).show()
+
+
 def _changed(settings: Any, assignments: Sequence[str]) -> Any:
     """The settings with some of their plain values replaced, each given as ``name=value``."""
     readers = {int: int, float: float, str: str, bool: {"true": True, "false": False}.__getitem__}
@@ -88,10 +94,14 @@ def _parser() -> argparse.ArgumentParser:
         help="change a setting of a training job, such as epochs=5; may be repeated",
     )
     predict = commands.add_parser("predict", help="predict a test table with a saved pipeline")
-    predict.add_argument("task", choices=list(TASKS))
-    predict.add_argument("--model", required=True, help="the 'model' folder of a training job")
+    back_test = commands.add_parser("back-test", help="judge a saved pipeline on labelled rows")
+    back_test.add_argument("--input", required=True, help="a labelled Parquet table")
     for command in (run, predict):
         command.add_argument("--input", required=True, help="the folder of the input tables")
+    for command in (predict, back_test):
+        command.add_argument("task", choices=list(TASKS))
+        command.add_argument("--model", required=True, help="the 'model' folder of a training job")
+    for command in (run, predict, back_test):
         command.add_argument("--output", required=True, help="the folder to write to")
         command.add_argument("--master", help="a Spark master, unless spark-submit gives one")
     return parser

@@ -1,48 +1,94 @@
-"""Predicting new rows with the pipeline that any of the training jobs has saved."""
+"""Predicting and back-testing with the pipeline that any of the training jobs has saved."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tabloom.errors import InputError
 from tabloom.features.persistence import load_pipeline
 from tabloom.features.stages import Screen
+from tabloom.functions.metrics import error_percent
+from tabloom.operators.columns import drop_unlabelled
+from tabloom.operators.evaluation import classification_report, confusion_matrix
 from tabloom.operators.sizing import spread
 from tabloom.plans.loans import tables as loans
 from tabloom.plans.trips import tables as trips
 from tabloom.session import keep_generated_code_compilable
-from tabloom.sources.csv import read_predictions, write_predictions
+from tabloom.sources.csv import write_predictions
 from tabloom.sources.outputs import JobOutput
 from tabloom.sources.storage import Location
 from tabloom.sources.tables import Table
 
+_SCORE_COLUMNS = ("margin", "logit", "logits", "probability")
+
 
 class Task(NamedTuple):
-    """The table to predict, and the header of its prediction file."""
+    """The table to predict, the header of its prediction file, and its labelled counterpart."""
 
     table: Table
     header: dict[str, str]
+    labelled_table: Table
+    label: str
+    classes: Sequence[int]
 
 
 TASKS = {
-    "loan": Task(loans.TEST_TABLE, loans.PREDICTION_HEADER),
-    "trip": Task(trips.TEST_TABLE, trips.PREDICTION_HEADER),
+    name: Task(it.TEST_TABLE, it.PREDICTION_HEADER, it.TRAIN_TABLE, it.LABEL, it.CLASSES)
+    for name, it in (("loan", loans), ("trip", trips))
 }
 
 
 def predict_with_saved_pipeline(
     spark: SparkSession, task: Task, model_dir: str, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write ``predictions`` for the task's test table and return them. Needs no training table.
+    """Write ``scores`` and ``predictions`` for the task's test table, and return the scores.
 
-    If the training job set rows with invalid Yes/No text aside, they go to ``quarantine`` here too.
+    Needs no training table. If the training job set rows with invalid Yes/No text aside, they go to
+    ``quarantine`` here too.
     """
-    keep_generated_code_compilable(spark)
     output = JobOutput.create(spark, output_dir, "predictions")
-    pipeline, rows = load_pipeline(Location(spark, model_dir)), task.table.read(spark, input_dir)
+    scored = _score(model_dir, task.table.read(spark, input_dir), output)
+    id_column, predicted = task.header
+    scores = [name for name in _SCORE_COLUMNS if name in scored.columns]
+    scored = output.table("scores", scored.select(id_column, *scores, predicted))
+    write_predictions(scored, output.predictions, task.header)
+    return scored
+
+
+def back_test_saved_pipeline(
+    spark: SparkSession, task: Task, model_dir: str, table_path: str, output_dir: str | None = None
+) -> DataFrame:
+    """The classification report of a saved pipeline on any labelled Parquet table of the task.
+
+    Fits nothing, and also writes the error percent and the confusion matrix under ``reports``.
+    """
+    output = JobOutput.create(spark, output_dir, "back-test")
+    if not Location(spark, table_path).exists():
+        raise InputError(f"There is no labelled table at {table_path}.")
+    rows = task.labelled_table.conform(spark.read.parquet(table_path), table_path)
+    return back_test(task, model_dir, rows, output)
+
+
+def back_test(
+    task: Task, model_dir: str, rows: DataFrame, output: JobOutput, by: Sequence[str] = ()
+) -> DataFrame:
+    """`back_test_saved_pipeline` for rows at hand, as a whole or per group of `by`."""
+    compared = task.label, "predicted"
+    scored = _score(model_dir, drop_unlabelled(rows, task.label), output)
+    scored = output.table("scores", scored.select(*by, task.label, *task.header))
+    output.reports(
+        error_percent=lambda: scored.groupBy(*by).agg(error_percent(*compared).alias("percent")),
+        confusion_matrix=lambda: confusion_matrix(scored, *compared, task.classes, by),
+    )
+    return classification_report(scored, *compared, task.classes, by)
+
+
+def _score(model_dir: str, rows: DataFrame, output: JobOutput) -> DataFrame:
+    keep_generated_code_compilable(rows.sparkSession)
+    pipeline = load_pipeline(Location(rows.sparkSession, model_dir))
     if isinstance(pipeline.stages[0], Screen):
         output.quarantine(pipeline.stages[0].rejected(rows))
-    scored = pipeline.transform(spread(rows))
-    write_predictions(scored, output.predictions, task.header)
-    return read_predictions(output.predictions, task.header)
+    return pipeline.transform(spread(rows))

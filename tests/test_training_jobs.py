@@ -1,25 +1,46 @@
 """The training jobs end to end, with their full settings: quality, files and saved models."""
 
 import json
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tabloom.plans.loans import comparison as loan_comparison
-from tabloom.plans.loans import linear_jobs, saved_models, tree_job
+from tabloom.plans.loans import linear_jobs, reloaded_models, saved_models, tree_job
 from tabloom.plans.loans import network_jobs as loan_networks
+from tabloom.plans.loans.corrections_sql import CORRECTED_APPLICANTS
 from tabloom.plans.loans.features_sql import FULL_FEATURES, PREPROCESSING_STATE
 from tabloom.plans.loans.recipes import DERIVED
 from tabloom.plans.loans.saved_models_sql import margins
 from tabloom.plans.loans.tables import MEASURES, YES_NO
-from tabloom.plans.rescoring import TASKS, predict_with_saved_pipeline
+from tabloom.plans.rescoring import TASKS, back_test_saved_pipeline, predict_with_saved_pipeline
 from tabloom.plans.trips import comparison as trip_comparison
+from tabloom.plans.trips import holdout, networks, resumable_training
 from tabloom.plans.trips import network_jobs as trip_networks
-from tabloom.plans.trips import resumable_training
-from tests.comparison import class_f1, pairwise_auc, read_csv_folder, run_sql
+from tabloom.plans.trips.tables import draw_held_out, read_labelled
+from tests.comparison import (
+    assert_same_table,
+    class_f1,
+    pairwise_auc,
+    read_csv_folder,
+    run_sql,
+    values,
+)
+
+pytestmark = [pytest.mark.slow, pytest.mark.usefixtures("tree_runs")]
 
-pytestmark = pytest.mark.slow
+
+@pytest.fixture(scope="module")
+def tree_runs(spark, medium_dir, tmp_path_factory):
+    """The two jobs that grow 500 trees. They mostly wait, so they run beside the other tests."""
+    output = tmp_path_factory.mktemp("trees")
+    with ThreadPoolExecutor() as pool:
+        job = pool.submit(tree_job.loan_boosted_trees_job, spark, medium_dir, str(output))
+        yield output, job, pool.submit(loan_comparison.loan_model_comparison, spark, medium_dir)
 
 
 def report(output, name):
@@ -34,7 +55,7 @@ def assert_file_and_saved_model_agree(spark, task_name, scored, input_dir, outpu
     assert list(written) == list(task.header.values())
     assert sorted(written.itertuples(index=False)) == expected
     again = predict_with_saved_pipeline(spark, task, str(output / "model"), input_dir)
-    assert sorted(again.collect()) == expected
+    assert sorted(again.select(*task.header).collect()) == expected
 
 
 @pytest.fixture(scope="module")
@@ -82,6 +103,37 @@ def test_linear_jobs_predict_from_the_minimum(
     assert_file_and_saved_model_agree(spark, "loan", scored, odd_dir, tmp_path)
 
 
+def test_reloaded_models_score_as_the_training_jobs_did(spark, odd_dir, tmp_path):
+    scored = reloaded_models.loan_reloaded_model_scoring(spark, odd_dir, str(tmp_path))
+    assert scored.columns == ["model_name", "profile_id", "margin", "probability", "predicted"]
+    for name, job in (("logistic", linear_jobs.loan_logistic_job), ("svm", linear_jobs.loan_svm_job)):
+        trained, own = job(spark, odd_dir), scored.where(F.col("model_name") == name)
+        assert_same_table(own.select(*trained.columns).toArrow(), trained.toArrow())
+        written = read_csv_folder(tmp_path / name / "scoring/predictions").itertuples(index=False)
+        assert sorted(written) == sorted(own.select("profile_id", "predicted").collect())
+
+
+def test_back_tests_agree_with_their_reports(spark, odd_dir, tmp_path):
+    entries = reloaded_models.loan_reloaded_model_report(spark, odd_dir, str(tmp_path))
+    known = len(pd.read_parquet(f"{odd_dir}/loan_train.parquet"))
+    sizes = {"train": known, "new": len(run_sql(CORRECTED_APPLICANTS, odd_dir)) - known}
+    assert entries.count() == 2 * 2 * 5
+    for row in entries.where("entry = 'accuracy'").collect():
+        reports = tmp_path / row.model_name / "reports"
+        cells, errors = (
+            read_csv_folder(reports / name).query(f"cohort == '{row.cohort}'")
+            for name in ("confusion_matrix", "error_percent")
+        )
+        assert row.support == cells.row_count.sum() == sizes[row.cohort]
+        correct = cells.query("risk_flag == predicted").row_count.sum()
+        assert [correct / row.support, 1 - errors.percent.item() / 100] == pytest.approx([row.f1] * 2)
+
+    paths = str(tmp_path / "svm/model"), f"{odd_dir}/loan_train.parquet"
+    alone = back_test_saved_pipeline(spark, TASKS["loan"], *paths)
+    within = entries.where("model_name = 'svm' AND cohort = 'train'").select(*alone.columns)
+    assert_same_table(alone.toArrow(), within.toArrow())
+
+
 def test_logistic_model_finds_defaults_it_has_not_seen(spark, medium_dir):
     classes = linear_jobs.loan_holdout_report(spark, medium_dir).toPandas()
     assert classes.support.sum() == classes.predicted_count.sum() == 2000
@@ -103,31 +155,6 @@ def test_validation_reports_describe_the_returned_rows(spark, small_dir, tmp_pat
         assert sorted(written.ProfileID) == sorted(sample.profile_id)
 
 
-def test_tree_job_fits_its_rows_and_quarantines_the_rest(spark, medium_dir, tmp_path):
-    scored = tree_job.loan_boosted_trees_job(spark, medium_dir, str(tmp_path)).toPandas()
-    train = scored[scored.split == "train"]
-    assert pairwise_auc(train.risk_flag, train.probability) > 0.78
-    logistic = linear_jobs.loan_logistic_job(spark, medium_dir).toPandas()
-    both = scored.merge(logistic, on="profile_id")
-    assert both.probability_x.rank().corr(both.probability_y.rank()) > 0.5
-
-    weight = report(tmp_path, "class_weight")["positive_weight"]
-    assert weight == pytest.approx(1 / train.risk_flag.mean() - 1)
-    inputs = [f"{medium_dir}/loan_{split}.parquet" for split in ("train", "test")]
-    total = sum(len(pd.read_parquet(path)) for path in inputs)
-    assert len(scored) + len(pd.read_parquet(tmp_path / "quarantine")) == total > len(scored)
-    assert_file_and_saved_model_agree(spark, "loan", scored, medium_dir, tmp_path)
-
-
-def test_all_model_families_beat_chance_on_the_same_applicants(spark, medium_dir):
-    models = loan_comparison.loan_model_comparison(spark, medium_dir).toPandas()
-    assert (models.positives + models.negatives == 2000).all()
-    floors = {"logistic": 0.68, "svm": 0.68, "trees": 0.62, "network": 0.68}
-    assert len(models) == 4 and (models.auc > models.model_name.map(floors)).all()
-    correct = models.true_positives + models.negatives - models.false_positives
-    np.testing.assert_allclose(models.accuracy, correct / 2000)
-
-
 def run_loan_network(job, spark, input_dir, output, threshold=None):
     scored = job(spark, input_dir, str(output)).toPandas()
     held_out = scored[scored.held_out]
@@ -164,6 +191,13 @@ def test_early_stopping_returns_the_lowest_loss(spark, medium_dir, tmp_path, job
     lowest = min(epoch["held_out_loss"] for epoch in report(tmp_path, "history"))
     assert weighted_loss(held_out) == pytest.approx(lowest, rel=1e-4)
     assert scored.probability.mean() > 2 * scored.risk_flag.mean()
+    if job is loan_networks.loan_network_weighted_job:
+        *earlier, fifth = report(tmp_path, "warm_up_history")
+        quality, best = report(tmp_path, "warm_up_quality"), report(tmp_path, "warm_up_threshold")
+        assert len(earlier) == 4 and quality["auc"] > 0.68
+        assert quality["f1"] == pytest.approx(fifth["held_out_f1"])
+        assert quality["accuracy"] == pytest.approx(fifth["held_out_accuracy"])
+        assert round(100 * best["threshold"]) in range(10, 91, 5) and best["f1"] >= quality["f1"]
 
 
 def test_wide_network_writes_its_test_predictions(spark, medium_dir, tmp_path):
@@ -196,6 +230,7 @@ def test_history_obeys_the_stopping_and_halving_rules(spark, odd_dir, tmp_path):
         last_gain, flat = (loss, 0) if loss < 0.9999 * last_gain else (last_gain, flat + 1)
         if flat == 4:
             rate, flat = rate / 2, 0
+    assert epochs[-1].train_loss < epochs[0].train_loss
     assert unimproved == 6 or len(epochs) == 40
     assert [epoch.held_out_loss for epoch in epochs if epoch.is_best] == [lowest]
     assert len(list(tmp_path.glob("best_weights/v*"))) == sum(epoch.improved for epoch in epochs)
@@ -230,10 +265,49 @@ def test_recipes_are_compared_on_the_same_trips(spark, odd_dir):
     assert recipes.feature_count["engineered"] == recipes.feature_count["target"] + 4
 
 
+def test_every_compared_recipe_reaches_its_floor(spark, medium_dir):
+    compared = trip_comparison.trip_recipe_comparison(spark, medium_dir).collect()
+    assert [row.recipe for row in compared] == ["labels", "one_hot", "target", "engineered"]
+    assert all(row.weighted_f1 > (0.55 if row.recipe == "labels" else 0.65) for row in compared)
+
+
+def test_the_leak_free_report_counts_distinct_trips(spark, medium_dir):
+    classes = holdout.trip_holdout_report(spark, medium_dir).toPandas()
+    trips = read_labelled(spark, medium_dir).select("trip_id").distinct().count()
+    held_out = -(-trips // 5)
+    assert len(classes) == 6
+    for _, own in classes.groupby("recipe"):
+        assert own.support.sum() == own.predicted_count.sum() == held_out
+        assert own.fit_count.sum() == (trips - held_out) * 4 // 5
+        np.testing.assert_allclose(own.weighted_f1, np.average(own.f1, weights=own.support))
+        assert own.weighted_f1.min() > 0.65
+
+
+def test_held_out_trips_shape_nothing_that_is_fitted(spark, small_dir, tmp_path, monkeypatch):
+    trips = read_labelled(spark, small_dir)
+    is_drawn = F.col("trip_id").isin(values(trips.where(draw_held_out(trips)), "trip_id"))
+    changes = {"spend_category": 2, "country": "Elsewhere", "num_males": 99.0}
+    altered = {name: F.when(is_drawn, new).otherwise(F.col(name)) for name, new in changes.items()}
+    for name in ("TARGET", "ENGINEERED"):
+        monkeypatch.setattr(networks, name, replace(getattr(networks, name), epochs=3))
+
+    def saved_files(name, table):
+        draws = iter([lambda _: is_drawn, draw_held_out])
+        monkeypatch.setattr(holdout, "read_labelled", lambda *_: table)
+        monkeypatch.setattr(holdout, "draw_held_out", lambda rows: next(draws)(rows))
+        holdout.trip_holdout_report(spark, small_dir, str(tmp_path / name))
+        paths = sorted((tmp_path / name).glob("*/model/**/*"))
+        return [path.read_bytes() for path in paths if path.suffix in (".json", ".npy")]
+
+    original = saved_files("original", trips)
+    assert len(original) == 4 and saved_files("altered", trips.withColumns(altered)) == original
+
+
 def test_resumed_training_equals_an_unbroken_run(spark, small_dir, folder):
     output = (folder / "resumed").path
     resumed = resumable_training.trip_training_resume(spark, small_dir, output).collect()
     assert [epoch.attempt for epoch in resumed] == [1] * 10 + [2] * 15
+    assert max(resumed[10].train_loss, resumed[24].train_loss) < resumed[0].train_loss
     unbroken = resumable_training.continue_training(spark, small_dir, folder / "unbroken")
     for name in ("train_loss", "held_out_loss"):
         expected = [epoch[name] for epoch in unbroken.history]
@@ -245,3 +319,30 @@ def test_resumed_training_equals_an_unbroken_run(spark, small_dir, folder):
     model, scored_dir = f"{output}/model/v000000001", (folder / "scored").path
     predicted = predict_with_saved_pipeline(spark, TASKS["trip"], model, small_dir, scored_dir)
     assert predicted.count() + len(pd.read_parquet(f"{scored_dir}/quarantine")) == 300
+
+
+def test_tree_job_fits_its_rows_and_quarantines_the_rest(spark, medium_dir, tree_runs):
+    output, job, _ = tree_runs
+    scored = job.result().toPandas()
+    train = scored[scored.split == "train"]
+    assert pairwise_auc(train.risk_flag, train.probability) > 0.78
+    logistic = linear_jobs.loan_logistic_job(spark, medium_dir).toPandas()
+    both = scored.merge(logistic, on="profile_id")
+    assert both.probability_x.rank().corr(both.probability_y.rank()) > 0.5
+
+    weight = report(output, "class_weight")["positive_weight"]
+    assert weight == pytest.approx(1 / train.risk_flag.mean() - 1)
+    inputs = [f"{medium_dir}/loan_{split}.parquet" for split in ("train", "test")]
+    total = sum(len(pd.read_parquet(path)) for path in inputs)
+    assert len(scored) + len(pd.read_parquet(output / "quarantine")) == total > len(scored)
+    assert_file_and_saved_model_agree(spark, "loan", scored, medium_dir, output)
+
+
+def test_all_model_families_beat_chance_on_the_same_applicants(tree_runs):
+    *_, comparison = tree_runs
+    models = comparison.result().toPandas()
+    assert (models.positives + models.negatives == 2000).all()
+    floors = {"logistic": 0.68, "svm": 0.68, "trees": 0.62, "network": 0.68}
+    assert len(models) == 4 and (models.auc > models.model_name.map(floors)).all()
+    correct = models.true_positives + models.negatives - models.false_positives
+    np.testing.assert_allclose(models.accuracy, correct / 2000)
