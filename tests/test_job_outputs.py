@@ -3,12 +3,14 @@
 import pandas as pd
 import pytest
 
+from tabloom.plans.ingestion import trip_csv_ingest
 from tabloom.plans.loans.exploration import loan_profile_job
 from tabloom.plans.loans.features import loan_features_trees
 from tabloom.plans.loans.linear_jobs import loan_svm_job
 from tabloom.plans.loans.tables import MEASURES
 from tabloom.plans.trips.encodings import trip_cleaning
 from tabloom.plans.trips.exploration import trip_profile_job
+from tabloom.plans.trips.network_jobs import trip_saved_network_job
 from tests.comparison import read_csv_folder
 
 
@@ -50,3 +52,19 @@ def test_svm_job_profiles_the_training_rows_only(spark, small_dir, tmp_path):
     assert len(reports["correlations"]) == len(MEASURES) ** 2
     by_column = reports["label_counts"].groupby("column_name").row_count.sum()
     assert by_column.to_dict() == train[by_column.index].count().to_dict()
+
+
+def test_each_trip_line_is_either_ingested_or_quarantined(spark, odd_dir, tmp_path):
+    ingested = trip_csv_ingest(spark, odd_dir, str(tmp_path)).count()
+    lines = pd.read_parquet(f"{odd_dir}/trip_csv_lines.parquet").set_index("line_id")
+    rejected = pd.read_parquet(tmp_path / "quarantine")
+    assert ingested + len(rejected) == ((lines.line_no > 1) & (lines.line_text != "")).sum()
+    assert len(rejected) > 0 and rejected.reason.notna().all()
+    assert list(rejected.line_text) == list(lines.line_text[rejected.line_id])
+
+
+def test_the_imported_network_writes_what_it_returns(spark, small_dir, tmp_path):
+    scored = trip_saved_network_job(spark, small_dir, str(tmp_path)).select("trip_id", "predicted")
+    written = read_csv_folder(tmp_path / "predictions")
+    assert list(written) == ["trip_id", "spend_category"]
+    assert sorted(written.itertuples(index=False)) == sorted(scored.collect())
