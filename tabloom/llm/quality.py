@@ -9,7 +9,6 @@ calibrated log-odds are combined into one score.
 from __future__ import annotations
 
 import logging
-import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -17,20 +16,14 @@ from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabloom.functions.columns import literal_array
-from tabloom.llm.learning import (
-    Logistic,
-    drawing_rate,
-    fit_logistic,
-    labelled_sample,
-    sigmoid,
-    uniform_draw,
-)
+from tabloom.llm.learning import Logistic, fit_logistic, labelled_sample, sigmoid, uniform_draw
 from tabloom.llm.quality_views import CONTENT_WIDTH, METADATA_WIDTH, content_view, metadata_view
 from tabloom.llm.tasks import Record, map_rows, per_row, utf8
+from tabloom.operators.sizing import collect_bounded
 from tabloom.sources.storage import work_tables
 
 logger = logging.getLogger(__name__)
@@ -42,9 +35,9 @@ _PENALTY = 0.01
 
 @dataclass(frozen=True)
 class CoTrainingSettings:
-    """The fit sees up to `max_labelled` labelled documents, and `pseudo_labels` per view and round.
+    """The fit sees up to `max_labelled` labelled documents.
 
-    A view only passes on verdicts of which it is at least `confidence` sure.
+    In each round a view passes on about `pseudo_labels` verdicts that it is `confidence` sure of.
     """
 
     max_labelled: int = 10_000
@@ -179,15 +172,12 @@ def _confident_verdicts(
     kind = 2 * F.col("teacher") + F.col("label")
     counts = dict(verdicts.groupBy(kind).count().collect())
     shares = (1 - good_share, good_share) * len(VIEWS)
-    quotas = [math.ceil(settings.pseudo_labels * share) for share in shares]
-    rates = [drawing_rate(quota, counts.get(number, 0)) for number, quota in enumerate(quotas)]
-
-    draw = uniform_draw("key", "teacher", F.lit(round_no))
-    drawn = verdicts.where(draw < literal_array(rates, "double")[kind])
-    place = F.row_number().over(Window.partitionBy("teacher", "label").orderBy(draw))
-    chosen = _distinct_texts(drawn, "teacher", "label").withColumn("place", place)
-    table = chosen.where(F.col("place") <= literal_array(quotas, "int")[kind]).toArrow()
-    return table.sort_by("key").to_pylist()
+    rates = [settings.pseudo_labels * share / counts.get(no, 1) for no, share in enumerate(shares)]
+
+    is_drawn = uniform_draw("key", "teacher", F.lit(round_no)) < literal_array(rates, "double")[kind]
+    drawn = _distinct_texts(verdicts.where(is_drawn), "teacher", "label")
+    rows = collect_bounded(drawn, 4 * settings.pseudo_labels + 100, "pseudo-labels")
+    return [row.asDict() for row in sorted(rows)]
 
 
 def _verdicts(
