@@ -41,8 +41,8 @@ def format_conversations(
     """Flatten rows of ``conv_id``, ``turn``, ``role`` and ``parts`` (see `PARTS`) into records.
 
     A record has the formatted ``text``, its ``loss_spans``, its ``attachments`` in the order of
-    their placeholders, and ``n_tokens`` with every placeholder expanded. A conversation of more than
-    `record_turns` turns becomes ``n_segments`` records, which are formatted in different tasks.
+    their placeholders, and ``n_tokens`` with every placeholder expanded. A conversation of more
+    than `record_turns` turns becomes ``n_segments`` records, formatted in different tasks.
 
     Null roles, texts and part lists are empty, and texts are never cut. Turns without a number come
     last, and equal numbers are ordered by role and content. Repeated rows are repeated turns. Rows
@@ -62,9 +62,10 @@ def format_conversations(
 
 
 def _with_segments(rows: DataFrame, record_turns: int) -> DataFrame:
-    """Add ``segment`` and ``n_segments``. Only the turns of long conversations have to be ranked."""
-    sizes = rows.groupBy("conversation").agg(F.ceil(F.count("*") / record_turns).alias("n_segments"))
-    long = scratch_location(rows.sparkSession, "long-chats").write_table(sizes.where("n_segments > 1"))
+    """Add ``segment`` and ``n_segments``. Only the turns of long conversations are ranked."""
+    segments = F.ceil(F.count("*") / record_turns).alias("n_segments")
+    long = rows.groupBy("conversation").agg(segments).where("n_segments > 1")
+    long = scratch_location(rows.sparkSession, "long-chats").write_table(long)
     whole = {"n_segments": F.lit(1), "segment": F.lit(0)}
     if long.isEmpty():
         return rows.withColumns(whole)

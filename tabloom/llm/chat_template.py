@@ -23,7 +23,7 @@ _TURN = re.compile(rf"{re.escape(TURN_START)}([^\n]*)\n(.*?){re.escape(TURN_END)
 
 @dataclass(frozen=True)
 class ChatSettings:
-    """How many tokens attachments expand to, whose texts are learnt, and how long a record may be."""
+    """What attachments expand to in tokens, whose texts are learnt, and how long records get."""
 
     image_patch: int = 28
     max_image_side: int = 1344

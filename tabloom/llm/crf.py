@@ -16,14 +16,16 @@ _MAX_EMISSION = 60.0
 
 
 class Marginals(NamedTuple):
-    """The chance that each token is inside, the expected transition counts, and the log partition."""
+    """Each token's chance to be inside, the expected transition counts, and the log partition."""
 
     inside: np.ndarray
     transitions: np.ndarray
     log_partition: float
 
 
-def forward_backward(emissions: np.ndarray, transitions: np.ndarray, starts: np.ndarray) -> Marginals:
+def forward_backward(
+    emissions: np.ndarray, transitions: np.ndarray, starts: np.ndarray
+) -> Marginals:
     """Exact marginals from each token's score for being inside and a 2 x 2 matrix of tag scores.
 
     `starts` holds the position of the first token of every text that has one.

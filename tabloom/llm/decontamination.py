@@ -36,7 +36,7 @@ _HITS = f"struct<n_words: bigint, spans: {_SPANS}, item_ids: array<string>>"
 
 @dataclass(frozen=True)
 class BenchmarkSettings:
-    """Runs of `window_words` are sought, in each of the items' `fields` such as question and answer.
+    """Runs of `window_words` are sought from each of an item's `fields`, say question and answer.
 
     An automaton takes about 400 times the memory of its text. A benchmark of more than
     `automaton_bytes` is therefore scanned for in parts of that size, with the same result.
@@ -86,7 +86,8 @@ def _with_hits(docs: DataFrame, items: DataFrame, settings: BenchmarkSettings) -
     by_text = further.groupBy("digest").agg(
         *(F.flatten(F.collect_list(name)).alias(name) for name in ("spans", "item_ids"))
     )
-    joined = found.join(checkpointed(by_text), text_digest(F.col("row.text")) == F.col("digest"), "left")
+    is_same_text = text_digest(F.col("row.text")) == F.col("digest")
+    joined = found.join(checkpointed(by_text), is_same_text, "left")
     spans, item_ids = (
         F.sort_array(F.array_union(f"hits.{name}", F.coalesce(name, F.array())))
         for name in ("spans", "item_ids")

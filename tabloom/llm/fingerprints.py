@@ -50,8 +50,8 @@ def compare_versions(docs: DataFrame, *versions: str) -> DataFrame:
     them, and the ``likeness``: the share of all their paragraphs that both have.
 
     Null and empty texts have no paragraphs, and two of them a likeness of 1. Texts count whole.
-    Rows are compared one by one, so repeats, null ids and an empty table need no care. Other columns
-    pass through.
+    Repeated rows and rows without an id each get their result. An empty table gives no rows; other
+    columns pass through.
     """
     numbers = {name: number for number, name in enumerate(["text", *versions])}
     digests = (paragraph_digests(name).alias(f"d{n}") for name, n in numbers.items())
@@ -68,8 +68,9 @@ def compare_versions(docs: DataFrame, *versions: str) -> DataFrame:
 
 def paragraph_digests(text: ColumnLike) -> Column:
     """The distinct 64-bit digests of a text's paragraphs: its non-blank lines, trimmed."""
-    lines = F.transform(F.split(text_or_empty(text), "\n"), lambda line: F.btrim(line, F.lit(" \t\r")))
-    return F.array_distinct(F.transform(F.array_remove(lines, ""), lambda line: F.xxhash64(line)))
+    lines = F.split(text_or_empty(text), "\n")
+    trimmed = F.array_remove(F.transform(lines, lambda line: F.btrim(line, F.lit(" \t\r"))), "")
+    return F.array_distinct(F.transform(trimmed, lambda line: F.xxhash64(line)))
 
 
 def sketch(digests: Column, width: Column | int = FINGERPRINT_WIDTH) -> Column:
@@ -84,7 +85,7 @@ def subtract(ours: Column, theirs: Column) -> Column:
 
 
 def peel(difference: Column, width: Column | int = FINGERPRINT_WIDTH) -> Column:
-    """From a subtracted sketch, the digests ``removed`` and ``added``, and if that is ``complete``."""
+    """The digests ``removed`` and ``added`` in a difference, and whether that is ``complete``."""
 
     def state(cells: Column, found: Column) -> Column:
         return _let(
@@ -98,7 +99,8 @@ def peel(difference: Column, width: Column | int = FINGERPRINT_WIDTH) -> Column:
 
     def peel_once(now: Column, _: Column) -> Column:
         rest = subtract(now.cells, _scatter(now.pure, F.lit(width)))
-        return F.when(F.size(now.pure) == 0, now).otherwise(state(rest, F.concat(now.found, now.pure)))
+        after = state(rest, F.concat(now.found, now.pure))
+        return F.when(F.size(now.pure) == 0, now).otherwise(after)
 
     def outcome(last: Column) -> Column:
         return F.struct(
@@ -122,7 +124,7 @@ def to_fingerprint(cells: ColumnLike) -> Column:
 
 
 def from_fingerprint(fingerprint: ColumnLike) -> Column:
-    """The sketch that `to_fingerprint` spelt, so that stored versions compare without their texts."""
+    """The sketch that `to_fingerprint` spelt, so that stored versions compare without texts."""
 
     def read(cell: Column) -> Column:
         n, digest, check = (
@@ -143,7 +145,8 @@ def _reconcile(ours: Column, our_sketch: Column, theirs: Column, their_sketch: C
 
     def retry(last: Column, failures: Column) -> Column:
         def wider(width: Column) -> Column:
-            return attempt(failures + 1, subtract(sketch(ours, width), sketch(theirs, width)), width)
+            difference = subtract(sketch(ours, width), sketch(theirs, width))
+            return attempt(failures + 1, difference, width)
 
         width = (FINGERPRINT_WIDTH * F.pow(GROWTH, failures)).cast("int")
         return F.when(last.peeled.complete, last).otherwise(_let(width, wider))
@@ -172,9 +175,8 @@ def _scatter(entries: Column, width: Column) -> Column:
     """
 
     def placements(entry: Column, position: Column) -> Column:
-        cells = (
-            row * width + F.pmod(F.xxhash64(entry.digest, width + row), width) for row in range(ROWS)
-        )
+        hashes = (F.xxhash64(entry.digest, width + row) for row in range(ROWS))
+        cells = (row * width + F.pmod(value, width) for row, value in enumerate(hashes))
         return F.array(*(F.shiftleft(cell, 32) + position + 1 for cell in cells))
 
     def sums(entries: Column, placed: Column, starts: Column) -> Column:

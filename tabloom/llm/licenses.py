@@ -31,7 +31,7 @@ _OTHER = "-"
 
 @dataclass(frozen=True)
 class Catalogue:
-    """Known sentences by identifier, the rules over them, and words of which each sentence has one."""
+    """Known sentences by identifier, the rules over them, and words that each must have one of."""
 
     sentences: Mapping[str, str] = field(default_factory=license_rules.SENTENCES.copy)
     rules: Sequence[Rule] = license_rules.RULES
@@ -51,7 +51,8 @@ def scan_licenses(docs: DataFrame, catalogue: Catalogue = Catalogue()) -> DataFr
 
     Texts are scanned whole. Null and empty ones, like any without a notice, have no licences and
     the category ``none``. Repeated rows and rows without an id each get their result. If two rules
-    fit the same sentences, the earlier wins. An empty table gives no rows; other columns are ignored.
+    fit the same sentences, the earlier wins. An empty table gives no rows; other columns are
+    ignored.
     """
 
     def is_legal(text: Column) -> Column:

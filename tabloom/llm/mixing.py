@@ -34,6 +34,7 @@ MAX_SOURCES = 10_000
 # Weights are exact if they are multiples of one part in this many or fewer, and else rounded to
 # such parts. It bounds the period, and with it the lookup table that is broadcast.
 MAX_PERIOD = 100_000
+_PLAN = "source string, source_no int, part int, had bigint, needed bigint"
 
 Weights = Mapping[str, float]
 
@@ -114,7 +115,7 @@ def mix_sources(
             raise InputError(f"{source!r} would be read more than {settings.max_epochs} times.")
         plans.append((source, number, part, blocks[source], needed))
 
-    plan = local_table(spark, plans, "source string, source_no int, part int, had long, needed long")
+    plan = local_table(spark, plans, _PLAN)
     order = local_table(spark, turns, ", ".join(f"{name} int" for name in Turn._fields))
     streams = running_offsets(sized, "source", "length", F.col("draw"))
     pieces = _repeat_as_needed(_cut(streams, block_tokens).join(F.broadcast(plan), "source"))

@@ -34,6 +34,7 @@ from tabloom.sources.storage import Store, scratch_location, work_tables
 
 _EARLY_BUCKETS = 3
 _TILE = ["band", "tile"]
+_OWNERS = "shingle bigint, low bigint, high bigint"
 _SUSPECTS = "band int, tile bigint, doc_id bigint, component bigint, partners array<bigint>"
 
 
@@ -161,7 +162,7 @@ def _without_loners(
 
     Such shingles are missing from any intersection, and add to any partner's set in the union.
     """
-    owners = map_rows(texts, partial(_shingle_owners, settings), "shingle long, low long, high long")
+    owners = map_rows(texts, partial(_shingle_owners, settings), _OWNERS)
     own = (
         owners.groupBy("shingle")
         .agg(F.min("low").alias("doc_id"), F.max("high").alias("high"))
@@ -253,7 +254,7 @@ def _band_keys(settings: NearDuplicateSettings, registers: np.ndarray) -> np.nda
 def _screen(settings: NearDuplicateSettings, tile: Iterator[Record]) -> Iterator[tuple]:
     """The members of a tile that may be linked, each with its likely partners after it.
 
-    ``side`` is 0 in a tile of one block. In a tile of two it is -1 or 1, and only pairs across count.
+    ``side`` is 0 in a tile of one block. In one of two it is -1 or 1, and only pairs across count.
     """
     rows = list(tile)
     ids, components, sides, sizes = (
@@ -274,7 +275,7 @@ def _screen(settings: NearDuplicateSettings, tile: Iterator[Record]) -> Iterator
 
 
 def _confirm(settings: NearDuplicateSettings, tile: Iterator[Record]) -> Iterator[tuple[int, int]]:
-    """Compare partners on their actual shingles, and link each component to the least it reaches."""
+    """Compare partners on their actual shingles; link each component to the least it reaches."""
     rows = {row["doc_id"]: row for row in tile}
     numerator, denominator = settings.exact_threshold
     numbers: dict[tuple[bytes, ...], int] = {}

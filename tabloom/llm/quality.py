@@ -101,9 +101,9 @@ def fit_quality_model(
     Copies of a text count once, and texts without words not at all. Null and contradictory labels
     are ignored. With labels of one class every text gets that class, and with none a score of 0.5.
     """
-    encode = per_row(_encode, "struct<content: binary, metadata: binary>")
+    encoded = per_row(_encode, "struct<content: binary, metadata: binary>")(*_inputs(docs))
     sample = labelled_sample(docs, labels, "quality", settings.max_labelled)
-    rows = docs.select("doc_id", F.xxhash64("text").alias("key"), encode(*_inputs(docs)).alias("it"))
+    rows = docs.select("doc_id", F.xxhash64("text").alias("key"), encoded.alias("it"))
     with work_tables(docs.sparkSession, "co-training") as store:
         rows = store(rows.join(sample, "doc_id", "left").select("key", "label", "it.*"))
         rows = rows.where(F.col("content").isNotNull())
@@ -174,7 +174,8 @@ def _confident_verdicts(
     shares = (1 - good_share, good_share) * len(VIEWS)
     rates = [settings.pseudo_labels * share / counts.get(no, 1) for no, share in enumerate(shares)]
 
-    is_drawn = uniform_draw("key", "teacher", F.lit(round_no)) < literal_array(rates, "double")[kind]
+    draw = uniform_draw("key", "teacher", F.lit(round_no))
+    is_drawn = draw < literal_array(rates, "double")[kind]
     drawn = _distinct_texts(verdicts.where(is_drawn), "teacher", "label")
     rows = collect_bounded(drawn, 4 * settings.pseudo_labels + 100, "pseudo-labels")
     return [row.asDict() for row in sorted(rows)]

@@ -37,7 +37,7 @@ def content_view(text: bytes) -> np.ndarray:
     codes = np.frombuffer(text, np.uint8).astype(np.uint32)
     triples = (codes[:-2] << 16 | codes[1:-1] << 8 | codes[2:]) * np.uint32(0x9E3779B1) >> 24
     phrases = np.sort(run_hashes(words, 3))
-    repeats = [np.count_nonzero(runs[1:] == runs[:-1]) / max(len(runs), 1) for runs in (words, phrases)]
+    repeats = [np.sum(runs[1:] == runs[:-1]) / max(len(runs), 1) for runs in (words, phrases)]
     parts = (_profile(words % _WORD_BUCKETS, _WORD_BUCKETS), _profile(triples, _TRIPLE_BUCKETS))
     return np.concatenate((*parts, repeats)).astype(np.float16)
 

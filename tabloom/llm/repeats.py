@@ -190,8 +190,8 @@ def _suffixes(settings: RepeatSettings, suspects: Iterator[Record]) -> Iterator[
     for row in suspects:
         words, blocks = word_hashes(row["text"]), dict(row["wanted"])
         short = words.astype(np.uint32)
-        found = defaultdict(list)
-        for anchor, at, start, end in zip(*(part.tolist() for part in _minimisers(settings, words))):
+        found, minimisers = defaultdict(list), _minimisers(settings, words)
+        for anchor, at, start, end in zip(*(part.tolist() for part in minimisers)):
             if anchor in blocks:
                 before, after = short[start:at][::-1], short[at + settings.anchor_words : end]
                 found[anchor, before.tobytes(), after.tobytes()].append(at)
@@ -221,7 +221,8 @@ class _SortedSide:
 def _compare(settings: RepeatSettings, suffixes: pa.Table) -> pa.Table:
     """Extend matches by every split of a passage's reach into words to the left and right."""
     ids, anchors, blocks = (suffixes[name].to_numpy() for name in ("doc_id", "anchor", "blocks"))
-    left, right = (_SortedSide(anchors, suffixes[side], settings.reach) for side in ("before", "after"))
+    left = _SortedSide(anchors, suffixes["before"], settings.reach)
+    right = _SortedSide(anchors, suffixes["after"], settings.reach)
     shared, seen = np.zeros((2, len(ids)), np.int64)
     unsettled = []
     for lead in range(settings.reach + 1):

@@ -63,7 +63,8 @@ def pack_into_shards(
 
     Null texts, groups and token counts are read as empty or 0, and length has no limit. Repeated
     rows and rows without an id each get a slot. Ties go to the lowest shard. An empty table gives
-    no rows. The columns in `keep`, by default all, pass through; ``shard`` and ``slot`` are replaced.
+    no rows. The columns in `keep`, by default all, pass through; ``shard`` and ``slot`` are
+    replaced.
     """
     entry = F.struct(text_digest(group).alias("group"), F.col("doc_id"))
     token_counts = word_count() if tokens is None else as_column(tokens).cast("bigint")
@@ -79,8 +80,8 @@ def pack_into_shards(
         placed = store(entries.join(placement, "group").select("entry", "rows", "shard"))
         starts = checkpointed(running_offsets(placed, "shard", "rows", F.xxhash64("entry")))
 
-    kept = [as_column(name) for name in keep or docs.columns if name.lower() not in ("shard", "slot")]
-    packed = docs.select(entry.alias("entry"), F.struct(*kept).alias("row"))
+    kept = [name for name in keep or docs.columns if name.lower() not in ("shard", "slot")]
+    packed = docs.select(entry.alias("entry"), F.struct(*map(as_column, kept)).alias("row"))
     repeat = F.row_number().over(Window.partitionBy("entry").orderBy("shard")) - 1
     return packed.join(starts, "entry").select(
         "row.*", "shard", (F.col("offset") + repeat).alias("slot")

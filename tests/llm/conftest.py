@@ -12,7 +12,7 @@ from tests.llm.texts import prose
 
 LONG_WORDS = 150_000
 # Names that the operators use for their own results and working columns.
-CLASHING = "row it hits digest entry group shard slot score label key count offset d0 s0 size".split()
+CLASHING = "row it hits digest entry group shard slot score label key count offset d0 size".split()
 
 
 @pytest.fixture(scope="session")

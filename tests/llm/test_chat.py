@@ -1,4 +1,4 @@
-"""Chat formatting: placeholders, token counts, escaping and the round trip. All turns are made up."""
+"""Chat formatting: placeholders, token counts and escaping. All turns are made up for the tests."""
 
 import os
 
@@ -15,9 +15,8 @@ from tabloom.llm.tokens import Vocabulary, token_count
 from tests.llm.texts import prose
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
-HOSTILE = st.lists(st.sampled_from(["<", "|", "\\", "\n", "%", "é", "im_end|>", "<|im_start|>"])).map(
-    "".join
-)
+PIECES = ["<", "|", "\\", "\n", "%", "é", "im_end|>", "<|im_start|>"]
+HOSTILE = st.lists(st.sampled_from(PIECES)).map("".join)
 
 
 @pytest.fixture(scope="module")
@@ -58,7 +57,7 @@ def test_attachments_become_ordered_placeholders_with_expanded_counts(table, voc
     )
     expected = [("a.png", 4), ("b.png", 96), ("c.wav", 38), ("d.pdf", 512)]
     assert [(each.uri, each.tokens) for each in record.attachments] == expected
-    assert all(record.text.startswith(f"<|{each.kind}_", each.offset) for each in record.attachments)
+    assert all(record.text.startswith(f"<|{it.kind}_", it.offset) for it in record.attachments)
     assert [record.text[start:end] for start, end in record.loss_spans] == ["See <\\|image_0|>"]
     texts = ["user\n", "Compare", "assistant\n", "See <\\|image_0|>", "user\n"]
     assert record.n_tokens == sum(map(vocabulary.count, texts)) + 3 * 3 + 650

@@ -32,7 +32,7 @@ def brute_force(text, items):
 
 @pytest.mark.parametrize("automaton_bytes", [2**20, 300])
 def test_hits_equal_brute_force_with_one_automaton_or_several(corpus, table, automaton_bytes):
-    items = [(number, prose(f"item{number}", size)) for number, size in enumerate([25, 10, 9, 2, 30])]
+    items = [(no, prose(f"item{no}", size)) for no, size in enumerate([25, 10, 9, 2, 30])]
     items += [(10, items[0][1].upper()), (11, "?!"), (12, None), items[1], (13, items[4][1][60:])]
     draw, texts = random.Random(3), []
     for number in range(80):
@@ -51,8 +51,8 @@ def test_hits_equal_brute_force_with_one_automaton_or_several(corpus, table, aut
         assert (row.n_words, hit, row.item_ids) == brute_force(text, items)
         assert row.n_hit == len(hit)
         places = [word.span() for word in WORD.finditer(text)]
-        for span in row.spans:
-            assert (span.start, span.end) == (places[span.first_word][0], places[span.end_word - 1][1])
+        for first_word, end_word, start, end in row.spans:
+            assert (start, end) == (places[first_word][0], places[end_word - 1][1])
 
 
 def test_questions_and_answers_match_as_whole_words_only(corpus, table):

@@ -36,11 +36,12 @@ def test_the_pipeline_leaves_clean_unique_documents_in_shards(spark, medium_dir)
     assert 700 < result.count() == result.select("shard", "slot").distinct().count() < 850
     assert result.join(LABELS.read(spark, medium_dir), "doc_id").where("quality = 0").isEmpty()
     assert near_duplicate_groups(result).where("NOT kept").isEmpty()
-    assert find_benchmark_text(result, BENCHMARK.read(spark, medium_dir)).where("n_hit > 0").isEmpty()
+    items = BENCHMARK.read(spark, medium_dir)
+    assert find_benchmark_text(result, items).where("n_hit > 0").isEmpty()
 
 
 @pytest.mark.parametrize(("number", "kept"), list(enumerate([None, 8, 10, 10, 10])))
-def test_every_stage_takes_odd_rows_and_empty_tables(spark, small_dir, odd_docs, folder, number, kept):
+def test_stages_take_odd_rows_and_empty_tables(spark, small_dir, odd_docs, folder, number, kept):
     _, stage = corpus_pipeline.STAGES[number]
     result = (folder / "result").write_table(stage(spark, odd_docs, small_dir))
     assert sorted(result.columns) == sorted(odd_docs.columns)

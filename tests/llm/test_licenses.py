@@ -39,7 +39,7 @@ CASES = [
     (comment(BSD[1], BSD[2], "You owe us a beer.", BSD[3]), [], "none"),
     (MIT, ["MIT"], "permissive"),
     (GPL, ["GPL-2.0"], "copyleft"),
-    ("This work is licensed under the GNU General Public License, version 3.", ["GPL-3.0"], "copyleft"),
+    ("Licensed under the GNU General Public License, version 3.", ["GPL-3.0"], "copyleft"),
     ("RELEASED!! UNDER!! THE!! MIT!! LICENCE.!!", ["MIT"], "permissive"),
     ("Licensed under CC BY-NC 4.0.", ["CC-BY-NC"], "restricted"),
     ("Licensed under a Creative Commons Attribution 4.0 licence", ["CC-BY"], "permissive"),
@@ -68,7 +68,8 @@ def test_a_catalogue_of_ones_own(corpus):
     sentences = {"keep": "keep this notice", "beer": "buy me a beer"}
     own = Catalogue(sentences, [Rule("Beerware", "permissive", "keep beer")], ["notice", "beer"])
     docs = corpus(["Keep this notice. Buy me a beer!", "Buy me a beer! Keep this notice."])
-    assert [row.licenses for row in sorted(scan_licenses(docs, own).collect())] == [["Beerware"], []]
+    rows = sorted(scan_licenses(docs, own).collect())
+    assert [row.licenses for row in rows] == [["Beerware"], []]
     with pytest.raises(InputError, match="wine"):
         Catalogue(sentences, [Rule("Wineware", "permissive", "keep wine")])
 

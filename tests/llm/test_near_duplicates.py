@@ -44,7 +44,8 @@ def sketch_pairs(shared, own, count):
     sets = draw.integers(2**64, size=(count, shared + 2 * own), dtype=np.uint64)
     halves = [*sets[:, : shared + own], *sets[:, own:]]
     sizes = np.full(2 * count, shared + own)
-    return np.array(list(map(hyperminhash.sketch, halves))), sizes, *np.arange(2 * count).reshape(2, -1)
+    first, second = np.arange(2 * count).reshape(2, -1)
+    return np.array(list(map(hyperminhash.sketch, halves))), sizes, first, second
 
 
 @pytest.mark.parametrize("block", [128, 4])

@@ -55,7 +55,11 @@ def test_the_metadata_view_teaches_the_content_view_spam_that_no_label_shows(tab
 
 @pytest.mark.parametrize(
     ("labels", "is_kept"),
-    [([], True), ([(5, 1), (4, None), (6, 0), (6, 1), (None, 0), (99, 0)], True), ([(5, 0)], False)],
+    [
+        ([], True),
+        ([(5, 1), (4, None), (6, 0), (6, 1), (None, 0), (99, 0)], True),
+        ([(5, 0)], False),
+    ],
 )
 def test_odd_rows_and_odd_labels(odd_docs, table, labels, is_kept):
     model = fit_quality_model(odd_docs, table(LABELS, labels))

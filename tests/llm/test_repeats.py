@@ -20,7 +20,7 @@ def spans(text, covered):
 
 def assert_equals_brute_force(rows, texts, length):
     words = [text.encode().lower().split() for text in texts]
-    windows = [[tuple(own[at : at + length]) for at in range(len(own) - length + 1)] for own in words]
+    windows = [list(zip(*(own[skip:] for skip in range(length)))) for own in words]
     owners = defaultdict(set)
     for doc_id, own in enumerate(windows):
         for window in own:
@@ -33,7 +33,8 @@ def assert_equals_brute_force(rows, texts, length):
             if min(owners[window]) < row.doc_id:
                 removed.update(range(at, at + length))
         assert (row.repeated_words, row.removed_words) == (len(repeated), len(removed))
-        assert (row.repeated_spans, row.removed_spans) == (spans(text, repeated), spans(text, removed))
+        assert row.repeated_spans == spans(text, repeated)
+        assert row.removed_spans == spans(text, removed)
         assert row.has_repeat == bool(repeated)
 
 
