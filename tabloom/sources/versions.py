@@ -134,7 +134,7 @@ class KeyedTable(StoredTable):
         self._write_buckets(rows, homes, batch_id)
 
     def read(self) -> DataFrame:
-        """The current row of every key. Each file is scanned once, and only touched buckets move."""
+        """The current row of every key. Buckets are scanned once, and only touched ones move."""
         homes, waiting = self._parts()
         every_bucket = set(range(len(homes)))
         if not waiting:

@@ -57,7 +57,8 @@ def test_wide_columns_set_exactly_their_own_entry(spark):
     assert all(row.dummies == [int(n == row.id) for n in range(1, 300)] for row in encoded)
 
 
-@pytest.mark.parametrize(("drop_first", "null_is_level"), [(True, False), (True, True), (False, True)])
+@pytest.mark.parametrize("drop_first", [False, True])
+@pytest.mark.parametrize("null_is_level", [False, True])
 def test_long_levels_are_joined_and_saved_as_a_table(table, folder, drop_first, null_is_level):
     levels = [None, "a", "long" * 100 + "1", "long" * 100 + "2"]
     df = table("id int, t string", list(enumerate([*levels, "unseen"])))

@@ -122,7 +122,8 @@ def test_five_thousand_levels_train_without_their_texts_in_the_plan(spark):
     levels, labels = np.arange(5200) % 5000, np.arange(5200) % 7 == 0
     weights, costs = np.array(model.coefficients), 0.01 * 2600 / np.bincount(labels)[labels * 1]
     slopes = costs * (1 / (1 + np.exp(-weights[levels] - model.intercept)) - labels)
-    np.testing.assert_allclose([*(weights + np.bincount(levels, slopes)), sum(slopes)], 0, atol=1e-6)
+    gradient = [*(weights + np.bincount(levels, slopes)), sum(slopes)]
+    np.testing.assert_allclose(gradient, 0, atol=1e-6)
 
 
 def test_unusable_training_rows_are_explained(spark, rows, examples):

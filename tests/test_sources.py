@@ -225,4 +225,5 @@ def test_a_second_export_supersedes_the_first_and_leaves_it_be(spark, odd_dir, s
     for version, result in zip(sorted(tmp_path.glob("decisions/v*")), (first, second), strict=True):
         written = pd.concat(map(read_csv_folder, version.glob("model_name=*")))
         assert list(written) == ["ProfileID", "RiskFlag"]
-        assert sorted(written.itertuples(index=False)) == sorted(row[1:] for row in result.collect())
+        expected = sorted(row[1:] for row in result.collect())
+        assert sorted(written.itertuples(index=False)) == expected

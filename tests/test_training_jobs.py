@@ -106,7 +106,8 @@ def test_linear_jobs_predict_from_the_minimum(
 def test_reloaded_models_score_as_the_training_jobs_did(spark, odd_dir, tmp_path):
     scored = reloaded_models.loan_reloaded_model_scoring(spark, odd_dir, str(tmp_path))
     assert scored.columns == ["model_name", "profile_id", "margin", "probability", "predicted"]
-    for name, job in (("logistic", linear_jobs.loan_logistic_job), ("svm", linear_jobs.loan_svm_job)):
+    jobs = {"logistic": linear_jobs.loan_logistic_job, "svm": linear_jobs.loan_svm_job}
+    for name, job in jobs.items():
         trained, own = job(spark, odd_dir), scored.where(F.col("model_name") == name)
         assert_same_table(own.select(*trained.columns).toArrow(), trained.toArrow())
         written = read_csv_folder(tmp_path / name / "scoring/predictions").itertuples(index=False)
@@ -126,7 +127,8 @@ def test_back_tests_agree_with_their_reports(spark, odd_dir, tmp_path):
         )
         assert row.support == cells.row_count.sum() == sizes[row.cohort]
         correct = cells.query("risk_flag == predicted").row_count.sum()
-        assert [correct / row.support, 1 - errors.percent.item() / 100] == pytest.approx([row.f1] * 2)
+        assert row.f1 == pytest.approx(correct / row.support)
+        assert row.f1 == pytest.approx(1 - errors.percent.item() / 100)
 
     paths = str(tmp_path / "svm/model"), f"{odd_dir}/loan_train.parquet"
     alone = back_test_saved_pipeline(spark, TASKS["loan"], *paths)
