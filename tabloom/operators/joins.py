@@ -16,7 +16,8 @@ MAX_BROADCAST_BYTES = 10 * 2**20
 # sketch that finds them in one pass over the key column holds 1 / share keys.
 HOT_KEY_SHARE = 0.005
 
-_SALT = "_salt"
+# No column of a caller has this name.
+_SALT = f"_salt_{uuid.uuid4().hex}"
 
 JoinType = Literal["left", "inner", "left_semi", "left_anti"]
 

@@ -6,7 +6,7 @@ A value is missing if it is null, NaN or infinite. Texts such as '' and 'nan' ar
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -28,10 +28,18 @@ from tabloom.operators.sizing import local_table
 # 2^14 registers per sketch give a standard error of 0.8%.
 SKETCH_BITS = 14
 
+Aggregate = Callable[[Column], Column]
+_MOMENTS = {"mean": F.avg, "std": F.stddev_samp, "minimum": F.min, "maximum": F.max}
 
-def null_profile(df: DataFrame) -> DataFrame:
-    """Each column's ``data_type``, ``row_count``, ``missing_count`` and ``missing_percent``."""
-    counted = _aggregate_each(df, value_count=F.count)
+
+def null_profile(df: DataFrame, with_moments: bool = False) -> DataFrame:
+    """Each column's ``data_type``, ``row_count``, ``missing_count`` and ``missing_percent``.
+
+    `with_moments` adds ``mean``, sample ``std``, ``minimum`` and ``maximum`` from the same pass.
+    They are null for columns that are not numeric.
+    """
+    moments = _MOMENTS if with_moments else {}
+    counted = _aggregate_each(df, moments, value_count=F.count)
     missing = F.col("row_count") - F.col("value_count")
     return counted.select(
         "column_name",
@@ -39,6 +47,7 @@ def null_profile(df: DataFrame) -> DataFrame:
         "row_count",
         missing.alias("missing_count"),
         F.try_divide(100 * missing, "row_count").alias("missing_percent"),
+        *moments,
     )
 
 
@@ -122,35 +131,45 @@ def column_moments(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def describe_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count, mean, sample ``std``, minimum, exact quartiles and maximum of number columns."""
-    quartiles = exact_quantiles(df, columns, [0.25, 0.5, 0.75])
-    quartile_table = local_table(
-        df.sparkSession,
-        [(name, *values) for name, values in quartiles.items()],
-        "column_name string, q1 double, median double, q3 double",
-    )
     count = F.col("value_count")
     std = (F.col("deviation") * F.sqrt(F.try_divide(count, count - 1))).alias("std")
     return (
         column_moments(df, columns)
-        .join(quartile_table, "column_name")
+        .join(quartile_table(df, columns), "column_name")
         .select("column_name", count, "mean", std, "minimum", "q1", "median", "q3", "maximum")
     )
 
 
+def quartile_table(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The exact ``q1``, ``median`` and ``q3`` of number columns."""
+    quartiles = exact_quantiles(df, columns, [0.25, 0.5, 0.75])
+    return local_table(
+        df.sparkSession,
+        [(name, *values) for name, values in quartiles.items()],
+        "column_name string, q1 double, median double, q3 double",
+    )
+
+
 def _present(value: str, data_type: str) -> Column:
     return finite(value) if data_type in ("float", "double") else as_column(value)
 
 
-def _aggregate_each(df: DataFrame, **aggregates: Callable[[Column], Column]) -> DataFrame:
-    """Apply the aggregates to the present values of every column, in one pass without grouping."""
-    values = [_present(name, data_type) for name, data_type in df.dtypes]
+def _aggregate_each(
+    df: DataFrame, of_numbers: Mapping[str, Aggregate] | None = None, **of_all: Aggregate
+) -> DataFrame:
+    """Apply the aggregates to the present values of the columns, in one pass without grouping."""
+    values = {name: _present(name, data_type) for name, data_type in df.dtypes}
+    numbers = {name: values[name].cast("double") for name in column_names(df, "numeric")}
+    arrays = {result: map(aggregate, values.values()) for result, aggregate in of_all.items()}
+    for result, aggregate in (of_numbers or {}).items():
+        arrays[result] = [aggregate(numbers[it]) if it in numbers else F.lit(None) for it in values]
     wide = df.agg(
         F.count("*").alias("row_count"),
         literal_array(df.columns, "string").alias("column_name"),
         literal_array(dict(df.dtypes).values(), "string").alias("data_type"),
-        *(F.array(*map(aggregate, values)).alias(name) for name, aggregate in aggregates.items()),
+        *(F.array(*entries).alias(result) for result, entries in arrays.items()),
     )
-    return wide.select("row_count", F.inline(F.arrays_zip("column_name", "data_type", *aggregates)))
+    return wide.select("row_count", F.inline(F.arrays_zip("column_name", "data_type", *arrays)))
 
 
 def _distinct_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:

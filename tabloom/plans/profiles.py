@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tabloom.operators.columns import column_names
-from tabloom.operators.profiling import describe_numeric, null_profile, table_info
+from tabloom.operators.profiling import null_profile, quartile_table, table_info
 from tabloom.operators.sizing import checkpointed
 from tabloom.session import concurrently
 from tabloom.sources.outputs import JobOutput
@@ -18,11 +18,11 @@ def column_profile(df: DataFrame, output: JobOutput, info_report: str) -> DataFr
     """The `COUNTS` of every column and the `SUMMARY` of the numeric ones; reports the totals."""
 
     def count_and_report() -> DataFrame:
-        counts = checkpointed(null_profile(df))
+        counts = checkpointed(null_profile(df, with_moments=True))
         output.report(info_report, table_info(counts))
         return counts
 
-    counts, summaries = concurrently(
-        df.sparkSession, count_and_report, lambda: describe_numeric(df, column_names(df, "numeric"))
+    counts, quartiles = concurrently(
+        df.sparkSession, count_and_report, lambda: quartile_table(df, column_names(df, "numeric"))
     )
-    return counts.join(summaries, "column_name", "left").drop("value_count")
+    return counts.join(quartiles, "column_name", "left")
