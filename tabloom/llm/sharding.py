@@ -37,10 +37,13 @@ _PLACED = "group binary, bytes bigint, tokens bigint, rows bigint, shard int"
 
 @dataclass(frozen=True)
 class ShardSettings:
-    """`emphasis` weighs bytes, tokens and rows in the dot product; `lane_groups` bounds a task."""
+    """`emphasis` weighs bytes, tokens and rows in the dot product; `lane_groups` bounds a task.
+
+    The emphasis only shows where large groups keep the three from all being even: bytes come first.
+    """
 
     shards: int = 16
-    emphasis: tuple[float, float, float] = (4.0, 2.0, 1.0)
+    emphasis: tuple[float, float, float] = (32.0, 8.0, 1.0)
     lane_groups: int = 2048
 
     def __post_init__(self) -> None:
