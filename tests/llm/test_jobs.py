@@ -4,6 +4,7 @@ import pytest
 
 import corpus_pipeline
 from tabloom.llm import jobs, jobs_sql
+from tabloom.llm.__main__ import main
 from tabloom.llm.decontamination import find_benchmark_text
 from tabloom.llm.near_duplicates import near_duplicate_groups
 from tabloom.llm.tables import BENCHMARK, DOCUMENTS, LABELS
@@ -47,3 +48,12 @@ def test_stages_take_odd_rows_and_empty_tables(spark, small_dir, odd_docs, folde
     assert sorted(result.columns) == sorted(odd_docs.columns)
     assert result.count() == kept if kept else result.where("doc_id < 4").isEmpty()
     assert stage(spark, odd_docs.limit(0), small_dir).collect() == []
+
+
+@pytest.mark.parametrize(("job", "rows"), [("chat_records", 20), ("document_fingerprints", 200)])
+def test_the_command_line_writes_a_result(spark, small_dir, tmp_path, capsys, job, rows):
+    output = str(tmp_path / "result")
+    assert main([job, "--input", str(tmp_path), "--output", output]) == 1
+    assert "is at neither" in capsys.readouterr().err
+    assert main([job, "--input", small_dir, "--output", output]) == 0
+    assert spark.read.parquet(output).count() == rows

@@ -14,6 +14,7 @@ from tabloom.llm.near_duplicates import (
     drop_near_duplicates,
     near_duplicate_groups,
 )
+from tabloom.operators import joins
 from tabloom.sources.storage import work_tables
 from tests.llm.texts import mutated, prose
 
@@ -68,7 +69,9 @@ def test_groups_equal_brute_force_however_buckets_are_split(corpus, block):
     assert sorted(found.collect()) == brute_force(texts)
 
 
-def test_a_third_of_the_rows_may_be_one_group(corpus):
+def test_a_third_of_the_rows_may_be_one_group_and_nothing_broadcast(corpus, configure, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     base = prose("base", 150)
     texts = [prose(n, 30) if n % 3 else mutated(base, n % 2, n) for n in range(4500)]
     rows = near_duplicate_groups(corpus(texts)).collect()
