@@ -2,10 +2,13 @@
 
 Every stage takes the session, the documents that the stage before it kept and the input folder. All
 but the last return the columns they were given, and each handles odd rows as its operator states.
+To write the shards, run ``spark-submit corpus_pipeline.py INPUT_FOLDER NEW_OUTPUT_FOLDER``.
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tabloom.llm.decontamination import drop_contaminated
@@ -13,9 +16,10 @@ from tabloom.llm.jobs import read_documents
 from tabloom.llm.mixing import keep_mixed
 from tabloom.llm.near_duplicates import drop_near_duplicates
 from tabloom.llm.quality import fit_quality_model
-from tabloom.llm.sharding import pack_into_shards
+from tabloom.llm.sharding import pack_into_shards, write_shards
 from tabloom.llm.tables import BENCHMARK, LABELS
-from tabloom.sources.storage import scratch_location
+from tabloom.session import build_session
+from tabloom.sources.storage import Location, scratch_location
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,3 +63,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = (folder / name).write_table(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline and write one folder of Parquet files per shard."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("input", help="the folder of documents, labels and benchmark")
+    parser.add_argument("output", help="a folder that does not exist yet")
+    arguments = parser.parse_args()
+    spark = build_session("corpus pipeline")
+    write_shards(run(spark, arguments.input), Location(spark, arguments.output))
+
+
+if __name__ == "__main__":
+    main()
