@@ -20,7 +20,7 @@ from tabloom.functions.fields import NULL_TOKENS, parse_field
 from tabloom.operators.cleaning import map_columns, sentinels_to_null
 from tabloom.operators.joins import attach_columns
 from tabloom.sources.csv import CSV_DIALECT
-from tabloom.sources.storage import Location, scratch_location
+from tabloom.sources.storage import Location, Store, scratch_location
 from tabloom.sources.tables import Table
 
 LINE_TYPES = {
@@ -80,55 +80,50 @@ def read_lines(spark: SparkSession, folder: str, delivery: Delivery) -> DataFram
     """All delivered lines, after checking that every file starts with the expected header."""
     if is_landed(spark, folder, delivery):
         lines = delivery.lines_table.read(spark, folder)
-        check_headers(lines, delivery, numbered=True)
+        check_headers(lines, delivery)
         return lines
+    lines = lines_of_files(spark.read.text(delivery.files(spark, folder).path))
+    return mark_headers(lines, delivery, scratch_location(spark, "first-lines").write_table)
 
-    lines = lines_of_files(spark.read.text(delivery.files(spark, folder).path), delivery)
-    firsts = lines.groupBy("file_name").agg(
-        F.min("line_id").alias("first_id"), F.min_by("line_text", "line_id").alias("line_text")
-    )
-    firsts = scratch_location(spark, "first-lines").write_table(firsts)
-    check_headers(firsts.withColumn("line_no", F.lit(1)), delivery, numbered=True)
-    placed = attach_columns(lines, firsts.drop("line_text"), "file_name")
-    line_no = F.when(F.col("line_id") == F.col("first_id"), 1)
-    return placed.withColumn("line_no", line_no).select(*LINE_TYPES)
 
-
-def lines_of_files(text: DataFrame, delivery: Delivery) -> DataFrame:
+def lines_of_files(text: DataFrame) -> DataFrame:
     """Shape the rows of Spark's text source, batch or stream, like a table of landed lines.
 
-    Large files are split among tasks, so lines are not numbered: ``line_no`` is 1 for a line that
-    reads like the header and else null, and ``line_id`` merely rises within a file (it is null in a
-    stream). A file's modification time stands for its export time.
+    Large files are split among tasks, so lines are not numbered: until `mark_headers` has run,
+    ``line_id`` is only where a line's block starts. A file's modification time is its export time.
     """
-    line_id = F.lit(None).cast("bigint")
-    if not text.isStreaming:
-        place = F.monotonically_increasing_id().bitwiseAND(_PLACE_IN_PARTITION)
-        line_id = F.col("_metadata.file_block_start") + place
     return text.select(
-        line_id.alias("line_id"),
+        F.col("_metadata.file_block_start").alias("line_id"),
         F.col("_metadata.file_name").alias("file_name"),
-        F.when(_is_header(F.col("value"), delivery), 1).alias("line_no"),
+        F.lit(None).cast("int").alias("line_no"),
         F.col("_metadata.file_modification_time").alias("exported_at"),
         F.col("value").alias("line_text"),
     )
 
 
-def check_headers(lines: DataFrame, delivery: Delivery, numbered: bool) -> None:
-    """Stop if a file has the wrong header.
+def mark_headers(lines: DataFrame, delivery: Delivery, store: Store) -> DataFrame:
+    """Check the first of each file's `lines_of_files`, which must still be in the order read.
 
-    Of `numbered` lines, as in a landed table, only the first ones are read. Otherwise `lines` must
-    hold whole files, and each of them the expected header.
+    That line alone gets a ``line_no`` of 1, and ``line_id`` is made to rise within a file.
     """
-    is_first = F.col("line_no") == 1
-    has_header = F.count_if(is_first & _is_header(F.col("line_text"), delivery)) > 0
-    offenders = (
-        (lines.where(is_first) if numbered else lines)
-        .groupBy("file_name")
-        .agg(has_header.alias("has_header"))
-        .where(~F.col("has_header"))
-        .take(_FILES_NAMED_IN_ERROR)
+    place = F.monotonically_increasing_id().bitwiseAND(_PLACE_IN_PARTITION)
+    lines = lines.withColumn("line_id", F.col("line_id") + place)
+    firsts = store(
+        lines.groupBy("file_name").agg(
+            F.min("line_id").alias("first_id"), F.min_by("line_text", "line_id").alias("line_text")
+        )
     )
+    check_headers(firsts.withColumn("line_no", F.lit(1)), delivery)
+    placed = attach_columns(lines, firsts.drop("line_text"), "file_name")
+    line_no = F.when(F.col("line_id") == F.col("first_id"), 1)
+    return placed.withColumn("line_no", line_no).select(*lines.columns)
+
+
+def check_headers(lines: DataFrame, delivery: Delivery) -> None:
+    """Stop if a line whose ``line_no`` is 1 is not the expected header."""
+    is_header = F.replace("line_text", F.lit('"')).eqNullSafe(delivery.header_line)
+    wrong = lines.where((F.col("line_no") == 1) & ~is_header)
+    offenders = wrong.select("file_name").distinct().take(_FILES_NAMED_IN_ERROR)
     if offenders:
         names = ", ".join(sorted(row.file_name for row in offenders))
         raise InputError(f"Wrong or missing header in {names}. Expected: {delivery.header_line}")
@@ -205,7 +200,3 @@ def _parsable_line() -> Column:
     separators = F.length(F.regexp_replace(line, '"[^"]*+"|[^,"]++', ""))
     is_overfull = (F.octet_length(line) >= _PARSER_MAX_FIELDS) & (separators >= _PARSER_MAX_FIELDS)
     return F.when(is_overfull, "-").otherwise(F.replace(line, F.lit(_PARSER_LINE_END), F.lit("\n")))
-
-
-def _is_header(line: Column, delivery: Delivery) -> Column:
-    return F.replace(line, F.lit('"')) == delivery.header_line

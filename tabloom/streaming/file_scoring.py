@@ -11,7 +11,7 @@ from tabloom.plans.loans.saved_models import LOGISTIC, score_applications
 from tabloom.plans.loans.tables import DELIVERY, ID
 from tabloom.session import concurrently
 from tabloom.sources import deliveries
-from tabloom.sources.storage import Location, chosen_or_scratch
+from tabloom.sources.storage import Location, chosen_or_scratch, work_tables
 from tabloom.sources.versions import StoredTable
 from tabloom.streaming.runner import files_per_batch, start_stream, table_stream
 
@@ -40,7 +40,7 @@ def arriving_lines(folder: Location) -> DataFrame:
     """The lines of the CSV files in a folder, and of those that are put there later."""
     per_batch = files_per_batch(len(folder.child_names()))
     text = folder.spark.readStream.option("maxFilesPerTrigger", per_batch).text(folder.path)
-    return deliveries.lines_of_files(text, DELIVERY)
+    return deliveries.lines_of_files(text)
 
 
 def start_file_scoring(
@@ -52,15 +52,18 @@ def start_file_scoring(
 ) -> StreamingQuery:
     """Append each batch's ``decisions``, and its rejected lines to ``quarantine``.
 
-    A wrong header stops the stream; see `check_headers` for `numbered`.
+    A wrong header stops the stream. Lines that are not `numbered` must come as whole files.
     """
     parsed = deliveries.parse_lines(lines, DELIVERY)
     scored = score_applications(parsed, model_dir, [LOGISTIC], _OUTPUTS)
     decisions, quarantine = StoredTable(store / "decisions"), StoredTable(store / "quarantine")
 
     def append_batch(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            deliveries.check_headers(batch, DELIVERY, numbered)
+        with cached(batch), work_tables(batch.sparkSession, "first-lines") as stored:
+            if numbered:
+                deliveries.check_headers(batch, DELIVERY)
+            else:
+                batch = deliveries.mark_headers(batch, DELIVERY, stored)
             accepted = deliveries.accepted_records(batch).select("file_name", ID, *_OUTPUTS)
             concurrently(
                 batch.sparkSession,

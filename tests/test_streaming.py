@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from tabloom.errors import InputError
 from tabloom.operators import joins
-from tabloom.plans.loans.tables import SCORE_LOG
+from tabloom.plans.loans.tables import DELIVERY, SCORE_LOG
 from tabloom.sources.storage import Location
 from tabloom.sources.versions import StoredTable
 from tabloom.streaming import fitted_statistics, fitted_statistics_sql, score_log, score_log_sql
@@ -132,6 +132,6 @@ def test_arriving_files_are_scored_once_and_a_wrong_header_stops_the_stream(
     assert decisions.count() + StoredTable(folder / "out/quarantine").read().count() == record_lines
 
     # This file is made up for the test.
-    (tmp_path / "loan_csv/other.csv").write_text("Id,Amount\n1,2\n")
+    (tmp_path / "loan_csv/other.csv").write_text(f"Id,Amount\n{DELIVERY.header_line}\n")
     with pytest.raises(StreamingQueryException, match="header in other.csv"):
         stream_loan_file_scoring(spark, input_dir, output_dir)
