@@ -8,7 +8,8 @@ the task. A pair is looked at in the first band it agrees in, and in no other.
 A bucket too large for one tile is crowded. Its members first meet block by block, in a few of their
 crowded buckets, which is enough to connect a mass of near copies in linear time. Then every member
 outside a crowded bucket's largest component is compared with all the rest, so no link is lost.
-Only members are spared that provably have too many shingles of their own to be linked.
+Members with many rare shingles are spared that: they can provably only be linked with texts that
+share one of those, and the few holders of each rare shingle meet in a tile of their own.
 """
 
 from __future__ import annotations
@@ -20,7 +21,6 @@ from functools import cache, partial
 from itertools import batched
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,11 +30,12 @@ from tabloom.llm.components import connected_components
 from tabloom.llm.documents import except_listed, one_row_per_id, only_listed, text_digest
 from tabloom.llm.tasks import Record, map_groups, map_rows, per_row, utf8
 from tabloom.llm.words import run_hashes, split_words, word_hashes
+from tabloom.operators.ranking import top_k
 from tabloom.sources.storage import Store, scratch_location, work_tables
 
 _EARLY_BUCKETS = 3
 _TILE = ["band", "tile"]
-_OWNERS = "shingle bigint, low bigint, high bigint"
+_HOLDERS = "shingle bigint, texts bigint, ids array<bigint>"
 _SUSPECTS = "band int, tile bigint, doc_id bigint, component bigint, partners array<bigint>"
 
 
@@ -43,7 +44,8 @@ class NearDuplicateSettings:
     """Texts are linked if their sets of `shingle_words` have a Jaccard similarity of `threshold`.
 
     With 48 `bands` of 5 `band_registers`, a pair right at 0.75 shares no band about twice in a
-    million times. A tile holds one or two blocks of about `block_documents` each.
+    million times. A tile holds one or two blocks of about `block_documents` each. A shingle is rare
+    if at most `rare_documents` of the texts in crowded buckets have it.
     """
 
     shingle_words: int = 5
@@ -51,6 +53,7 @@ class NearDuplicateSettings:
     bands: int = 48
     band_registers: int = 5
     block_documents: int = 128
+    rare_documents: int = 32
 
     def __post_init__(self) -> None:
         if not 0 < self.bands * self.band_registers <= hyperminhash.BUCKETS:
@@ -130,8 +133,10 @@ def _link_texts(
     roots = connected_components(links_in(tiles), store)
     if crowded.isEmpty():
         return roots
-    linkable = _without_loners(crowded, only_listed(texts, crowded), settings)
-    missed = store(links_in(_block_pairs(store(_with_component(linkable, roots)), block, store)))
+    holders = store(_rare_shingle_holders(only_listed(texts, crowded), settings))
+    typical = store(_with_component(_typical_members(crowded, holders, settings), roots))
+    tiles = _block_pairs(typical, block, store).union(_unsettled(_tiles(holders, F.lit(0)), roots))
+    missed = store(links_in(tiles))
     return roots if missed.isEmpty() else connected_components(roots.union(missed), store)
 
 
@@ -155,26 +160,31 @@ def _shared_buckets(
     return members.join(store(sizes.where(F.col("size") > 1)), "bucket")
 
 
-def _without_loners(
-    members: DataFrame, texts: DataFrame, settings: NearDuplicateSettings
+def _rare_shingle_holders(texts: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
+    """Each small set of ``ids`` that alone hold some shingles, and the ``count`` of those."""
+    limit = settings.rare_documents
+    parts = map_rows(texts, partial(_shingle_holders, settings), _HOLDERS)
+    # One part more than the limit proves a shingle common, so no task gets all its holders.
+    parts = top_k(parts, ["texts"], limit + 1, per=["shingle"])
+    ids = F.sort_array(F.flatten(F.collect_list("ids"))).alias("ids")
+    shingles = parts.groupBy("shingle").agg(ids, F.sum("texts").alias("texts"))
+    return shingles.where(F.col("texts") <= limit).groupBy("ids").count()
+
+
+def _typical_members(
+    members: DataFrame, holders: DataFrame, settings: NearDuplicateSettings
 ) -> DataFrame:
-    """The members that could reach the threshold despite the shingles that only they have.
+    """The members that could reach the threshold with a text that has none of their rare shingles.
 
-    Such shingles are missing from any intersection, and add to any partner's set in the union.
+    Those shingles are then missing from the intersection, and add to the other set in the union.
     """
-    owners = map_rows(texts, partial(_shingle_owners, settings), _OWNERS)
-    own = (
-        owners.groupBy("shingle")
-        .agg(F.min("low").alias("doc_id"), F.max("high").alias("high"))
-        .where("doc_id = high")
-        .groupBy("doc_id")
-        .agg(F.count("*").alias("own"))
-    )
-    most_shared = F.col("n_shingles") - F.zeroifnull("own")
-    least_union = F.greatest("n_shingles", F.col("shortest") + F.zeroifnull("own"))
+    held = holders.select(F.explode("ids").alias("doc_id"), "count")
+    rare = held.groupBy("doc_id").agg(F.sum("count").alias("rare"))
+    most_shared = F.col("n_shingles") - F.zeroifnull("rare")
+    least_union = F.greatest("n_shingles", F.col("shortest") + F.zeroifnull("rare"))
     numerator, denominator = settings.exact_threshold
     is_linkable = denominator * most_shared >= numerator * least_union
-    return members.join(own, "doc_id", "left").where(is_linkable).select("bucket", "doc_id")
+    return members.join(rare, "doc_id", "left").where(is_linkable).select("bucket", "doc_id")
 
 
 def _single_blocks(members: DataFrame, block: int) -> DataFrame:
@@ -184,13 +194,25 @@ def _single_blocks(members: DataFrame, block: int) -> DataFrame:
         ids.alias("ids")
     )
     # Close copies meet in many bands, and only the first of those has anything to examine.
-    tiles = blocks.groupBy("ids").agg(F.min(_band()).alias("band"))
-    rows = tiles.select("band", F.xxhash64("ids").alias("tile"), "ids")
+    return _tiles(blocks.groupBy("ids").agg(F.min(_band()).alias("band")), F.col("band"))
+
+
+def _tiles(groups: DataFrame, band: Column) -> DataFrame:
+    """A tile for each set of ``ids``. It covers the pairs that agree in no band before `band`."""
+    several = groups.where(F.size("ids") > 1)
+    rows = several.select(band.alias("band"), F.xxhash64("ids").alias("tile"), "ids")
     return rows.select(*_TILE, F.explode("ids").alias("doc_id")).withColumns(
         {"component": F.col("doc_id"), "side": F.lit(0)}
     )
 
 
+def _unsettled(tiles: DataFrame, roots: DataFrame) -> DataFrame:
+    """The tiles whose members are not all in one component yet."""
+    rows, tile = _with_component(tiles.drop("component"), roots), Window.partitionBy(*_TILE)
+    is_mixed = F.min("component").over(tile) < F.max("component").over(tile)
+    return rows.withColumn("is_mixed", is_mixed).where("is_mixed").select(*tiles.columns)
+
+
 def _block_pairs(members: DataFrame, block: int, store: Store) -> DataFrame:
     """Tiles in which every member outside a bucket's largest component meets all other members.
 
@@ -234,13 +256,17 @@ def _sketch(settings: NearDuplicateSettings, text: bytes) -> tuple[int, bytes]:
     return len(shingles) - repeats, hyperminhash.sketch(shingles).tobytes()
 
 
-def _shingle_owners(settings: NearDuplicateSettings, rows: Iterator[Record]) -> Iterator[tuple]:
-    """Each shingle of a batch of texts once, with the lowest and the highest id that has it."""
+def _shingle_holders(settings: NearDuplicateSettings, rows: Iterator[Record]) -> Iterator[tuple]:
+    """Each shingle of a batch once, with how many texts have it and, if few, their ids."""
     for batch in batched(rows, settings.block_documents):
-        hashes = [run_hashes(word_hashes(row["text"]), settings.shingle_words) for row in batch]
-        ids = np.repeat([row["doc_id"] for row in batch], list(map(len, hashes)))
-        owners = pd.Series(ids).groupby(np.concatenate(hashes).view(np.int64), sort=False)
-        yield from owners.agg(["min", "max"]).itertuples(name=None)
+        runs = (run_hashes(word_hashes(row["text"]), settings.shingle_words) for row in batch)
+        sets = [np.unique(hashes.view(np.int64)) for hashes in runs]
+        shingles = np.concatenate(sets)
+        ids = np.repeat([row["doc_id"] for row in batch], list(map(len, sets)))[shingles.argsort()]
+        distinct, counts = np.unique(shingles, return_counts=True)
+        for shingle, count, end in zip(distinct, counts, counts.cumsum(), strict=True):
+            is_rare = count <= settings.rare_documents
+            yield shingle, count, ids[end - count : end].tolist() if is_rare else None
 
 
 def _registers(sketches: list[bytes]) -> np.ndarray:

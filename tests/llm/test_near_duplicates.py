@@ -49,8 +49,8 @@ def sketch_pairs(shared, own, count):
     return np.array(list(map(hyperminhash.sketch, halves))), sizes, first, second
 
 
-@pytest.mark.parametrize("block", [128, 4])
-def test_groups_equal_brute_force_however_buckets_are_split(corpus, block):
+@pytest.mark.parametrize(("block", "rare"), [(128, 32), (4, 1), (4, 32), (4, 150)])
+def test_groups_equal_brute_force_however_buckets_are_split(corpus, block, rare):
     base, chain = prose("base", 120), [prose("chain", 100)]
     for step in range(25):
         chain.append(mutated(chain[-1], 2, f"step{step}"))
@@ -65,7 +65,8 @@ def test_groups_equal_brute_force_however_buckets_are_split(corpus, block):
         *("Two  WORDS", "two\twords", "É", "é", "", ""),
     ]
     random.Random(5).shuffle(texts)
-    found = near_duplicate_groups(corpus(texts), NearDuplicateSettings(block_documents=block))
+    settings = NearDuplicateSettings(block_documents=block, rare_documents=rare)
+    found = near_duplicate_groups(corpus(texts), settings)
     assert sorted(found.collect()) == brute_force(texts)
 
 
