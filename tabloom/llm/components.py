@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tabloom.sources.storage import Store
 
+_EDGES_PER_TASK = 1_000_000
+
 
 def connected_components(links: DataFrame, store: Store) -> DataFrame:
     """From a table of two id columns, each ``node`` with the smallest id it reaches as ``root``.
@@ -17,15 +19,19 @@ def connected_components(links: DataFrame, store: Store) -> DataFrame:
     only meets a partial aggregate and joins of stored tables, which Spark splits when skewed.
     """
     edges = store(_edges(links, *map(F.col, links.columns), moved=F.lit(True)))
+    # There are far fewer edges than documents, and never more than at the start.
+    cores = links.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, edges.count() // _EDGES_PER_TASK)
     while not edges.where("moved").isEmpty():
-        smallest = store(edges.groupBy("node").agg(F.min("root")))
+        smallest = store(edges.groupBy("node").agg(F.min("root")).coalesce(tasks))
         ends = edges.join(smallest.toDF("node", "below_node"), "node").join(
             smallest.toDF("root", "below_root"), "root", "left"
         )
         is_kept = F.col("root") == F.col("below_node")
         first = F.when(is_kept, F.col("node")).otherwise(F.col("below_node"))
         second = F.coalesce("below_root", "root")
-        edges = store(_edges(ends, first, second, ~is_kept | F.col("below_root").isNotNull()))
+        moved = ~is_kept | F.col("below_root").isNotNull()
+        edges = store(_edges(ends, first, second, moved).coalesce(tasks))
     return edges.select("node", "root")
 
 
