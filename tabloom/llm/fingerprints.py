@@ -22,19 +22,21 @@ from tabloom.llm.documents import text_or_empty
 ROWS = 3
 FINGERPRINT_WIDTH = 8
 GROWTH = 4
+PIECE_CHARS = 256
 _MAX_RETRIES = 12
 _MAX_ROUNDS = 32
 _CELL_CHARACTERS = 32
+_SENTENCE_END = r"(?:[.!?](?=[ \t])|[。！？])"
 
 
-def fingerprint_documents(docs: DataFrame) -> DataFrame:
+def fingerprint_documents(docs: DataFrame, piece_chars: int | None = PIECE_CHARS) -> DataFrame:
     """For each row: ``doc_id``, ``n_paragraphs`` and the ``fingerprint``, a text of fixed length.
 
     Paragraphs are as in `paragraph_digests`; a null or empty text has none, and all those of a long
     text count. Repeated rows and rows without an id each get their result. An empty table gives no
     rows; other columns are ignored.
     """
-    digests = docs.select("doc_id", paragraph_digests("text").alias("digests"))
+    digests = docs.select("doc_id", paragraph_digests("text", piece_chars).alias("digests"))
     return digests.select(
         "doc_id",
         F.size("digests").alias("n_paragraphs"),
@@ -42,19 +44,21 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
     )
 
 
-def compare_versions(docs: DataFrame, *versions: str) -> DataFrame:
+def compare_versions(
+    docs: DataFrame, *versions: str, piece_chars: int | None = PIECE_CHARS
+) -> DataFrame:
     """Compare each row's ``text`` with the other versions of it in the columns `versions`.
 
     All of these columns are replaced by structs with their ``fingerprint``. That of a version also
     has the digests ``removed`` from and ``added`` to the text, the ``attempts`` it took to recover
     them, and the ``likeness``: the share of all their paragraphs that both have.
 
-    Null and empty texts have no paragraphs, and two of them a likeness of 1. Texts count whole.
-    Repeated rows and rows without an id each get their result. An empty table gives no rows; other
-    columns pass through.
+    Paragraphs are as in `paragraph_digests`. Null and empty texts have none, and two of them a
+    likeness of 1. Texts count whole. Repeated rows and rows without an id each get their result. An
+    empty table gives no rows; other columns pass through.
     """
     numbers = {name: number for number, name in enumerate(["text", *versions])}
-    digests = (paragraph_digests(name).alias(f"d{n}") for name, n in numbers.items())
+    digests = (paragraph_digests(name, piece_chars).alias(f"d{n}") for name, n in numbers.items())
     sketched = docs.select(F.struct("*").alias("row"), *digests).withColumns(
         {f"s{n}": sketch(F.col(f"d{n}")) for n in numbers.values()}
     )
@@ -66,11 +70,17 @@ def compare_versions(docs: DataFrame, *versions: str) -> DataFrame:
     return sketched.select(*(results.get(name, row[name]).alias(name) for name in docs.columns))
 
 
-def paragraph_digests(text: ColumnLike) -> Column:
-    """The distinct 64-bit digests of a text's paragraphs: its non-blank lines, trimmed."""
-    lines = F.split(text_or_empty(text), "\n")
-    trimmed = F.array_remove(F.transform(lines, lambda line: F.btrim(line, F.lit(" \t\r"))), "")
-    return F.array_distinct(F.transform(trimmed, lambda line: F.xxhash64(line)))
+def paragraph_digests(text: ColumnLike, piece_chars: int | None = PIECE_CHARS) -> Column:
+    """The distinct 64-bit digests of a text's paragraphs: its non-blank lines, trimmed.
+
+    Extracted pages often lose their line breaks, and one changed word would make such a page all
+    new. So a paragraph also ends at its first sentence end after `piece_chars` characters, unless
+    that is None. Only fingerprints that were made with the same value can be compared.
+    """
+    to_sentence_end = rf"[^\n]{{{piece_chars - 1},}}?{_SENTENCE_END}|" if piece_chars else ""
+    paragraph = rf"([^ \t\r\n](?:{to_sentence_end}[^\n]*))"
+    found = F.regexp_extract_all(text_or_empty(text), F.lit(paragraph))
+    return F.array_distinct(F.transform(found, lambda it: F.xxhash64(F.btrim(it, F.lit(" \t\r")))))
 
 
 def sketch(digests: Column, width: Column | int = FINGERPRINT_WIDTH) -> Column:

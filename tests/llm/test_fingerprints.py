@@ -12,6 +12,7 @@ from tabloom.llm.fingerprints import (
     subtract,
 )
 from tests.llm.conftest import LONG_WORDS
+from tests.llm.texts import paragraphs, prose
 
 
 def text(numbers):
@@ -19,8 +20,8 @@ def text(numbers):
 
 
 def digests(content):
-    lines = {line.strip(" \t\r") for line in (content or "").split("\n")} - {""}
-    return {(xxh64_intdigest(line.encode(), 42) + 2**63) % 2**64 - 2**63 for line in lines}
+    unsigned = (xxh64_intdigest(each.encode(), 42) for each in paragraphs(content or ""))
+    return {(digest + 2**63) % 2**64 - 2**63 for digest in unsigned}
 
 
 def test_differences_equal_set_differences_and_large_ones_are_retried(table):
@@ -39,6 +40,23 @@ def test_differences_equal_set_differences_and_large_ones_are_retried(table):
     assert attempts[700, 1] == 1 and attempts[700, 700] >= 4
 
 
+@pytest.mark.parametrize("stop", [". ", "?\t", "。"])
+def test_an_edit_in_a_text_without_line_breaks_stays_local(table, stop):
+    sentences = [prose(number, 5 + number % 23) + " 𝄞 v1.2" for number in range(400)]
+    before = stop.join(sentences)
+    after = stop.join([*sentences[:7], prose("inserted", 12), *sentences[7:]])
+    versions = table("text string, later string", [(before, after)])
+    later = compare_versions(versions, "later").first().later
+    assert set(later.removed) == digests(before) - digests(after)
+    assert set(later.added) == digests(after) - digests(before)
+    assert 0.8 < later.likeness < 1
+    assert compare_versions(versions, "later", piece_chars=None).first().later.likeness == 0
+
+
+def test_a_very_long_line_without_a_sentence_end_is_one_paragraph(corpus):
+    assert fingerprint_documents(corpus([prose("endless", LONG_WORDS)])).first().n_paragraphs == 1
+
+
 def test_stored_fingerprints_tell_small_changes_without_the_texts(corpus):
     texts = [text(range(300)), text(range(2, 301)), text(range(100, 400))]
     stored = fingerprint_documents(corpus(texts))

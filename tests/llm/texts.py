@@ -1,4 +1,4 @@
-"""Made-up texts for the tests."""
+"""Made-up texts for the tests, and a plain way to cut them up."""
 
 from __future__ import annotations
 
@@ -24,3 +24,15 @@ def mutated(text: str, changes: int, seed: object) -> str:
     for position in random.Random(str(seed)).sample(range(len(parts)), changes):
         parts[position] = f"x{seed}y{position}"
     return " ".join(parts)
+
+
+def paragraphs(text: str, piece_chars: int = 256) -> set[str]:
+    """The trimmed lines, with long ones cut at sentence ends, found one character at a time."""
+    found, piece = set(), ""
+    for character, following in zip(text, text[1:] + "\n"):
+        piece = (piece + character).lstrip(" \t\r\n")
+        ends_sentence = character in "。！？" or (character in ".!?" and following in " \t")
+        if following == "\n" or (ends_sentence and len(piece) > piece_chars):
+            found.add(piece.rstrip(" \t\r"))
+            piece = ""
+    return found - {""}
