@@ -17,7 +17,7 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabloom.errors import InputError
@@ -85,10 +85,7 @@ def pack_into_shards(
 
     kept = [name for name in keep or docs.columns if name.lower() not in ("shard", "slot")]
     packed = docs.select(entry.alias("entry"), F.struct(*map(as_column, kept)).alias("row"))
-    repeat = F.row_number().over(Window.partitionBy("entry").orderBy("shard")) - 1
-    return packed.join(starts, "entry").select(
-        "row.*", "shard", (F.col("offset") + repeat).alias("slot")
-    )
+    return _with_slots(packed, starts.withColumnRenamed("offset", "slot"))
 
 
 def write_shards(sharded: DataFrame, target: Location) -> None:
@@ -97,6 +94,22 @@ def write_shards(sharded: DataFrame, target: Location) -> None:
     ordered.write.partitionBy("shard").parquet(target.path)
 
 
+def _with_slots(packed: DataFrame, starts: DataFrame) -> DataFrame:
+    """Unpack each ``row`` beside its shard and slot. Those of one ``entry`` take consecutive slots.
+
+    Nothing in their content tells repeated rows apart, so they are stored with a draw each, by
+    which any number of them are counted off in ranges.
+    """
+    single, repeated = starts.where(F.col("rows") == 1), starts.where(F.col("rows") > 1)
+    slotted = packed.join(single, "entry").select("row.*", "shard", "slot")
+    if repeated.isEmpty():
+        return slotted
+    draws = {"rows": F.lit(1), "draw": F.xxhash64(F.monotonically_increasing_id())}
+    copies = checkpointed(packed.join(repeated, "entry").withColumns(draws))
+    counted = running_offsets(copies, "entry", "rows", F.col("draw"))
+    return slotted.union(counted.select("row.*", "shard", F.col("slot") + F.col("offset")))
+
+
 def _sum_loads(df: DataFrame, *keys: str) -> DataFrame:
     return df.groupBy(*keys).agg(*(F.sum(load).alias(load) for load in LOADS))
 

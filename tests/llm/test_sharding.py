@@ -68,6 +68,19 @@ def test_a_hot_group_fills_one_shard_and_the_files_are_in_slot_order(corpus, fol
         assert list(rows.slot) == list(range(len(rows)))
 
 
+@pytest.mark.parametrize("doc_id", [7, None])
+def test_one_row_repeated_as_a_third_of_the_table_is_counted_off_in_ranges(table, doc_id):
+    rows = [*enumerate(uneven_texts(400)), *[(doc_id, prose("hot", 10))] * 200]
+    docs = table("doc_id bigint, text string, line int", [(*row, n) for n, row in enumerate(rows)])
+    sharded = pack_into_shards(docs, ShardSettings(shards=2))
+    placed = sharded.collect()
+    assert_gapless(placed)
+    assert sorted(row.line for row in placed) == list(range(600))
+    plan = sharded._jdf.queryExecution().optimizedPlan().toString()
+    windows = [line for line in plan.splitlines() if "windowspecdefinition" in line]
+    assert windows and all("_range" in line for line in windows)
+
+
 def test_odd_rows_each_get_a_slot_and_keep_their_columns(odd_docs):
     sharded = pack_into_shards(odd_docs, ShardSettings(shards=3))
     rows = sharded.collect()
