@@ -23,6 +23,7 @@ from tabloom.errors import SizeLimitError
 from tabloom.functions.columns import as_column
 from tabloom.llm.documents import text_digest
 from tabloom.llm.offsets import running_offsets
+from tabloom.llm.run_filter import RunFilter
 from tabloom.llm.tasks import per_row, utf8
 from tabloom.llm.words import byte_spans, code_point_offsets, true_runs
 from tabloom.operators.sizing import checkpointed
@@ -39,7 +40,8 @@ class BenchmarkSettings:
     """Runs of `window_words` are sought from each of an item's `fields`, say question and answer.
 
     An automaton takes about 400 times the memory of its text. A benchmark of more than
-    `automaton_bytes` is therefore scanned for in parts of that size, with the same result.
+    `automaton_bytes` is therefore scanned for in parts of that size, with the same result. The
+    corpus is then read twice in all: later parts only scan the texts that a filter of them passes.
     """
 
     window_words: int = 10
@@ -82,7 +84,8 @@ def _with_hits(docs: DataFrame, items: DataFrame, settings: BenchmarkSettings) -
     if not others:
         return found
 
-    further = reduce(DataFrame.union, (_hit_texts(docs, part, settings) for part in others))
+    suspects = _suspects(docs, others, settings)
+    further = reduce(DataFrame.union, (_hit_texts(suspects, part, settings) for part in others))
     by_text = further.groupBy("digest").agg(
         *(F.flatten(F.collect_list(name)).alias(name) for name in ("spans", "item_ids"))
     )
@@ -114,6 +117,17 @@ def _benchmark_parts(items: DataFrame, settings: BenchmarkSettings) -> list[Data
     return [placed.where(part == no) for no in range(math.ceil(total / settings.automaton_bytes))]
 
 
+def _suspects(docs: DataFrame, parts: list[DataFrame], settings: BenchmarkSettings) -> DataFrame:
+    """A stored table of every ``text`` that holds a run of any of `parts`, and of a few others."""
+    runs = RunFilter(settings.window_words, 2 * len(parts) * settings.automaton_bytes)
+    for part in parts:
+        for (text,) in part.select("text").collect():
+            runs.add(bytes(text).translate(_NORMALISED))
+    shared = docs.sparkSession.sparkContext.broadcast(runs)
+    passes = per_row(lambda text: shared.value.passes(text.translate(_NORMALISED)), "boolean")
+    return checkpointed(docs.select("text").where(passes(utf8())))
+
+
 def _hit_texts(docs: DataFrame, part: DataFrame, settings: BenchmarkSettings) -> DataFrame:
     """The hits of one part by ``digest``, stored so that tasks need one automaton at a time."""
     found = docs.select(text_digest().alias("digest"), _hits(part, settings).alias("hits"))
