@@ -1,23 +1,17 @@
-"""Mixing sources to target weights by proportionate-fair scheduling (Baruah et al. 1996).
+"""Mixing sources to target weights by proportionate-fair scheduling.
 
-Each source's documents are shuffled into a stream of tokens, which is cut into equal blocks. Block
-``j`` of a source of weight ``w`` is released at slot ``floor(j / w)`` and due before slot
-``ceil((j + 1) / w)``. Every slot takes the released block with the earliest deadline. After any
-number of slots, each source is then less than one block away from its exact share.
-
-The order repeats once every source has had a whole number of blocks. Only that one period is worked
-out, from the weights alone, and each block finds its slot by arithmetic and a lookup.
+Each source's documents are shuffled into a stream of tokens, which is cut into equal blocks. Every
+block gets a release time and a deadline from its source's weight, and `pfair` interleaves them by
+earliest deadline, so that no source is ever a whole block away from its exact share. Only ids and
+token counts are shuffled, and a source of any size is shared among all tasks.
 """
 
 from __future__ import annotations
 
-import heapq
 import math
-from collections import Counter
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from fractions import Fraction
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,15 +20,13 @@ from tabloom.errors import InputError
 from tabloom.functions.columns import ColumnLike, as_column
 from tabloom.llm.documents import except_listed, text_or_empty
 from tabloom.llm.offsets import running_offsets
+from tabloom.llm.pfair import interleave
 from tabloom.llm.tokens import word_count
 from tabloom.operators.sizing import checkpointed, collect_bounded, local_table
 from tabloom.sources.storage import scratch_location
 
 MAX_SOURCES = 10_000
-# Weights are exact if they are multiples of one part in this many or fewer, and else rounded to
-# such parts. It bounds the period, and with it the lookup table that is broadcast.
-MAX_PERIOD = 100_000
-_PLAN = "source string, source_no int, part int, had bigint, needed bigint"
+_PLAN = "source string, source_no int, weight double, had bigint, needed bigint"
 
 Weights = Mapping[str, float]
 
@@ -44,22 +36,20 @@ class MixSettings:
     """`total_blocks` is the length; by default the mixture ends with the first source to run out.
 
     A longer one repeats sources, and is refused if one would be read over `max_epochs` times.
+    A task orders `stretch_slots` blocks or more, which has no effect on the result.
     """
 
     block_tokens: int = 2048
     total_blocks: int | None = None
     max_epochs: int = 100
     seed: int = 0
+    stretch_slots: int = 2**16
 
-
-class Turn(NamedTuple):
-    """The slot of a source's `turn`-th block, and the window in which it had to fall."""
-
-    source_no: int
-    turn: int
-    release: int
-    deadline: int
-    slot: int
+    def __post_init__(self) -> None:
+        if min(self.block_tokens, self.max_epochs, self.stretch_slots) < 1:
+            raise InputError("A mixture needs a token per block, an epoch and a slot per stretch.")
+        if (self.total_blocks or 0) < 0:
+            raise InputError("A mixture cannot have a negative length.")
 
 
 def damped_weights(blocks: Mapping[str, int]) -> dict[str, int]:
@@ -99,41 +89,34 @@ def mix_sources(
     totals = collect_bounded(sized.groupBy("source").sum("length"), MAX_SOURCES, "sources")
     blocks = {source: -(-total // block_tokens) for source, total in totals}
     shares = _shares(weights(blocks) if callable(weights) else weights, blocks)
-    parts = _whole_parts(list(shares.values()))
-    period = sum(parts)
+    denominator = math.lcm(*(share.denominator for share in shares.values()))
+    parts = [int(share * denominator) for share in shares.values()]
 
     length = settings.total_blocks
     if length is None or not shares:
         length = min((blocks[source] // share for source, share in shares.items()), default=0)
-    turns = earliest_deadline_first(parts, min(length, period))
-    cycles, rest = divmod(length, period or 1)
-    in_last_cycle = Counter(turn.source_no for turn in turns[:rest])
+    order = interleave(spark, parts, length, settings.stretch_slots)
     plans = []
-    for number, (source, part) in enumerate(zip(shares, parts, strict=True)):
-        needed = cycles * part + in_last_cycle[number]
+    for number, (source, needed) in enumerate(zip(shares, order.blocks, strict=True)):
         if needed > settings.max_epochs * blocks[source]:
             raise InputError(f"{source!r} would be read more than {settings.max_epochs} times.")
-        plans.append((source, number, part, blocks[source], needed))
+        plans.append((source, number, float(shares[source]), blocks[source], needed))
 
     plan = local_table(spark, plans, _PLAN)
-    order = local_table(spark, turns, ", ".join(f"{name} int" for name in Turn._fields))
     streams = running_offsets(sized, "source", "length", F.col("draw"))
     pieces = _repeat_as_needed(_cut(streams, block_tokens).join(F.broadcast(plan), "source"))
-    cycle_start = F.expr("block div part") * period
-    return (
-        pieces.withColumn("turn", (F.col("block") % F.col("part")).cast("int"))
-        .join(F.broadcast(order), ["source_no", "turn"])
-        .select(
-            "doc_id",
-            "source",
-            (F.col("part") / period).alias("weight"),
-            "epoch",
-            "block",
-            *((cycle_start + F.col(time)).alias(time) for time in ("release", "deadline", "slot")),
-            "block_offset",
-            "first_token",
-            "n_tokens",
-        )
+    return pieces.join(order.turns, ["source_no", "block"]).select(
+        "doc_id",
+        "source",
+        "weight",
+        "epoch",
+        "block",
+        "release",
+        "deadline",
+        "slot",
+        "block_offset",
+        "first_token",
+        "n_tokens",
     )
 
 
@@ -151,23 +134,6 @@ def keep_mixed(
     return except_listed(docs, scratch_location(docs.sparkSession, "unmixed").write_table(unused))
 
 
-def earliest_deadline_first(parts: Sequence[int], slots: int) -> list[Turn]:
-    """The first `slots` turns of sources whose weights are in the ratio of `parts`."""
-    period = sum(parts)
-    waiting = [(0, number, 0) for number, part in enumerate(parts) if part]
-    released: list[tuple[int, int, int, int]] = []
-    turns = []
-    for slot in range(slots):
-        while waiting and waiting[0][0] <= slot:
-            release, number, turn = heapq.heappop(waiting)
-            deadline = -(-(turn + 1) * period // parts[number])
-            heapq.heappush(released, (deadline, number, turn, release))
-        deadline, number, turn, release = heapq.heappop(released)
-        turns.append(Turn(number, turn, release, deadline, slot))
-        heapq.heappush(waiting, ((turn + 1) * period // parts[number], number, turn + 1))
-    return turns
-
-
 def _shares(weights: Weights, blocks: Mapping[str, int]) -> dict[str, Fraction]:
     """The positive weights as fractions of their sum, by source name."""
     if not blocks:
@@ -181,18 +147,6 @@ def _shares(weights: Weights, blocks: Mapping[str, int]) -> dict[str, Fraction]:
     return {source: exact[source] / total for source in sorted(exact)}
 
 
-def _whole_parts(shares: Sequence[Fraction]) -> list[int]:
-    """The blocks that each source has in one period, by largest remainder if not exact."""
-    if not shares:
-        return []
-    period = min(math.lcm(*(share.denominator for share in shares)), MAX_PERIOD)
-    parts = [math.floor(share * period) for share in shares]
-    by_remainder = sorted(range(len(parts)), key=lambda at: parts[at] - shares[at] * period)
-    for position in by_remainder[: period - sum(parts)]:
-        parts[position] += 1
-    return parts
-
-
 def _cut(streams: DataFrame, block_tokens: int) -> DataFrame:
     """One row per document and ``block`` of its source's stream that it reaches into."""
     reached = f"sequence(offset div {block_tokens}, (offset + length - 1) div {block_tokens})"

@@ -3,13 +3,15 @@
 import math
 from collections import Counter, defaultdict
 from fractions import Fraction
+from itertools import pairwise
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tabloom.errors import InputError
-from tabloom.llm.mixing import MixSettings, earliest_deadline_first, keep_mixed, mix_sources
+from tabloom.llm.mixing import MixSettings, keep_mixed, mix_sources
+from tabloom.llm.pfair import earliest_deadline_first, left_over, true_backlogs
 from tests.llm.texts import prose
 
 WEIGHTS = {"books": 0.5, "code": 0.15, "web": 0.35}
@@ -36,15 +38,43 @@ def simulate(weights, slots):
 @given(st.lists(st.integers(0, 40), min_size=1, max_size=8).filter(any))
 def test_no_source_is_ever_a_whole_block_from_its_share(parts):
     period, counts = sum(parts), Counter()
-    for turn in earliest_deadline_first(parts, 2 * period):
+    for turn in earliest_deadline_first(parts, range(2 * period)):
         counts[turn.source_no] += 1
         assert turn.release <= turn.slot < turn.deadline
         lags = (part * (turn.slot + 1) - counts[no] * period for no, part in enumerate(parts))
         assert all(abs(lag) < period for lag in lags)
 
 
-def test_the_mixture_follows_the_simulated_schedule_over_many_periods(sourced):
-    rows = mix_sources(sourced, WEIGHTS, MixSettings(block_tokens=16, total_blocks=333)).collect()
+@settings(max_examples=500)
+@given(
+    st.lists(st.integers(0, 9) | st.integers(0, 2000), min_size=1, max_size=12).filter(any),
+    st.sets(st.integers(1, 400), min_size=1, max_size=40),
+)
+def test_stretches_give_the_order_of_one_sequential_run(parts, ends):
+    stretches = [range(*borders) for borders in pairwise([0, *sorted(ends)])]
+    backlogs = true_backlogs(parts, stretches, [left_over(parts, each) for each in stretches])
+    runs = (earliest_deadline_first(parts, *each) for each in zip(stretches, backlogs))
+    whole = earliest_deadline_first(parts, range(max(ends)))
+    assert [turn for run in runs for turn in run] == list(whole)
+
+
+def test_a_tiny_source_keeps_its_exact_share_of_a_long_mixture(table):
+    sizes = {"books": 100_003, "notes": 1, "web": 299_993}
+    rows = [(no, "", source, size - 1) for no, (source, size) in enumerate(sizes.items())]
+    docs = table("doc_id bigint, text string, source string, tokens bigint", rows)
+    mixture = mix_sources(docs, sizes, MixSettings(block_tokens=1), "tokens")
+    order = mixture.select("slot", "source").toArrow().sort_by("slot").to_pandas()
+    length = sum(sizes.values())
+    assert order.slot.tolist() == list(range(length))
+    for source, size in sizes.items():
+        lags = (order.source == source).cumsum() * length - (order.slot + 1) * size
+        assert lags.abs().max() < length
+
+
+@pytest.mark.parametrize("stretch_slots", [37, 1000])
+def test_the_mixture_follows_the_simulated_schedule_over_many_periods(sourced, stretch_slots):
+    chosen = MixSettings(block_tokens=16, total_blocks=333, stretch_slots=stretch_slots)
+    rows = mix_sources(sourced, WEIGHTS, chosen).collect()
     by_slot = {row.slot: row.source for row in rows}
     assert [by_slot[slot] for slot in range(len(by_slot))] == simulate(WEIGHTS, 333)
     assert all(row.release <= row.slot < row.deadline for row in rows)
