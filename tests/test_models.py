@@ -1,5 +1,6 @@
 """The trainers, against their optimality conditions, finite differences and brute force."""
 
+import tracemalloc
 from dataclasses import replace
 
 import numpy as np
@@ -22,7 +23,7 @@ from tabloom.models.linear import fit_linear_svm, fit_logistic
 from tabloom.models.losses import BinaryLoss, FocalLoss, SoftmaxLoss
 from tabloom.models.network import training
 from tabloom.models.network.epoch import NetworkSettings, OptimizerState, train_shard
-from tabloom.models.network.layers import Hidden, Network
+from tabloom.models.network.layers import Hidden, Network, Workspace
 from tabloom.models.network.training import Progress, fit_network, network_trainer
 from tabloom.operators.balance import class_weights
 from tabloom.operators.stopping import StoppingRule
@@ -157,6 +158,28 @@ def test_backpropagation_matches_finite_differences(loss, outputs):
     np.testing.assert_allclose(gradient, slopes, atol=1e-6)
 
 
+def test_later_batches_reuse_the_memory_of_the_first():
+    network = Network(3, [Hidden(256, 0.3, normalized=True), Hidden(256)], 1, leak=0.1)
+    random = np.random.default_rng(6)
+    vector = network.initial_vector(random)
+    features, labels = random.random((2, 1024, 3), np.float32), random.integers(2, size=1024)
+
+    def step(values, workspace):
+        gradient, dropout = np.zeros_like(vector), np.random.default_rng(0)
+        layers, gradients = network.layers(vector.copy()), network.layers(gradient)
+        tracemalloc.start()
+        network.backpropagate(layers, gradients, (values, labels), BinaryLoss(), dropout, workspace)
+        _, peak = tracemalloc.get_traced_memory()
+        tracemalloc.stop()
+        return gradient, peak
+
+    used = Workspace()
+    step(features[0], used)
+    gradient, new_bytes = step(features[1], used)
+    assert new_bytes < 1024 * 256 * vector.itemsize
+    np.testing.assert_array_equal(gradient, step(features[1], Workspace())[0])
+
+
 @pytest.mark.parametrize("decoupled", [False, True])
 def test_steps_follow_the_textbook_optimiser(rows, decoupled):
     settings = replace(
