@@ -303,3 +303,19 @@ def test_saved_trees_score_the_same_without_python(spark, rows, folder):
     assert "EvalPython" not in physical_plan(reloaded)
     scored = reloaded.toPandas()
     assert pairwise_auc(scored.y, scored.probability) > 0.85
+
+
+def test_trees_share_a_lopsided_table_evenly_among_the_cores(spark, examples, monkeypatch):
+    fit, sizes = boosting.GBTClassifier.fit, []
+
+    def counting_fit(classifier, df):
+        sizes.extend(values(df.groupBy(F.spark_partition_id()).count(), "count"))
+        assert not classifier.getCacheNodeIds()
+        return fit(classifier, df)
+
+    monkeypatch.setattr(boosting.GBTClassifier, "fit", counting_fit)
+    monkeypatch.setattr(boosting, "ROWS_PER_TASK", 10)
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 6)
+    settings = boosting.BoostingSettings(trees=1, depth=1, learning_rate=0.1)
+    boosting.fit_boosted_trees(examples.coalesce(1), "y", settings)
+    assert sizes == [250] * 6
