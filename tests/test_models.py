@@ -248,6 +248,26 @@ def test_an_epoch_of_several_rounds_trains_on_every_row_once(examples, monkeypat
     assert history[-1]["train_loss"] < 0.8 * history[0]["train_loss"]
 
 
+def test_rows_are_computed_once_and_dealt_evenly_over_all_rounds(spark, rows, monkeypatch):
+    monkeypatch.setattr(training, "MAX_STEPS_PER_ROUND", 12)
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def counted(value):
+        computed.add(1)
+        return value
+
+    frame = pd.concat([rows, rows.iloc[[0] * 750]])
+    df = spark.createDataFrame(frame).coalesce(3).withColumn("a", counted("a"))
+    features = assemble_features(df, INPUTS).transform(df)
+    with network_trainer(features, "y", replace(SMALL_NETWORK, copies=2)) as trainer:
+        dealt = [shard for each in trainer.rounds for shard in each.collect()]
+    assert computed.value == len(frame)
+    assert [len(shard.labels) for shard in dealt] == pytest.approx([375] * 6, abs=3)
+    found = np.vstack([np.column_stack([shard.features, shard.labels]) for shard in dealt])
+    assert sorted(found.tolist()) == sorted(frame[[*INPUTS, "y"]].to_numpy(np.float32).tolist())
+
+
 def test_shards_lost_during_training_are_rebuilt_the_same(examples):
     with network_trainer(examples, "y", SMALL_NETWORK) as trainer:
         undisturbed = trainer.fit(SMALL_NETWORK)
