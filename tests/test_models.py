@@ -2,11 +2,12 @@
 
 import tracemalloc
 from dataclasses import replace
+from functools import partial
 
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark import SparkContext
+from pyspark import RDD, SparkContext
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
@@ -268,6 +269,33 @@ def test_rows_are_computed_once_and_dealt_evenly_over_all_rounds(spark, rows, mo
     assert sorted(found.tolist()) == sorted(frame[[*INPUTS, "y"]].to_numpy(np.float32).tolist())
 
 
+def test_one_state_comes_back_from_an_epoch_of_several_rounds(examples, monkeypatch):
+    monkeypatch.setattr(training, "MAX_STEPS_PER_ROUND", 6)
+    monkeypatch.setattr(shards, "FAN_IN", 2)
+    settings, collect, received = replace(SMALL_NETWORK, copies=3, epochs=2), RDD.collect, []
+
+    def counting_collect(rdd):
+        results = collect(rdd)
+        received.extend(np.size(array) for arrays in results for array in arrays)
+        return results
+
+    with network_trainer(examples, "y", settings) as trainer:
+        start = trainer.fit(replace(settings, epochs=1)).progress
+        state, loss_total = start.state, 0
+        for round_no, copies in enumerate(trainer.rounds, 4):
+            train = partial(train_shard, settings, state, round_no, settings.learning_rate)
+            *parts, loss, confusion = shards.sum_over(copies, train)
+            state = OptimizerState(*(part / int(confusion.sum()) for part in parts))
+            loss_total += loss
+
+        trainer.rounds[1].unpersist(True)
+        monkeypatch.setattr(RDD, "collect", counting_collect)
+        trained = trainer.fit(settings, start=start)
+    assert len(trainer.rounds) == 3 and received.count(state.weights.size) == 1
+    np.testing.assert_array_equal(trained.model.weights, state.weights)
+    assert trained.history[-1]["train_loss"] == loss_total / 1500
+
+
 def test_shards_lost_during_training_are_rebuilt_the_same(examples):
     with network_trainer(examples, "y", SMALL_NETWORK) as trainer:
         undisturbed = trainer.fit(SMALL_NETWORK)
