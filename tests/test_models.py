@@ -22,6 +22,7 @@ from tabloom.models import trees as boosting
 from tabloom.models.examples import training_examples
 from tabloom.models.linear import fit_linear_svm, fit_logistic
 from tabloom.models.losses import BinaryLoss, FocalLoss, SoftmaxLoss
+from tabloom.models.network import epoch as stepping
 from tabloom.models.network import training
 from tabloom.models.network.epoch import NetworkSettings, OptimizerState, train_shard
 from tabloom.models.network.layers import Hidden, Network, Workspace
@@ -202,6 +203,32 @@ def test_steps_follow_the_textbook_optimiser(rows, decoupled):
     np.testing.assert_allclose(state.weights, weights, rtol=1e-10)
 
 
+def one_pass(settings, rows):
+    network = settings.network(len(INPUTS))
+    weights = network.initial_vector(np.random.default_rng(6))
+    state = OptimizerState(weights, np.zeros((2, network.trained_size), np.float32), 0.0)
+    shard = shards.Shard(0, rows[INPUTS].to_numpy(np.float32), rows.y.to_numpy())
+    return train_shard(settings, state, 1, settings.learning_rate, shard)
+
+
+@pytest.mark.parametrize("decoupled", [False, True])
+def test_large_networks_are_updated_in_stretches_to_the_same_weights(rows, monkeypatch, decoupled):
+    hidden = [Hidden(512, 0.3, normalized=True), Hidden(256)]
+    settings = replace(SMALL_NETWORK, hidden=hidden, weight_decay=0.1, decoupled_decay=decoupled)
+    adam_step, updated = stepping._adam_step, []
+
+    def recording_step(*arguments):
+        updated.extend(each for each in arguments if isinstance(each, np.ndarray))
+        adam_step(*arguments)
+
+    monkeypatch.setattr(stepping, "_adam_step", recording_step)
+    in_stretches = one_pass(settings, rows)
+    assert max(vector.nbytes for vector in updated) <= 2**17
+    assert {vector.ctypes.data % 64 for vector in updated} == {0}
+    monkeypatch.setattr(stepping, "_UPDATE_STRETCH", 10**9)
+    np.testing.assert_equal(in_stretches, one_pass(settings, rows))
+
+
 def test_network_learns_an_interaction_and_keeps_its_best_epoch(examples, folder):
     marked = examples.withColumn("held_out", F.col("id") < 400)
     rule = StoppingRule("held_out_loss", maximize=False, patience=2)
