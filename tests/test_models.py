@@ -296,6 +296,28 @@ def test_rows_are_computed_once_and_dealt_evenly_over_all_rounds(spark, rows, mo
     assert sorted(found.tolist()) == sorted(frame[[*INPUTS, "y"]].to_numpy(np.float32).tolist())
 
 
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_rounds_get_their_own_rows_in_few_blocks(spark, configure, monkeypatch, adaptive):
+    configure("spark.sql.adaptive.enabled", adaptive)
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "10")
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def counted(value):
+        computed.add(1)
+        return float(value)
+
+    def describe(width, dtype, max_bytes, number, blocks):
+        return [(number, block.hand, len(block.keys) // 8) for block in blocks]
+
+    monkeypatch.setattr(shards, "_to_shards", describe)
+    df = spark.range(0, 600, 1, 1).select(F.array(counted("id")), F.lit(0))
+    rounds = shards.pack_rounds(df.toDF("features", "label"), 1, np.float32, rounds=3, shards=2)
+    expected = [[(0, hand, 100), (1, hand + 1, 100)] for hand in (0, 2, 4)]
+    assert [each.collect() for each in rounds] == expected
+    assert computed.value == 600
+
+
 def test_one_state_comes_back_from_an_epoch_of_several_rounds(examples, monkeypatch):
     monkeypatch.setattr(training, "MAX_STEPS_PER_ROUND", 6)
     monkeypatch.setattr(shards, "FAN_IN", 2)
