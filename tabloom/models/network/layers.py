@@ -16,6 +16,10 @@ NORM_EPSILON = 1e-5
 NORM_MOMENTUM = 0.1
 _SCORING_ROWS = 512
 _CACHE_LINE_BYTES = 64
+# NumPy works through arrays in runs of this many entries.
+_RUN_ENTRIES = 8192
+_MIN_TILED_ENTRIES = 8 * _RUN_ENTRIES
+_FEW_UNITS = 64
 
 
 @dataclass(frozen=True)
@@ -68,6 +72,21 @@ class Workspace:
         shape, dtype = (len(left), right.shape[1]), np.promote_types(left.dtype, right.dtype)
         return np.matmul(left, right, out=self.array(use, shape, dtype))
 
+    def by_unit(
+        self, operation: np.ufunc, values: np.ndarray, numbers: np.ndarray, out: np.ndarray
+    ) -> None:
+        """Combine every row of `values` with `numbers`, one per unit, and write that to `out`.
+
+        Plain broadcasting copies the numbers anew for every run; a large batch shares one tile.
+        """
+        rows, units = values.shape
+        if values.size >= _MIN_TILED_ENTRIES and rows % (tiled := -(-_RUN_ENTRIES // units)) == 0:
+            tile = self.array("tile", (tiled, units), numbers.dtype)
+            tile[:] = numbers
+            operation(values.reshape(-1, tiled, units), tile, out=out.reshape(-1, tiled, units))
+        else:
+            operation(values, numbers, out=out)
+
 
 @dataclass(frozen=True)
 class Network:
@@ -122,11 +141,12 @@ class Network:
             values = features[start : start + _SCORING_ROWS]
             for position, layer in enumerate(hidden):
                 values = workspace.product(position, values, layer.weights)
-                values += layer.bias
+                workspace.by_unit(np.add, values, layer.bias, values)
                 if layer.gain.size:
-                    values -= layer.mean
-                    values *= layer.gain / np.sqrt(layer.variance + NORM_EPSILON)
-                    values += layer.shift
+                    scale = layer.gain / np.sqrt(layer.variance + NORM_EPSILON)
+                    workspace.by_unit(np.subtract, values, layer.mean, values)
+                    workspace.by_unit(np.multiply, values, scale, values)
+                    workspace.by_unit(np.add, values, layer.shift, values)
                 floor = workspace.array("floor", values.shape, values.dtype)
                 if self.leak:
                     np.multiply(values, self.leak, out=floor)
@@ -153,13 +173,13 @@ class Network:
         rows, trail, workspace = len(labels), [], workspace or Workspace()
         for position, (shape, layer) in enumerate(zip(self.hidden, layers, strict=False)):
             sums = workspace.product(("sums", position), values, layer.weights)
-            sums += layer.bias
+            workspace.by_unit(np.add, sums, layer.bias, sums)
             standardized = inverse_spread = None
             if shape.normalized:
-                standardized, inverse_spread = _standardize_batch(sums, layer)
+                standardized, inverse_spread = _standardize_batch(sums, layer, workspace)
                 sums = workspace.array(("normalized", position), sums.shape, sums.dtype)
-                np.multiply(standardized, layer.gain, out=sums)
-                sums += layer.shift
+                workspace.by_unit(np.multiply, standardized, layer.gain, sums)
+                workspace.by_unit(np.add, sums, layer.shift, sums)
             gate = self._gate(position, sums, random, workspace)
             trail.append((values, gate, standardized, inverse_spread))
             values = np.multiply(sums, gate, out=sums)
@@ -169,20 +189,24 @@ class Network:
         slopes = (slopes / rows).astype(logits.dtype)
         for position in range(len(layers) - 1, -1, -1):
             np.matmul(values.T, slopes, out=gradients[position].weights)
-            slopes.sum(axis=0, out=gradients[position].bias)
+            _unit_sums(slopes, out=gradients[position].bias)
             if position == 0:
                 break
+            # For a single unit `matmul` falls back on a plain loop, where `dot` still calls BLAS.
+            multiply = np.dot if slopes.shape[1] == 1 else np.matmul
             # This layer's inputs have served, so their slopes take their place.
-            slopes = np.matmul(slopes, layers[position].weights.T, out=values)
+            slopes = multiply(slopes, layers[position].weights.T, out=values)
             values, gate, standardized, inverse_spread = trail[position - 1]
             slopes *= gate
             if standardized is not None:
                 below = gradients[position - 1]
                 np.einsum("ij,ij->j", slopes, standardized, out=below.gain)
-                slopes.sum(axis=0, out=below.shift)
-                slopes -= below.shift / rows
-                slopes -= np.multiply(standardized, below.gain / rows, out=standardized)
-                slopes *= layers[position - 1].gain * inverse_spread
+                _unit_sums(slopes, out=below.shift)
+                workspace.by_unit(np.subtract, slopes, below.shift / rows, slopes)
+                workspace.by_unit(np.multiply, standardized, below.gain / rows, standardized)
+                slopes -= standardized
+                scale = layers[position - 1].gain * inverse_spread
+                workspace.by_unit(np.multiply, slopes, scale, slopes)
         return logits, losses
 
     def _gate(
@@ -199,7 +223,9 @@ class Network:
             passes &= kept
         scale = sums.dtype.type(1 / (1 - dropout))
         gate = workspace.array(("gate", position), sums.shape, sums.dtype)
-        np.multiply(passes.view(np.uint8), scale, out=gate)
+        np.copyto(gate, passes.view(np.uint8))
+        if dropout:
+            gate *= scale
         if self.leak:
             floor = workspace.array("floor", sums.shape, sums.dtype)
             np.multiply(kept.view(np.uint8) if dropout else 1, self.leak * scale, out=floor)
@@ -216,13 +242,23 @@ class Network:
         ]
 
 
-def _standardize_batch(sums: np.ndarray, layer: Layer) -> tuple[np.ndarray, np.ndarray]:
+def _unit_sums(values: np.ndarray, out: np.ndarray | None = None) -> np.ndarray:
+    """Column sums. Both ways add in the same order; `einsum` is quicker for many short rows."""
+    rows, units = values.shape
+    if 1 < units <= _FEW_UNITS < rows:
+        return np.einsum("ij->j", values, out=out)
+    return np.add.reduce(values, out=out)
+
+
+def _standardize_batch(
+    sums: np.ndarray, layer: Layer, workspace: Workspace
+) -> tuple[np.ndarray, np.ndarray]:
     rows = len(sums)
-    mean = sums.sum(axis=0) / rows
-    sums -= mean
+    mean = _unit_sums(sums) / rows
+    workspace.by_unit(np.subtract, sums, mean, sums)
     variance = np.einsum("ij,ij->j", sums, sums) / rows
     inverse_spread = 1 / np.sqrt(variance + NORM_EPSILON)
-    sums *= inverse_spread
+    workspace.by_unit(np.multiply, sums, inverse_spread, sums)
     if rows > 1:
         layer.mean[:] += NORM_MOMENTUM * (mean - layer.mean)
         layer.variance[:] += NORM_MOMENTUM * (variance * (rows / (rows - 1)) - layer.variance)
